@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.faults.injection import correct_quantities, delay_first_events, duplicate_events
-from tallylake.faults.synthesis import DEFAULT_SEED, drawn_scenario, feeds_from_export
+from tallylake.faults.synthesis import DEFAULT_SEED, drawn_scenario, feeds_from_export, plan_test_feed
 from tallylake.feeds import Bronze
 from tallylake.functions.purchases import is_paid, line_total
 from tallylake.operators.joins import concat
 from tallylake.periods import Period
 from tallylake.plans.gold import daily_sales
 from tallylake.plans.silver import VersionPolicy, purchases_by_subsidiary
+from tallylake.quality.audits import scenario_shares
+from tallylake.sources.csv_feeds import export_bronze
 from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import read_bronze, write_bronze
 
@@ -42,6 +44,17 @@ def faulted_feeds(
     return bronze
 
 
+def write_mock_feeds(export: DataFrame, ranges: DataFrame, bronze_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Write CSV feeds in which the exported purchases have drawn outcomes and all three faults.
+
+    Returns how the fault scenarios are distributed among them.
+    """
+    planned = plan_test_feed(export.where(F.col("order_date").isNotNull()), seed)
+    redrawn = planned.withColumns({"purchase_status": F.col("drawn_status"), "release_date": F.col("drawn_release_date")})
+    export_bronze(faulted_feeds(redrawn, ranges, seed), bronze_dir)
+    return scenario_shares(planned)
+
+
 def run_drill(
     export: DataFrame,
     ranges: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.faults import injection, synthesis
-from tallylake.faults.drill import run_drill
+from tallylake.faults.drill import run_drill, write_mock_feeds
 from tallylake.faults.synthesis import DEFAULT_SEED
 from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, EXTRA_INFO, ITEM
 from tallylake.operators.joins import concat
@@ -71,6 +71,12 @@ def inject_late_arrivals(
     return _deliver(injection.delay_first_events(read_bronze(spark, data_dir), chosen, seed), output_dir)
 
 
+def mock_feeds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None) -> DataFrame:
+    """Write the export as CSV feeds with drawn outcomes and faults; return the mix of those faults."""
+    export, ranges = read_export(spark, data_dir), read_producer_ranges(spark, data_dir)
+    return write_mock_feeds(export, ranges, output_dir or scratch_dir(spark, "mock"), seed)
+
+
 def fault_drill(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, seed: int = DEFAULT_SEED
 ) -> DataFrame:

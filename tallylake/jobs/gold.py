@@ -17,7 +17,7 @@ from tallylake.periods import Period
 from tallylake.plans.gold import EXCLUDED_STATUSES, build_gold, counts_toward_gmv
 from tallylake.plans.replay import first_publications
 from tallylake.plans.silver import SILVER_SCHEMA
-from tallylake.sources.gold_partitions import GoldFolder, Publication
+from tallylake.sources.gold_partitions import GOLD_SCHEMA, GoldFolder, Publication
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +72,15 @@ def run_validated_gold(
     return _logged(GoldFolder(spark, gold_dir, VALIDATED_SCHEMA).publish(figures))
 
 
+def adopt_gold(spark: SparkSession, source_dir: str, gold_dir: str) -> Publication:
+    """Take over, unchanged, daily GMV from Parquet files that hold `date` as an ordinary column.
+
+    The files may lie in any subfolders, such as `2026-01-31/data.parquet`.
+    """
+    figures = spark.read.schema(GOLD_SCHEMA).parquet(source_dir, recursiveFileLookup=True)
+    return _logged(GoldFolder(spark, gold_dir).publish(figures))
+
+
 def _logged(publication: Publication) -> Publication:
     log.info("Published %d dates; gold holds %d rows", len(publication.dates), publication.gold_rows)
     return publication

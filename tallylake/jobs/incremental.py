@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from typing import Any
 
@@ -75,6 +76,11 @@ class SilverStore:
         """Silver as of the last completed merge."""
         return Snapshot(self.spark, self.root).read(_SILVER)
 
+    def last_merged_at(self) -> datetime | None:
+        """When the last merge completed, or None before the first."""
+        recorded_at = Snapshot(self.spark, self.root).last_run.get("recorded_at")
+        return datetime.fromisoformat(recorded_at) if recorded_at else None
+
     def changes(self, run: int) -> DataFrame:
         """The purchases that a completed merge inserted or updated, with their new values."""
         if run >= Snapshot(self.spark, self.root).next_run:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.feeds import BRONZE_FEEDS, Bronze
+from tallylake.jobs.incremental import SilverStore
 from tallylake.periods import in_utc
 from tallylake.plans.silver import NEWEST_ARRIVAL, SILVER_SCHEMA, SILVER_TABLE, VersionPolicy, build_silver
 from tallylake.quality.rules import silver_rules, split_by_rules
@@ -66,13 +67,15 @@ def store_validated_silver(
 
 
 def read_silver(spark: SparkSession, silver_dir: str, completed_since: datetime | None = None) -> DataFrame:
-    """The stored silver, provided that its last write completed, at or after `completed_since`."""
-    marker = f"{silver_dir}/_SUCCESS"
-    if not files.exists(spark, marker):
+    """Silver as a rebuild or a merge stored it, if that completed, at or after `completed_since`."""
+    marker, store = f"{silver_dir}/_SUCCESS", SilverStore(spark, silver_dir)
+    rebuilt = files.exists(spark, marker)
+    completed_at = files.modified_at(spark, marker) if rebuilt else store.last_merged_at()
+    if completed_at is None:
         raise SilverNotReady(f"no completed silver run in {silver_dir}")
-    if completed_since is not None and files.modified_at(spark, marker) < in_utc(completed_since):
-        raise SilverNotReady(f"silver in {silver_dir} has not been rebuilt since {completed_since}")
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_dir)
+    if completed_since is not None and completed_at < in_utc(completed_since):
+        raise SilverNotReady(f"no silver run has completed in {silver_dir} since {completed_since}")
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_dir) if rebuilt else store.read().select(*SILVER_SCHEMA.names)
 
 
 def _rows_seen(observation: Observation, rows: DataFrame) -> int:

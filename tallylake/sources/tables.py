@@ -30,8 +30,8 @@ EXPORT_SCHEMA = schema_of(
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """A table of the data folder. With a schema, no job has to run to find one."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,18 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
         assert_rows(frame.select(*expected.columns), expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the frame has been collected."""
+    with redirect_stdout(StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, f"{value + 0.0:.5f}" if isinstance(value, float) else value) for value in row)
 

@@ -23,7 +23,7 @@ SCHEMAS = {feed.name: feed.schema for feed in (*BRONZE_FEEDS, COST)} | {
 }
 
 # Deliberately awkward text, made up for the tests.
-AWKWARD_TEXT = ["", " ", "NULL", "cancelada", 'a,"b"\\', "two\nlines", "cr\r\nlf", "café", "café", "\U0001f600"]
+AWKWARD_TEXT = ["", " ", "NULL", "cancelada", 'a,"b"\\', "two\nlines", "cr\r\nlf", "\xe9", "e\u0301", "\U0001f600"]
 
 _DAYS = [date(2025, 12, 31), date(2026, 1, 1), date(2026, 1, 8), date(2026, 3, 31), date(2026, 4, 1)]
 _DAYS += [date(2026, 2, 22) + timedelta(n) for n in (0, 2, 4, 5, 6, 7, 9, 10, 14, 22, 25, 29)]
@@ -91,7 +91,7 @@ def _csv_text(chance: random.Random, feed: Feed) -> str:
     if chance.random() < 0.5:
         names = [*chance.sample(names, len(names) - 1), chance.choice(["channel", names[0]])]
     header = [chance.choice([name, name.upper(), f'"{name}"']) for name in names]
-    lines = [chance.choice(["", "", "", "﻿", "﻿", '"']) + ",".join(header)]
+    lines = [chance.choice(["", "", "", "\ufeff", "\ufeff", '"']) + ",".join(header)]
     for _ in range(chance.randrange(12)):
         row = _row(chance, names)
         fields = ["" if row[name] is None else str(row[name]) for name in names]

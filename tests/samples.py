@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallylake.feeds import APPROVED, EXTRA_INFO, ITEM, PURCHASE, Bronze
+from tallylake.sources.tables import LANDED_FILE_SCHEMA
 
 
 def day(text: str | None) -> date | None:
@@ -63,5 +64,10 @@ def feeds(spark: SparkSession, purchases=(), items=(), extra_info=()) -> Bronze:
     )
 
 
+def landed_files(spark: SparkSession, files: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """Landed files, numbered from 0, from their feed, landing time and text."""
+    return frame(spark, LANDED_FILE_SCHEMA, [(n, feed, at(time), text) for n, (feed, time, text) in enumerate(files)])
+
+
 def _stamp(arrived: str | None) -> dict:
     return {"transaction_datetime": at(arrived), "transaction_date": arrived and at(arrived).date()}
