@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from tallylake.feeds import LONG, MOMENT, Bronze, schema_of
 from tallylake.functions.time import hour_start, moment
 from tallylake.jobs.incremental import SilverStore
-from tallylake.session import cached, concurrently
+from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
 from tallylake.sources.files import RunLog
 from tallylake.sources.landing import REJECT_SCHEMA, accepted_lines, parse_lines, rejected_lines
+from tallylake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +53,10 @@ class HourlyMerge:
 
         # The bound on the landing time lets the scan skip the text of files merged long ago.
         new_files = due.where(F.col("landed_at") >= moment(oldest)).join(pending, "file_id", "left_semi")
-        with cached(parse_lines(new_files)) as lines:
-            batch = Bronze.load(lambda feed: accepted_lines(lines, feed))
-            concurrently(
-                self.store.spark,
-                [lambda: self._rejects.write(rejected_lines(lines), run), lambda: self.store.merge(batch, landing_run=run)],
-            )
+        lines = materialize(parse_lines(new_files))
+        set_rejects_aside = partial(self._rejects.write, rejected_lines(lines), run)
+        merge = partial(self.store.merge, Bronze.load(partial(accepted_lines, lines)), landing_run=run)
+        concurrently(self.store.spark, [set_rejects_aside, merge])
         self._runs.record(run, files=count, landed_before=before)
         log.info("Merged %d landed files in run %d", count, run)
         return count

@@ -22,7 +22,7 @@ from tallylake.operators.joins import join_null_safe, lookup
 from tallylake.plans.silver import KEYED_SILVER_SCHEMA, current, join_current
 from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
-from tallylake.sources.snapshots import MonthlyTable, Snapshot, months_of
+from tallylake.sources.snapshots import MonthlyTable, Snapshot, months_of, storage_month
 
 _SILVER = MonthlyTable("silver", KEYED_SILVER_SCHEMA, PURCHASE.partition)
 _CONTENT = [field for field in KEYED_SILVER_SCHEMA if field.name not in (ARRIVAL, ARRIVAL_DATE)]
@@ -97,7 +97,7 @@ class SilverStore:
         stale = touched[PURCHASE.name] | touched[EXTRA_INFO.name]
         untouched = snapshot.months(state_table(PURCHASE)) - stale
         if untouched and touched[ITEM.name]:
-            stale |= _months_using(snapshot.read(state_table(PURCHASE), untouched), batch.items)
+            stale |= _months_using(snapshot.read(state_table(PURCHASE), untouched), batch.items, touched[ITEM.name])
 
         old = snapshot.read(_SILVER, stale)
         snapshot.replace(_SILVER, _silver_of_months(snapshot, stale), stale)
@@ -110,9 +110,10 @@ class SilverStore:
         return BatchTable(self.spark, f"{self.root}/changes", CHANGE_SCHEMA)
 
 
-def _months_using(purchases: DataFrame, items: DataFrame) -> set[int]:
+def _months_using(purchases: DataFrame, items: DataFrame, item_months: set[int]) -> set[int]:
     """The months of the purchases that point to one of the items, which may be of another month."""
-    users = lookup(purchases, items.select(*ITEM.key).distinct(), ITEM.key, "left_semi")
+    candidates = purchases.where(storage_month(ITEM.partition).isin(*item_months))
+    users = lookup(candidates, items.select(*ITEM.key).distinct(), ITEM.key, "left_semi")
     return months_of(users, PURCHASE.partition)
 
 

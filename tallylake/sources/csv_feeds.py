@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallylake.feeds import MOMENT, TEXT, Bronze, Feed
+from tallylake.feeds import DOUBLE, LONG, MOMENT, TEXT, Bronze, Feed, schema_of
 from tallylake.session import concurrently
 from tallylake.sources import files
 
@@ -29,15 +29,11 @@ _ROWS_PER_FILE = 1_000_000
 
 _DELIMITERS = (",", ";", "\t", "|")
 
-# The types that detection can choose, best first: name, Spark type and what a value looks like.
-_DETECTABLE = {
-    "bigint": ("bigint", r"[+-]?\d+"),
-    "double": ("double", r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN"),
-    "date": ("date", r"\d{4}-\d\d-\d\d"),
-    "timestamp": ("timestamp_ntz", r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?"),
-}
-_ALSO_FITS = {"bigint": "double", "date": "timestamp"}
-_TYPE_BITS = {name: 1 << place for place, name in enumerate(_DETECTABLE)}
+# Without a format, inference takes text such as "12:30" or "2026-04" for a timestamp.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSS]]"
+
+# Inferred types are widened, so that a small delivery gets the same schema as a large one.
+_WIDENED = {"integer": LONG, "decimal": DOUBLE, "timestamp": MOMENT}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -83,50 +79,28 @@ def read_csv_bronze(spark: SparkSession, folder: str, *, multiline: bool = True)
     return Bronze.load(read)
 
 
-def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read every column as text. The delimiter is the commonest candidate in the header."""
-    first_line = spark.read.text(path).first()
-    delimiter = max(_DELIMITERS, key=first_line.value.count) if first_line else _DELIMITERS[0]
-    return spark.read.options(**DIALECT, sep=delimiter, multiLine=multiline).csv(path)
-
-
-def detect_types(text: DataFrame) -> DataFrame:
-    """One row per text column: the best type that fits all its values, and how many it has.
+def scan_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    """Read CSV files without a declared schema.
 
-    Every value is looked at, in one scan. A column without values is a `string`.
+    The delimiter is the commonest candidate in the header. Types are inferred from every value of
+    every file, which takes a scan of its own; a column without values is text.
     """
-    summaries = []
-    for place, name in enumerate(text.columns):
-        value = text[place]
-        common = F.bit_and(_fitting_types(value))
-        fits = [F.when(common.bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()]
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(place + 1).alias("column_no"),
-                F.coalesce(*fits, F.lit("string")).alias("inferred_type"),
-                F.count(value).alias("filled_rows"),
-            )
-        )
-    return text.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-
-
-def scan_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read CSV files without a declared schema, taking names and types from their content."""
-    text = read_csv_text(spark, path, multiline=multiline)
-    casts = {name: spark_type for name, (spark_type, _) in _DETECTABLE.items()}
-    return text.select(
-        *(
-            text[column.column_no - 1].cast(casts.get(column.inferred_type, "string")).alias(column.column_name)
-            for column in detect_types(text).collect()
+    header = spark.read.text(path).first()
+    dialect = {**DIALECT, "multiLine": multiline, "sep": max(_DELIMITERS, key=header.value.count) if header else ","}
+    inferred = spark.read.options(**dialect).csv(path, inferSchema=True, timestampFormat=_TIMESTAMP_FORMAT).schema
+    widened = {field.name: _WIDENED.get(field.dataType.typeName(), field.dataType) for field in inferred}
+    return spark.read.options(**dialect).csv(path, schema_of(**widened))
+
+
+def describe_columns(scanned: DataFrame) -> DataFrame:
+    """One row per column of a `scan_csv` result: its place, its type and its non-empty values."""
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(place).alias("column_no"),
+            F.lit(kind.removesuffix("_ntz")).alias("inferred_type"),
+            F.count(f"`{name}`").alias("filled_rows"),
         )
-    )
-
-
-def _fitting_types(value: Column) -> Column:
-    """The types that a value fits, one bit each; null for a null value."""
-    bits = F.when(value.isNull(), None)
-    for name, (spark_type, pattern) in _DETECTABLE.items():
-        fits = value.rlike(rf"\A({pattern})\z") & value.try_cast(spark_type).isNotNull()
-        bits = bits.when(fits, _TYPE_BITS[name] | _TYPE_BITS[_ALSO_FITS.get(name, name)])
-    return bits.otherwise(0)
+        for place, (name, kind) in enumerate(scanned.dtypes, start=1)
+    ]
+    return scanned.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

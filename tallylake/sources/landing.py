@@ -69,25 +69,27 @@ def parse_lines(landed: DataFrame) -> DataFrame:
     field count differs from the header's or the header is unusable, and otherwise for its leftmost
     `value` that does not fit its column. Files of unknown feeds are skipped.
     """
-    header, reason = F.col("header"), F.col("reason")
-    places = [F.when(_feed_has(name), F.array_position("names", name) - 1).cast("int") for name in _COLUMN_TYPES]
-    place = {name: F.col("places")[number] for number, name in enumerate(_COLUMN_TYPES)}
-    text = {name: f"{name}_text" for name in _COLUMN_TYPES}
-    unfit = [F.when((F.col(text[name]) != "") & F.isnull(name), place[name]) for name in _COLUMN_TYPES]
-    well_shaped = F.array_size("fields") == F.array_size("names")
+    places, texts, values, unfit = [], [], [], []
+    for number, (name, kind) in enumerate(_COLUMN_TYPES.items()):
+        feeds = ", ".join(f"'{feed.name}'" for feed in BRONZE_FEEDS if name in feed.columns)
+        places.append(f"CASE WHEN feed IN ({feeds}) THEN int(array_position(names, '{name}')) - 1 END")
+        texts.append(f"get(fields, places[{number}]) AS {name}_text")
+        values.append(f"{_typed(f'{name}_text', kind)} AS {name}")
+        unfit.append(f"CASE WHEN {name}_text != '' AND {name} IS NULL THEN places[{number}] END")
+    well_shaped = holds(F.array_size("fields") == F.array_size("names"))
     return (
         _line_blocks(landed)
-        .withColumn("names", F.when(header != "", _fields(header)))
-        .withColumn("places", F.array(*places))
+        .withColumn("names", F.when(F.col("header") != "", _fields(F.col("header"))))
+        .withColumn("places", F.expr(f"array({', '.join(places)})"))
         .select("file_id", "feed", "names", "places", "block", F.posexplode("lines").alias("offset", "line"))
         .withColumn("line_no", F.col("block").cast("long") * _LINES_PER_BLOCK + F.col("offset") + 1)
-        .where((F.col("line_no") > 1) & (F.col("line") != ""))
+        .where("line_no > 1 AND line != ''")
         .withColumn("fields", _once(_fields(F.col("line"))))
-        .withColumns({text[name]: F.get("fields", place[name]) for name in _COLUMN_TYPES})
-        .withColumns({name: _typed(F.col(text[name]), kind) for name, kind in _COLUMN_TYPES.items()})
-        .withColumn("bad_column", _once(F.when(well_shaped, F.get("names", F.least(*unfit)))))
-        .withColumn("reason", F.when(F.isnotnull("bad_column"), "value").when(~holds(well_shaped), "shape"))
-        .withColumn("raw_line", F.when(reason.isNotNull(), F.col("line")))
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .withColumn("bad_column", _once(F.when(well_shaped, F.get("names", F.expr(f"least({', '.join(unfit)})")))))
+        .withColumn("reason", F.when(~well_shaped, "shape").when(F.isnotnull("bad_column"), "value"))
+        .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("line")))
         .select(*REJECT_SCHEMA.names, *_COLUMN_TYPES)
     )
 
@@ -170,10 +172,6 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _feed_has(column: str) -> Column:
-    return F.col("feed").isin(*(feed.name for feed in BRONZE_FEEDS if column in feed.columns))
-
-
 def _fields(line: Column) -> Column:
     """A line's fields without their enclosing quotes, or null if the quoting is broken."""
     terminated = F.concat(line, F.lit(","))
@@ -181,8 +179,8 @@ def _fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(terminated.rlike(_WELL_FORMED), quoted)
 
 
-def _typed(text: Column, kind: DataType) -> Column:
-    """A field as a value of its column's type, or null if it is none."""
+def _typed(text: str, kind: DataType) -> str:
+    """SQL for the field in the column `text` as a value of its type, or null if it is none."""
     if kind == TEXT:
-        return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
-    return F.when(text.rlike(rf"\A{_VALUE_PATTERNS[kind]}\z"), text.try_cast(kind))
+        return f"""CASE WHEN {text} != '' THEN replace({text}, '""', '"') END"""
+    return rf"CASE WHEN {text} RLIKE r'\A{_VALUE_PATTERNS[kind]}\z' THEN try_cast({text} AS {kind.simpleString()}) END"
