@@ -79,7 +79,9 @@ def retry_groups(purchases: DataFrame) -> DataFrame:
     )
     linked = members.where(F.col("component").isNotNull())
     groups = linked.groupBy("component").agg(
-        F.min("purchase_id").alias("group_id"), F.count("*").alias("group_size"), F.count_if("paid").alias("paid_in_group")
+        F.min("purchase_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.count_if("paid").alias("paid_in_group"),
     )
     alone = members.where(F.col("component").isNull()).withColumns(
         {"group_id": F.col("purchase_id"), "group_size": F.lit(1), "paid_in_group": F.col("paid").cast("long")}

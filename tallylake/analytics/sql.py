@@ -111,8 +111,9 @@ WITH RECURSIVE uses AS (
     FROM reachable r JOIN uses a ON a.purchase_id = r.other JOIN uses b USING ({ITEM_KEY})
 )
 SELECT purchase_id, min(other) AS group_id, count(*) AS group_size,
-       count(*) FILTER (other IN (SELECT purchase_id FROM purchase WHERE purchase_status IN ('APROVADA', 'REEMBOLSADA')))
-           AS paid_in_group
+       count(*) FILTER (
+           other IN (SELECT purchase_id FROM purchase WHERE purchase_status IN ('APROVADA', 'REEMBOLSADA'))
+       ) AS paid_in_group
 FROM reachable
 GROUP BY ALL
 """

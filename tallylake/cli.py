@@ -28,7 +28,7 @@ from tallylake.periods import REPORTING_PERIOD, Period, yesterday
 from tallylake.plans.gold import EXCLUDED_STATUSES
 from tallylake.plans.silver import VersionPolicy
 from tallylake.session import get_session
-from tallylake.sources.csv_feeds import read_csv_bronze
+from tallylake.sources.csv_feeds import CsvHints, read_csv_bronze
 from tallylake.sources.gold_partitions import GoldFolder
 from tallylake.sources.landing import read_landing_folder
 from tallylake.sources.tables import read_bronze, read_export, read_feed, read_producer_ranges, replace_parquet
@@ -67,7 +67,8 @@ _OPTIONS = {
     "--exclude": {"nargs": "*", "default": EXCLUDED_STATUSES, "help": "statuses that do not count toward GMV"},
     "--by-lifecycle": {"action": "store_true", "help": "do not let a late event undo a later status"},
     "--unique-ids": {"action": "store_true", "help": "keep one row per purchase id across partitions"},
-    "--single-line": {"action": "store_false", "dest": "multiline", "help": "no CSV value holds a line break"},
+    "--single-line": {"action": "store_true", "help": "faster if true: no CSV value holds a line break"},
+    "--same-header": {"action": "store_true", "help": "faster if true: all files of a feed have one header"},
     "--table": {"help": "also register gold under this table name"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "format of the arriving files"},
@@ -106,20 +107,20 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild silver from the CSV feeds and publish gold through yesterday."""
-    settings = {"policy": _policy(args), "excluded": args.exclude, "multiline": args.multiline}
+    settings = {"policy": _policy(args), "excluded": args.exclude, "hints": _hints(args)}
     return run_medallion(spark, args.bronze, args.silver, args.gold, args.start, args.now, **settings)
 
 
 def _run_validated(spark: SparkSession, args: Namespace) -> dict:
     """Like run, but hold invalid purchases back in a quarantine."""
-    bronze = read_csv_bronze(spark, args.bronze, multiline=args.multiline)
+    bronze = read_csv_bronze(spark, args.bronze, _hints(args))
     counts = store_validated_silver(bronze, args.silver, args.quarantine, _policy(args))
     return counts | asdict(run_validated_gold(spark, args.silver, args.quarantine, args.gold, _period(args)))
 
 
 def _silver(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild silver from the CSV feeds."""
-    return run_silver(spark, args.bronze, args.silver, _policy(args), multiline=args.multiline)
+    return run_silver(spark, args.bronze, args.silver, _policy(args), _hints(args))
 
 
 def _gold(spark: SparkSession, args: Namespace) -> dict:
@@ -176,7 +177,8 @@ def _upsert(spark: SparkSession, args: Namespace) -> dict:
 
 def _hourly(spark: SparkSession, args: Namespace) -> dict:
     """Merge newly landed CSV files into a silver store."""
-    return {"files": HourlyMerge(SilverStore(spark, args.silver)).run(read_landing_folder(spark, args.landing), args.now)}
+    landed = read_landing_folder(spark, args.landing)
+    return {"files": HourlyMerge(SilverStore(spark, args.silver)).run(landed, args.now)}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> dict:
@@ -212,7 +214,11 @@ def _policy(args: Namespace) -> VersionPolicy:
     return VersionPolicy(args.by_lifecycle, args.unique_ids)
 
 
-_SILVER_OPTIONS = "--bronze --silver --by-lifecycle --unique-ids --single-line"
+def _hints(args: Namespace) -> CsvHints:
+    return CsvHints(args.single_line, args.same_header)
+
+
+_SILVER_OPTIONS = "--bronze --silver --by-lifecycle --unique-ids --single-line --same-header"
 _COMMANDS = {
     "run": (_run, f"{_SILVER_OPTIONS} --gold --start --now --exclude"),
     "run-validated": (_run_validated, f"{_SILVER_OPTIONS} --quarantine --gold --start --end"),

@@ -50,7 +50,8 @@ def write_mock_feeds(export: DataFrame, ranges: DataFrame, bronze_dir: str, seed
     Returns how the fault scenarios are distributed among them.
     """
     planned = plan_test_feed(export.where(F.col("order_date").isNotNull()), seed)
-    redrawn = planned.withColumns({"purchase_status": F.col("drawn_status"), "release_date": F.col("drawn_release_date")})
+    outcome = {"purchase_status": F.col("drawn_status"), "release_date": F.col("drawn_release_date")}
+    redrawn = planned.withColumns(outcome)
     export_bronze(faulted_feeds(redrawn, ranges, seed), bronze_dir)
     return scenario_shares(planned)
 

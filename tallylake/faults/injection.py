@@ -46,14 +46,21 @@ def duplicate_events(bronze: Bronze, chosen: Column) -> Faulted:
 
     The report has each feed's keys with their `rows_before` and `rows_after`.
     """
-    picked = bronze.purchases.where(all_present(*PURCHASE.key) & chosen)
+    picked = materialize(bronze.purchases.where(all_present(*PURCHASE.key) & chosen))
 
     def of_picked(events: DataFrame, feed: Feed) -> DataFrame:
-        return lookup(events, picked.select(*feed.key).distinct(), feed.key, "left_semi")
+        return materialize(lookup(events, picked.select(*feed.key).distinct(), feed.key, "left_semi"))
 
     repeats = Bronze(picked, of_picked(bronze.items, ITEM), of_picked(bronze.extra_info, EXTRA_INFO))
-    faulted = Bronze(*map(concat, zip(bronze, repeats, strict=True)))
-    return Faulted(faulted, _rows_per_key(rows_before=bronze, rows_after=faulted))
+    keys = concat(
+        events.select(F.lit(feed.name).alias("feed"), *feed.record_key(), F.lit(part is bronze).alias("original"))
+        for part in (bronze, repeats)
+        for feed, events in part.by_feed()
+    )
+    report = keys.groupBy("feed", "record_id", "record_partition").agg(
+        F.count_if("original").alias("rows_before"), F.count("*").alias("rows_after")
+    )
+    return Faulted(Bronze(*map(concat, zip(bronze, repeats, strict=True))), report)
 
 
 def correct_quantities(bronze: Bronze, chosen: Column, seed: int = DEFAULT_SEED) -> Faulted:
@@ -128,14 +135,3 @@ def delay_first_events(bronze: Bronze, chosen: Column, seed: int = DEFAULT_SEED)
 
     faulted = Bronze(restamp(bronze.purchases, PURCHASE), bronze.items, restamp(bronze.extra_info, EXTRA_INFO))
     return Faulted(faulted, plan)
-
-
-def _rows_per_key(**stages: Bronze) -> DataFrame:
-    """For each feed and key, one column per stage with the number of its rows there."""
-    keys = concat(
-        events.select(F.lit(feed.name).alias("feed"), *feed.record_key(), F.lit(name).alias("stage"))
-        for name, bronze in stages.items()
-        for feed, events in bronze.by_feed()
-    )
-    counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
-    return keys.groupBy("feed", "record_id", "record_partition").agg(*counts)

@@ -71,7 +71,9 @@ def inject_late_arrivals(
     return _deliver(injection.delay_first_events(read_bronze(spark, data_dir), chosen, seed), output_dir)
 
 
-def mock_feeds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None) -> DataFrame:
+def mock_feeds(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
     """Write the export as CSV feeds with drawn outcomes and faults; return the mix of those faults."""
     export, ranges = read_export(spark, data_dir), read_producer_ranges(spark, data_dir)
     return write_mock_feeds(export, ranges, output_dir or scratch_dir(spark, "mock"), seed)

@@ -45,7 +45,8 @@ def load_landed_files(landed: DataFrame, bronze_dir: str, table_prefix: str = TA
 def append_landed_files(landed: DataFrame, feed: Feed, feed_dir: str) -> None:
     """Add the readable lines of a feed's landed files to the stored feed, as new files.
 
-    Nothing is deduplicated, and each added row keeps its `file_id`.
+    Each added row keeps its `file_id`. Nothing is deduplicated, not even a file that is appended
+    twice; silver absorbs such repeats.
     """
     lines = parse_lines(landed.where(F.col("feed") == feed.name))
     accepted_lines(lines, feed).drop("line_no").write.mode("append").parquet(feed_dir)

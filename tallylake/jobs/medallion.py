@@ -12,6 +12,7 @@ from tallylake.jobs.silver import run_silver
 from tallylake.periods import Period, yesterday
 from tallylake.plans.gold import EXCLUDED_STATUSES, GOLD_TABLE
 from tallylake.plans.silver import NEWEST_ARRIVAL, VersionPolicy
+from tallylake.sources.csv_feeds import NO_HINTS, CsvHints
 
 
 def run_medallion(
@@ -24,7 +25,7 @@ def run_medallion(
     *,
     policy: VersionPolicy = NEWEST_ARRIVAL,
     excluded: Sequence[str] = EXCLUDED_STATUSES,
-    multiline: bool = True,
+    hints: CsvHints = NO_HINTS,
 ) -> dict[str, int]:
     """Rebuild silver from the CSV feeds, then publish gold from `start` through yesterday.
 
@@ -32,5 +33,5 @@ def run_medallion(
     Returns the row count of every table.
     """
     period = Period(start, yesterday(now))
-    counts = run_silver(spark, bronze_dir, silver_dir, policy, multiline=multiline)
+    counts = run_silver(spark, bronze_dir, silver_dir, policy, hints)
     return counts | {GOLD_TABLE: run_gold(spark, silver_dir, gold_dir, period, excluded=excluded).gold_rows}

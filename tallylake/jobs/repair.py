@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,7 +49,7 @@ def repair_stale_dates(
             return _logged(Rewrite([], []))
         repairs.record(last["run"] + 1, pending=sorted(pending))
         result = gold.rewrite(figures, due)
-    repairs.record(last["run"] + 2, pending=sorted(pending - due), rewritten=result.rewritten, withdrawn=result.withdrawn)
+    repairs.record(last["run"] + 2, pending=sorted(pending - due), **asdict(result))
     return _logged(result)
 
 

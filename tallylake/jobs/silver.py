@@ -16,7 +16,7 @@ from tallylake.plans.silver import NEWEST_ARRIVAL, SILVER_SCHEMA, SILVER_TABLE,
 from tallylake.quality.rules import silver_rules, split_by_rules
 from tallylake.session import cached
 from tallylake.sources import files
-from tallylake.sources.csv_feeds import read_csv_bronze
+from tallylake.sources.csv_feeds import NO_HINTS, CsvHints, read_csv_bronze
 from tallylake.sources.tables import replace_parquet
 
 log = logging.getLogger(__name__)
@@ -31,14 +31,13 @@ def run_silver(
     bronze_dir: str,
     silver_dir: str,
     policy: VersionPolicy = NEWEST_ARRIVAL,
-    *,
-    multiline: bool = True,
+    hints: CsvHints = NO_HINTS,
 ) -> dict[str, int]:
     """Replace silver from the three CSV feeds, and return the row count of each table.
 
     A missing feed or an unreadable value fails the job.
     """
-    return store_silver(read_csv_bronze(spark, bronze_dir, multiline=multiline), silver_dir, policy)
+    return store_silver(read_csv_bronze(spark, bronze_dir, hints), silver_dir, policy)
 
 
 def store_silver(bronze: Bronze, silver_dir: str, policy: VersionPolicy = NEWEST_ARRIVAL) -> dict[str, int]:
@@ -61,7 +60,8 @@ def store_validated_silver(
     """
     with cached(build_silver(bronze, policy)) as silver:
         valid, invalid = split_by_rules(silver, silver_rules())
-        counts = {"quarantine": replace_parquet(invalid, quarantine_dir), SILVER_TABLE: replace_parquet(valid, silver_dir)}
+        held = replace_parquet(invalid, quarantine_dir)
+        counts = {SILVER_TABLE: replace_parquet(valid, silver_dir), "quarantine": held}
     log.info("Rebuilt validated silver: %s", counts)
     return counts
 
@@ -75,7 +75,8 @@ def read_silver(spark: SparkSession, silver_dir: str, completed_since: datetime
         raise SilverNotReady(f"no completed silver run in {silver_dir}")
     if completed_since is not None and completed_at < in_utc(completed_since):
         raise SilverNotReady(f"no silver run has completed in {silver_dir} since {completed_since}")
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_dir) if rebuilt else store.read().select(*SILVER_SCHEMA.names)
+    silver = spark.read.schema(SILVER_SCHEMA).parquet(silver_dir) if rebuilt else store.read()
+    return silver.select(*SILVER_SCHEMA.names)
 
 
 def _rows_seen(observation: Observation, rows: DataFrame) -> int:

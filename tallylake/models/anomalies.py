@@ -31,7 +31,11 @@ def rank_anomalies(histories: DataFrame, top: int = 100) -> DataFrame:
     histories = materialize(histories)
     identity = [*PURCHASE.key, "outcome"]
     measures = [name for name in histories.columns if name not in identity]
-    readings = histories.unpivot(identity, measures, "measure", "value").withColumn("bin", _bin(F.col("value")))
+    readings = (
+        histories.unpivot(identity, measures, "measure", "value")
+        .where(money.finite(F.col("value")).isNotNull())
+        .withColumn("bin", _bin(F.col("value")))
+    )
 
     cell = ["outcome", "measure", "bin"]
     peers = F.sum("count").over(Window.partitionBy("outcome", "measure"))
@@ -58,8 +62,10 @@ def clean_histories(bronze: Bronze) -> DataFrame:
         .join(_purchase_history(bronze.purchases), list(PURCHASE.key))
         .join(_extra_info_history(bronze.extra_info), list(EXTRA_INFO.key))
     )
-    items = current(bronze.items, ITEM).select(*ITEM.key, "item_quantity", "purchase_value")
+    items = current(bronze.items, ITEM).select(*ITEM.key, "product_id", "item_quantity", "purchase_value")
     described = lookup(purchases, items.join(_item_history(bronze.items), list(ITEM.key)), ITEM.key, "inner")
+    usual_prices = bronze.items.groupBy("product_id").agg(_geometric_mean("purchase_value").alias("usual_price"))
+    described = lookup(described, usual_prices, ["product_id"])
     measures = {
         "purchase_rows": F.col("purchase_rows"),
         "item_rows": F.col("item_rows"),
@@ -68,12 +74,13 @@ def clean_histories(bronze: Bronze) -> DataFrame:
         "quantity": F.col("item_quantity"),
         "total_change": F.col("total_change"),
         "price_change": F.col("price_change"),
+        "percent_off_usual_price": F.rint(10 * F.try_divide("purchase_value", "usual_price")) * 10 - 100,
         "party_changes": F.col("party_changes") + F.col("subsidiary_changed").cast("int"),
         "release_moved_days": F.col("release_moved_days"),
         "days_to_first_event": F.datediff(F.to_date("first_event"), "order_date"),
         "days_active": F.datediff(F.to_date(ARRIVAL), F.to_date("first_event")),
         "minutes_to_outcome": _minutes("started", "decided"),
-        "minutes_to_item": _minutes("first_event", "first_item"),
+        "days_to_item": F.datediff(F.to_date("first_item"), "order_date"),
         "minutes_to_extra_info": _minutes("started", "first_extra_info"),
     }
     return described.where(failed_rules(item_rules()).isNull()).select(
@@ -101,7 +108,9 @@ def _purchase_history(purchases: DataFrame) -> DataFrame:
 
 def _item_history(items: DataFrame) -> DataFrame:
     return items.groupBy(*ITEM.key).agg(
-        F.count("*").alias("item_rows"), F.min(ARRIVAL).alias("first_item"), _spread("purchase_value").alias("price_change")
+        F.count("*").alias("item_rows"),
+        F.min(ARRIVAL).alias("first_item"),
+        _spread("purchase_value").alias("price_change"),
     )
 
 
@@ -120,11 +129,14 @@ def _spread(amount: str) -> Column:
     return F.round(F.max(amount) - F.min(amount), 2)
 
 
+def _geometric_mean(amount: str) -> Column:
+    return F.round(F.exp(F.avg(F.log(amount))), 2)
+
+
 def _minutes(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("long") / 60
 
 
 def _bin(value: Column) -> Column:
-    """A signed logarithmic bin. Missing values have a bin of their own."""
-    magnitude = F.least(F.ceil(F.log2(1 + F.abs(value))), F.lit(_BINS_PER_SIGN))
-    return F.coalesce((F.signum(money.finite(value)) * magnitude).cast("int"), F.lit(_BINS_PER_SIGN + 1))
+    """A signed logarithmic bin."""
+    return (F.signum(value) * F.least(F.ceil(F.log2(1 + F.abs(value))), F.lit(_BINS_PER_SIGN))).cast("int")

@@ -28,9 +28,10 @@ def forecast(
 ) -> DataFrame:
     """Each subsidiary's `forecast_gmv` for the days after `learning`, beside its `actual_gmv`.
 
-    The forecast is a level times a weekday factor. The factor is the typical ratio of a day to the
-    week around it, pooled over the subsidiaries. The level is the typical day of the last
-    `level_days`, once that factor is divided out. A day without GMV counts as 0.
+    The forecast is a straight line times a weekday factor. The factor is the typical ratio of a day to
+    the week around it, pooled over the subsidiaries. With that divided out, the line's slope is the
+    typical change between days `level_days` apart, and it runs through the middle of the last
+    `level_days`. A day without GMV counts as 0.
     """
     days = Period(learning.start, learning.end + timedelta(days_ahead)).calendar(gold.sparkSession)
     series = (
@@ -39,14 +40,20 @@ def forecast(
         .withColumn("actual_gmv", F.coalesce("gmv", F.lit(0.0)))
         .withColumn("known", F.when(learning.holds("date"), money.finite(F.col("actual_gmv"))))
     )
-    week_around = Window.partitionBy("subsidiary").orderBy("date").rowsBetween(-3, 3)
-    recent = F.when(F.col("date") > learning.end - timedelta(level_days), F.try_divide("known", "factor"))
+    subsidiary = Window.partitionBy("subsidiary")
+    by_date = subsidiary.orderBy("date")
+    offset, adjusted = F.datediff("date", F.lit(learning.end)), F.try_divide("known", "factor")
+    drift = F.col("slope") * offset
+    expected = F.greatest((F.col("level") + drift) * F.col("factor"), F.lit(0.0))
     return (
-        series.withColumn("ratio", F.try_divide("known", F.avg("known").over(week_around)))
+        series.withColumn("ratio", F.try_divide("known", F.avg("known").over(by_date.rowsBetween(-3, 3))))
         .withColumn("factor", F.median("ratio").over(Window.partitionBy(F.weekday("date"))))
-        .withColumn("level", F.median(recent).over(Window.partitionBy("subsidiary")))
-        .where(F.col("date") > learning.end)
-        .select(*GOLD_KEY, "actual_gmv", F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast_gmv"))
+        .withColumn("daily_change", (adjusted - F.lag(adjusted, level_days).over(by_date)) / level_days)
+        .withColumn("slope", F.coalesce(F.median("daily_change").over(subsidiary), F.lit(0.0)))
+        .withColumn("level", F.median(F.when(offset > -level_days, adjusted - drift)).over(subsidiary))
+        .where(offset > 0)
+        .select(*GOLD_KEY, "actual_gmv", expected.alias("forecast_gmv"))
+        .orderBy(*GOLD_KEY)
     )
 
 
@@ -84,6 +91,7 @@ def nowcast(
         .withColumn("predicted_gmv", predicted)
         .where(F.col("age") == age_today)
         .select("date", "provisional_gmv", "settled_gmv", "predicted_gmv")
+        .orderBy("date")
     )
 
 

@@ -18,7 +18,9 @@ _LEARNING_DAYS = Period(REPORTING_PERIOD.start, date(2026, 3, 17))
 _FIRST_SCORED_ORDER = date(2026, 3, 1)
 
 
-def gmv_forecast(spark: SparkSession, data_dir: str, learning: Period = _LEARNING_DAYS, days_ahead: int = 14) -> DataFrame:
+def gmv_forecast(
+    spark: SparkSession, data_dir: str, learning: Period = _LEARNING_DAYS, days_ahead: int = 14
+) -> DataFrame:
     """The expected daily GMV per subsidiary for the two weeks after the learning days."""
     gold = gold_from_bronze(read_bronze(spark, data_dir), Period(learning.start, learning.end + timedelta(days_ahead)))
     return forecast(gold, learning, days_ahead)

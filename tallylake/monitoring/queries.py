@@ -36,7 +36,8 @@ def monitor_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0025) -> DataFrame:
     """The purchases, buyers and producers that flood the feed, such as a record in a resend loop."""
-    flooding = heavy_hitters(read_feed(spark, data_dir, PURCHASE), ["purchase_id", "buyer_id", "producer_id"], min_share)
+    purchases = read_feed(spark, data_dir, PURCHASE)
+    flooding = heavy_hitters(purchases, ["purchase_id", "buyer_id", "producer_id"], min_share)
     return flooding.withColumnsRenamed({"value": "id_value", "row_count": "estimated_rows"})
 
 

@@ -51,7 +51,8 @@ def clipped_summary(
 
     summary = _summarize(values.withColumn("_kept", F.col(value)), key)
     for _ in range(max_passes):
-        summary = _summarize(values.join(materialize(summary), key).withColumn("_kept", F.when(survives, F.col(value))), key)
+        judged = values.join(materialize(summary), key).withColumn("_kept", F.when(survives, F.col(value)))
+        summary = _summarize(judged, key)
     return summary.drop("spread")
 
 

@@ -29,7 +29,8 @@ def run_spans(events: DataFrame, feed: Feed, runs: Period) -> DataFrame:
     """
     first_run = F.date_add(F.to_date(plus_minutes(F.col(ARRIVAL), -GOLD_RUN_HOUR * 60)), 1)
     seen_from = F.least(F.greatest(first_run, F.lit(runs.start)), F.lit(runs.end + timedelta(days=1)))
-    daily = latest_by_key(events.select(*feed.columns, seen_from.alias("seen_from")), [*feed.key, "seen_from"], [ARRIVAL])
+    dated = events.select(*feed.columns, seen_from.alias("seen_from"))
+    daily = latest_by_key(dated, [*feed.key, "seen_from"], [ARRIVAL])
     return daily.withColumn("seen_until", F.lead("seen_from").over(Window.partitionBy(*feed.key).orderBy("seen_from")))
 
 

@@ -23,7 +23,7 @@ from tallylake.feeds import (
     Bronze,
     Feed,
 )
-from tallylake.functions.logic import any_true, ever, holds
+from tallylake.functions.logic import all_present, any_true, ever, holds
 from tallylake.functions.purchases import has_status, line_total
 from tallylake.functions.time import month_key
 from tallylake.operators.joins import concat, lookup
@@ -31,6 +31,7 @@ from tallylake.operators.versions import simultaneous_versions
 from tallylake.plans.producers import with_owner
 from tallylake.plans.silver import current, current_purchases, with_item
 from tallylake.quality.rules import event_rules, item_rules, outside, required_rules
+from tallylake.sources.scratch import materialize
 
 
 def missing_fields_by_day(purchases: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def wrong_producers(bronze: Bronze, ranges: DataFrame) -> DataFrame:
     # Owners are looked up for the raw feed's products, which is a scan of one column.
     owners = with_owner(bronze.items.select("product_id").distinct(), ranges, "expected_producer_id")
     expected = F.col("expected_producer_id")
-    problem = F.when(expected.isNull(), "unknown_product").when(~expected.eqNullSafe(F.col("producer_id")), "wrong_producer")
+    credited_elsewhere = ~expected.eqNullSafe(F.col("producer_id"))
+    problem = F.when(expected.isNull(), "unknown_product").when(credited_elsewhere, "wrong_producer")
     return (
         lookup(sold, owners, ["product_id"], "inner")
         .select(*PURCHASE.key, "product_id", "producer_id", expected, problem.alias("problem"))
@@ -95,18 +97,14 @@ def purchase_matches(bronze: Bronze) -> DataFrame:
 
 def dangling_keys(bronze: Bronze) -> DataFrame:
     """The purchases without an item or extra info, and the items and extra info without a purchase."""
-    lacks = F.array(
-        F.when(~F.col("has_item"), "purchase_without_item"),
-        F.when(~F.col("has_extra_info"), "purchase_without_extra_info"),
-    )
-    incomplete = purchase_matches(bronze).select(F.explode(lacks).alias("problem"), *PURCHASE.record_key())
-    return concat(
-        [
-            incomplete.where(F.col("problem").isNotNull()),
-            _orphans(bronze.items, current_purchases(bronze.purchases), ITEM, "item_without_purchase"),
-            _orphans(bronze.extra_info, bronze.purchases, EXTRA_INFO, "extra_info_without_purchase"),
-        ]
-    )
+    purchases = materialize(purchase_matches(bronze).select(*PURCHASE.key, *ITEM.key, "has_item", "has_extra_info"))
+    offenders = {
+        "purchase_without_item": purchases.where(~F.col("has_item")).select(*PURCHASE.record_key()),
+        "purchase_without_extra_info": purchases.where(~F.col("has_extra_info")).select(*PURCHASE.record_key()),
+        "item_without_purchase": _orphans(bronze.items, ITEM, purchases),
+        "extra_info_without_purchase": _orphans(bronze.extra_info, EXTRA_INFO, purchases),
+    }
+    return concat(keys.select(F.lit(problem).alias("problem"), "*") for problem, keys in offenders.items())
 
 
 def lifecycle_flags() -> dict[str, Column]:
@@ -151,8 +149,8 @@ def conflicting_versions(bronze: Bronze) -> DataFrame:
     )
 
 
-def _orphans(events: DataFrame, purchases: DataFrame, feed: Feed, problem: str) -> DataFrame:
-    """The keys of a feed that none of the purchases carries."""
-    used = purchases.select(*feed.key).distinct()
-    orphans = events.select(*feed.key).distinct().join(used, list(feed.key), "left_anti")
-    return orphans.select(F.lit(problem).alias("problem"), *feed.record_key())
+def _orphans(events: DataFrame, feed: Feed, purchases: DataFrame) -> DataFrame:
+    """The keys of a feed that no purchase carries. Unlike an anti join, this merges repeats first."""
+    uses = purchases.where(all_present(*feed.key)).select(*feed.key, F.lit(True).alias("used"))
+    keys = concat([events.select(*feed.key), uses]).groupBy(*feed.key).agg(F.count("used").alias("uses"))
+    return keys.where(F.col("uses") == 0).select(*feed.record_key())

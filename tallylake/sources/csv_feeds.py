@@ -1,18 +1,22 @@
 """Feeds as CSV files with a header: lossless export, strict import and type detection.
 
-Quoting follows RFC 4180, nothing is trimmed and null is an empty field. Files that may be damaged or
-whose headers drift belong in `landing`, which judges every line on its own.
+Quoting follows RFC 4180, nothing is trimmed and null is an empty field. Files that may be damaged
+belong in `landing`, which judges every line on its own.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallylake.feeds import DOUBLE, LONG, MOMENT, TEXT, Bronze, Feed, schema_of
+from tallylake.feeds import BRONZE_FEEDS, DOUBLE, LONG, MOMENT, TEXT, Bronze, Feed, schema_of
+from tallylake.operators.joins import concat
 from tallylake.session import concurrently
 from tallylake.sources import files
 
@@ -36,6 +40,21 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSS]]"
 _WIDENED = {"integer": LONG, "decimal": DOUBLE, "timestamp": MOMENT}
 
 
+@dataclass(frozen=True)
+class CsvHints:
+    """What the caller knows about a set of CSV files, which makes reading them cheaper.
+
+    `single_line` says that no value holds a line break, so Spark may split a large file among tasks.
+    `same_header` spares the scan that compares the files' headers; a file that differs fails the job.
+    """
+
+    single_line: bool = False
+    same_header: bool = False
+
+
+NO_HINTS = CsvHints()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at `path`. Every value reads back unchanged, except empty text as null."""
     times = {field.name: F.col(field.name).cast("string") for field in rows.schema if field.dataType == MOMENT}
@@ -51,42 +70,46 @@ def export_bronze(bronze: Bronze, folder: str) -> None:
     concurrently(bronze.purchases.sparkSession, writes)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True) -> DataFrame:
-    """Read a CSV file or folder, binding the columns of `schema` by header name, ignoring case.
+def read_csv(spark: SparkSession, path: str, schema: StructType, hints: CsvHints = NO_HINTS) -> DataFrame:
+    """Read a CSV file or folder, binding the columns of `schema` by each file's header, ignoring case.
 
-    Other columns are dropped. A missing column, an unreadable value or a file whose header differs
-    from the others' fails the job. If no value holds a line break, `multiline=False` lets Spark
-    split large files among tasks.
+    Other columns are dropped. A missing column or an unreadable value fails the job.
     """
-    header = spark.read.options(**DIALECT, multiLine=multiline).csv(path).columns
+    groups = [[path]] if hints.same_header else _files_by_header(spark, path)
     declared = {field.name.lower(): field for field in schema}
-    missing = declared.keys() - {name.lower() for name in header}
-    if missing:
-        raise ValueError(f"the header of {path} lacks {', '.join(sorted(missing))}")
-    layout = StructType([declared.get(name.lower(), StructField(name, TEXT)) for name in header])
-    return spark.read.options(**STRICT_READING, multiLine=multiline).csv(path, layout).select(*schema.names)
+
+    def read(paths: list[str]) -> DataFrame:
+        header = spark.read.options(**DIALECT).csv(paths[0]).columns
+        if missing := declared.keys() - {name.lower() for name in header}:
+            raise ValueError(f"the header of {paths[0]} lacks {', '.join(sorted(missing))}")
+        layout = StructType([declared.get(name.lower(), StructField(name, TEXT)) for name in header])
+        reader = spark.read.options(**STRICT_READING, multiLine=not hints.single_line)
+        return reader.csv(paths, layout).select(*schema.names)
+
+    return concat(map(read, groups))
 
 
-def read_csv_bronze(spark: SparkSession, folder: str, *, multiline: bool = True) -> Bronze:
+def read_csv_bronze(spark: SparkSession, folder: str, hints: CsvHints = NO_HINTS) -> Bronze:
     """Read the three feeds, each from the folder `<feed name>` or the file `<feed name>.csv`."""
 
     def read(feed: Feed) -> DataFrame:
         for path in (f"{folder}/{feed.name}", f"{folder}/{feed.name}.csv"):
             if files.exists(spark, path):
-                return read_csv(spark, path, feed.schema, multiline=multiline)
+                return read_csv(spark, path, feed.schema, hints)
         raise FileNotFoundError(f"{folder} holds no {feed.name} feed")
 
-    return Bronze.load(read)
+    return Bronze(*concurrently(spark, [partial(read, feed) for feed in BRONZE_FEEDS]))
 
 
-def scan_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, hints: CsvHints = NO_HINTS) -> DataFrame:
     """Read CSV files without a declared schema.
 
     The delimiter is the commonest candidate in the header. Types are inferred from every value of
     every file, which takes a scan of its own; a column without values is text.
     """
     header = spark.read.text(path).first()
-    dialect = {**DIALECT, "multiLine": multiline, "sep": max(_DELIMITERS, key=header.value.count) if header else ","}
+    delimiter = max(_DELIMITERS, key=header.value.count) if header else ","
+    dialect = {**DIALECT, "multiLine": not hints.single_line, "sep": delimiter}
     inferred = spark.read.options(**dialect).csv(path, inferSchema=True, timestampFormat=_TIMESTAMP_FORMAT).schema
     widened = {field.name: _WIDENED.get(field.dataType.typeName(), field.dataType) for field in inferred}
     return spark.read.options(**dialect).csv(path, schema_of(**widened))
@@ -104,3 +127,23 @@ def describe_columns(scanned: DataFrame) -> DataFrame:
         for place, (name, kind) in enumerate(scanned.dtypes, start=1)
     ]
     return scanned.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under `path`, grouped by their first line. Only their names are collected."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    # The first block of a file is read in order by one task, so its first row is the header.
+    headers = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.first(F.xxhash64("value")).alias("header"))
+    )
+    groups = [row.files for row in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+    return [[path]] if len(groups) < 2 else [list(map(_as_literal_path, group)) for group in groups]
+
+
+def _as_literal_path(uri: str) -> str:
+    """A file's URI in the form that a reader takes: decoded, and with glob characters escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -83,14 +83,16 @@ class StreamJob(ABC):
 
     def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint and run at an interval such as "1 hour", or until caught up."""
+        trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = (
             self.updates(inbox)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .trigger(**trigger)
             .foreachBatch(self.store)
         )
         with _state_on_disk(self.spark):
-            return (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
+            return writer.start()
 
     def catch_up(self, inbox: Inbox) -> None:
         """Process every file that has arrived, then stop."""

@@ -6,7 +6,7 @@ Values come from tiny domains, so that ties, repeats, nulls and boundary cases a
 from __future__ import annotations
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +24,7 @@ SCHEMAS = {feed.name: feed.schema for feed in (*BRONZE_FEEDS, COST)} | {
 
 # Deliberately awkward text, made up for the tests.
 AWKWARD_TEXT = ["", " ", "NULL", "cancelada", 'a,"b"\\', "two\nlines", "cr\r\nlf", "\xe9", "e\u0301", "\U0001f600"]
+_DAMAGED_FIELDS = ['"open', "1,5", '"1,5"', " 7", "1e3", "2026-02-30", "2026-04-15 24:00:00", "9" * 20, '"a"b', "7\r"]
 
 _DAYS = [date(2025, 12, 31), date(2026, 1, 1), date(2026, 1, 8), date(2026, 3, 31), date(2026, 4, 1)]
 _DAYS += [date(2026, 2, 22) + timedelta(n) for n in (0, 2, 4, 5, 6, 7, 9, 10, 14, 22, 25, 29)]
@@ -71,7 +72,7 @@ def _row(chance: random.Random, columns: list[str]) -> dict:
         if column.endswith("_partition"):
             return 202602 if hot or chance.random() < 0.6 else chance.choice([202601, 202603, 1, -5])
         if column in ("transaction_datetime", "ts"):
-            return datetime.combine(chance.choice(_DAYS), datetime.min.time()) + timedelta(seconds=chance.choice(_TIMES))
+            return datetime.combine(chance.choice(_DAYS), time()) + timedelta(seconds=chance.choice(_TIMES))
         if column.endswith("_date"):
             return None if column == "release_date" and chance.random() < 0.3 else chance.choice(_DAYS)
         if column.endswith("value"):
@@ -80,7 +81,8 @@ def _row(chance: random.Random, columns: list[str]) -> dict:
             return chance.choice([-1, 0, 1, 1, 2, 6, 999])
         if column.endswith("_id"):
             return chance.randrange(-1, 14)
-        return chance.choice(AWKWARD_TEXT if chance.random() < 0.2 else SUBSIDIARIES if column == "subsidiary" else STATUSES)
+        usual = SUBSIDIARIES if column == "subsidiary" else STATUSES
+        return chance.choice(AWKWARD_TEXT if chance.random() < 0.2 else usual)
 
     return {column: None if chance.random() < 0.07 else value(column) for column in columns}
 
@@ -97,7 +99,6 @@ def _csv_text(chance: random.Random, feed: Feed) -> str:
         fields = ["" if row[name] is None else str(row[name]) for name in names]
         fields = ['"' + field.replace('"', '""') + '"' if chance.random() < 0.4 else field for field in fields]
         if chance.random() < 0.3:
-            damage = ['"open', "1,5", '"1,5"', " 7", "1e3", "2026-02-30", "2026-04-15 24:00:00", "9" * 20, '"a"b', "7\r"]
-            fields[chance.randrange(len(fields))] = chance.choice(damage)
+            fields[chance.randrange(len(fields))] = chance.choice(_DAMAGED_FIELDS)
         lines += [",".join(fields)] + [""] * (chance.random() < 0.1)
     return chance.choice(["\n", "\r\n"]).join(lines) + chance.choice(["", "\n"])

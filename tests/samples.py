@@ -60,7 +60,9 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | t
 
 def feeds(spark: SparkSession, purchases=(), items=(), extra_info=()) -> Bronze:
     return Bronze(
-        frame(spark, PURCHASE.schema, purchases), frame(spark, ITEM.schema, items), frame(spark, EXTRA_INFO.schema, extra_info)
+        frame(spark, PURCHASE.schema, purchases),
+        frame(spark, ITEM.schema, items),
+        frame(spark, EXTRA_INFO.schema, extra_info),
     )
 
 

@@ -20,7 +20,8 @@ def run(spark, capsys, tmp_path, small_dir):
 
 def test_from_mock_feeds_to_a_repaired_gold(run):
     purchases = sum(run("mock --data DATA --bronze @bronze").values())
-    assert run("run --bronze @bronze --silver @silver --gold @gold --now 2026-02-01T12:00")["purchase_clean"] == purchases
+    counts = run("run --bronze @bronze --silver @silver --gold @gold --now 2026-02-01T12:00")
+    assert counts["purchase_clean"] == purchases
     overdue = run("overdue --gold @gold --start 2026-02-01 --now 2026-03-01T16:00")["overdue"]
     february = run("gold --silver @silver --gold @gold --end 2026-02-28 --table gold_from_cli")["dates"]
     assert len(overdue) == 28 and february and set(february) <= set(overdue)

@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallylake.feeds import DOUBLE, LONG, MOMENT, TEXT, schema_of
-from tallylake.sources.csv_feeds import export_bronze, read_csv, read_csv_bronze, scan_csv, write_csv
+from tallylake.sources.csv_feeds import CsvHints, export_bronze, read_csv, read_csv_bronze, scan_csv, write_csv
 from tallylake.sources.tables import read_bronze
 from tests.compare import assert_rows
 from tests.samples import at, day, frame
@@ -12,9 +12,9 @@ from tests.samples import at, day, frame
 SCHEMA = schema_of(id=LONG, note=TEXT)
 
 
-def csv_folder(folder, *texts):
+def csv_folder(folder, *texts, name="part"):
     for number, text in enumerate(texts):
-        (folder / f"{number}.csv").write_text(text, newline="")
+        (folder / f"{name}-{number}.csv").write_text(text, newline="")
     return str(folder)
 
 
@@ -28,22 +28,26 @@ def test_an_export_replaces_the_last_and_reads_back_unchanged(spark, request, tm
 
 
 def test_awkward_text_survives_in_the_first_and_the_last_column(spark, tmp_path):
-    texts = ["\r", "x\r", "\r\n", "\n", " x ", '"', '""', '","', '"\n"', "\\", '\\"', "#x", "\0", "\t", "\ufeffa", "\u2028"]
+    texts = ["\r", "x\r", "\r\n", "\n", " x ", "#x", "\0", "\t", "﻿a", " "]
+    texts += ['"', '""', '","', '"\n"', "\\", '\\"']
     rows = frame(spark, "first string, last string", [(text, text) for text in (*texts, None)])
     write_csv(rows, str(tmp_path))
     assert_rows(read_csv(spark, str(tmp_path), rows.schema), rows)
 
 
 def test_times_get_a_fraction_only_if_they_have_one(spark, tmp_path):
-    rows = frame(spark, schema_of(at=MOMENT, amount=DOUBLE), [(at("03-08 02:30"), 174.0), (at("03-08 02:30:00.25"), None)])
+    values = [(at("03-08 02:30"), 174.0), (at("03-08 02:30:00.25"), None)]
+    rows = frame(spark, schema_of(at=MOMENT, amount=DOUBLE), values)
     write_csv(rows.coalesce(1), str(tmp_path))
     assert next(tmp_path.glob("*.csv")).read_text() == "at,amount\n2026-03-08 02:30:00,174.0\n2026-03-08 02:30:00.25,\n"
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_bind_by_header_name(spark, tmp_path, multiline):
-    folder = csv_folder(tmp_path, '\ufeffNOTE,channel,"id"\r\n7,web,1\r\n')
-    assert_rows(read_csv(spark, folder, SCHEMA, multiline=multiline), [(1, "7")])
+@pytest.mark.parametrize("single_line", [True, False])
+def test_columns_bind_by_the_header_of_each_file(spark, tmp_path, configure, single_line):
+    configure({"spark.sql.files.maxPartitionBytes": "40"})
+    texts = '\ufeffNOTE,channel,"id"\r\n7,web,1\r\n', "id,note\n" + "2,8\n" * 30, "note,id\n9,3", "id,note\n", ""
+    rows = read_csv(spark, csv_folder(tmp_path, *texts, name="100% [final]"), SCHEMA, CsvHints(single_line))
+    assert_rows(rows, [(1, "7"), *[(2, "8")] * 30, (3, "9")])
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -52,9 +56,9 @@ def test_a_missing_column_is_named(spark, tmp_path):
 
 
 @pytest.mark.parametrize("texts", [["id,note\nx,a\n"], ["id,note\n1,a,b\n"], ["id,note\n1,2\n", "note,id\n3,4\n"]])
-def test_bad_values_extra_fields_and_mixed_headers_fail_the_read(spark, tmp_path, texts):
+def test_bad_values_extra_fields_and_a_false_hint_fail_the_read(spark, tmp_path, texts):
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        read_csv(spark, csv_folder(tmp_path, *texts), SCHEMA).collect()
+        read_csv(spark, csv_folder(tmp_path, *texts), SCHEMA, CsvHints(same_header=True)).collect()
 
 
 def test_types_are_detected_from_every_value_of_every_file(spark, tmp_path):
@@ -65,7 +69,7 @@ def test_types_are_detected_from_every_value_of_every_file(spark, tmp_path):
         header + "-7;2.5;100000000000000000000;;2026-01-31 10:00:00;2026-02-30;\n",
     )
     scanned = scan_csv(spark, folder)
-    assert [kind for _, kind in scanned.dtypes] == ["bigint", "double", "double", "date", "timestamp_ntz", "string", "string"]
+    assert " ".join(kind for _, kind in scanned.dtypes) == "bigint double double date timestamp_ntz string string"
     assert_rows(
         scanned,
         [

@@ -76,7 +76,8 @@ def test_events_follow_the_path_to_each_final_status(spark, messy, messy_dir):
         steps = [(STARTED, None), *((status, row["release_date"]) for status in paths.get(row["purchase_status"], []))]
         assert [(event["purchase_status"], event["release_date"]) for event in events] == steps
         assert [event["event_no"] for event in events] == list(range(1, len(steps) + 1))
-        assert {event["purchase_total_value"] for event in events} == {None if None in (quantity, price) else quantity * price}
+        total = None if None in (quantity, price) else quantity * price
+        assert all(event["purchase_total_value"] == total for event in events)
         assert all(event == stamped(event, event[ARRIVAL].replace(second=0, microsecond=0)) for event in events)
         times = [event[ARRIVAL] for event in events]
         assert times[0].date() == row["order_date"]
@@ -103,7 +104,8 @@ def test_duplicates_double_the_chosen_keys_and_leave_silver_alone(spark, messy,
     complete = {key for key in by_key(messy[PURCHASE.name]) if None not in key}
     assert chosen <= complete
     assert_about(len(chosen), share * len(complete))
-    items = {key_of(row, ITEM) for row in messy[PURCHASE.name] if key_of(row) in chosen and None not in key_of(row, ITEM)}
+    pointers = [key_of(row, ITEM) for row in messy[PURCHASE.name] if key_of(row) in chosen]
+    items = {key for key in pointers if None not in key}
 
     faulted, expected = read_bronze(spark, str(tmp_path)), []
     for feed, rows in faulted.by_feed():
@@ -118,10 +120,12 @@ def test_duplicates_double_the_chosen_keys_and_leave_silver_alone(spark, messy,
 def test_corrections_append_one_purchase_and_one_item_version(spark, messy, messy_dir, tmp_path):
     report = records(queries.inject_corrections(spark, messy_dir, 0.5, output_dir=str(tmp_path)))
     purchases, items = (
-        {key_of(row, feed): row for row in records(current(read_feed(spark, messy_dir, feed), feed))} for feed in (PURCHASE, ITEM)
+        {key_of(row, feed): row for row in records(current(read_feed(spark, messy_dir, feed), feed))}
+        for feed in (PURCHASE, ITEM)
     )
     items = {key: row for key, row in items.items() if None not in key}
-    assert_rows(map(key_of, report), [key for key, row in purchases.items() if row[ARRIVAL] and key_of(row, ITEM) in items])
+    correctable = [key for key, row in purchases.items() if row[ARRIVAL] and key_of(row, ITEM) in items]
+    assert_rows(map(key_of, report), correctable)
 
     added = defaultdict(list)
     for row in report:
@@ -152,7 +156,8 @@ def test_delays_restamp_exactly_one_first_row_per_feed(spark, messy, messy_dir,
     def business_date(rows):
         return max((row[name] for row in rows for name in ("order_date", "release_date") if row[name]), default=None)
 
-    facts = [(*key, business_date(rows), first(rows), first(extra_info[key])) for key, rows in by_key(messy[PURCHASE.name]).items()]
+    histories = by_key(messy[PURCHASE.name])
+    facts = [(*key, business_date(rows), first(rows), first(extra_info[key])) for key, rows in histories.items()]
     assert_rows([tuple(row.values())[:5] for row in report], [fact for fact in facts if None not in fact[:4]])
     moved = {key_of(row): row for row in report if row["new_arrival"]}
     assert_about(len(moved), share * len(report))
@@ -162,7 +167,8 @@ def test_delays_restamp_exactly_one_first_row_per_feed(spark, messy, messy_dir,
     for feed, column in [(PURCHASE, "first_arrival"), (EXTRA_INFO, "first_extra_arrival")]:
         before, after = tally(messy[feed.name]), tally(records(read_feed(spark, str(tmp_path), feed)))
         gone = list(map(dict, (before - after).elements()))
-        assert_rows([(*key_of(row), row[ARRIVAL]) for row in gone], [(*key, row[column]) for key, row in moved.items() if row[column]])
+        firsts = [(*key, row[column]) for key, row in moved.items() if row[column]]
+        assert_rows([(*key_of(row), row[ARRIVAL]) for row in gone], firsts)
         assert after - before == tally(stamped(row, moved[key_of(row)]["new_arrival"]) for row in gone)
 
 

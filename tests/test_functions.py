@@ -42,7 +42,8 @@ def test_time_arithmetic_works_in_the_hour_that_the_session_zone_skips(spark):
 
 
 def total_of(spark, amounts):
-    return frame(spark, "amount double", [(amount,) for amount in amounts]).coalesce(1).agg(money.total("amount")).first()[0]
+    rows = frame(spark, "amount double", [(amount,) for amount in amounts])
+    return rows.coalesce(1).agg(money.total("amount")).first()[0]
 
 
 def test_a_total_is_exact_in_any_order(spark):

@@ -67,7 +67,10 @@ def test_default_rules_and_report_order(bronze):
 
 @pytest.mark.parametrize(
     ("policy", "changed"),
-    [(VersionPolicy(by_lifecycle=True), {day("01-07"): 350.0}), (VersionPolicy(unique_ids=True), {day("01-31"): 150.0})],
+    [
+        (VersionPolicy(by_lifecycle=True), {day("01-07"): 350.0}),
+        (VersionPolicy(unique_ids=True), {day("01-31"): 150.0}),
+    ],
 )
 def test_each_policy_changes_only_its_own_case(bronze, policy, changed):
     default = gmv_by_date(gold_from_bronze(bronze, JANUARY))
@@ -101,7 +104,8 @@ def test_a_date_is_published_by_the_first_run_that_finds_sales(spark):
     bronze = feeds(spark, purchases, extra_info=[extra(2, arrived="01-11 00:00")])
     assert_rows(first_publications(bronze, JANUARY, JANUARY), [(day("01-06"), None, 2.0, day("01-10"))])
     assert_rows(
-        sales_by_age(bronze, JANUARY, [1, 4, 5]), [(day("01-06"), 4, None, 1, 2.0), (day("01-06"), 5, "nacional", 1, 20.0)]
+        sales_by_age(bronze, JANUARY, [1, 4, 5]),
+        [(day("01-06"), 4, None, 1, 2.0), (day("01-06"), 5, "nacional", 1, 20.0)],
     )
 
 
@@ -112,4 +116,5 @@ def test_differences_ignore_noise_and_unpublished_dates(spark):
     differences = gold_differences(
         frame(spark, GOLD_SCHEMA, published), frame(spark, GOLD_SCHEMA, [*recomputed, (day("01-02"), None, 5.0)])
     )
-    assert_rows(differences.select("subsidiary", "difference"), [("gone", "removed"), ("new", "added"), ("filled", "changed")])
+    found = {row.subsidiary: row.difference for row in differences.collect()}
+    assert found == {"gone": "removed", "new": "added", "filled": "changed"}

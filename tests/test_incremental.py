@@ -54,7 +54,10 @@ def test_gold_is_published_from_the_store(spark, store, tmp_path):
 
 def test_each_run_merges_only_files_it_has_not_seen(spark, store):
     hourly = HourlyMerge(store)
-    files = [subsidiary_file("04-15 10:30", "first", "04-15 10:00"), subsidiary_file("04-15 11:00", "second", "04-15 10:50")]
+    files = [
+        subsidiary_file("04-15 10:30", "first", "04-15 10:00"),
+        subsidiary_file("04-15 11:00", "second", "04-15 10:50"),
+    ]
     assert hourly.run(landed_files(spark, files), before=at("04-15 11:00")) == 1
     assert_rows(summary(store.read()), [(1, 2, "first"), (2, 2, None)])
 

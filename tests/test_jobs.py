@@ -130,7 +130,10 @@ def outdated(spark, lake):
     """Publishes three dates, and gives a silver in which one is corrected, one empty and one new."""
     early = [purchase(number, released=f"01-0{number}") for number in (6, 7, 8)]
     GoldFolder(spark, lake.gold).publish(gold_from_bronze(feeds(spark, early), REPORTING_PERIOD))
-    late = [purchase(7, released="01-07", total=7.0, arrived="02-01 10:00"), purchase(8, CANCELLED, arrived="02-01 10:00")]
+    late = [
+        purchase(7, released="01-07", total=7.0, arrived="02-01 10:00"),
+        purchase(8, CANCELLED, arrived="02-01 10:00"),
+    ]
     return build_silver(feeds(spark, [*early, *late, purchase(9, released="01-09")]))
 
 
@@ -173,7 +176,8 @@ def test_an_append_keeps_the_existing_files(spark, lake):
     files = [(feed.name, "04-15 10:00", "buyer_id,purchase_id\n5,1\n5,1") for feed in (PURCHASE, EXTRA_INFO)]
     append_landed_files(landed_files(spark, files), PURCHASE, lake.bronze)
     assert existing.items() < data_files(lake.bronze).items()
-    assert_rows(read_appended_feed(spark, PURCHASE, lake.bronze).select("buyer_id", "file_id"), [(1, None), (5, 0), (5, 0)])
+    stored = read_appended_feed(spark, PURCHASE, lake.bronze)
+    assert_rows(stored.select("buyer_id", "file_id"), [(1, None), (5, 0), (5, 0)])
 
 
 def test_compaction_loses_no_version(spark, lake, messy_dir):

@@ -21,12 +21,14 @@ LONGS = st.integers(-600, 600) | st.integers(-(2**63), 2**63 - 1)
 
 
 def test_concat_matches_columns_by_name_and_keeps_repeats(spark):
-    frames = [frame(spark, "a long, b long", [(1, 2)]), frame(spark, "b long, a long", [(2, 1)]), frame(spark, "b long", [(3,)])]
+    rows = {"a long, b long": (1, 2), "b long, a long": (2, 1), "b long": (3,)}
+    frames = [frame(spark, schema, [row]) for schema, row in rows.items()]
     assert_rows(concat(frames), [(1, 2), (1, 2), (None, 3)])
 
 
 def test_null_safe_full_join_pairs_null_keys(spark):
-    left, right = frame(spark, "k long, a long", [(None, 1), (1, 2)]), frame(spark, "k long, b long", [(None, 3), (2, 4)])
+    left = frame(spark, "k long, a long", [(None, 1), (1, 2)])
+    right = frame(spark, "k long, b long", [(None, 3), (2, 4)])
     assert_rows(join_null_safe(left, right, ["k"], "full"), [(None, 1, 3), (1, 2, None), (2, None, 4)])
 
 
@@ -39,7 +41,8 @@ def test_lookup_lets_spark_split_a_dominant_key(spark, configure, hot):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 40_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 4 > 0, hot).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 4 > 0, hot).otherwise(F.col("id"))
+    rows = spark.range(0, 40_000, numPartitions=8).withColumn("key", key)
     table = latest_by_key(spark.range(80_000).selectExpr("id div 2 AS key", "id AS time"), ["key"], ["time"])
     joined = lookup(rows, table, ["key"])
     result = joined.collect()
@@ -53,7 +56,11 @@ def test_lookup_lets_spark_split_a_dominant_key(spark, configure, hot):
 def test_range_join_equals_comparing_all_pairs(spark, ranges, points):
     points = points + [end for pair in ranges for end in pair]
     joined = range_join(
-        frame(spark, "p long", [(point,) for point in (*points, None)]), "p", frame(spark, "lo long, hi long", ranges), "lo", "hi"
+        frame(spark, "point long", [(point,) for point in (*points, None)]),
+        "point",
+        frame(spark, "low long, high long", ranges),
+        "low",
+        "high",
     )
     assert_rows(joined, [(point, low, high) for point in points for low, high in ranges if low <= point <= high])
 

@@ -47,7 +47,8 @@ def test_an_unusable_header_rejects_every_line(spark):
 
 def test_long_files_and_long_fields_are_read_whole(spark):
     note = 'x",' * 100_000
-    lines = ["purchase_id,subsidiary", *(f"{number},a" for number in range(2, 6001)), '6001,"' + note.replace('"', '""') + '"']
+    quoted = note.replace('"', '""')
+    lines = ["purchase_id,subsidiary", *(f"{number},a" for number in range(2, 6001)), f'6001,"{quoted}"']
     accepted, _ = parsed(spark, "\n".join(lines))
     assert_rows(accepted, [*((number, number, "a") for number in range(2, 6001)), (6001, 6001, note)])
 
@@ -68,4 +69,5 @@ def test_a_landing_folder_is_read_as_one_row_per_file(spark, tmp_path):
     path.write_bytes("purchase_status\r\né\n".encode())
     landed_at = at("03-08 02:30")
     os.utime(path, (0, landed_at.replace(tzinfo=timezone.utc).timestamp()))
-    assert_rows(read_landing_folder(spark, str(tmp_path)).drop("file_id"), [("purchase", landed_at, "purchase_status\r\né\n")])
+    landed = read_landing_folder(spark, str(tmp_path))
+    assert_rows(landed.drop("file_id"), [("purchase", landed_at, "purchase_status\r\né\n")])

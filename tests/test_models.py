@@ -2,7 +2,6 @@
 
 import math
 import random
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,7 +54,8 @@ def test_the_nowcast_beats_the_provisional_figure_from_known_rows_alone(spark, l
     error = sum(abs(row.predicted_gmv - row.settled_gmv) for row in rows)
     assert error < 0.5 * sum(abs(row.provisional_gmv - row.settled_gmv) for row in rows)
     known = read_feed(spark, large_dir, PURCHASE).where(known_before(at("03-24 09:00")))
-    assert_rows(nowcast(known, day("03-24")).select("date", "predicted_gmv"), [(row.date, row.predicted_gmv) for row in rows])
+    blind = nowcast(known, day("03-24")).select("date", "predicted_gmv")
+    assert_rows(blind, [(row.date, row.predicted_gmv) for row in rows])
 
 
 @pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
@@ -69,11 +69,14 @@ def test_gmv_models_answer_for_every_day_on_sparse_data(spark, request, folder):
 
     provisional, settled = daily(sql.known_before("TIMESTAMP '2026-03-24 09:00:00'")), daily("true")
     rows, week = queries.gmv_nowcast(spark, data_dir).collect(), Period(day("03-17"), day("03-23")).days()
-    assert_rows([row[:3] for row in rows], [(date, provisional.get(date) or 0.0, settled.get(date) or 0.0) for date in week])
+    expected = [(date, provisional.get(date) or 0.0, settled.get(date) or 0.0) for date in week]
+    assert_rows([row[:3] for row in rows], expected)
     assert all(math.isfinite(row.predicted_gmv) for row in rows)
 
 
-@pytest.mark.parametrize(("query", "outcome"), [(queries.payment_propensity, "paid"), (queries.refund_risk, "refunded")])
+@pytest.mark.parametrize(
+    ("query", "outcome"), [(queries.payment_propensity, "paid"), (queries.refund_risk, "refunded")]
+)
 def test_outcome_models_rank_and_calibrate_later_orders(spark, medium_dir, query, outcome):
     scored = query(spark, medium_dir).toArrow().to_pandas()
     assert area_under_curve(scored[outcome], scored.probability) > 0.66

@@ -29,7 +29,10 @@ def test_order_statistics_find_the_middle_of_odd_and_even_groups(spark, split_ho
 def test_clipping_peels_one_layer_per_pass_and_stops_at_the_limit(spark):
     groups = {"layers": [1.0] * 30 + [1e2, 1e4, 1e6], "single": [5.0, None], "level": [2.0, 2.0], None: [1.0]}
     summary = clipped_summary(grouped(spark, "double", groups), "key", "value", deviations=3, slack=0.005, max_passes=2)
-    assert_rows(summary, [("layers", 33, 31, 1.0, 100.0, 130 / 31), ("single", 1, 1, 5.0, 5.0, 5.0), ("level", 2, 2, 2.0, 2.0, 2.0)])
+    assert_rows(
+        summary,
+        [("layers", 33, 31, 1.0, 100.0, 130 / 31), ("single", 1, 1, 5.0, 5.0, 5.0), ("level", 2, 2, 2.0, 2.0, 2.0)],
+    )
 
 
 def test_heavy_hitters_are_found_wherever_their_rows_lie(spark):

@@ -21,7 +21,8 @@ NOTES = MonthlyTable("notes", schema_of(partition=LONG, note=TEXT), "partition")
 @pytest.fixture
 def gold(spark, tmp_path):
     folder = GoldFolder(spark, str(tmp_path / "gold"))
-    folder.publish(frame(spark, GOLD_SCHEMA, [(FIRST, None, 1.0), (FIRST, "b", 2.0), (FIRST, "a", 3.0), (SECOND, "a", 4.0)]))
+    rows = [(FIRST, None, 1.0), (FIRST, "b", 2.0), (FIRST, "a", 3.0), (SECOND, "a", 4.0)]
+    folder.publish(frame(spark, GOLD_SCHEMA, rows))
     return folder
 
 

@@ -108,7 +108,8 @@ def test_hourly_counts_include_late_rows(harness, messy):
 def test_a_match_is_updated_by_either_side(harness):
     stream = harness(ExtraInfoMatchStream)
     matches = stream.deliver(
-        purchase=[purchase(1), purchase(None), purchase(3, arrived=None)], purchase_extra_info=[extra(2, arrived="01-05 11:01")]
+        purchase=[purchase(1), purchase(None), purchase(3, arrived=None)],
+        purchase_extra_info=[extra(2, arrived="01-05 11:01")],
     )
     assert_rows(matches.select("purchase_id", "match_state"), [(1, "purchase_only"), (2, "extra_info_only")])
     matches = stream.deliver(

@@ -77,7 +77,8 @@ def test_as_of_join_finds_the_newest_version_however_old(spark, route):
         usable = [row for row in versions if None not in (key, time, *row[:2]) and row[0] == key and row[1] <= time]
         return max(usable, key=nulls_first)[2] if usable else None
 
-    joined = as_of_join(frame(spark, "key long, time long, own string", events), frame(spark, SCHEMA, versions), ["key"], "time")
+    probes = frame(spark, "key long, time long, own string", events)
+    joined = as_of_join(probes, frame(spark, SCHEMA, versions), ["key"], "time")
     assert_rows(joined, [(*event, known(*event[:2])) for event in events])
 
 
