@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 from importlib import import_module
-from inspect import getmembers, isfunction
+from inspect import getmembers, isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,10 +63,12 @@ _OPTIONS = {
     "--end": {"type": date.fromisoformat, "help": "last release date (default: yesterday)"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "release dates"},
     "--runs": {"type": date.fromisoformat, "nargs": 2, "required": True, "help": "first and last run day"},
+    "--period": {"type": date.fromisoformat, "nargs": 2, "help": "first and last date of a report"},
     "--now": {"type": datetime.fromisoformat, "help": "the clock, in UTC unless it has an offset"},
     "--exclude": {"nargs": "*", "default": EXCLUDED_STATUSES, "help": "statuses that do not count toward GMV"},
     "--by-lifecycle": {"action": "store_true", "help": "do not let a late event undo a later status"},
     "--unique-ids": {"action": "store_true", "help": "keep one row per purchase id across partitions"},
+    "--track-changes": {"action": "store_true", "help": "also store what each merge inserts or updates"},
     "--single-line": {"action": "store_true", "help": "faster if true: no CSV value holds a line break"},
     "--same-header": {"action": "store_true", "help": "faster if true: all files of a feed have one header"},
     "--table": {"help": "also register gold under this table name"},
@@ -172,13 +174,13 @@ def _compact(spark: SparkSession, args: Namespace) -> dict:
 
 def _upsert(spark: SparkSession, args: Namespace) -> dict:
     """Merge the feeds of a data folder into a silver store, or start one from them."""
-    return {"run": SilverStore(spark, args.silver).merge(read_bronze(spark, args.data))}
+    return {"run": _store(spark, args).merge(read_bronze(spark, args.data))}
 
 
 def _hourly(spark: SparkSession, args: Namespace) -> dict:
     """Merge newly landed CSV files into a silver store."""
     landed = read_landing_folder(spark, args.landing)
-    return {"files": HourlyMerge(SilverStore(spark, args.silver)).run(landed, args.now)}
+    return {"files": HourlyMerge(_store(spark, args)).run(landed, args.now)}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> dict:
@@ -199,7 +201,10 @@ def _query(spark: SparkSession, args: Namespace) -> dict:
     queries = named_queries()
     if args.query not in queries:
         raise SystemExit(f"unknown query {args.query}; choose from {', '.join(sorted(queries))}")
-    result = queries[args.query](spark, args.data)
+    query = queries[args.query]
+    if args.period and "period" not in signature(query).parameters:
+        raise SystemExit(f"{args.query} takes no period")
+    result = query(spark, args.data, period=Period(*args.period)) if args.period else query(spark, args.data)
     if args.output:
         return {"rows": replace_parquet(result, args.output)}
     result.show(truncate=60)
@@ -214,6 +219,10 @@ def _policy(args: Namespace) -> VersionPolicy:
     return VersionPolicy(args.by_lifecycle, args.unique_ids)
 
 
+def _store(spark: SparkSession, args: Namespace) -> SilverStore:
+    return SilverStore(spark, args.silver, args.track_changes, args.by_lifecycle)
+
+
 def _hints(args: Namespace) -> CsvHints:
     return CsvHints(args.single_line, args.same_header)
 
@@ -231,9 +240,9 @@ _COMMANDS = {
     "overdue": (_overdue, "--gold --start --now"),
     "load": (_load, "--landing --data"),
     "compact": (_compact, "--data --target"),
-    "upsert": (_upsert, "--data --silver"),
-    "hourly": (_hourly, "--landing --silver --now"),
+    "upsert": (_upsert, "--data --silver --by-lifecycle --track-changes"),
+    "hourly": (_hourly, "--landing --silver --by-lifecycle --track-changes --now"),
     "stream": (_stream, "stream --source --target --format --every"),
     "mock": (_mock, "--data --bronze --seed"),
-    "query": (_query, "query --data --output"),
+    "query": (_query, "query --data --period --output"),
 }

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, EXTRA_INFO, ITEM, PURCHASE, TEXT, Bronze, Feed
 from tallylake.operators.joins import join_null_safe, lookup
-from tallylake.plans.silver import KEYED_SILVER_SCHEMA, current, join_current
+from tallylake.plans.silver import KEYED_SILVER_SCHEMA, VersionPolicy, current, current_purchases, join_current
 from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
 from tallylake.sources.snapshots import MonthlyTable, Snapshot, months_of, storage_month
@@ -34,17 +34,21 @@ def state_table(feed: Feed) -> MonthlyTable:
     return MonthlyTable(feed.name, feed.schema, feed.partition)
 
 
-def upsert_feeds(snapshot: Snapshot, batch: Iterable[tuple[Feed, DataFrame]]) -> dict[str, set[int]]:
+def upsert_feeds(
+    snapshot: Snapshot, batch: Iterable[tuple[Feed, DataFrame]], by_lifecycle: bool = False
+) -> dict[str, set[int]]:
     """Fold events into the state of their feeds, and return the months that each feed touched.
 
     The lake partition is part of every key, so only those months are read and written.
     """
+    policy = VersionPolicy(by_lifecycle=by_lifecycle)
 
     def upsert(feed: Feed, events: DataFrame) -> tuple[str, set[int]]:
         table, months = state_table(feed), months_of(events, feed.partition)
         if months:
             contenders = snapshot.read(table, months).unionByName(events.select(*feed.columns))
-            snapshot.replace(table, current(contenders, feed), months)
+            winners = current_purchases(contenders, policy) if feed is PURCHASE else current(contenders, feed)
+            snapshot.replace(table, winners, months)
         return feed.name, months
 
     return dict(concurrently(snapshot.spark, [partial(upsert, feed, events) for feed, events in batch]))
@@ -66,11 +70,13 @@ class SilverStore:
     """The current rows of the three feeds and the silver table made of them, in one folder.
 
     With `track_changes`, each merge also stores what it changed, for downstream consumers.
+    `by_lifecycle` is as in `VersionPolicy`, and is fixed by the first merge.
     """
 
     spark: SparkSession
     root: str
     track_changes: bool = False
+    by_lifecycle: bool = False
 
     def read(self) -> DataFrame:
         """Silver as of the last completed merge."""
@@ -93,7 +99,9 @@ class SilverStore:
         The batch is read more than once, so cache one that is costly to compute.
         """
         snapshot = Snapshot(self.spark, self.root)
-        touched = upsert_feeds(snapshot, batch.by_feed())
+        if snapshot.last_run.get("by_lifecycle", self.by_lifecycle) != self.by_lifecycle:
+            raise ValueError(f"the store in {self.root} was built with by_lifecycle={not self.by_lifecycle}")
+        touched = upsert_feeds(snapshot, batch.by_feed(), self.by_lifecycle)
         stale = touched[PURCHASE.name] | touched[EXTRA_INFO.name]
         untouched = snapshot.months(state_table(PURCHASE)) - stale
         if untouched and touched[ITEM.name]:
@@ -103,7 +111,7 @@ class SilverStore:
         snapshot.replace(_SILVER, _silver_of_months(snapshot, stale), stale)
         if self.track_changes:
             self._changes.write(silver_changes(old, snapshot.read(_SILVER, stale)), snapshot.next_run)
-        return snapshot.commit(months_refreshed=sorted(stale), **details)
+        return snapshot.commit(by_lifecycle=self.by_lifecycle, months_refreshed=sorted(stale), **details)
 
     @property
     def _changes(self) -> BatchTable:

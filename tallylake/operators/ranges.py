@@ -5,43 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BITS_PER_GRID = 8
-# The grids have cells of 1, 256, 65536 and so on numbers, up to the width of a 64-bit integer.
-_GRIDS = range(0, 64, _BITS_PER_GRID)
+_BITS_PER_GRID = 4
 
 
 def range_join(points: DataFrame, point: str, ranges: DataFrame, first: str, last: str) -> DataFrame:
     """Inner join on `first <= point <= last`. Ranges may overlap and have any width.
 
-    Spark would compare every point with every range. Instead each range is filed under the cells
-    it touches in the finest grid where those are at most 256, and a point looks only in its own
-    cell of each grid.
+    Spark would compare every point with every range. Instead, picture grids with cells of 1, 16, 256
+    and so on numbers. Each range is filed under the cells it touches in the finest grid where those
+    are at most 16, and a point looks only in its own cell of each grid.
     """
-    cells = {grid: (F.shiftright(_long(first), grid), F.shiftright(_long(last), grid)) for grid in _GRIDS}
-    finest = F.coalesce(
-        *(
-            F.when(
-                F.try_subtract(high, low) < 2**_BITS_PER_GRID,
-                F.struct(F.lit(grid).alias("grid"), low.alias("low"), high.alias("high")),
-            )
-            for grid, (low, high) in cells.items()
-        )
-    )
+    grids = F.lit(list(range(0, 64, _BITS_PER_GRID)))
+    grid = F.col("_grid")
+    coarse_enough = F.filter(grids, lambda g: F.try_subtract(_cell(last, g), _cell(first, g)) < 2**_BITS_PER_GRID)
     filed = (
         ranges.where(F.col(first) <= F.col(last))
-        .withColumn("_span", finest)
-        .withColumns({"_grid": F.col("_span.grid"), "_cell": F.explode(F.sequence("_span.low", "_span.high"))})
+        .withColumn("_grid", F.array_min(coarse_enough))
+        .withColumn("_cell", F.explode(F.sequence(_cell(first, grid), _cell(last, grid))))
     )
-    own_cells = [
-        F.struct(F.lit(grid).alias("_grid"), F.shiftright(_long(point), grid).alias("_cell")) for grid in _GRIDS
-    ]
     return (
-        points.select("*", F.inline(F.array(*own_cells)))
+        points.withColumn("_grid", F.explode(grids))
+        .withColumn("_cell", _cell(point, grid))
         .join(filed, ["_grid", "_cell"])
         .where(F.col(point).between(F.col(first), F.col(last)))
-        .drop("_grid", "_cell", "_span")
+        .drop("_grid", "_cell")
     )
 
 
-def _long(name: str) -> Column:
-    return F.col(name).cast("long")
+def _cell(number: str, grid: Column) -> Column:
+    """The cell that holds a number, in the grid whose cells are 2**`grid` wide."""
+    return F.call_function("shiftright", F.col(number).cast("long"), grid)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.joins import join_null_safe, lookup
 from tallylake.operators.sequences import in_order, running_sum
 from tallylake.sources.scratch import materialize
 
@@ -51,8 +51,8 @@ def clipped_summary(
 
     summary = _summarize(values.withColumn("_kept", F.col(value)), key)
     for _ in range(max_passes):
-        judged = values.join(materialize(summary), key).withColumn("_kept", F.when(survives, F.col(value)))
-        summary = _summarize(judged, key)
+        judged = lookup(values, materialize(summary), [key])
+        summary = _summarize(judged.withColumn("_kept", F.when(survives, F.col(value))), key)
     return summary.drop("spread")
 
 

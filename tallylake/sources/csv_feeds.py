@@ -57,6 +57,7 @@ NO_HINTS = CsvHints()
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at `path`. Every value reads back unchanged, except empty text as null."""
+    files.require_replaceable(rows.sparkSession, path)
     times = {field.name: F.col(field.name).cast("string") for field in rows.schema if field.dataType == MOMENT}
     writer = rows.withColumns(times).write.options(**DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)

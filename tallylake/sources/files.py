@@ -22,6 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a target that holds anything but a table written by Spark.
+
+    An overwrite empties its whole target, so a mistyped path would otherwise cost unrelated data.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, table_entries = _locate(spark, path + "/{part-*,*=*,_SUCCESS,_temporary,.*.crc}")
+    if len(file_system.listStatus(location)) != len(file_system.globStatus(table_entries) or ()):
+        raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path as a full URI, which means the same to every session."""
     file_system, location = _locate(spark, path)

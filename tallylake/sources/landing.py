@@ -44,9 +44,9 @@ def as_landed_files(binary_files: DataFrame) -> DataFrame:
     """Turn rows of Spark's `binaryFile` source, batch or streaming, into landed files.
 
     A file's feed is the name of its folder. Its id follows from its path and modification time, so
-    a file that is delivered again counts as a new one.
+    a file that is delivered again counts as a new one. A filter on `landed_at` skips files unopened.
     """
-    since_epoch = F.expr("INTERVAL 1 MILLISECOND") * F.unix_millis("modificationTime")
+    since_epoch = F.expr("INTERVAL 1 MILLISECOND") * F.unix_millis("_metadata.file_modification_time")
     return binary_files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.element_at(F.split("path", "/"), -2).alias("feed"),

@@ -27,9 +27,9 @@ _SUBTOTALS = MonthlyTable(
 class SilverStream(StreamJob):
     """Merges each batch of the three feeds into a silver store."""
 
-    def __init__(self, spark: SparkSession, folder: str, track_changes: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, track_changes: bool = False, by_lifecycle: bool = False):
         super().__init__(spark, folder)
-        self.silver = SilverStore(spark, folder, track_changes)
+        self.silver = SilverStore(spark, folder, track_changes, by_lifecycle)
 
     def updates(self, inbox: Inbox) -> DataFrame:
         return inbox.feeds(self.spark, BRONZE_FEEDS)

@@ -43,7 +43,7 @@ def test_from_landed_files_to_tables_and_a_silver_store(spark, run, tmp_path):
 
     assert list(run("load --landing @landing --data @tables").values()) == [2, 0, 0, 1]
     assert run("compact --data @tables --target @compact")["purchase"] == 1
-    assert run("query purchase_clean --data @compact --output @result") == {"rows": 1}
+    assert run("query daily_gmv --data @compact --period 2026-05-01 2026-05-31 --output @result") == {"rows": 1}
     assert run("catch-up --data @compact --gold @caught-up --runs 2026-05-01 2026-05-09")["dates"] == ["2026-05-06"]
 
     assert run("upsert --data DATA --silver @store") == {"run": 1}

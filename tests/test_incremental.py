@@ -2,10 +2,12 @@
 
 import pytest
 
+from tallylake.feeds import APPROVED, STARTED
 from tallylake.jobs.gold import run_gold
 from tallylake.jobs.hourly import HourlyMerge
 from tallylake.jobs.incremental import SilverStore
 from tallylake.periods import REPORTING_PERIOD
+from tallylake.sources.landing import read_landing_folder
 from tallylake.sources.snapshots import Snapshot
 from tests.compare import assert_rows, data_files
 from tests.samples import at, day, extra, feeds, item, landed_files, purchase
@@ -68,6 +70,30 @@ def test_each_run_merges_only_files_it_has_not_seen(spark, store):
     assert_rows(hourly.rejects().select("file_id"), [(0,), (1,), (2,)])
 
 
+def test_files_merged_by_an_earlier_run_are_not_opened_again(spark, store, tmp_path, configure):
+    folder = tmp_path / "landing" / "purchase"
+    folder.mkdir(parents=True)
+    hourly = HourlyMerge(store)
+    (folder / "long.csv").write_text("purchase_id\n" + "3\n" * 100)
+    assert hourly.run(read_landing_folder(spark, str(folder.parent))) == 1
+
+    # From here on, opening the long file is an error.
+    configure({"spark.sql.sources.binaryFile.maxLength": "50"})
+    (folder / "short.csv").write_text("purchase_id\n4\n")
+    assert hourly.run(read_landing_folder(spark, str(folder.parent))) == 1
+    assert_rows(store.read().select("purchase_id"), [(1,), (2,), (3,), (4,)])
+
+
+def test_a_store_by_lifecycle_keeps_a_payment_and_its_own_rule(spark, tmp_path):
+    store = SilverStore(spark, str(tmp_path), by_lifecycle=True)
+    late_start = feeds(spark, [purchase(1, STARTED, None, arrived="01-15 10:00")])
+    store.merge(feeds(spark, [purchase(1)]))
+    store.merge(late_start)
+    assert_rows(store.read().select("purchase_status"), [(APPROVED,)])
+    with pytest.raises(ValueError, match="by_lifecycle=True"):
+        SilverStore(spark, str(tmp_path)).merge(late_start)
+
+
 def test_a_stopped_run_is_invisible_and_can_be_repeated(spark, store, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError

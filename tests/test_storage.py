@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallylake.feeds import LONG, TEXT, schema_of
 from tallylake.sources.batches import BatchTable
+from tallylake.sources.csv_feeds import write_csv
 from tallylake.sources.files import RunLog
 from tallylake.sources.gold_partitions import GOLD_SCHEMA, GoldFolder, Publication, Rewrite
 from tallylake.sources.scratch import materialize
@@ -82,6 +83,15 @@ def test_replacing_a_partitioned_table_drops_all_of_the_old_one(spark, tmp_path,
     assert_rows(spark.read.parquet(str(tmp_path)), [("a", 2)])
 
 
+@pytest.mark.parametrize("write", [replace_parquet, write_csv])
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_what_is_not_a_table_is_never_overwritten(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def write_notes(spark, root, rows, months=None, commit=True):
     snapshot = Snapshot(spark, str(root))
     snapshot.replace(NOTES, frame(spark, NOTES.schema, rows), months)
