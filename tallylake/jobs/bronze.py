@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallylake.feeds import BRONZE_FEEDS, LONG, Feed
-from tallylake.session import cached, concurrently
+from tallylake.session import concurrently
 from tallylake.sources.landing import accepted_lines, parse_lines, rejected_lines
+from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import register_table, replace_parquet
 
 log = logging.getLogger(__name__)
@@ -34,9 +35,9 @@ def load_landed_files(landed: DataFrame, bronze_dir: str, table_prefix: str = TA
         register_table(spark, table_prefix + name, path, rows.schema)
         return count
 
-    with cached(parse_lines(landed)) as lines:
-        tables = {feed.name: accepted_lines(lines, feed) for feed in BRONZE_FEEDS} | {REJECTS: rejected_lines(lines)}
-        counts = concurrently(spark, [partial(store, name, rows) for name, rows in tables.items()])
+    lines = materialize(parse_lines(landed))
+    tables = {feed.name: accepted_lines(lines, feed) for feed in BRONZE_FEEDS} | {REJECTS: rejected_lines(lines)}
+    counts = concurrently(spark, [partial(store, name, rows) for name, rows in tables.items()])
     loaded = dict(zip(tables, counts, strict=True))
     log.info("Loaded landed lines: %s", loaded)
     return loaded

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.feeds import BRONZE_FEEDS, PURCHASE, TEXT, Bronze, Feed, schema_of
 from tallylake.quality.rules import event_rules, split_by_rules, with_destination
-from tallylake.session import cached, concurrently
+from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
 from tallylake.sources.landing import ORIGIN_SCHEMA, REJECT_SCHEMA, accepted_lines, parse_lines, rejected_lines
 from tallylake.streaming.job import Inbox, StreamJob
@@ -23,9 +23,9 @@ class BronzeStream(StreamJob):
         return inbox.landed_files(self.spark)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(batch)) as lines:
-            writes = [partial(self._table(feed).write, accepted_lines(lines, feed), batch_id) for feed in BRONZE_FEEDS]
-            concurrently(self.spark, [*writes, partial(self._rejects.write, rejected_lines(lines), batch_id)])
+        lines = self._staged(parse_lines(batch))
+        writes = [partial(self._table(feed).write, accepted_lines(lines, feed), batch_id) for feed in BRONZE_FEEDS]
+        concurrently(self.spark, [*writes, partial(self._rejects.write, rejected_lines(lines), batch_id)])
 
     def read(self) -> Bronze:
         """The three tables; each row also has its `file_id` and `line_no`."""

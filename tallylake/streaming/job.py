@@ -15,7 +15,7 @@ from tallylake.feeds import Feed
 from tallylake.operators.joins import concat
 from tallylake.sources.csv_feeds import STRICT_READING
 from tallylake.sources.landing import as_landed_files
-from tallylake.sources.tables import LANDED_FILE_SCHEMA
+from tallylake.sources.tables import LANDED_FILE_SCHEMA, replace_parquet
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -98,6 +98,12 @@ class StreamJob(ABC):
         """Process every file that has arrived, then stop."""
         self.start(inbox).awaitTermination()
 
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for several uses within a batch. The next batch takes over the space."""
+        path = f"{self.folder}/staging"
+        replace_parquet(rows, path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tallylake.feeds import ARRIVAL, BRONZE_FEEDS, EXTRA_INFO, LONG, MOMENT, PUR
 from tallylake.functions.logic import all_present, ever
 from tallylake.functions.purchases import has_status, is_decided
 from tallylake.functions.time import hour_start, moment
-from tallylake.session import cached, concurrently
+from tallylake.operators.joins import concat
+from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
 from tallylake.sources.snapshots import MonthlyTable, Snapshot, months_of
 from tallylake.streaming.job import Inbox, StreamJob
@@ -37,7 +39,7 @@ class HourlyCountStream(StreamJob):
         return stamped.groupBy("feed", hour_start(ARRIVAL).alias("hour_start")).agg(F.count("*").alias("row_count"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.write(batch, batch_id)
+        self._counts.write(batch.repartition(len(BRONZE_FEEDS), "feed"), batch_id)
 
     def read(self) -> DataFrame:
         """The current count of every feed and hour with rows."""
@@ -98,28 +100,25 @@ class StalledPurchaseStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        snapshot = Snapshot(self.spark, self.folder)
-        with cached(batch):
-            newest = batch.agg(F.max("last_seen_at")).first()[0]
-            if newest is None:
-                return
-            clock = max(newest, datetime.fromisoformat(snapshot.last_run.get("clock", str(newest))))
-            overdue = F.col("started_at") < moment(clock - self.patience)
-
-            def without_news(entries: DataFrame) -> DataFrame:
-                return entries.join(batch, list(PURCHASE.key), "left_anti")
-
-            still_open = batch.where(~F.col("decided")).select(*_OPEN_SCHEMA.names)
-            candidates = without_news(snapshot.read(_WAITING)).unionByName(still_open)
-            months = months_of(candidates.where(overdue).unionByName(batch.drop("decided")), PURCHASE.partition)
-            stalled = without_news(snapshot.read(_STALLED, months)).unionByName(candidates.where(overdue))
-            concurrently(
-                self.spark,
-                [
-                    lambda: snapshot.replace(_STALLED, stalled, months),
-                    lambda: snapshot.replace(_WAITING, candidates.where(~overdue)),
-                ],
-            )
+        snapshot, news = Snapshot(self.spark, self.folder), self._staged(batch)
+        clock = news.agg(F.max("last_seen_at")).first()[0]
+        if clock is None:
+            return
+        if "clock" in snapshot.last_run:
+            clock = max(clock, datetime.fromisoformat(snapshot.last_run["clock"]))
+        overdue = F.col("started_at") < moment(clock - self.patience)
+
+        def without_news(entries: DataFrame) -> DataFrame:
+            return entries.join(news, list(PURCHASE.key), "left_anti")
+
+        still_open = concat([without_news(snapshot.read(_WAITING)), news.where(~F.col("decided"))])
+        months = months_of(concat([news, snapshot.read(_WAITING).where(overdue)]), PURCHASE.partition)
+        stalled = concat([without_news(snapshot.read(_STALLED, months)), still_open.where(overdue)])
+        writes = [
+            partial(snapshot.replace, _STALLED, stalled, months),
+            partial(snapshot.replace, _WAITING, still_open.where(~overdue)),
+        ]
+        concurrently(self.spark, writes)
         snapshot.commit(batch_id=batch_id, clock=clock)
 
     def read(self) -> DataFrame:
