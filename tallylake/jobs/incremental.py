@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,31 +101,47 @@ class SilverStore:
         snapshot = Snapshot(self.spark, self.root)
         if snapshot.last_run.get("by_lifecycle", self.by_lifecycle) != self.by_lifecycle:
             raise ValueError(f"the store in {self.root} was built with by_lifecycle={not self.by_lifecycle}")
-        touched = upsert_feeds(snapshot, batch.by_feed(), self.by_lifecycle)
+        touched, links = concurrently(
+            self.spark,
+            [partial(upsert_feeds, snapshot, batch.by_feed(), self.by_lifecycle), partial(_month_links, batch)],
+        )
+        links |= {_MonthLink(*link) for link in snapshot.last_run.get("month_links", ())}
+
         stale = touched[PURCHASE.name] | touched[EXTRA_INFO.name]
-        untouched = snapshot.months(state_table(PURCHASE)) - stale
-        if untouched and touched[ITEM.name]:
-            stale |= _months_using(snapshot.read(state_table(PURCHASE), untouched), batch.items, touched[ITEM.name])
+        if exposed := {link.purchase_month for link in links if link.item_month in touched[ITEM.name]} - stale:
+            stale |= _months_using(snapshot.read(state_table(PURCHASE), exposed), batch.items)
+        item_months = {link.item_month for link in links if link.purchase_month in stale}
+        state = Bronze.load(lambda feed: snapshot.read(state_table(feed), item_months if feed is ITEM else stale))
 
         old = snapshot.read(_SILVER, stale)
-        snapshot.replace(_SILVER, _silver_of_months(snapshot, stale), stale)
+        snapshot.replace(_SILVER, join_current(state), stale)
         if self.track_changes:
             self._changes.write(silver_changes(old, snapshot.read(_SILVER, stale)), snapshot.next_run)
-        return snapshot.commit(by_lifecycle=self.by_lifecycle, months_refreshed=sorted(stale), **details)
+        return snapshot.commit(
+            by_lifecycle=self.by_lifecycle, month_links=sorted(links), months_refreshed=sorted(stale), **details
+        )
 
     @property
     def _changes(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/changes", CHANGE_SCHEMA)
 
 
-def _months_using(purchases: DataFrame, items: DataFrame, item_months: set[int]) -> set[int]:
-    """The months of the purchases that point to one of the items, which may be of another month."""
-    candidates = purchases.where(storage_month(ITEM.partition).isin(*item_months))
-    users = lookup(candidates, items.select(*ITEM.key).distinct(), ITEM.key, "left_semi")
-    return months_of(users, PURCHASE.partition)
+class _MonthLink(NamedTuple):
+    """Some purchase of one month has pointed to an item of the other.
+
+    The store remembers these few pairs, so that a merge opens no month that cannot be affected.
+    """
 
+    purchase_month: int
+    item_month: int
 
-def _silver_of_months(snapshot: Snapshot, months: set[int]) -> DataFrame:
-    purchases = snapshot.read(state_table(PURCHASE), months)
-    items = snapshot.read(state_table(ITEM), months_of(purchases, ITEM.partition))
-    return join_current(Bronze(purchases, items, snapshot.read(state_table(EXTRA_INFO), months)))
+
+def _month_links(batch: Bronze) -> set[_MonthLink]:
+    pairs = batch.purchases.select(storage_month(PURCHASE.partition), storage_month(ITEM.partition)).distinct()
+    return {_MonthLink(*pair) for pair in pairs.collect()}
+
+
+def _months_using(purchases: DataFrame, items: DataFrame) -> set[int]:
+    """The months of the purchases that point to one of the items."""
+    users = lookup(purchases, items.select(*ITEM.key).distinct(), ITEM.key, "left_semi")
+    return months_of(users, PURCHASE.partition)

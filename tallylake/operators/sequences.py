@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Bounds the broadcast. A key beyond the heaviest 100,000 holds about 0.001% of the rows at most,
 # and takes the ordinary route.
 _MAX_HOT_KEYS = 100_000
+_MAX_ROWS_PER_TASK = 5_000_000
 
 _HOT, _SLICE, _PLACE = "_hot_key", "_slice", "_place"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -100,33 +101,65 @@ def _add(left: Column, right: Column) -> Column:
     return left + right
 
 
+class _HotKeys(NamedTuple):
+    """The numbered hot keys, and how to divide their rows.
+
+    The number of tasks follows from the rows. Adaptive execution would go by compressed bytes, and
+    put millions of nearly equal rows into one task.
+    """
+
+    numbers: DataFrame
+    tasks: int
+    slice_rows: int
+
+
+@dataclass(frozen=True)
+class Slices:
+    """The rows of the hot keys, each with its place in the order and the slice that it falls in."""
+
+    rows: DataFrame
+    tasks: int
+
+    def with_columns(self, folds: Mapping[str, Fold]) -> Slices:
+        """Add one column per fold. The rows are stored first, as two passes must see the same."""
+        stored = materialize(self.rows)
+        within = Window.partitionBy(_HOT, _SLICE).orderBy(_PLACE)
+        across = Window.partitionBy(_HOT).orderBy(_SLICE)
+        summaries = [fold.slice_summary.alias(name) for name, fold in folds.items()]
+        carried = F.struct(*(fold.from_other_slices(F.col(name), across).alias(name) for name, fold in folds.items()))
+        per_slice = stored.groupBy(_HOT, _SLICE).agg(*summaries).select(_HOT, _SLICE, carried.alias("_carried"))
+        folded = (
+            stored.repartition(self.tasks, _HOT, _SLICE)
+            .withColumns({name: fold.within(within) for name, fold in folds.items()})
+            .join(per_slice, [_HOT, _SLICE])
+            .withColumns({name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()})
+        )
+        return Slices(folded.drop("_carried"), self.tasks)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each key in order. Chained steps share one shuffle and one sort of ordinary keys."""
 
     window: WindowSpec
     ordinary: DataFrame
-    sliced: DataFrame | None = None
-    sliced_is_stored: bool = True
+    hot: Slices | None = None
 
     def with_columns(self, **folds: Fold) -> Sequences:
         """Add one column per fold."""
         ordinary = self.ordinary.withColumns({name: fold.within(self.window) for name, fold in folds.items()})
-        if self.sliced is None:
-            return replace(self, ordinary=ordinary)
-        sliced = self.sliced if self.sliced_is_stored else materialize(self.sliced)
-        return replace(self, ordinary=ordinary, sliced=_fold_slices(sliced, folds), sliced_is_stored=False)
+        return Sequences(self.window, ordinary, self.hot and self.hot.with_columns(folds))
 
     def where(self, condition: Column) -> Sequences:
         """Keep the matching rows; later folds see only those."""
-        sliced = None if self.sliced is None else self.sliced.where(condition)
-        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
+        hot = self.hot and Slices(self.hot.rows.where(condition), self.hot.tasks)
+        return Sequences(self.window, self.ordinary.where(condition), hot)
 
     def rows(self) -> DataFrame:
         """The rows with their added columns, in no particular order."""
-        if self.sliced is None:
+        if self.hot is None:
             return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop(_HOT, _SLICE, _PLACE))
+        return self.ordinary.unionByName(self.hot.rows.drop(_HOT, _SLICE, _PLACE))
 
 
 def in_order(
@@ -141,26 +174,25 @@ def in_order(
     to compute, pass as `keys_like` a cheaper frame whose keys are distributed about the same.
     """
     window = Window.partitionBy(*keys).orderBy(*order_by)
-    hot_keys, slice_rows = _find_hot_keys(rows if keys_like is None else keys_like, keys)
+    hot_keys = _find_hot_keys(rows if keys_like is None else keys_like, keys)
     if hot_keys is None:
         return Sequences(window, rows)
     if keys_like is not None:
         rows = materialize(rows)
-    tagged = join_null_safe(rows, F.broadcast(hot_keys), keys, "left")
+    tagged = join_null_safe(rows, F.broadcast(hot_keys.numbers), keys, "left")
     # The input partition breaks ties, so that even identical rows spread over several ranges.
     sliced = (
         tagged.where(F.col(_HOT).isNotNull())
         .withColumn(_PLACE, F.spark_partition_id())
-        .repartitionByRange(_HOT, *order_by, _PLACE)
+        .repartitionByRange(hot_keys.tasks, _HOT, *order_by, _PLACE)
         .sortWithinPartitions(_HOT, *order_by)
         .withColumn(_PLACE, F.monotonically_increasing_id())
-        .withColumn(_SLICE, F.expr(f"{_PLACE} div {slice_rows}"))
+        .withColumn(_SLICE, F.expr(f"{_PLACE} div {hot_keys.slice_rows}"))
     )
-    return Sequences(window, tagged.where(F.col(_HOT).isNull()).drop(_HOT), materialize(sliced))
+    return Sequences(window, tagged.where(F.col(_HOT).isNull()).drop(_HOT), Slices(sliced, hot_keys.tasks))
 
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The numbered hot keys, if any, and a slice size that keeps both window levels small."""
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
@@ -168,28 +200,19 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | No
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("_rows"))
+        .agg(F.ceil(F.count("*") / fraction).alias("_rows"))
         .where(F.col("_rows") >= threshold)
         .orderBy(F.desc("_rows"))
         .limit(_MAX_HOT_KEYS)
         .toArrow()
     )
-    if not heaviest.num_rows:
-        return None, threshold
-    numbered = heaviest.select(list(keys)).append_column(_HOT, pa.array(range(heaviest.num_rows)))
-    schema = rows.select(*keys, F.lit(0).cast("long").alias(_HOT)).schema
-    slice_rows = max(threshold, math.isqrt(int(heaviest["_rows"][0].as_py())))
-    return spark.createDataFrame(numbered, schema), slice_rows
-
-
-def _fold_slices(sliced: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    rows = Window.partitionBy(_HOT, _SLICE).orderBy(_PLACE)
-    slices = Window.partitionBy(_HOT).orderBy(_SLICE)
-    summaries = sliced.groupBy(_HOT, _SLICE).agg(*(fold.slice_summary.alias(name) for name, fold in folds.items()))
-    carried = [fold.from_other_slices(F.col(name), slices).alias(name) for name, fold in folds.items()]
-    return (
-        sliced.withColumns({name: fold.within(rows) for name, fold in folds.items()})
-        .join(summaries.select(_HOT, _SLICE, F.struct(*carried).alias("_carried")), [_HOT, _SLICE])
-        .withColumns({name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()})
-        .drop("_carried")
+    sizes = heaviest["_rows"].to_pylist()
+    if not sizes:
+        return None
+    numbered = heaviest.select(list(keys)).append_column(_HOT, pa.array(range(len(sizes))))
+    return _HotKeys(
+        spark.createDataFrame(numbered, rows.select(*keys).schema.add(_HOT, "long")),
+        tasks=max(spark.sparkContext.defaultParallelism, sum(sizes) // _MAX_ROWS_PER_TASK),
+        # The square root keeps both a slice and the number of a key's slices small.
+        slice_rows=max(threshold, math.isqrt(sizes[0])),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.logic import all_present
-from tallylake.operators.joins import concat
+from tallylake.operators.joins import concat, join_null_safe
 from tallylake.operators.sequences import following, in_order, last_known, length, position, previous
 
 
@@ -93,14 +93,11 @@ def simultaneous_versions(events: DataFrame, keys: Sequence[str], time: str) ->
 
     `distinct_versions` counts them, and `is_newest` says that nothing later settles the conflict.
     """
-    order = full_order(events, keys, [time])
-    content = F.struct(*order)
-    return (
-        in_order(events, keys, order)
-        .with_columns(_next=following(content))
-        .rows()
-        .where(~content.eqNullSafe(F.col("_next")))
+    conflicts = (
+        events.distinct()
         .groupBy(*keys, time)
-        .agg(F.count("*").alias("distinct_versions"), F.bool_or(F.isnull("_next")).alias("is_newest"))
+        .agg(F.count("*").alias("distinct_versions"))
         .where(F.col("distinct_versions") > 1)
     )
+    newest = events.groupBy(*keys).agg(F.max(time).alias(time)).withColumn("is_newest", F.lit(True))
+    return join_null_safe(conflicts, newest, [*keys, time], "left").fillna({"is_newest": False})

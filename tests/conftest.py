@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -58,7 +59,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def split_hot_keys(configure) -> None:
     """Treat a key with as few as twelve rows as hot."""
-    configure({HOT_KEY_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({HOT_KEY_SETTING: "12"})
 
 
 @pytest.fixture(scope="session")

@@ -104,7 +104,6 @@ WINDOWED_BY_KEY = [
     plans.purchase_history,
     plans.enrich_events_as_of,
     quality.gmv_reconciliation,
-    quality.version_conflicts,
     analytics.status_transitions,
     analytics.producer_ledger,
 ]

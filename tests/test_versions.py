@@ -84,12 +84,12 @@ def test_as_of_join_finds_the_newest_version_however_old(spark, route):
 
 def test_only_hot_keys_are_sliced(spark, route):
     arranged = sequences.in_order(frame(spark, SCHEMA, skewed_events(5)), ["key"], ["time"])
-    hot = set() if arranged.sliced is None else {row.key for row in arranged.sliced.collect()}
+    hot = set() if arranged.hot is None else {row.key for row in arranged.hot.rows.collect()}
     assert hot == ({None, 0} if route == "hot" else set())
 
 
 def test_identical_rows_of_a_hot_key_are_shared_among_tasks(spark, split_hot_keys):
     copies = spark.range(0, 800, numPartitions=8).select(*((F.col("id") * 0).alias(name) for name in ("key", "time")))
     arranged = sequences.in_order(copies, ["key"], ["time"])
-    assert arranged.sliced.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 200
+    assert arranged.hot.rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
     assert_rows(arranged.with_columns(n=sequences.position()).rows().select("n"), [(n,) for n in range(1, 801)])
