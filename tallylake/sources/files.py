@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
@@ -22,15 +23,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a target that holds anything but a table written by Spark.
+def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse a target that holds anything but a table that Spark wrote with this partitioning.
 
     An overwrite empties its whole target, so a mistyped path would otherwise cost unrelated data.
     """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    _, table_entries = _locate(spark, path + "/{part-*,*=*,_SUCCESS,_temporary,.*.crc}")
+    data = f"{partition_by[0]}=*" if partition_by else "part-*"
+    _, table_entries = _locate(spark, f"{path}/{{{data},_SUCCESS,_temporary,.*.crc}}")
     if len(file_system.listStatus(location)) != len(file_system.globStatus(table_entries) or ()):
         raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
 

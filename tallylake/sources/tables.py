@@ -71,7 +71,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the table at `path` and return its row count, taken during the write."""
-    files.require_replaceable(rows.sparkSession, path)
+    files.require_replaceable(rows.sparkSession, path, partition_by)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
