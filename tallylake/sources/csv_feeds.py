@@ -6,6 +6,7 @@ belong in `landing`, which judges every line on its own.
 
 from __future__ import annotations
 
+import csv
 import re
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,7 @@ from tallylake.sources import files
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -77,17 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, hints: CsvHints
     Other columns are dropped. A missing column or an unreadable value fails the job.
     """
     groups = [[path]] if hints.same_header else _files_by_header(spark, path)
-    declared = {field.name.lower(): field for field in schema}
-
-    def read(paths: list[str]) -> DataFrame:
-        header = spark.read.options(**DIALECT).csv(paths[0]).columns
-        if missing := declared.keys() - {name.lower() for name in header}:
-            raise ValueError(f"the header of {paths[0]} lacks {', '.join(sorted(missing))}")
-        layout = StructType([declared.get(name.lower(), StructField(name, TEXT)) for name in header])
-        reader = spark.read.options(**STRICT_READING, multiLine=not hints.single_line)
-        return reader.csv(paths, layout).select(*schema.names)
-
-    return concat(map(read, groups))
+    return concat(_read_alike(spark, paths, schema, hints) for paths in groups)
 
 
 def read_csv_bronze(spark: SparkSession, folder: str, hints: CsvHints = NO_HINTS) -> Bronze:
@@ -108,8 +100,7 @@ def scan_csv(spark: SparkSession, path: str, hints: CsvHints = NO_HINTS) -> Data
     The delimiter is the commonest candidate in the header. Types are inferred from every value of
     every file, which takes a scan of its own; a column without values is text.
     """
-    header = spark.read.text(path).first()
-    delimiter = max(_DELIMITERS, key=header.value.count) if header else ","
+    delimiter = max(_DELIMITERS, key=_header_line(spark, path).count)
     dialect = {**DIALECT, "multiLine": not hints.single_line, "sep": delimiter}
     inferred = spark.read.options(**dialect).csv(path, inferSchema=True, timestampFormat=_TIMESTAMP_FORMAT).schema
     widened = {field.name: _WIDENED.get(field.dataType.typeName(), field.dataType) for field in inferred}
@@ -130,14 +121,38 @@ def describe_columns(scanned: DataFrame) -> DataFrame:
     return scanned.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def _read_alike(spark: SparkSession, paths: list[str], schema: StructType, hints: CsvHints) -> DataFrame:
+    """Read files that have one header. Spark binds by position, so the schema is put in its order."""
+    header = _header_line(spark, paths[0])
+    unbound = {field.name.lower(): field for field in schema}
+    layout = StructType()
+    for place, name in enumerate(next(csv.reader([header.lower()]))):
+        unique = name if name and name not in layout.names else f"_column_{place}"
+        layout.add(unbound.pop(name, StructField(unique, TEXT)))
+    if unbound:
+        raise ValueError(f"the header of {paths[0]} lacks {', '.join(unbound)}")
+
+    reader = spark.read.options(**STRICT_READING).option("enforceSchema", not hints.same_header)
+    if not hints.single_line:
+        # If Spark detects the line ending itself, it also rewrites that ending inside values.
+        reader = reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
+    return reader.csv(paths, layout).select(*schema.names)
+
+
+def _header_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file under `path`, with its carriage return if it has one."""
+    row = spark.read.text(path, lineSep="\n").first()
+    return row.value if row else ""
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files under `path`, grouped by their first line. Only their names are collected."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     if len(lines.inputFiles()) < 2:
         return [[path]]
     # The first block of a file is read in order by one task, so its first row is the header.
     headers = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        lines.where(F.col("_metadata.file_block_start") == 0)
         .groupBy(F.col("_metadata.file_path").alias("file"))
         .agg(F.first(F.xxhash64("value")).alias("header"))
     )

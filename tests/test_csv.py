@@ -1,5 +1,7 @@
 """CSV export, import and type detection. The damaged files are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -28,8 +30,8 @@ def test_an_export_replaces_the_last_and_reads_back_unchanged(spark, request, tm
 
 
 def test_awkward_text_survives_in_the_first_and_the_last_column(spark, tmp_path):
-    texts = ["\r", "x\r", "\r\n", "\n", " x ", "#x", "\0", "\t", "﻿a", " "]
-    texts += ['"', '""', '","', '"\n"', "\\", '\\"']
+    characters = '",\\\r\n\t #a\0\ufeff\u2028'
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)]
     rows = frame(spark, "first string, last string", [(text, text) for text in (*texts, None)])
     write_csv(rows, str(tmp_path))
     assert_rows(read_csv(spark, str(tmp_path), rows.schema), rows)
@@ -45,11 +47,17 @@ def test_times_get_a_fraction_only_if_they_have_one(spark, tmp_path):
 @pytest.mark.parametrize("single_line", [True, False])
 def test_columns_bind_by_the_header_of_each_file(spark, tmp_path, configure, single_line):
     configure({"spark.sql.files.maxPartitionBytes": "40"})
-    texts = '\ufeffNOTE,channel,"id"\r\n7,web,1\r\n', "id,note\n" + "2,8\n" * 30, "note,id\n9,3", "id,note\n", ""
+    texts = ['\ufeffNOTE,channel,"id"\r\n7,web,1\r\n', "id,note\n" + "2,8\n" * 30, ",note,id,id\n0,9,3,x"]
+    texts += ["id,note\n", ""]
     rows = read_csv(spark, csv_folder(tmp_path, *texts, name="100% [final]"), SCHEMA, CsvHints(single_line))
     assert_rows(rows, [(1, "7"), *[(2, "8")] * 30, (3, "9")])
 
 
+def test_line_breaks_inside_values_survive_in_a_file_with_crlf_endings(spark, tmp_path):
+    folder = csv_folder(tmp_path, 'id,note\r\n1,"a\r\nb\nc"\r\n2,d\r\n', "id,note\n3,e\n")
+    assert_rows(read_csv(spark, folder, SCHEMA), [(1, "a\r\nb\nc"), (2, "d"), (3, "e")])
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks note"):
         read_csv(spark, csv_folder(tmp_path, "id\n1\n"), SCHEMA)
