@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges.toDF("a", "b"))
     merges = []
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = _leaders(edges, pass_no=len(merges))
         merges.append(leaders)
         edges = _simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders))
 
@@ -38,15 +38,24 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(hash_a, hash_b).alias("hash"),
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the one with the least hash among itself and its neighbours.
+
+    In every other pass a node with a single neighbour follows it whatever the hashes, so that a star
+    collapses at once. Doing so in all passes would make the ends of a lone edge swap for ever.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(pass_no), node)
+
+    both_ways = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))
+    nodes = both_ways.groupBy("node").agg(
+        F.min_by("neighbour", rank("neighbour")).alias("best"), F.count("*").alias("degree")
     )
-    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))
+    follows = rank("best") <= rank("node")
+    if pass_no % 2 == 0:
+        follows |= F.col("degree") == 1
+    return nodes.select("node", F.when(follows, F.col("best")).otherwise(F.col("node")).alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Lookups, range joins and connected components."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import example, given
@@ -13,6 +14,7 @@ from tallylake.operators.joins import concat, join_null_safe, lookup
 from tallylake.operators.ranges import range_join
 from tallylake.operators.versions import latest_by_key
 from tallylake.plans.producers import with_owner
+from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import PRODUCER_RANGE_SCHEMA
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import frame
@@ -86,3 +88,11 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     for node, component in rows_of(connected_components(frame(spark, "a long, b long", edges))):
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
+def test_a_star_collapses_in_two_passes(spark, monkeypatch):
+    stored = Mock(wraps=materialize)
+    monkeypatch.setattr("tallylake.operators.components.materialize", stored)
+    labels = connected_components(spark.range(1, 20_000).selectExpr("id", "0L AS centre"))
+    assert_rows(labels.groupBy("component").count().select("count"), [(20_000,)])
+    assert stored.call_count <= 3
