@@ -1,59 +1,39 @@
-"""Keeping silver current by merging batches of events, without reading old bronze again.
+"""Keeping silver current by merging batches of events into it.
 
-Newest-wins gives the same answer however the events are grouped, ordered or repeated. So the current
-rows of each feed are all the state there is, a batch may be as late as it likes, and merging a batch
-twice does no harm.
+The lake partition is part of every key, so a merge leaves alone the months in which it affects no
+purchase. A month with many affected purchases is rebuilt. A month with a few stragglers is patched:
+only those are joined anew, and its other rows are carried over without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
-from typing import Any, NamedTuple
+from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, EXTRA_INFO, ITEM, PURCHASE, TEXT, Bronze, Feed
-from tallylake.operators.joins import join_null_safe, lookup
-from tallylake.plans.silver import KEYED_SILVER_SCHEMA, VersionPolicy, current, current_purchases, join_current
-from tallylake.session import concurrently
+from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, ITEM, PURCHASE, TEXT, Bronze
+from tallylake.functions.logic import all_present
+from tallylake.jobs.state import state_table, upsert_feeds
+from tallylake.operators.joins import concat, join_null_safe, lookup
+from tallylake.plans.silver import KEYED_SILVER_SCHEMA, VersionPolicy, build_silver
 from tallylake.sources.batches import BatchTable
-from tallylake.sources.snapshots import MonthlyTable, Snapshot, months_of, storage_month
+from tallylake.sources.scratch import materialize
+from tallylake.sources.snapshots import MonthlyTable, Snapshot, storage_month
+
+# The most purchases that one merge patches, which bounds the broadcast of their keys.
+_MAX_PATCHED_PURCHASES = 500_000
 
 _SILVER = MonthlyTable("silver", KEYED_SILVER_SCHEMA, PURCHASE.partition)
 _CONTENT = [field for field in KEYED_SILVER_SCHEMA if field.name not in (ARRIVAL, ARRIVAL_DATE)]
 CHANGE_SCHEMA = StructType([*_CONTENT, StructField("operation", TEXT)])
 
 
-def state_table(feed: Feed) -> MonthlyTable:
-    """The table that holds the current row of each record of a feed."""
-    return MonthlyTable(feed.name, feed.schema, feed.partition)
-
-
-def upsert_feeds(
-    snapshot: Snapshot, batch: Iterable[tuple[Feed, DataFrame]], by_lifecycle: bool = False
-) -> dict[str, set[int]]:
-    """Fold events into the state of their feeds, and return the months that each feed touched.
-
-    The lake partition is part of every key, so only those months are read and written.
-    """
-    policy = VersionPolicy(by_lifecycle=by_lifecycle)
-
-    def upsert(feed: Feed, events: DataFrame) -> tuple[str, set[int]]:
-        table, months = state_table(feed), months_of(events, feed.partition)
-        if months:
-            contenders = snapshot.read(table, months).unionByName(events.select(*feed.columns))
-            winners = current_purchases(contenders, policy) if feed is PURCHASE else current(contenders, feed)
-            snapshot.replace(table, winners, months)
-        return feed.name, months
-
-    return dict(concurrently(snapshot.spark, [partial(upsert, feed, events) for feed, events in batch]))
-
-
 def silver_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of `new` that are an `insert` or an `update`. A newer arrival alone is neither."""
     content = F.struct(*(field.name for field in _CONTENT if field.name not in PURCHASE.key))
@@ -67,7 +47,7 @@ def silver_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SilverStore:
-    """The current rows of the three feeds and the silver table made of them, in one folder.
+    """The state of the three feeds and the silver table made of it, in one folder.
 
     With `track_changes`, each merge also stores what it changed, for downstream consumers.
     `by_lifecycle` is as in `VersionPolicy`, and is fixed by the first merge.
@@ -94,54 +74,77 @@ class SilverStore:
         return self._changes.read_batch(run)
 
     def merge(self, batch: Bronze, **details: Any) -> int:
-        """Merge a batch, record the run with `details` and return its number.
-
-        The batch is read more than once, so cache one that is costly to compute.
-        """
+        """Merge a batch, record the run with `details` and return its number."""
         snapshot = Snapshot(self.spark, self.root)
         if snapshot.last_run.get("by_lifecycle", self.by_lifecycle) != self.by_lifecycle:
             raise ValueError(f"the store in {self.root} was built with by_lifecycle={not self.by_lifecycle}")
-        touched, links = concurrently(
-            self.spark,
-            [partial(upsert_feeds, snapshot, batch.by_feed(), self.by_lifecycle), partial(_month_links, batch)],
-        )
-        links |= {_MonthLink(*link) for link in snapshot.last_run.get("month_links", ())}
-
-        stale = touched[PURCHASE.name] | touched[EXTRA_INFO.name]
-        if exposed := {link.purchase_month for link in links if link.item_month in touched[ITEM.name]} - stale:
-            stale |= _months_using(snapshot.read(state_table(PURCHASE), exposed), batch.items)
-        item_months = {link.item_month for link in links if link.purchase_month in stale}
-        state = Bronze.load(lambda feed: snapshot.read(state_table(feed), item_months if feed is ITEM else stale))
-
-        old = snapshot.read(_SILVER, stale)
-        snapshot.replace(_SILVER, join_current(state), stale)
+        merge = _Merge(snapshot, VersionPolicy(by_lifecycle=self.by_lifecycle))
+        old, new = merge.refresh_silver(merge.upsert(batch))
         if self.track_changes:
-            self._changes.write(silver_changes(old, snapshot.read(_SILVER, stale)), snapshot.next_run)
-        return snapshot.commit(
-            by_lifecycle=self.by_lifecycle, month_links=sorted(links), months_refreshed=sorted(stale), **details
-        )
+            self._changes.write(silver_changes(old, new), snapshot.next_run)
+        return snapshot.commit(by_lifecycle=self.by_lifecycle, month_links=sorted(merge.links), **details)
 
     @property
     def _changes(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/changes", CHANGE_SCHEMA)
 
 
-class _MonthLink(NamedTuple):
-    """Some purchase of one month has pointed to an item of the other.
+class _Merge:
+    """The steps of one merge, on a snapshot that is not yet committed.
 
-    The store remembers these few pairs, so that a merge opens no month that cannot be affected.
+    `links` pairs each month of purchases with the months of the items that they have pointed to. The
+    store remembers these few pairs, so that a merge opens no month that cannot matter.
     """
 
-    purchase_month: int
-    item_month: int
-
-
-def _month_links(batch: Bronze) -> set[_MonthLink]:
-    pairs = batch.purchases.select(storage_month(PURCHASE.partition), storage_month(ITEM.partition)).distinct()
-    return {_MonthLink(*pair) for pair in pairs.collect()}
-
-
-def _months_using(purchases: DataFrame, items: DataFrame) -> set[int]:
-    """The months of the purchases that point to one of the items."""
-    users = lookup(purchases, items.select(*ITEM.key).distinct(), ITEM.key, "left_semi")
-    return months_of(users, PURCHASE.partition)
+    def __init__(self, snapshot: Snapshot, policy: VersionPolicy):
+        self.snapshot = snapshot
+        self.policy = policy
+        self.links = set(map(tuple, snapshot.last_run.get("month_links", ())))
+
+    def upsert(self, batch: Bronze) -> DataFrame:
+        """Fold the batch into the feeds' state, and return the keys of the purchases it affects."""
+        purchases, items, extra_info = upsert_feeds(self.snapshot, batch.by_feed(), self.policy)
+        affected = [purchases.rows, extra_info.rows]
+        if exposed := {month for month, item_month in self.links if item_month in items.months}:
+            earlier = self.snapshot.read(state_table(PURCHASE), exposed)
+            users = lookup(earlier, items.rows.select(*ITEM.key), ITEM.key, "left_semi")
+            affected.append(materialize(users.select(*PURCHASE.key)))
+
+        with_items = purchases.rows.where(all_present(*ITEM.key))
+        new_links = with_items.select(storage_month(PURCHASE.partition), storage_month(ITEM.partition)).distinct()
+        self.links.update(map(tuple, new_links.collect()))
+        return concat(rows.select(*PURCHASE.key) for rows in affected)
+
+    def refresh_silver(self, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write the months of the affected purchases anew, and return their old and new rows."""
+        month = storage_month(PURCHASE.partition)
+        counts = dict(affected.groupBy(month).count().collect())
+        patched = _quiet_months({key: counts[key] for key in counts.keys() & self.snapshot.months(_SILVER)})
+        parts = [build_silver(self._state_of(counts.keys() - patched), self.policy)]
+        if patched:
+            parts.append(self._patch(patched, F.broadcast(affected.where(month.isin(*patched)))))
+
+        old = self.snapshot.read(_SILVER, counts)
+        self.snapshot.replace(_SILVER, concat(parts), counts)
+        return old, self.snapshot.read(_SILVER, counts)
+
+    def _patch(self, months: set[int], keys: DataFrame) -> DataFrame:
+        """The silver rows of some months, with only the purchases of `keys` joined anew."""
+        state = self._state_of(months)
+        purchases = join_null_safe(state.purchases, keys, PURCHASE.key, "left_semi")
+        extra_info = join_null_safe(state.extra_info, keys, PURCHASE.key, "left_semi")
+        items = state.items.join(F.broadcast(purchases.select(*ITEM.key)), list(ITEM.key), "left_semi")
+        unaffected = join_null_safe(self.snapshot.read(_SILVER, months), keys, PURCHASE.key, "left_anti")
+        return unaffected.unionByName(build_silver(Bronze(purchases, items, extra_info), self.policy))
+
+    def _state_of(self, months: set[int]) -> Bronze:
+        """The part of the feeds' state that the silver rows of some months are made of."""
+        item_months = {item_month for month, item_month in self.links if month in months}
+        return Bronze.load(lambda feed: self.snapshot.read(state_table(feed), item_months if feed is ITEM else months))
+
+
+def _quiet_months(counts: Mapping[int, int]) -> set[int]:
+    """As many of the months with the fewest affected purchases as one merge may patch."""
+    months = sorted(counts, key=counts.get)
+    totals = accumulate(counts[month] for month in months)
+    return {month for month, total in zip(months, totals, strict=True) if total <= _MAX_PATCHED_PURCHASES}

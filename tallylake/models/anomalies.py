@@ -24,32 +24,32 @@ from tallylake.sources.scratch import materialize
 # Bins double in width up to this many on either side of zero, which bounds the size of the model.
 _BINS_PER_SIGN = 40
 _REASONS_SHOWN = 3
+_IDENTITY = (*PURCHASE.key, "outcome")
 
 
 def rank_anomalies(histories: DataFrame, top: int = 100) -> DataFrame:
     """The `top` least probable rows of `clean_histories`, each with its most unusual measures."""
     histories = materialize(histories)
-    identity = [*PURCHASE.key, "outcome"]
-    measures = [name for name in histories.columns if name not in identity]
-    readings = (
-        histories.unpivot(identity, measures, "measure", "value")
-        .where(money.finite(F.col("value")).isNotNull())
-        .withColumn("bin", _bin(F.col("value")))
-    )
-
     cell = ["outcome", "measure", "bin"]
     peers = F.sum("count").over(Window.partitionBy("outcome", "measure"))
-    model = materialize(readings.groupBy(*cell).count().select(*cell, F.log2(peers / F.col("count")).alias("bits")))
-    scored = readings.join(F.broadcast(model), cell)
+    histogram = _readings(histories).groupBy(*cell).count()
+    model = F.broadcast(materialize(histogram.select(*cell, F.log2(peers / F.col("count")).alias("bits"))))
 
     most_unusual_first = [F.desc("anomaly_score"), *PURCHASE.key]
-    scores = scored.groupBy(*PURCHASE.key).agg(F.round(F.sum("bits"), 6).alias("anomaly_score"))
-    shortlist = scores.orderBy(*most_unusual_first).limit(top)
+    shortlist = (
+        _readings(histories)
+        .join(model, cell)
+        .groupBy(*PURCHASE.key)
+        .agg(F.round(F.sum("bits"), 6).alias("anomaly_score"))
+        .orderBy(*most_unusual_first)
+        .limit(top)
+    )
     reason = F.struct("bits", F.concat_ws("=", "measure", F.round("value", 2)).alias("text"))
     reasons = F.slice(F.sort_array(F.collect_list(reason), asc=False), 1, _REASONS_SHOWN)["text"]
     return (
-        scored.join(F.broadcast(shortlist), list(PURCHASE.key))
-        .groupBy(*identity, "anomaly_score")
+        _readings(histories.join(F.broadcast(shortlist), list(PURCHASE.key)), "anomaly_score")
+        .join(model, cell)
+        .groupBy(*_IDENTITY, "anomaly_score")
         .agg(F.array_join(reasons, ", ").alias("unusual_because"))
         .select(F.row_number().over(Window.orderBy(*most_unusual_first)).alias("anomaly_rank"), "*")
     )
@@ -137,6 +137,12 @@ def _minutes(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("long") / 60
 
 
+def _readings(histories: DataFrame, *carried: str) -> DataFrame:
+    """One row per history and known `measure`, with its `value` and `bin`."""
+    readings = histories.unpivot([*_IDENTITY, *carried], None, "measure", "value")
+    return readings.where(money.finite(F.col("value")).isNotNull()).withColumn("bin", _bin(F.col("value")))
+
+
 def _bin(value: Column) -> Column:
     """A signed logarithmic bin."""
     return (F.signum(value) * F.least(F.ceil(F.log2(1 + F.abs(value))), F.lit(_BINS_PER_SIGN))).cast("int")

@@ -89,21 +89,15 @@ def with_item(purchases: DataFrame, items: DataFrame, how: str = "left") -> Data
     return lookup(purchases, items.select(*ITEM.key, "product_id", "item_quantity", "purchase_value"), ITEM.key, how)
 
 
-def join_current(state: Bronze) -> DataFrame:
-    """Silver from feeds that are already reduced to their current rows.
+def build_silver(bronze: Bronze, policy: VersionPolicy = NEWEST_ARRIVAL) -> DataFrame:
+    """Silver from the raw feeds. Each feed is reduced on its own, and newest is joined to newest.
 
     Extra info is joined first, as it shares the purchase key and so needs no further shuffle.
     """
-    joined = with_item(with_subsidiary(state.purchases, state.extra_info), state.items)
+    joined = with_item(purchases_by_subsidiary(bronze, policy), current(bronze.items, ITEM))
     return joined.select(*KEYED_SILVER_SCHEMA.names)
 
 
-def build_silver(bronze: Bronze, policy: VersionPolicy = NEWEST_ARRIVAL) -> DataFrame:
-    """Silver from the raw feeds. Each feed is reduced on its own, and newest is joined to newest."""
-    purchases = current_purchases(bronze.purchases, policy)
-    return join_current(Bronze(purchases, current(bronze.items, ITEM), current(bronze.extra_info, EXTRA_INFO)))
-
-
 def purchases_by_subsidiary(bronze: Bronze, policy: VersionPolicy = NEWEST_ARRIVAL) -> DataFrame:
     """Silver without the item columns, which spares reading and joining the item feed."""
     return with_subsidiary(current_purchases(bronze.purchases, policy), current(bronze.extra_info, EXTRA_INFO))

@@ -1,16 +1,17 @@
-"""Parquet tables that are rewritten a month at a time and change together.
+"""Parquet tables that are written a month at a time and change together.
 
-A month of a table lives in one of a few slots, `<table>/month=m/slot=s`. A run writes the months it
-changes to their next slot and then records, in one file, where every month now is. Readers follow
-the last record, so a stopped run is invisible. Slots are reused in turn, which bounds the storage
-and leaves a reader the time of one more run to finish.
+The files of a month lie in numbered slots, `<table>/month=m/slot=s`. A run writes to the next slot of
+each month that it changes and then records, in one file, which slots now count. Readers follow the
+last record, so a stopped run is invisible. Slots are reused in turn, which bounds the storage and
+leaves a reader the time of one more run to finish.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from pyspark.sql.types import StructType
 from tallylake.sources.files import RunLog
 from tallylake.sources.tables import empty_table
 
-_SLOTS = 3
 _NO_MONTH = 0
+# One slot for the run in progress to write to, and one for the sake of slow readers.
+_SPARE_SLOTS = 2
 
 
 def storage_month(partition: str | None) -> Column:
@@ -43,11 +45,22 @@ def months_of(rows: DataFrame, partition: str) -> set[int]:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table of a snapshot. Without a lake partition column it is stored as a single month."""
+    """A table of a snapshot. Without a lake partition column it is stored as a single month.
+
+    A month is full once it consists of `max_parts` writes, and must then be replaced.
+    """
 
     name: str
     schema: StructType
     partition: str | None = None
+    max_parts: int = 1
+
+
+class Appended(NamedTuple):
+    """Rows as they were just stored, and the months that they went to."""
+
+    rows: DataFrame
+    months: set[int]
 
 
 class Snapshot:
@@ -58,50 +71,64 @@ class Snapshot:
         self._root = root
         self._log = RunLog(spark, f"{root}/_runs")
         self.last_run = self._log.last()
-        self._committed = {name: dict(slots) for name, slots in self.last_run.get("slots", {}).items()}
-        self._slots = dict(self._committed)
+        self._slots: dict[str, dict[int, list[int]]] = defaultdict(dict)
+        self._slots.update({name: dict(months) for name, months in self.last_run.get("slots", {}).items()})
 
     @property
     def next_run(self) -> int:
+        """The number that `commit` will give this run."""
         return self.last_run["run"] + 1
 
     def months(self, table: MonthlyTable) -> set[int]:
         """The months in which the table has rows."""
-        return set(self._slots.get(table.name, ()))
+        return set(self._slots[table.name])
 
     def read(self, table: MonthlyTable, months: Collection[int] | None = None) -> DataFrame:
         """The table's rows. With `months`, no other file is listed or opened."""
-        folders = [
-            f"{self._root}/{table.name}/month={month}/slot={slot}"
-            for month, slot in self._slots.get(table.name, {}).items()
-            if months is None or month in months
-        ]
+        stored = self._slots[table.name]
+        return self._read(table, {month: stored[month] for month in stored if months is None or month in months})
+
+    def append(self, table: MonthlyTable, rows: DataFrame) -> Appended:
+        """Add `rows` to the table."""
+        written, stored = self._write(table, rows), self._slots[table.name]
+        stored.update({month: stored.get(month, []) + slots for month, slots in written.items()})
+        return Appended(self._read(table, written), set(written))
+
+    def full_months(self, table: MonthlyTable) -> set[int]:
+        """The months that have no room for another append."""
+        return {month for month, slots in self._slots[table.name].items() if len(slots) >= table.max_parts}
+
+    def replace(self, table: MonthlyTable, rows: DataFrame, months: Collection[int] | None = None) -> None:
+        """Make `rows` the new content of the given months, or of the whole table."""
+        written, stored = self._write(table, rows), self._slots[table.name]
+        kept = {} if months is None else {month: stored[month] for month in stored if month not in months}
+        self._slots[table.name] = kept | written
+
+    def commit(self, **details: Any) -> int:
+        """Show all changes to readers at once, and return the number of this run."""
+        slots = {name: sorted(months.items()) for name, months in self._slots.items()}
+        self._log.record(self.next_run, slots=slots, **details)
+        return self.next_run
+
+    def _read(self, table: MonthlyTable, slots: Mapping[int, list[int]]) -> DataFrame:
+        folders = [f"{self._root}/{table.name}/month={month}/slot={slot}" for month in slots for slot in slots[month]]
         if not folders:
             return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def replace(self, table: MonthlyTable, rows: DataFrame, months: Collection[int] | None = None) -> None:
-        """Make `rows` the new content of the given months, or of the whole table."""
-        slot = F.lit(0)
-        for number in range(1, _SLOTS):
-            movers = [month for month, held in self._committed.get(table.name, {}).items() if held == number - 1]
-            slot = F.when(F.col("month").isin(*movers), number).otherwise(slot)
-        written = Observation()
+    def _write(self, table: MonthlyTable, rows: DataFrame) -> dict[int, list[int]]:
+        """Write each row to the next slot of its month, and return the slots that got rows."""
+        ring = table.max_parts + _SPARE_SLOTS
+        following = {month: (slots[-1] + 1) % ring for month, slots in self._slots[table.name].items()}
+        slot_of = F.map_from_arrays(F.lit(list(following)), F.lit(list(following.values()))).cast("map<long, int>")
+        seen = Observation()
         (
             rows.select(*table.schema.names, storage_month(table.partition).alias("month"))
-            .withColumn("slot", slot)
-            .observe(written, F.collect_set(F.col("month") * _SLOTS + F.col("slot")).alias("places"))
+            .withColumn("slot", F.coalesce(F.try_element_at(slot_of, "month"), F.lit(0)))
+            .observe(seen, F.collect_set("month").alias("months"))
             .write.partitionBy("month", "slot")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self._root}/{table.name}")
         )
-        before = self._slots.get(table.name, {})
-        kept = {} if months is None else {month: before[month] for month in before.keys() - set(months)}
-        self._slots[table.name] = kept | dict(divmod(place, _SLOTS) for place in written.get["places"])
-
-    def commit(self, **details: Any) -> int:
-        """Show all replacements to readers at once, and return the number of this run."""
-        slots = {name: sorted(places.items()) for name, places in self._slots.items()}
-        self._log.record(self.next_run, slots=slots, **details)
-        return self.next_run
+        return {month: [following.get(month, 0)] for month in seen.get["months"]}

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallylake.feeds import BRONZE_FEEDS, DATE, DOUBLE, EXTRA_INFO, LONG, PURCHASE, TEXT, Bronze, schema_of
 from tallylake.functions import money
-from tallylake.jobs.incremental import SilverStore, state_table, upsert_feeds
+from tallylake.jobs.incremental import SilverStore
+from tallylake.jobs.state import state_table, upsert_feeds
 from tallylake.periods import Period
 from tallylake.plans.gold import GOLD_KEY, GOLD_TABLE, counts_toward_gmv, sum_sales
-from tallylake.plans.silver import with_subsidiary
-from tallylake.session import cached
+from tallylake.plans.silver import current, with_subsidiary
 from tallylake.sources.snapshots import MonthlyTable, Snapshot
 from tallylake.streaming.job import Inbox, StreamJob, rows_of
 
@@ -35,8 +35,7 @@ class SilverStream(StreamJob):
         return inbox.feeds(self.spark, BRONZE_FEEDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.silver.merge(Bronze.load(lambda feed: rows_of(batch, feed)), batch_id=batch_id)
+        self.silver.merge(Bronze.load(lambda feed: rows_of(batch, feed)), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Silver as of the last stored batch."""
@@ -59,10 +58,9 @@ class GoldStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot(self.spark, self.folder)
-        with cached(batch):
-            touched = upsert_feeds(snapshot, [(feed, rows_of(batch, feed)) for feed in _GOLD_FEEDS])
-        months = set().union(*touched.values())
-        purchases, extra_info = (snapshot.read(state_table(feed), months) for feed in _GOLD_FEEDS)
+        upserts = upsert_feeds(snapshot, [(feed, rows_of(batch, feed)) for feed in _GOLD_FEEDS])
+        months = set().union(*(upsert.months for upsert in upserts))
+        purchases, extra_info = (current(snapshot.read(state_table(feed), months), feed) for feed in _GOLD_FEEDS)
         counted = with_subsidiary(purchases.where(counts_toward_gmv(self.period)), extra_info)
         snapshot.replace(_SUBTOTALS, sum_sales(counted, "subsidiary", PURCHASE.partition), months)
         sums = F.sum("purchases").alias("purchases"), money.total("gmv").alias("gmv")

@@ -2,15 +2,18 @@
 
 import pytest
 
-from tallylake.feeds import APPROVED, STARTED
+from tallylake.feeds import APPROVED, BRONZE_FEEDS, ITEM, STARTED
 from tallylake.jobs.gold import run_gold
 from tallylake.jobs.hourly import HourlyMerge
 from tallylake.jobs.incremental import SilverStore
+from tallylake.jobs.state import state_table, upsert_feeds
 from tallylake.periods import REPORTING_PERIOD
+from tallylake.plans.silver import current
+from tallylake.plans.sql import KEYED_SILVER
 from tallylake.sources.landing import read_landing_folder
 from tallylake.sources.snapshots import Snapshot
-from tests.compare import assert_rows, data_files
-from tests.samples import at, day, extra, feeds, item, landed_files, purchase
+from tests.compare import assert_matches_sql, assert_rows, data_files
+from tests.samples import at, day, extra, feeds, frame, item, landed_files, purchase
 
 
 @pytest.fixture
@@ -43,6 +46,16 @@ def test_a_new_item_version_refreshes_its_purchases_and_no_other_month(spark, st
     assert before and january() == before
 
 
+@pytest.mark.parametrize("patch_limit", [0, 150, 10_000], ids=["rebuilt", "mixed", "patched"])
+def test_merging_in_batches_equals_a_full_rebuild(spark, tmp_path, messy, messy_dir, monkeypatch, patch_limit):
+    monkeypatch.setattr("tallylake.jobs.incremental._MAX_PATCHED_PURCHASES", patch_limit)
+    monkeypatch.setattr("tallylake.jobs.state._UPSERTS_PER_COMPACTION", 2)
+    store = SilverStore(spark, str(tmp_path))
+    for third in range(3):
+        store.merge(feeds(spark, *(messy[feed.name][third::3] for feed in BRONZE_FEEDS)))
+    assert_matches_sql(store.read(), KEYED_SILVER, messy_dir)
+
+
 def test_only_new_content_is_a_change_and_a_replay_has_none(spark, store):
     resent, outdated = purchase(1, arrived="02-01 10:00"), extra(1, "internacional", arrived="01-01 10:00")
     batch = feeds(spark, [resent, purchase(None, purchase_partition=None)], extra_info=[outdated])
@@ -50,6 +63,21 @@ def test_only_new_content_is_a_change_and_a_replay_has_none(spark, store):
     assert_rows(store.changes(store.merge(batch)), [])
 
 
+def test_the_state_of_a_feed_stays_small_and_loses_nothing_over_many_upserts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallylake.jobs.state._UPSERTS_PER_COMPACTION", 3)
+    reader, expected = Snapshot(spark, str(tmp_path)).read(state_table(ITEM)), []
+    for run in range(1, 10):
+        snapshot = Snapshot(spark, str(tmp_path))
+        events = [item(0, quantity=run, arrived=f"01-0{run} 10:00"), item(run)]
+        upsert_feeds(snapshot, [(ITEM, frame(spark, ITEM.schema, events))])
+        snapshot.commit()
+        # A reader that started before this run still finds all of its files.
+        assert_rows(current(reader, ITEM).select("prod_item_id", "item_quantity"), expected)
+        reader, expected = snapshot.read(state_table(ITEM)), [(0, run), *((n, 2) for n in range(1, run + 1))]
+    assert_rows(reader.select("prod_item_id", "item_quantity"), expected)
+    assert len(data_files(tmp_path)) == 5
+
+
 def test_gold_is_published_from_the_store(spark, store, tmp_path):
     assert run_gold(spark, store.root, str(tmp_path / "gold"), REPORTING_PERIOD).dates == [day("01-06")]
 
