@@ -21,7 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     that partitioning, but adaptive execution splits an oversized join partition only when both
     sides come straight from a shuffle. Joining on one more column gives the plan that shape.
     """
-    route = F.hash(*keys)
+    # Equal keys of different widths hash differently, so both sides hash them as the same type.
+    route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 

@@ -22,8 +22,12 @@ def full_order(events: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 
 def newest_first(events: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> list[Column]:
-    """`full_order` descending with nulls last, the exact reverse of Spark's default sort."""
-    return [F.desc_nulls_last(name) for name in full_order(events, keys, order_by)]
+    """`full_order` descending with nulls last, the exact reverse of Spark's default sort.
+
+    Spark cannot sort maps, so a column that holds one is compared as text.
+    """
+    as_text = {name: F.col(name).cast("string") for name, kind in events.dtypes if "map<" in kind}
+    return [F.desc_nulls_last(as_text.get(name, name)) for name in full_order(events, keys, order_by)]
 
 
 def latest_by_key(events: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

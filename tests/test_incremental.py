@@ -1,5 +1,8 @@
 """Merging batches and landed files into the silver store."""
 
+import re
+from unittest.mock import Mock
+
 import pytest
 
 from tallylake.feeds import APPROVED, BRONZE_FEEDS, ITEM, STARTED
@@ -12,7 +15,7 @@ from tallylake.plans.silver import current
 from tallylake.plans.sql import KEYED_SILVER
 from tallylake.sources.landing import read_landing_folder
 from tallylake.sources.snapshots import Snapshot
-from tests.compare import assert_matches_sql, assert_rows, data_files
+from tests.compare import assert_matches_sql, assert_rows, data_files, plan_of
 from tests.samples import at, day, extra, feeds, frame, item, landed_files, purchase
 
 
@@ -56,6 +59,16 @@ def test_merging_in_batches_equals_a_full_rebuild(spark, tmp_path, messy, messy_
     assert_matches_sql(store.read(), KEYED_SILVER, messy_dir)
 
 
+def test_a_straggler_does_not_shuffle_the_rest_of_its_month(spark, store, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    replace = Mock()
+    monkeypatch.setattr(Snapshot, "replace", replace)
+    store.merge(feeds(spark, [purchase(3)]))
+    plan = plan_of(replace.call_args.args[1])
+    assert re.search("BroadcastHashJoin .* LeftAnti", plan)
+    assert not re.search("SortMergeJoin .* Left(Anti|Semi)", plan)
+
+
 def test_only_new_content_is_a_change_and_a_replay_has_none(spark, store):
     resent, outdated = purchase(1, arrived="02-01 10:00"), extra(1, "internacional", arrived="01-01 10:00")
     batch = feeds(spark, [resent, purchase(None, purchase_partition=None)], extra_info=[outdated])

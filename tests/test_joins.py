@@ -34,6 +34,11 @@ def test_null_safe_full_join_pairs_null_keys(spark):
     assert_rows(join_null_safe(left, right, ["k"], "full"), [(None, 1, 3), (1, 2, None), (2, None, 4)])
 
 
+def test_lookup_matches_keys_of_different_widths(spark):
+    table = frame(spark, "key long, value string", [(1, "a"), (2**40, "b")])
+    assert_rows(lookup(frame(spark, "key int", [(1,), (0,)]), table, ["key"]), [(1, "a"), (0, None)])
+
+
 @pytest.mark.parametrize("hot", [7, None])
 def test_lookup_lets_spark_split_a_dominant_key(spark, configure, hot):
     configure(

@@ -54,6 +54,11 @@ def test_latest_can_be_taken_in_stages(spark, first, second):
     assert_rows(merged, [group[-1] for group in by_key(first + second)])
 
 
+def test_latest_settles_a_tie_between_rows_that_differ_only_in_a_map(spark):
+    events = spark.range(3).selectExpr("1 AS key", "5 AS time", "map('n', id) AS properties")
+    assert [row.properties for row in latest_by_key(events, ["key"], ["time"]).collect()] == [{"n": 2}]
+
+
 def test_ranks_are_consecutive_even_among_equal_rows(spark, route):
     rows = skewed_events(1)
     expected = [(*row, len(group) - place, len(group)) for group in by_key(rows) for place, row in enumerate(group)]
