@@ -98,10 +98,11 @@ def _records(pieces: Iterable[bytes]) -> Iterator[tuple[str | None, bytes, bool]
     pieces = iter(pieces)
     for piece in pieces:
         if found := _HEAD.match(piece):
-            parts, missing = [], int(found[2]) + len(_SEPARATOR)
-            while missing > 0 and (part := next(pieces, None)) is not None:
-                parts.append(part)
-                missing -= len(part) + len(_SEPARATOR)
-            yield found[1].decode(errors="replace"), _SEPARATOR.join(parts), missing != 0
+            length, data = int(found[2]), bytearray()
+            while len(data) < length and (part := next(pieces, None)) is not None:
+                data += part + _SEPARATOR
+            damaged = len(data) < length or bool(data[length:].strip())
+            block = data.removesuffix(_SEPARATOR) if damaged else data[:length]
+            yield found[1].decode(errors="replace"), bytes(block), damaged
         elif piece.strip():
             yield None, piece, True
