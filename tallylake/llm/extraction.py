@@ -33,7 +33,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE_TAGS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_PROSE_TAGS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure header hgroup li ol p pre ul".split())
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _BLOCKS = (
     "blocks array<struct<text string, words int, link_density double, "

@@ -51,9 +51,12 @@ def _page(random: Random) -> tuple[str, str]:
         heading = prose("h2", 1, 8) if kind == "heading" else ""
         return heading + (prose("p", 1, 14) if kind == "short" else prose("p", 15, 160))
 
-    story = prose("h1", 1, 14) if random.random() < 0.9 else ""
+    def boxed(content: str) -> str:
+        return f"<div>{content}</div>" if marks_article and random.random() < 0.3 else content
+
+    story = boxed(prose("h1", 1, 14)) if random.random() < 0.9 else ""
     for _ in range(random.choice([1, 2, 3, 5, 8, 12])):
-        story += section() + part(0.06, "div", "advert", filler(2, 30), marked=True)
+        story += boxed(section()) + part(0.06, "div", "advert", filler(2, 30), marked=True)
     story += part(0.3, "div", "share", links(2))
     comments = "".join(f"<div><div>{filler(1, 4)}</div><p>{filler(3, 50)}</p></div>" for _ in range(random.randint(1, 4)))
     sidebar = part(0.5, "aside", "sidebar", f"<h3>{filler(1, 3)}</h3>{links(8)}<p>{filler(0, 30)}</p>")
