@@ -49,14 +49,15 @@ class PiiModel:
 def fit_pii_model(
     labelled: DataFrame, max_examples: int = 50_000, trees: int = 16, depth: int = 5, recall_weight: float = 2.0
 ) -> PiiModel:
-    """Learn from rows of `text` and `spans`, an array with the `start` and `end` of all its personal data.
+    """Learn from rows of `text` and `spans`, the `kind`, `start` and `end` of all its personal data.
 
-    A candidate is right if it lies within a labelled span. At most `max_examples` candidates, chosen by
-    hash, are used. Those of three quarters of the texts fit the trees. The others set each kind's
-    threshold where the F-score is best, with recall `recall_weight` times as important as precision.
+    A candidate is right if it lies within a labelled span of its kind. At most `max_examples` candidates,
+    chosen by hash, are used. Those of three quarters of the texts fit the trees. The others set each
+    kind's threshold where the F-score is best, with recall `recall_weight` times as important as precision.
     """
     candidate = F.col("candidate")
-    right = F.exists("spans", lambda span: (span["start"] <= candidate["start"]) & (candidate["end"] <= span["end"]))
+    of_kind = F.filter("spans", lambda span: span["kind"] == candidate["kind"])
+    right = F.exists(of_kind, lambda span: (span["start"] <= candidate["start"]) & (candidate["end"] <= span["end"]))
     examples = labelled.select("text", "spans", F.explode(_doubtful(text_of("text"))).alias("candidate")).select(
         F.xxhash64("text").alias("draw"),
         candidate["kind"].alias("kind"),

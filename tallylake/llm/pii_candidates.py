@@ -59,6 +59,9 @@ def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+# How the access keys of widely used services begin.
+_KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "ghs_", "sk-", "sk_", "xoxb-", "xoxp-")
+_KEY_PREFIX = f"(?:{'|'.join(_KEY_PREFIXES)})"
 _DIGITS = "0123456789"
 _AT = r"(?: ?[\[({] ?(?i:at) ?[\])}] ?| @ | AT )"
 _DOT = r"(?: ?[\[({] ?(?i:dot) ?[\])}] ?| (?i:dot) |\.)"
@@ -82,6 +85,7 @@ DOUBTFUL = (
     Generator("national_id", r"\b[0-9]{3}[ .-]?[0-9]{2,3}[ .-]?[0-9]{3,4}(?:-[0-9]{2})?\b", _DIGITS),
     Generator("secret", r"""(?<=[=:] ?["']?)\w(?:[!#$%&*+./@^~-]*+\w){5,}+=*+""", "=:"),
     Generator("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+", _DIGITS),
+    Generator("secret", rf"(?<![\w-]){_KEY_PREFIX}[\w-]{{16,}}+", _KEY_PREFIXES),
     Generator(
         "spelled_email",
         rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[A-Za-z][\w-]*+)++",
@@ -141,7 +145,7 @@ def features(candidate: Column) -> Column:
         value.rlike(r"^(\d{1,3}([ .]\d{3})++|\d++\.\d++)$"),
         value.rlike(r"^(\(\d+\)|\d{3}[ .-]\d{3}[ .-]\d{4}$|0\d{1,4}[ /-]\d\d)"),
         value.rlike(r"^(\d{3}-\d\d-\d{4}|\d{3}\.\d{3}\.\d{3}-\d\d|[A-Z]{2}\d\d[A-Z0-9 ]{11,}+)$"),
-        value.rlike(r"^(AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-|eyJ)"),
+        value.rlike(f"^{_KEY_PREFIX}"),
         before.rlike(_CONTACT_CUES),
         before.rlike(_IDENTITY_CUES),
         before.rlike(_SECRET_CUES),

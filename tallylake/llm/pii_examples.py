@@ -24,49 +24,49 @@ _KEYS = ("AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "xoxb-#########
 _HASHES = ("%" * 18, "%" * 24, "%" * 32, "%" * 40, "%" * 64)
 _NUMBERS = ("#######", "#########", "##########", "############", "#" * 16)
 
-# Each line is whether the value is personal, the masks of values and the sentences they appear in.
+# Each line is the kind of personal data, if any, the masks of values and the sentences they appear in.
 _FAMILIES = (
-    (True, _PHONES, _PLAIN),
-    (True, (*_PHONES, "##########", "###-####"), ("Call {} today", "Phone: {}", "tel. {}", "reach me on {}", "Fax {}")),
-    (True, ("###-##-####", "###.###.###-##"), _PLAIN),
-    (True, ("###-##-####", "#########", "### ## ####"), ("SSN: {}", "social security number {}", "passport {} of")),
-    (True, ("DE## #### #### #### #### ##", "GB## WEST #### #### #### ##", "FR" + "#" * 25), (*_PLAIN, "IBAN: {}")),
-    (True, ("#### #### #### ####", "####.####.####.####", "#" * 16, "#" * 11), ("my card {}", "account no. {} at")),
-    (True, ("2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2001:db8::%%%%:%%", "fe80::%%%:%%%%:%%%%"), (*_PLAIN, "IP {}")),
-    (True, ("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~.org", "~~~~## AT ~~~~~ DOT net"), (*_PLAIN, "mail {}")),
-    (True, ("~~~~~~ @ ~~~~~.com",), ("write to {}", "email {} now")),
-    (True, _KEYS, _PLAIN),
+    ("local_phone", _PHONES, _PLAIN),
+    ("local_phone", (*_PHONES, "##########", "###-####"), ("Call {} today", "Phone: {}", "tel. {}", "reach me on {}")),
+    ("national_id", ("###-##-####", "###.###.###-##"), _PLAIN),
+    ("national_id", ("###-##-####", "#########", "### ## ####"), ("SSN: {}", "social security no. {}", "passport {}")),
+    ("account", ("DE## #### #### #### #### ##", "GB## WEST #### #### #### ##", "FR" + "#" * 25), (*_PLAIN, "IBAN: {}")),
+    ("account", ("#### #### #### ####", "####.####.####.####", "#" * 16, "#" * 11), ("my card {}", "account no. {}")),
+    ("ipv6", ("2001:db8" + ":%%%%" * 6, "2001:db8::%%%%:%%", "fe80::%%%:%%%%:%%%%"), (*_PLAIN, "IP {}")),
+    ("spelled_email", ("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~.org", "~~~~## AT ~~~~~ DOT net"), _PLAIN),
+    ("spelled_email", ("~~~~~~ @ ~~~~~.com",), ("write to {}", "email {} now")),
+    ("secret", _KEYS, _PLAIN),
     (
-        True,
+        "secret",
         (*_KEYS, *_HASHES, "*" * 12, "*" * 28, "~~~~~~##", "~~~~!~~~#"),
         ('token = "{}"', "password={} and", "api_key: {}", "secret = '{}'", "Password: {}", "Bearer {}"),
     ),
-    (False, ("20##-0#-1#", "19##-20##", "1#/0#/19##", "2#.0#.20##", "20##-0#-2# 1#", "1#:3#:4#"), (*_PLAIN, "Date: {}")),
-    (False, ("# ### ###", "###.###.###", "## ### ### ###", "#.#########", "###.######", *_NUMBERS), _PLAIN),
-    (False, ("# ### ###", "### ### ###", *_NUMBERS), ("about {} people", "{} bytes", "Total: {}", "costs {} EUR")),
-    (False, ("# # # # # # # #", "## ## ## ## ## ##", "978-#-###-#####-#", "1#.#.#####.####"), _PLAIN),
+    ("", ("20##-0#-1#", "19##-20##", "1#/0#/19##", "2#.0#.20##", "20##-0#-2# 1#", "1#:3#:4#"), (*_PLAIN, "Date: {}")),
+    ("", ("# ### ###", "###.###.###", "## ### ### ###", "#.#########", "###.######", *_NUMBERS), _PLAIN),
+    ("", ("# ### ###", "### ### ###", *_NUMBERS), ("about {} people", "{} bytes", "Total: {}", "costs {} EUR")),
+    ("", ("# # # # # # # #", "## ## ## ## ## ##", "978-#-###-#####-#", "1#.#.#####.####"), _PLAIN),
     (
-        False,
+        "",
         ("###-#######-#######", "978-#-###-#####-#", "###-###-####", "###-##-####", *_NUMBERS),
         ("Order {} has shipped", "invoice no. {}", "ISBN {}", "tracking: {}", "part {} fits"),
     ),
-    (False, (*_HASHES, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), (*_PLAIN, "commit {}", "sha256: {}", "checksum={}")),
-    (False, ("~~~~~-~~~~-~~~~~~~-20##", "~~~~~~_~~~~~~~~_~~~~#", "~~~~~~~~~~~~~~~~~~~~#"), _PLAIN),
+    ("", (*_HASHES, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), (*_PLAIN, "commit {}", "sha256: {}", "checksum={}")),
+    ("", ("~~~~~-~~~~-~~~~~~~-20##", "~~~~~~_~~~~~~~~_~~~~#", "~~~~~~~~~~~~~~~~~~~~#"), _PLAIN),
     (
-        False,
+        "",
         ("~~~~~~", "~~~~~~~~~~", "~~~~~.~~~~~", "~~~~-~~~~~", "~~~~~~##", "#.##.##"),
         ("Note: {} is", 'class="{}"', "name={}", "he said: {}", "mode = {}", "version: {}"),
     ),
-    (False, ("~~~~~~", "~~~~~~~~"), ("the key: {} is", "Contact: {} team", "Account: {}")),
-    (False, ("## @ ~~~~.~~~", "~~~~~ @ ~~~~~~.T"), ("x = {}", "sold {}")),
+    ("", ("~~~~~~", "~~~~~~~~"), ("the key: {} is", "Contact: {} team", "Account: {}")),
+    ("", ("## @ ~~~~.~~~", "~~~~~ @ ~~~~~~.T"), ("x = {}", "sold {}")),
 )
 
 
 def labelled_sentences(spark: SparkSession, variants: int = 12) -> DataFrame:
     """`variants` drawings of every mask in each of its sentences, as `text` and its personal `spans`."""
     cases = [
-        "\t".join([str(personal), mask, *sentence.split("{}")])
-        for personal, masks, sentences in _FAMILIES
+        "\t".join([kind, mask, *sentence.split("{}")])
+        for kind, masks, sentences in _FAMILIES
         for mask in masks
         for sentence in sentences
     ]
@@ -77,9 +77,10 @@ def labelled_sentences(spark: SparkSession, variants: int = 12) -> DataFrame:
 
     case = F.split(F.split(F.lit("\n".join(cases)), "\n")[(F.col("id") % len(cases)).cast("int")], "\t")
     rows = spark.range(len(cases) * variants, numPartitions=1).withColumn("case", case)
-    personal, mask, before, after = (F.col("case")[part] for part in range(4))
-    span = F.struct(F.length(before).alias("start"), (F.length(before) + F.length(mask)).alias("end"))
+    kind, mask, before, after = (F.col("case")[part] for part in range(4))
+    start = F.length(before)
+    span = F.struct(kind.alias("kind"), start.alias("start"), (start + F.length(mask)).alias("end"))
     return rows.select(
         F.concat(before, F.array_join(F.transform(F.split(mask, ""), draw), ""), after).alias("text"),
-        F.when(personal.cast("boolean"), F.array(span)).otherwise(F.array()).alias("spans"),
+        F.when(kind != "", F.array(span)).otherwise(F.array()).alias("spans"),
     )
