@@ -8,46 +8,43 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallylake.feeds import BRONZE_FEEDS, DOUBLE, LONG, MOMENT, TEXT, Bronze, Feed, schema_of
+from tallylake.feeds import BRONZE_FEEDS, DOUBLE, MOMENT, TEXT, Bronze, Feed, schema_of
 from tallylake.operators.joins import concat
 from tallylake.session import concurrently
 from tallylake.sources import files
+from tallylake.sources.values import EXPORTED_FORMS, INSIDE_QUOTES, parsed, plain_decimal
 
-DIALECT = {
+_DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-STRICT_READING = {**DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 
-# A file whose values may hold line breaks is read by a single task, so exports keep files small.
+# A file whose values hold line breaks is read by a single task, so exports keep files small.
 _ROWS_PER_FILE = 1_000_000
 
 _DELIMITERS = (",", ";", "\t", "|")
-
-# Without a format, inference takes text such as "12:30" or "2026-04" for a timestamp.
-_TIMESTAMP_FORMAT = "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSS]]"
-
-# Inferred types are widened, so that a small delivery gets the same schema as a large one.
-_WIDENED = {"integer": LONG, "decimal": DOUBLE, "timestamp": MOMENT}
+_DETECTED_TYPES = {kind.simpleString().removesuffix("_ntz"): kind for kind in EXPORTED_FORMS}
 
 
 @dataclass(frozen=True)
 class CsvHints:
     """What the caller knows about a set of CSV files, which makes reading them cheaper.
 
-    `single_line` says that no value holds a line break, so Spark may split a large file among tasks.
-    `same_header` spares the scan that compares the files' headers; a file that differs fails the job.
+    `single_line` says that no value holds a line break, which spares looking for one in large files.
+    `same_header` spares opening each file for its first line; a file that differs fails the job.
     """
 
     single_line: bool = False
@@ -60,8 +57,9 @@ NO_HINTS = CsvHints()
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at `path`. Every value reads back unchanged, except empty text as null."""
     files.require_replaceable(rows.sparkSession, path)
-    times = {field.name: F.col(field.name).cast("string") for field in rows.schema if field.dataType == MOMENT}
-    writer = rows.withColumns(times).write.options(**DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
+    spell = {MOMENT: lambda time: time.cast("string"), DOUBLE: plain_decimal}
+    texts = {field.name: spell[field.dataType](F.col(field.name)) for field in rows.schema if field.dataType in spell}
+    writer = rows.withColumns(texts).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
 
 
@@ -78,8 +76,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, hints: CsvHints
 
     Other columns are dropped. A missing column or an unreadable value fails the job.
     """
-    groups = [[path]] if hints.same_header else _files_by_header(spark, path)
-    return concat(_read_alike(spark, paths, schema, hints) for paths in groups)
+    groups = _files_by_header(spark, path, hints)
+    for header, uris in groups.items():
+        if missing := [name for name in schema.names if name.lower() not in _names(header.lower(), ",")]:
+            raise ValueError(f"the header of {uris[0]} lacks {', '.join(missing)}")
+    return _typed(concat(_read_texts(spark, groups, schema.names, ",", hints)), schema)
 
 
 def read_csv_bronze(spark: SparkSession, folder: str, hints: CsvHints = NO_HINTS) -> Bronze:
@@ -95,69 +96,123 @@ def read_csv_bronze(spark: SparkSession, folder: str, hints: CsvHints = NO_HINTS
 
 
 def scan_csv(spark: SparkSession, path: str, hints: CsvHints = NO_HINTS) -> DataFrame:
-    """Read CSV files without a declared schema.
+    """Read CSV files without a declared schema, with the names and types that `describe_csv` finds."""
+    names, texts = _read_untyped(spark, path, hints)
+    kinds = {row.column_name: _DETECTED_TYPES.get(row.inferred_type, TEXT) for row in _describe(names, texts).collect()}
+    return _typed(texts, schema_of(**kinds))
+
+
+def describe_csv(spark: SparkSession, path: str, hints: CsvHints = NO_HINTS) -> DataFrame:
+    """One row per column of some CSV files: its name, its place, its type and its non-empty values.
 
-    The delimiter is the commonest candidate in the header. Types are inferred from every value of
-    every file, which takes a scan of its own; a column without values is text.
+    The delimiter is the commonest candidate in the first header, and columns bind by each file's own.
+    The type is the first of bigint, double, date and timestamp that fits every value, or else string.
     """
-    delimiter = max(_DELIMITERS, key=_header_line(spark, path).count)
-    dialect = {**DIALECT, "multiLine": not hints.single_line, "sep": delimiter}
-    inferred = spark.read.options(**dialect).csv(path, inferSchema=True, timestampFormat=_TIMESTAMP_FORMAT).schema
-    widened = {field.name: _WIDENED.get(field.dataType.typeName(), field.dataType) for field in inferred}
-    return spark.read.options(**dialect).csv(path, schema_of(**widened))
-
-
-def describe_columns(scanned: DataFrame) -> DataFrame:
-    """One row per column of a `scan_csv` result: its place, its type and its non-empty values."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(place).alias("column_no"),
-            F.lit(kind.removesuffix("_ntz")).alias("inferred_type"),
-            F.count(f"`{name}`").alias("filled_rows"),
+    return _describe(*_read_untyped(spark, path, hints))
+
+
+def _read_untyped(spark: SparkSession, path: str, hints: CsvHints) -> tuple[list[str], DataFrame]:
+    groups = _files_by_header(spark, path, hints)
+    delimiter = max(_DELIMITERS, key=next(iter(groups)).count)
+    names: dict[str, str] = {}
+    for header in groups:
+        for name in _names(header, delimiter):
+            names.setdefault(name.lower(), name)
+    return list(names.values()), concat(_read_texts(spark, groups, list(names), delimiter, hints))
+
+
+def _describe(names: Sequence[str], texts: DataFrame) -> DataFrame:
+    def describe(place: int, text: str) -> Column:
+        filled = F.count(text)
+        fitting = (
+            F.when((filled > 0) & (F.count(F.expr(parsed(text, kind, EXPORTED_FORMS))) == filled), label)
+            for label, kind in _DETECTED_TYPES.items()
         )
-        for place, (name, kind) in enumerate(scanned.dtypes, start=1)
-    ]
-    return scanned.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def _read_alike(spark: SparkSession, paths: list[str], schema: StructType, hints: CsvHints) -> DataFrame:
-    """Read files that have one header. Spark binds by position, so the schema is put in its order."""
-    header = _header_line(spark, paths[0])
-    unbound = {field.name.lower(): field for field in schema}
-    layout = StructType()
-    for place, name in enumerate(next(csv.reader([header.lower()]))):
-        unique = name if name and name not in layout.names else f"_column_{place}"
-        layout.add(unbound.pop(name, StructField(unique, TEXT)))
-    if unbound:
-        raise ValueError(f"the header of {paths[0]} lacks {', '.join(unbound)}")
-
-    reader = spark.read.options(**STRICT_READING).option("enforceSchema", not hints.same_header)
-    if not hints.single_line:
+        return F.struct(
+            F.lit(names[place]).alias("column_name"),
+            F.lit(place + 1).alias("column_no"),
+            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+            filled.alias("filled_rows"),
+        )
+
+    columns = F.array(*(describe(place, text) for place, text in enumerate(texts.columns)))
+    return texts.agg(columns.alias("columns")).select(F.inline("columns"))
+
+
+def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Convert each column of text to its field, and fail on a value that is not one.
+
+    The values go through a generator, so that no later filter or projection lets a bad one pass unread.
+    """
+    values = []
+    for text, field in zip(texts.columns, schema, strict=True):
+        complaint = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
+        value = F.when(F.isnotnull(text), F.coalesce(F.expr(parsed(text, field.dataType, EXPORTED_FORMS)), complaint))
+        values.append(value.alias(field.name))
+    return texts.select(F.inline(F.array(F.struct(*values))))
+
+
+def _read_texts(
+    spark: SparkSession, groups: dict[str, list[str]], names: Sequence[str], delimiter: str, hints: CsvHints
+) -> Iterator[DataFrame]:
+    """The named columns as `text_0`, `text_1` and so on, for each set of files that is read alike."""
+    for header, uris in groups.items():
+        layout = _names(header.lower(), delimiter)
+        places = {name: F.col(f"field_{place}") for place, name in enumerate(layout)}
+        wanted = [places.get(name.lower(), F.lit(None).cast(TEXT)).alias(f"text_{no}") for no, name in enumerate(names)]
         # If Spark detects the line ending itself, it also rewrites that ending inside values.
-        reader = reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
-    return reader.csv(paths, layout).select(*schema.names)
-
-
-def _header_line(spark: SparkSession, path: str) -> str:
-    """The first line of a file under `path`, with its carriage return if it has one."""
-    row = spark.read.text(path, lineSep="\n").first()
-    return row.value if row else ""
-
-
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under `path`, grouped by their first line. Only their names are collected."""
-    lines = spark.read.text(path, lineSep="\n")
-    if len(lines.inputFiles()) < 2:
-        return [[path]]
-    # The first block of a file is read in order by one task, so its first row is the header.
-    headers = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(F.first(F.xxhash64("value")).alias("header"))
-    )
-    groups = [row.files for row in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
-    return [[path]] if len(groups) < 2 else [list(map(_as_literal_path, group)) for group in groups]
+        ending = "\r\n" if header.endswith("\r") else "\n"
+        split = set(uris) if hints.single_line else _worth_splitting(spark, uris, delimiter, ending)
+        for chosen, whole in [(split, False), (set(uris) - split, True)]:
+            if chosen:
+                reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=not hints.same_header)
+                reader = reader.options(sep=delimiter, lineSep=ending, multiLine=whole)
+                rows = reader.csv(sorted(map(_as_literal_path, chosen)), schema_of(**dict.fromkeys(layout, TEXT)))
+                yield rows.toDF(*(f"field_{place}" for place in range(len(layout)))).select(*wanted)
+
+
+def _names(header: str, delimiter: str) -> list[str]:
+    """The names in a header. One that is empty or repeats an earlier one is named after its place."""
+    names: dict[str, str] = {}
+    for place, name in enumerate(next(csv.reader([header], delimiter=delimiter))):
+        unique = name if name and name.lower() not in names else f"_column_{place}"
+        names[unique.lower()] = unique
+    return list(names.values())
+
+
+def _files_by_header(spark: SparkSession, path: str, hints: CsvHints) -> dict[str, list[str]]:
+    """Spark's listing of `path`, grouped by first line. Empty files are left out."""
+    uris = sorted(spark.read.text(path).inputFiles())
+    readers = [partial(files.first_line, spark, unquote(uri)) for uri in uris]
+    if hints.same_header:
+        headers = [next((header for read in readers if (header := read())), "")] * len(uris)
+    else:
+        headers = concurrently(spark, readers)
+    groups = defaultdict(list)
+    for uri, header in zip(uris, headers, strict=True):
+        if header:
+            groups[header].append(uri)
+    if not groups:
+        raise ValueError(f"{path} holds no file with a header")
+    return groups
+
+
+def _worth_splitting(spark: SparkSession, uris: list[str], delimiter: str, ending: str) -> set[str]:
+    """The files that are large enough to share among tasks, and in which every line is one whole record.
+
+    Only large files are opened for this, and by many tasks each.
+    """
+    large = files.setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
+    if len(uris) < spark.sparkContext.defaultParallelism:
+        large = min(large, files.setting_in_bytes(spark, "spark.sql.files.openCostInBytes"))
+    lines = spark.read.text(list(map(_as_literal_path, uris)), lineSep=ending)
+    line, field = F.col("value"), rf'(?:"{INSIDE_QUOTES}"|[^"{delimiter}]*+)'
+    record = rf"\A{field}(?:[{delimiter}]{field})*+\z"
+    # Spark drops a line of nothing but white space when it splits a file, and only then.
+    whole = F.when(line.contains('"'), line.rlike(record)).otherwise(~line.rlike(r"\A[\x00- ]++\z"))
+    judged = lines.where(F.col("_metadata.file_size") > large).groupBy(F.col("_metadata.file_path").alias("file"))
+    plain = {urlparse(row.file).path for row in judged.agg(F.bool_and(whole).alias("plain")).where("plain").collect()}
+    return {uri for uri in uris if urlparse(uri).path in plain}
 
 
 def _as_literal_path(uri: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -24,15 +25,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Refuse a target that holds anything but a table that Spark wrote with this partitioning.
+    """Refuse a target that holds anything but a table that Spark wrote, with this partitioning or none.
 
     An overwrite empties its whole target, so a mistyped path would otherwise cost unrelated data.
     """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    data = f"{partition_by[0]}=*" if partition_by else "part-*"
-    _, table_entries = _locate(spark, f"{path}/{{{data},_SUCCESS,_temporary,.*.crc}}")
+    data = f"{partition_by[0]}=*,part-*" if partition_by else "part-*"
+    _, table_entries = _locate(spark, f"{path}/{{{data},_SUCCESS,_runs,_temporary,.*.crc}}")
     if len(file_system.listStatus(location)) != len(file_system.globStatus(table_entries) or ()):
         raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
 
@@ -49,6 +50,32 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, timezone.utc)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """A setting such as `128m` as a number."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """A file's first line that is not empty, with its carriage return if it has one. The rest is not read."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    stream, start = file_system.open(location), b""
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        while b"\n" not in start and (more := stream.readNBytes(4096)):
+            start = (start + more).removeprefix(BOM_UTF8).lstrip(b"\r\n")
+    finally:
+        stream.close()
+    return start.partition(b"\n")[0].decode(errors="replace")
+
+
 @dataclass(frozen=True)
 class RunLog:
     """A folder with one small JSON record per run, numbered from 1. It assumes a single writer."""
@@ -68,6 +95,10 @@ class RunLog:
         finally:
             stream.close()
 
+    def append(self, **details: Any) -> None:
+        """Add a record under the next number."""
+        self.record(self.last()["run"] + 1, **details)
+
     def record(self, run: int, **details: Any) -> None:
         """Add a record. It is renamed into place, so readers see all of it or nothing."""
         file_system, target = _locate(self.spark, f"{self.folder}/{run:010d}.json")

@@ -13,42 +13,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallylake.feeds import BRONZE_FEEDS, DATE, DOUBLE, LONG, MOMENT, TEXT, Feed, schema_of
+from tallylake.feeds import BRONZE_FEEDS, LONG, MOMENT, TEXT, Feed, schema_of
 from tallylake.functions.logic import holds
 from tallylake.operators.joins import lookup
 from tallylake.sources.scratch import materialize
+from tallylake.sources.values import EXPORTED_FORMS, INSIDE_QUOTES, PLAIN_FORMS, parsed
 
 ORIGIN_SCHEMA = schema_of(file_id=LONG, line_no=LONG)
 REJECT_SCHEMA = schema_of(file_id=LONG, line_no=LONG, feed=TEXT, reason=TEXT, bad_column=TEXT, raw_line=TEXT)
 
 _COLUMN_TYPES = {field.name: field.dataType for feed in BRONZE_FEEDS for field in feed.schema}
 
-# What a value of each type must look like before it is cast.
-_VALUE_PATTERNS = {
-    LONG: r"[+-]?\d+",
-    DOUBLE: r"[+-]?(\d+\.?\d*|\.\d+)",
-    DATE: r"\d{4}-\d\d-\d\d",
-    MOMENT: r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
-}
-
-# Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _BARE = r'[^",]*+'
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_WELL_FORMED = rf'\A(?:(?:"{_INSIDE_QUOTES}"|{_BARE}),)*+\z'
-_FIELD = rf'"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
+_WELL_FORMED = rf'\A(?:(?:"{INSIDE_QUOTES}"|{_BARE}),)*+\z'
+_FIELD = rf'"?((?<="){INSIDE_QUOTES}|{_BARE})"?,'
+# A well-formed record, whose quoted fields may hold line breaks, or else one line.
+_WHOLE_FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",\r\n]*+)'
+_RECORD = rf"({_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+|[^\n]*?)(?:\r?\n|\z)"
 
 _LINES_PER_BLOCK = 2_000
 
 
+def file_id() -> Column:
+    """The id of a row of Spark's `binaryFile` source. A file that is delivered again gets a new one."""
+    return F.xxhash64("path", "modificationTime")
+
+
 def as_landed_files(binary_files: DataFrame) -> DataFrame:
     """Turn rows of Spark's `binaryFile` source, batch or streaming, into landed files.
 
-    A file's feed is the name of its folder. Its id follows from its path and modification time, so
-    a file that is delivered again counts as a new one. A filter on `landed_at` skips files unopened.
+    A file's feed is the name of its folder. A filter on `landed_at` skips files unopened.
     """
     since_epoch = F.expr("INTERVAL 1 MILLISECOND") * F.unix_millis("_metadata.file_modification_time")
     return binary_files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        file_id().alias("file_id"),
         F.element_at(F.split("path", "/"), -2).alias("feed"),
         (F.lit("1970-01-01").cast(MOMENT) + since_epoch).alias("landed_at"),
         F.col("content").cast("string").alias("csv_text"),
@@ -61,24 +59,29 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return as_landed_files(reader.load(folder))
 
 
-def parse_lines(landed: DataFrame) -> DataFrame:
+def parse_lines(landed: DataFrame, exported: bool = False) -> DataFrame:
     """One row per non-empty line after the header, for `accepted_lines` and `rejected_lines`.
 
     Columns bind by header name, ignoring case, and the first of equal names wins. Absent columns
     and empty fields are null. A line is rejected for its `shape` if its quoting is broken, its
     field count differs from the header's or the header is unusable, and otherwise for its leftmost
     `value` that does not fit its column. Files of unknown feeds are skipped.
+
+    `exported` files are read as `csv_feeds` reads them: a quoted value may go on over several lines,
+    values may have all forms of an export, and a header that lacks a column is unusable.
     """
     places, texts, values, unfit = [], [], [], []
     for number, (name, kind) in enumerate(_COLUMN_TYPES.items()):
         feeds = ", ".join(f"'{feed.name}'" for feed in BRONZE_FEEDS if name in feed.columns)
         places.append(f"CASE WHEN feed IN ({feeds}) THEN int(array_position(names, '{name}')) - 1 END")
         texts.append(f"get(fields, places[{number}]) AS {name}_text")
-        values.append(f"{_typed(f'{name}_text', kind)} AS {name}")
+        values.append(f"{_typed(f'{name}_text', kind, exported)} AS {name}")
         unfit.append(f"CASE WHEN {name}_text != '' AND {name} IS NULL THEN places[{number}] END")
     well_shaped = holds(F.array_size("fields") == F.array_size("names"))
+    if exported:
+        well_shaped &= F.array_min("places") >= 0
     return (
-        _line_blocks(landed)
+        _line_blocks(landed, exported)
         .withColumn("names", F.when(F.col("header") != "", _fields(F.col("header"))))
         .withColumn("places", F.expr(f"array({', '.join(places)})"))
         .select("file_id", "feed", "names", "places", "block", F.posexplode("lines").alias("offset", "line"))
@@ -142,22 +145,23 @@ def audit_files(landed: DataFrame) -> DataFrame:
     )
 
 
-def _split_into_lines(landed: DataFrame) -> DataFrame:
+def _split_into_lines(landed: DataFrame, exported: bool = False) -> DataFrame:
     """Files of known feeds with their `lines`, and their `header` in lower case."""
     first_line = F.regexp_replace(F.col("lines")[0], r"\A\uFEFF", "")
+    lines = F.regexp_extract_all("csv_text", F.lit(_RECORD), 1) if exported else F.split("csv_text", r"\r?\n")
     return (
         landed.where(F.col("feed").isin(*(feed.name for feed in BRONZE_FEEDS)))
-        .withColumn("lines", F.split("csv_text", r"\r?\n"))
+        .withColumn("lines", lines)
         .withColumn("header", F.translate(first_line, ascii_uppercase, ascii_lowercase))
     )
 
 
-def _line_blocks(landed: DataFrame) -> DataFrame:
+def _line_blocks(landed: DataFrame, exported: bool) -> DataFrame:
     """Numbered blocks of lines, spread over the cluster so that no task parses a huge file alone."""
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_BLOCK))
     return (
-        _split_into_lines(landed)
+        _split_into_lines(landed, exported)
         .select("file_id", "feed", "header", F.posexplode(blocks).alias("block", "lines"))
         .repartition("file_id", "block")
     )
@@ -179,8 +183,8 @@ def _fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(terminated.rlike(_WELL_FORMED), quoted)
 
 
-def _typed(text: str, kind: DataType) -> str:
+def _typed(text: str, kind: DataType, exported: bool) -> str:
     """SQL for the field in the column `text` as a value of its type, or null if it is none."""
     if kind == TEXT:
         return f"""CASE WHEN {text} != '' THEN replace({text}, '""', '"') END"""
-    return rf"CASE WHEN {text} RLIKE r'\A{_VALUE_PATTERNS[kind]}\z' THEN try_cast({text} AS {kind.simpleString()}) END"
+    return parsed(text, kind, EXPORTED_FORMS if exported else PLAIN_FORMS)

@@ -1,15 +1,27 @@
 """CSV export, import and type detection. The damaged files are made up for the tests."""
 
+import gzip
+import math
 from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
-
-from tallylake.feeds import DOUBLE, LONG, MOMENT, TEXT, schema_of
-from tallylake.sources.csv_feeds import CsvHints, export_bronze, read_csv, read_csv_bronze, scan_csv, write_csv
+from pyspark.errors import SparkRuntimeException
+
+from tallylake.feeds import DOUBLE, LONG, MOMENT, PURCHASE, TEXT, schema_of
+from tallylake.sources.csv_feeds import (
+    CsvHints,
+    describe_csv,
+    export_bronze,
+    read_csv,
+    read_csv_bronze,
+    scan_csv,
+    write_csv,
+)
+from tallylake.sources.landing import accepted_lines, parse_lines, read_landing_folder
 from tallylake.sources.tables import read_bronze
 from tests.compare import assert_rows
-from tests.samples import at, day, frame
+from tests.samples import at, day, frame, purchase
 
 SCHEMA = schema_of(id=LONG, note=TEXT)
 
@@ -63,8 +75,8 @@ def test_a_missing_column_is_named(spark, tmp_path):
         read_csv(spark, csv_folder(tmp_path, "id\n1\n"), SCHEMA)
 
 
-@pytest.mark.parametrize("texts", [["id,note\nx,a\n"], ["id,note\n1,a,b\n"], ["id,note\n1,2\n", "note,id\n3,4\n"]])
-def test_bad_values_extra_fields_and_a_false_hint_fail_the_read(spark, tmp_path, texts):
+@pytest.mark.parametrize("texts", [["id,note\n1\n"], ["id,note\n1,a,b\n"], ["id,note\n1,2\n", "note,id\n3,4\n"]])
+def test_missing_or_extra_fields_and_a_false_hint_fail_the_read(spark, tmp_path, texts):
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_csv(spark, csv_folder(tmp_path, *texts), SCHEMA, CsvHints(same_header=True)).collect()
 
@@ -85,3 +97,44 @@ def test_types_are_detected_from_every_value_of_every_file(spark, tmp_path):
             (-7, 2.5, 1e20, None, at("01-31 10:00"), "2026-02-30", None),
         ],
     )
+
+
+def test_detection_knows_five_types_and_binds_reordered_headers(spark, tmp_path):
+    folder = csv_folder(tmp_path, "id,flag,code,Month\n1,true,12D,2026-03\n", "month,code,flag,id,new\n,7f,false,2,.5\n")
+    kinds = [("id", 1, "bigint", 2), ("flag", 2, "string", 2), ("code", 3, "string", 2), ("Month", 4, "string", 1)]
+    assert_rows(describe_csv(spark, folder), [*kinds, ("new", 5, "double", 1)])
+    assert_rows(scan_csv(spark, folder), [(1, "true", "12D", "2026-03", None), (2, "false", "7f", None, 0.5)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "text"), [(LONG, "x"), (LONG, "1.0"), (LONG, " 1"), (DOUBLE, "7f"), (MOMENT, "2026"), (MOMENT, "12:30")]
+)
+def test_a_bad_value_fails_the_read_even_if_its_column_is_not_used(spark, tmp_path, kind, text):
+    rows = read_csv(spark, csv_folder(tmp_path, f"value,note\n{text},a\n"), schema_of(value=kind, note=TEXT))
+    with pytest.raises(SparkRuntimeException, match=f"unreadable value: {text}"):
+        rows.select("note").collect()
+
+
+def test_exported_amounts_have_no_exponent_and_pass_the_loader(spark, tmp_path):
+    amounts = [12345678.9, -1e7, 1.5e22, 0.0001, -1.25e-9, 5e-324, 1.7976931348623157e308, -0.0, 100.0]
+    events = frame(spark, PURCHASE.schema, [purchase(n, total=amount) for n, amount in enumerate([*amounts, math.inf])])
+    write_csv(events, str(tmp_path / "purchase"))
+    loaded = accepted_lines(parse_lines(read_landing_folder(spark, str(tmp_path))), PURCHASE).orderBy("purchase_id")
+    assert [row.purchase_total_value for row in loaded.collect()] == amounts
+    assert_rows(read_csv(spark, str(tmp_path / "purchase"), PURCHASE.schema), events)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize(("note", "split"), [('a,"b"\r\0', True), ("two\r\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, ending, note, split):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    quoted = note.replace('"', '""')
+    lines = ["\ufeffid,note", *(f"{n},plain" for n in range(500)), f'500,"{quoted}"', ""]
+    rows = read_csv(spark, csv_folder(tmp_path, ending.join(lines)), SCHEMA)
+    assert (rows.rdd.getNumPartitions() > 1) == split
+    assert_rows(rows, [*((n, "plain") for n in range(500)), (500, note)])
+
+
+def test_compressed_files_bind_by_header_too(spark, tmp_path):
+    (tmp_path / "zipped.csv.gz").write_bytes(gzip.compress(b"note,id\na,1\n"))
+    assert_rows(read_csv(spark, csv_folder(tmp_path, "id,note\n2,b\n"), SCHEMA), [(1, "a"), (2, "b")])
