@@ -11,52 +11,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.feeds import ARRIVAL, EXTRA_INFO, ITEM, PURCHASE, STARTED, STATUSES, SUBSIDIARIES, Bronze
+from tallylake.feeds import ARRIVAL, EXTRA_INFO, ITEM, PURCHASE, STARTED, STATUSES, SUBSIDIARIES, Bronze, Feed
 from tallylake.functions import money
 from tallylake.functions.logic import any_true, ever
 from tallylake.functions.purchases import has_status, is_decided, lifecycle_rank
 from tallylake.operators.joins import lookup
+from tallylake.operators.versions import simultaneous_versions
 from tallylake.plans.silver import current, current_purchases
 from tallylake.quality.checks import date_flags, lifecycle_flags
 from tallylake.quality.rules import event_rules, failed_rules, item_rules, outside
 from tallylake.sources.scratch import materialize
 
-# Bins double in width up to this many on either side of zero, which bounds the size of the model.
-_BINS_PER_SIGN = 40
+# A history is reported if it is about a billion times less probable than the most ordinary one.
+MIN_ANOMALY_BITS = 30.0
+
 _REASONS_SHOWN = 3
 _IDENTITY = (*PURCHASE.key, "outcome")
 
 
-def rank_anomalies(histories: DataFrame, top: int = 100) -> DataFrame:
-    """The `top` least probable rows of `clean_histories`, each with its most unusual measures."""
-    histories = materialize(histories)
+def rank_anomalies(histories: DataFrame, min_bits: float = MIN_ANOMALY_BITS) -> DataFrame:
+    """Every row of `clean_histories` that scores over `min_bits`, highest first, with its most unusual measures.
+
+    A measure in its commonest bin adds nothing to the score.
+    """
+    readings = _readings(materialize(histories))
     cell = ["outcome", "measure", "bin"]
-    peers = F.sum("count").over(Window.partitionBy("outcome", "measure"))
-    histogram = _readings(histories).groupBy(*cell).count()
-    model = F.broadcast(materialize(histogram.select(*cell, F.log2(peers / F.col("count")).alias("bits"))))
-
-    most_unusual_first = [F.desc("anomaly_score"), *PURCHASE.key]
-    shortlist = (
-        _readings(histories)
-        .join(model, cell)
-        .groupBy(*PURCHASE.key)
-        .agg(F.round(F.sum("bits"), 6).alias("anomaly_score"))
-        .orderBy(*most_unusual_first)
-        .limit(top)
-    )
-    reason = F.struct("bits", F.concat_ws("=", "measure", F.round("value", 2)).alias("text"))
-    reasons = F.slice(F.sort_array(F.collect_list(reason), asc=False), 1, _REASONS_SHOWN)["text"]
-    return (
-        _readings(histories.join(F.broadcast(shortlist), list(PURCHASE.key)), "anomaly_score")
-        .join(model, cell)
-        .groupBy(*_IDENTITY, "anomaly_score")
-        .agg(F.array_join(reasons, ", ").alias("unusual_because"))
-        .select(F.row_number().over(Window.orderBy(*most_unusual_first)).alias("anomaly_rank"), "*")
+    commonest = F.max("count").over(Window.partitionBy("outcome", "measure"))
+    histogram = readings.groupBy(*cell).count().select(*cell, F.log2(commonest / F.col("count")).alias("bits"))
+    # A double has about 2,000 signed magnitudes, which bounds the bins of each outcome and measure.
+    model = F.broadcast(histogram.where(F.col("bits") > 0))
+
+    strongest = F.slice(F.sort_array(F.collect_list(F.struct("bits", "measure", "value")), False), 1, _REASONS_SHOWN)
+    reasons = F.transform(strongest, lambda reading: F.concat_ws("=", reading["measure"], F.round(reading["value"], 2)))
+    scored = readings.join(model, cell).groupBy(*_IDENTITY)
+    scored = scored.agg(
+        F.round(F.sum("bits"), 6).alias("anomaly_score"), F.array_join(reasons, ", ").alias("unusual_because")
     )
+    return scored.where(F.col("anomaly_score") > min_bits).orderBy(F.desc("anomaly_score"), *PURCHASE.key)
 
 
 def clean_histories(bronze: Bronze) -> DataFrame:
-    """The key, `outcome` and measures of each purchase that no fixed check objects to."""
+    """The key, `outcome` and measures of each purchase that no fixed check of the three feeds objects to.
+
+    Those are the checks of required fields, domains, totals, references, lifecycle, dates and conflicts
+    between simultaneous versions.
+    """
     purchases = (
         current_purchases(bronze.purchases)
         .join(_purchase_history(bronze.purchases), list(PURCHASE.key))
@@ -103,15 +102,16 @@ def _purchase_history(purchases: DataFrame) -> DataFrame:
             "party_changes"
         ),
     )
-    return histories.where(~any_true(flags))
+    return _without_conflicts(histories.where(~any_true(flags)), purchases, PURCHASE)
 
 
 def _item_history(items: DataFrame) -> DataFrame:
-    return items.groupBy(*ITEM.key).agg(
+    histories = items.groupBy(*ITEM.key).agg(
         F.count("*").alias("item_rows"),
         F.min(ARRIVAL).alias("first_item"),
         _spread("purchase_value").alias("price_change"),
     )
+    return _without_conflicts(histories, items, ITEM)
 
 
 def _extra_info_history(extra_info: DataFrame) -> DataFrame:
@@ -122,7 +122,12 @@ def _extra_info_history(extra_info: DataFrame) -> DataFrame:
         F.min(ARRIVAL).alias("first_extra_info"),
         (F.min(which) != F.max(which)).alias("subsidiary_changed"),
     )
-    return histories.where(~F.col("bad_subsidiary"))
+    return _without_conflicts(histories.where(~F.col("bad_subsidiary")), extra_info, EXTRA_INFO)
+
+
+def _without_conflicts(histories: DataFrame, events: DataFrame, feed: Feed) -> DataFrame:
+    conflicts = simultaneous_versions(events.select(*feed.columns), feed.key, ARRIVAL)
+    return histories.join(conflicts.select(*feed.key).distinct(), list(feed.key), "left_anti")
 
 
 def _spread(amount: str) -> Column:
@@ -137,12 +142,12 @@ def _minutes(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("long") / 60
 
 
-def _readings(histories: DataFrame, *carried: str) -> DataFrame:
+def _readings(histories: DataFrame) -> DataFrame:
     """One row per history and known `measure`, with its `value` and `bin`."""
-    readings = histories.unpivot([*_IDENTITY, *carried], None, "measure", "value")
+    readings = histories.unpivot(list(_IDENTITY), None, "measure", "value")
     return readings.where(money.finite(F.col("value")).isNotNull()).withColumn("bin", _bin(F.col("value")))
 
 
 def _bin(value: Column) -> Column:
     """A signed logarithmic bin."""
-    return (F.signum(value) * F.least(F.ceil(F.log2(1 + F.abs(value))), F.lit(_BINS_PER_SIGN))).cast("int")
+    return (F.signum(value) * F.ceil(F.log2(1 + F.abs(value)))).cast("int")

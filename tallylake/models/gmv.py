@@ -18,6 +18,8 @@ from tallylake.periods import Period
 from tallylake.plans.gold import GOLD_KEY, counts_toward_gmv
 from tallylake.plans.replay import run_spans, seen_on
 
+_BEFORE_ANY_ARRIVAL = date(1900, 1, 1)
+
 
 def forecast(
     gold: DataFrame,
@@ -57,21 +59,19 @@ def forecast(
     )
 
 
-def nowcast(
-    purchases: DataFrame, run_day: date, recent_days: int = 7, settling_days: int = 21, history_days: int = 90
-) -> DataFrame:
+def nowcast(purchases: DataFrame, run_day: date, recent_days: int = 7, settling_days: int = 21) -> DataFrame:
     """Where the GMV of the last days, as the run of `run_day` sees it, is going to settle.
 
-    Days at least `settling_days` old are taken as settled. They show by what factor a day's GMV
+    All days at least `settling_days` old are taken as settled. They show by what factor a day's GMV
     typically moves after each age, as development factors do for insurance claims, and
     `predicted_gmv` is `provisional_gmv` times the factor for its age. `settled_gmv`, from all rows
     of the raw feed, is there to judge a past nowcast and plays no part in it.
     """
-    releases = Period(run_day - timedelta(settling_days + history_days), run_day - timedelta(days=1))
+    recent = Period(run_day - timedelta(recent_days), run_day - timedelta(days=1))
     ages = range(1, recent_days + 1)
     development = (
-        run_spans(purchases, PURCHASE, Period(releases.start, run_day))
-        .where(counts_toward_gmv(releases))
+        run_spans(purchases, PURCHASE, Period(_BEFORE_ANY_ARRIVAL, run_day))
+        .where(counts_toward_gmv() & (F.col("release_date") < run_day))
         .groupBy(F.col("release_date").alias("date"))
         .agg(
             F.array(*(_gmv_if(seen_on(F.date_add("release_date", age))) for age in ages)).alias("by_age"),
@@ -84,8 +84,8 @@ def nowcast(
     factor = F.median(F.when(age_today >= settling_days, moved_by)).over(Window.partitionBy("age"))
     predicted = F.coalesce(money.finite(F.col("provisional_gmv")), F.lit(0.0)) * F.coalesce(factor, F.lit(1.0))
     return (
-        releases.calendar(purchases.sparkSession)
-        .join(development, "date", "left")
+        recent.calendar(purchases.sparkSession)
+        .join(development, "date", "full")
         .withColumns({name: F.coalesce(name, F.lit(0.0)) for name in ("provisional_gmv", "settled_gmv")})
         .withColumn("age", F.explode(F.lit(list(ages))))
         .withColumn("predicted_gmv", predicted)

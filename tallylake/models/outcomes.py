@@ -61,21 +61,27 @@ def predict_outcome(purchases: DataFrame, outcome: str, score_from: date) -> Dat
     Returns their key, the outcome and its `probability`.
     """
     earlier = F.col("order_date") < score_from
+    return score_outcome(purchases, outcome, learned=earlier, scored=~earlier)
+
+
+def score_outcome(purchases: DataFrame, outcome: str, learned: Column, scored: Column) -> DataFrame:
+    """Like `predict_outcome`, for any choice of the purchases to learn from and of those to score."""
     examples = materialize(
         purchases.select(
             *PURCHASE.key,
             outcome,
             *_PARTIES,
             *(money.finite(F.log(name)).alias(name) for name in _SIZES),
-            F.when(earlier, F.col(outcome).cast("double")).alias("label"),
-            F.when(earlier, Draws(0, PURCHASE.key).integer("fold", 0, _FOLDS - 1)).otherwise(_FOLDS).alias("fold"),
+            scored.alias("scored"),
+            F.when(learned, F.col(outcome).cast("double")).alias("label"),
+            F.when(learned, Draws(0, PURCHASE.key).integer("fold", 0, _FOLDS - 1)).otherwise(_FOLDS).alias("fold"),
         )
     )
     is_training = F.col("label").isNotNull()
     means = examples.where(is_training).agg(*(F.avg(name).alias(name) for name in ("label", *_SIZES))).first()
     if means["label"] in (None, 0.0, 1.0):
         constant = F.lit(0.5 if means["label"] is None else means["label"])
-        return examples.where(~is_training).select(*PURCHASE.key, outcome, constant.alias("probability"))
+        return examples.where("scored").select(*PURCHASE.key, outcome, constant.alias("probability"))
 
     described = examples
     for party in _PARTIES:
@@ -83,13 +89,13 @@ def predict_outcome(purchases: DataFrame, outcome: str, score_from: date) -> Dat
     features = [F.col(name) - F.lit(means[name]) for name in _SIZES]
     features += [F.get(f"{party}_record", "fold") for party in _PARTIES]
     vector = F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in features))
-    encoded = materialize(described.select(*PURCHASE.key, outcome, "label", vector.alias("features")))
+    encoded = materialize(described.select(*PURCHASE.key, outcome, "scored", "label", vector.alias("features")))
 
     training = encoded.where(is_training).select("label", array_to_vector("features").alias("features"))
     model = LogisticRegression(regParam=_RIDGE, family="binomial").fit(training)
     terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
     probability = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
-    return encoded.where(~is_training).select(*PURCHASE.key, outcome, F.round(probability, 6).alias("probability"))
+    return encoded.where("scored").select(*PURCHASE.key, outcome, F.round(probability, 6).alias("probability"))
 
 
 def _track_records(training: DataFrame, party: str, base_rate: float) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.feeds import PURCHASE
-from tallylake.models.anomalies import clean_histories, rank_anomalies
+from tallylake.models.anomalies import MIN_ANOMALY_BITS, clean_histories, rank_anomalies
 from tallylake.models.gmv import forecast, nowcast
 from tallylake.models.outcomes import checkouts, predict_outcome
+from tallylake.models.pending import estimate_pending
 from tallylake.periods import REPORTING_PERIOD, Period
 from tallylake.plans.gold import gold_from_bronze
 from tallylake.sources.tables import read_bronze, read_feed
@@ -41,6 +42,11 @@ def refund_risk(spark: SparkSession, data_dir: str, score_from: date = _FIRST_SC
     return predict_outcome(checkouts(read_bronze(spark, data_dir)).where("paid"), "refunded", score_from)
 
 
-def anomalous_histories(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """The most unusual purchase histories among those that pass every fixed rule, with reasons."""
-    return rank_anomalies(clean_histories(read_bronze(spark, data_dir)), top)
+def pending_gmv(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 4, 1, 9)) -> DataFrame:
+    """The GMV to expect from each purchase that was still undecided at the cutoff."""
+    return estimate_pending(read_bronze(spark, data_dir), cutoff)
+
+
+def anomalous_histories(spark: SparkSession, data_dir: str, min_bits: float = MIN_ANOMALY_BITS) -> DataFrame:
+    """All unusual purchase histories among those that pass every fixed rule, most unusual first, with reasons."""
+    return rank_anomalies(clean_histories(read_bronze(spark, data_dir)), min_bits)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from tallylake.models import queries
 from tallylake.models.anomalies import clean_histories, rank_anomalies
 from tallylake.models.gmv import forecast, nowcast
 from tallylake.models.outcomes import checkouts, predict_outcome
+from tallylake.models.pending import estimate_pending, total_pending
 from tallylake.periods import REPORTING_PERIOD, Period
 from tallylake.plans import sql
+from tallylake.plans.silver import bronze_as_of
+from tallylake.quality.queries import version_conflicts
 from tallylake.sources.gold_partitions import GOLD_SCHEMA
 from tallylake.sources.tables import read_bronze, read_feed
 from tests.compare import assert_rows, connect
@@ -58,6 +62,15 @@ def test_the_nowcast_beats_the_provisional_figure_from_known_rows_alone(spark, l
     assert_rows(blind, [(row.date, row.predicted_gmv) for row in rows])
 
 
+def test_the_nowcast_learns_from_history_however_old(spark):
+    def long_ago(total, arrived):
+        return purchase(1, total=total, release_date=datetime(2020, 1, 6).date(), transaction_datetime=arrived)
+
+    doubled = [long_ago(10.0, datetime(2020, 1, 5)), long_ago(20.0, datetime(2020, 1, 20))]
+    rows = nowcast(frame(spark, PURCHASE.schema, [*doubled, purchase(2, released="03-23")]), day("03-24")).collect()
+    assert [row.predicted_gmv for row in rows] == [0.0] * 6 + [200.0]
+
+
 @pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
 def test_gmv_models_answer_for_every_day_on_sparse_data(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -118,14 +131,50 @@ def test_planted_oddities_rank_first_unless_a_fixed_rule_catches_them(spark):
     purchases += [purchase(2, arrived="03-05 10:00"), purchase(3, arrived="01-05 12:00", buyer_id=2)]
     items = [item(number, quantity=3 if number == 4 else 2) for number in numbers]
 
-    ranked = rank_anomalies(clean_histories(feeds(spark, purchases, items, map(extra, numbers))), top=5).collect()
-    assert [row.anomaly_rank for row in ranked] == [1, 2, 3, 4, 5]
-    reasons = {row.purchase_id: row.unusual_because for row in ranked[:3]}
+    ranked = rank_anomalies(clean_histories(feeds(spark, purchases, items, map(extra, numbers))), min_bits=5).collect()
+    reasons = {row.purchase_id: row.unusual_because for row in ranked}
+    assert reasons.keys() == {1, 2, 3}
     assert "purchase_rows=52" in reasons[1] and "minutes_to_outcome" in reasons[2] and "party_changes=1" in reasons[3]
-    assert 4 not in {row.purchase_id for row in ranked}
+    assert ranked == sorted(ranked, key=lambda row: -row.anomaly_score)
+
+
+def test_every_anomaly_is_reported_however_many_there_are(spark):
+    planted = F.col("id") % 400 == 0
+    measures = [F.when(planted, 2.0**power).otherwise(2.0**50).alias(f"measure_{power}") for power in (0, 9, 60, 900)]
+    histories = spark.range(100_000).selectExpr("id", "id AS purchase_id", "1 AS purchase_partition", "'a' AS outcome")
+    ranked = rank_anomalies(histories.select(*PURCHASE.key, "outcome", *measures))
+    assert_rows(ranked.select("purchase_id"), [(number,) for number in range(0, 100_000, 400)])
+
 
+@pytest.mark.parametrize(("folder", "any_found"), [("medium_dir", True), ("empty_dir", False)])
+def test_the_anomaly_list_is_repeatable_and_free_of_known_conflicts(spark, request, folder, any_found):
+    data_dir = request.getfixturevalue(folder)
+    first, second = (queries.anomalous_histories(spark, data_dir).collect() for _ in range(2))
+    assert first == second and bool(first) == any_found
+    conflicts = version_conflicts(spark, data_dir).where("feed != 'product_item'").collect()
+    assert not {row[:2] for row in first} & {(row.record_id, row.record_partition) for row in conflicts}
+
+
+def test_pending_gmv_ranks_and_sums_well_from_known_rows_alone(spark, large_dir):
+    estimates = queries.pending_gmv(spark, large_dir)
+    scored = estimates.toArrow().to_pandas()
+    assert scored.paid_later.sum() >= 100 and area_under_curve(scored.paid_later, scored.probability) > 0.9
+    assert 0.5 < total_pending(estimates) / scored.open_value[scored.paid_later].sum() < 2
+    blind = estimate_pending(bronze_as_of(read_bronze(spark, large_dir), at("04-01 09:00")), at("04-01 09:00"))
+    assert_rows(blind.drop("paid_later"), estimates.drop("paid_later"))
 
-@pytest.mark.parametrize(("folder", "expected"), [("small_dir", 100), ("empty_dir", 0)])
-def test_the_anomaly_list_is_repeatable(spark, request, folder, expected):
-    first, second = (queries.anomalous_histories(spark, request.getfixturevalue(folder)).collect() for _ in range(2))
-    assert first == second and len(first) == expected
+
+@pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
+def test_every_undecided_purchase_is_estimated(spark, request, folder):
+    data_dir, known = request.getfixturevalue(folder), sql.known_before("TIMESTAMP '2026-04-01 09:00:00'")
+    expected = connect(data_dir).sql(f"""
+        SELECT {sql.PURCHASE_KEY}, subsidiary, coalesce(purchase_total_value, 0), paid
+        FROM ({sql.silver(known)}) JOIN (
+            SELECT {sql.PURCHASE_KEY}, count(*) FILTER (purchase_status IN ('APROVADA', 'REEMBOLSADA')) > 0 AS paid
+            FROM purchase GROUP BY ALL
+            HAVING count(*) FILTER ({known} AND purchase_status IN ('APROVADA', 'CANCELADA', 'REEMBOLSADA')) = 0
+        ) USING ({sql.PURCHASE_KEY})
+    """)
+    rows = queries.pending_gmv(spark, data_dir).collect()
+    assert_rows([row[:5] for row in rows], expected.fetchall())
+    assert all(0 <= row.probability <= 1 and row.pending_gmv == row.open_value * row.probability for row in rows)
