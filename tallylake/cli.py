@@ -17,14 +17,16 @@ from tallylake.faults.drill import write_mock_feeds
 from tallylake.faults.synthesis import DEFAULT_SEED
 from tallylake.feeds import BRONZE_FEEDS
 from tallylake.jobs.bronze import compact_feed, load_landed_files
-from tallylake.jobs.gold import adopt_gold, catch_up_gold, run_gold, run_validated_gold
+from tallylake.jobs.gold import adopt_gold, book_gmv, catch_up_gold, run_gold, run_scheduled_gold, run_validated_gold
 from tallylake.jobs.hourly import HourlyMerge
 from tallylake.jobs.incremental import SilverStore
+from tallylake.jobs.landed_repair import LandedRepair
 from tallylake.jobs.medallion import run_medallion
 from tallylake.jobs.repair import backfill_dates, repair_stale_dates
 from tallylake.jobs.silver import read_silver, run_silver, store_validated_silver
+from tallylake.models.pending import estimate_pending, total_pending
 from tallylake.monitoring.timeliness import overdue_dates
-from tallylake.periods import REPORTING_PERIOD, Period, yesterday
+from tallylake.periods import REPORTING_PERIOD, Period, in_utc, yesterday
 from tallylake.plans.gold import EXCLUDED_STATUSES
 from tallylake.plans.silver import VersionPolicy
 from tallylake.session import get_session
@@ -34,7 +36,7 @@ from tallylake.sources.landing import read_landing_folder
 from tallylake.sources.tables import read_bronze, read_export, read_feed, read_producer_ranges, replace_parquet
 from tallylake.streaming.ingest import BronzeStream, DedupStream, QuarantineStream
 from tallylake.streaming.job import Inbox
-from tallylake.streaming.layers import GoldStream, SilverStream
+from tallylake.streaming.layers import GoldStream, LandingStream, SilverStream
 from tallylake.streaming.monitors import ExtraInfoMatchStream, HourlyCountStream, StalledPurchaseStream
 
 _QUERY_PACKAGES = ("plans", "jobs", "quality", "monitoring", "analytics", "faults", "models", "functions")
@@ -43,6 +45,7 @@ _STREAMS = {
     "bronze": BronzeStream,
     "silver": SilverStream,
     "gold": GoldStream,
+    "landing": LandingStream,
     "dedup": DedupStream,
     "quarantine": QuarantineStream,
     "hourly-counts": HourlyCountStream,
@@ -65,6 +68,12 @@ _OPTIONS = {
     "--runs": {"type": date.fromisoformat, "nargs": 2, "required": True, "help": "first and last run day"},
     "--period": {"type": date.fromisoformat, "nargs": 2, "help": "first and last date of a report"},
     "--now": {"type": datetime.fromisoformat, "help": "the clock, in UTC unless it has an offset"},
+    "--at": {"type": datetime.fromisoformat, "required": True, "help": "the scheduled time of the run, like --now"},
+    "--allow-stale": {"action": "store_true", "help": "publish even if silver is older than the period's end"},
+    "--validate": {"action": "store_true", "help": "keep invalid purchases in a quarantine within the store"},
+    "--feeds": {"help": "data folder with the feeds to start from, on the first run"},
+    "--feed": {"choices": [feed.name for feed in BRONZE_FEEDS], "required": True},
+    "--min-bits": {"type": float, "help": "the score above which a history is anomalous"},
     "--exclude": {"nargs": "*", "default": EXCLUDED_STATUSES, "help": "statuses that do not count toward GMV"},
     "--by-lifecycle": {"action": "store_true", "help": "do not let a late event undo a later status"},
     "--unique-ids": {"action": "store_true", "help": "keep one row per purchase id across partitions"},
@@ -126,13 +135,38 @@ def _silver(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _gold(spark: SparkSession, args: Namespace) -> dict:
-    """Publish the dates that gold does not have yet."""
-    publication = run_gold(spark, args.silver, args.gold, _period(args), excluded=args.exclude)
+    """Publish the dates that gold does not have yet, if silver was completed after the last of them."""
+    period = _period(args)
+    since = None if args.allow_stale else period.over_at()
+    publication = run_gold(spark, args.silver, args.gold, period, excluded=args.exclude, silver_since=since)
     if args.table:
         GoldFolder(spark, args.gold).register(args.table)
     return asdict(publication)
 
 
+def _scheduled_gold(spark: SparkSession, args: Namespace) -> dict:
+    """Publish through the previous day, if the hourly run for the same time has completed."""
+    return asdict(run_scheduled_gold(spark, args.silver, args.gold, args.start, args.at, args.allow_stale))
+
+
+def _book(spark: SparkSession, args: Namespace) -> dict:
+    """Add to the GMV journal what a range of days changed."""
+    return asdict(book_gmv(read_bronze(spark, args.data), args.target, Period(*args.runs), args.start))
+
+
+def _repair_landed(spark: SparkSession, args: Namespace) -> dict:
+    """Rewrite the published dates that files landed since the last such repair touch."""
+    repair = LandedRepair(spark, args.target, args.gold)
+    if args.feeds:
+        repair.start_from(read_bronze(spark, args.feeds))
+    return asdict(repair.run(read_landing_folder(spark, args.landing)))
+
+
+def _pending(spark: SparkSession, args: Namespace) -> dict:
+    """Estimate the GMV still to come from undecided purchases."""
+    return {"pending_gmv": total_pending(estimate_pending(read_bronze(spark, args.data), in_utc(args.now)))}
+
+
 def _catch_up(spark: SparkSession, args: Namespace) -> dict:
     """Publish what a range of missed daily runs would have."""
     return asdict(catch_up_gold(read_bronze(spark, args.data), args.gold, Period(*args.runs), args.start))
@@ -185,11 +219,22 @@ def _hourly(spark: SparkSession, args: Namespace) -> dict:
 
 def _stream(spark: SparkSession, args: Namespace) -> dict:
     """Start or resume a streaming job."""
-    query = _STREAMS[args.stream](spark, args.target).start(Inbox(args.source, args.format), args.every)
+    job = _STREAMS[args.stream](spark, args.target)
+    if args.feeds:
+        if not isinstance(job, LandingStream):
+            raise SystemExit("only the landing stream starts from feeds")
+        job.start_from(read_bronze(spark, args.feeds))
+    query = job.start(Inbox(args.source, args.format), args.every)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress.batchId}
 
 
+def _set_aside(spark: SparkSession, args: Namespace) -> dict:
+    """Store the lines of a feed's CSV files that the feed streams cannot use."""
+    feed = next(feed for feed in BRONZE_FEEDS if feed.name == args.feed)
+    return {"lines": replace_parquet(Inbox(args.source, "csv").set_aside(spark, feed), args.target)}
+
+
 def _mock(spark: SparkSession, args: Namespace) -> dict:
     """Turn an export of purchases into CSV feeds with drawn outcomes and delivery faults."""
     export, ranges = read_export(spark, args.data), read_producer_ranges(spark, args.data)
@@ -202,9 +247,11 @@ def _query(spark: SparkSession, args: Namespace) -> dict:
     if args.query not in queries:
         raise SystemExit(f"unknown query {args.query}; choose from {', '.join(sorted(queries))}")
     query = queries[args.query]
-    if args.period and "period" not in signature(query).parameters:
-        raise SystemExit(f"{args.query} takes no period")
-    result = query(spark, args.data, period=Period(*args.period)) if args.period else query(spark, args.data)
+    given = {"period": args.period and Period(*args.period), "min_bits": args.min_bits}
+    given = {name: value for name, value in given.items() if value is not None}
+    if unknown := given.keys() - signature(query).parameters.keys():
+        raise SystemExit(f"{args.query} takes no {' or '.join(sorted(unknown))}")
+    result = query(spark, args.data, **given)
     if args.output:
         return {"rows": replace_parquet(result, args.output)}
     result.show(truncate=60)
@@ -220,7 +267,7 @@ def _policy(args: Namespace) -> VersionPolicy:
 
 
 def _store(spark: SparkSession, args: Namespace) -> SilverStore:
-    return SilverStore(spark, args.silver, args.track_changes, args.by_lifecycle)
+    return SilverStore(spark, args.silver, args.track_changes, args.by_lifecycle, args.validate)
 
 
 def _hints(args: Namespace) -> CsvHints:
@@ -232,17 +279,22 @@ _COMMANDS = {
     "run": (_run, f"{_SILVER_OPTIONS} --gold --start --now --exclude"),
     "run-validated": (_run_validated, f"{_SILVER_OPTIONS} --quarantine --gold --start --end"),
     "silver": (_silver, _SILVER_OPTIONS),
-    "gold": (_gold, "--silver --gold --start --end --exclude --table"),
+    "gold": (_gold, "--silver --gold --start --end --exclude --table --allow-stale"),
+    "scheduled-gold": (_scheduled_gold, "--silver --gold --start --at --allow-stale"),
+    "book": (_book, "--data --target --runs --start"),
     "catch-up": (_catch_up, "--data --gold --runs --start"),
     "backfill": (_backfill, "--silver --gold --dates --exclude"),
     "repair": (_repair, "--silver --gold --start --end --exclude"),
+    "repair-landed": (_repair_landed, "--landing --target --gold --feeds"),
+    "pending": (_pending, "--data --now"),
     "adopt": (_adopt, "--source --gold"),
     "overdue": (_overdue, "--gold --start --now"),
     "load": (_load, "--landing --data"),
     "compact": (_compact, "--data --target"),
-    "upsert": (_upsert, "--data --silver --by-lifecycle --track-changes"),
-    "hourly": (_hourly, "--landing --silver --by-lifecycle --track-changes --now"),
-    "stream": (_stream, "stream --source --target --format --every"),
+    "upsert": (_upsert, "--data --silver --by-lifecycle --validate --track-changes"),
+    "hourly": (_hourly, "--landing --silver --by-lifecycle --validate --track-changes --now"),
+    "stream": (_stream, "stream --source --target --format --every --feeds"),
+    "set-aside": (_set_aside, "--source --feed --target"),
     "mock": (_mock, "--data --bronze --seed"),
-    "query": (_query, "query --data --period --output"),
+    "query": (_query, "query --data --period --min-bits --output"),
 }

@@ -6,16 +6,18 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.feeds import DATE, DOUBLE, LONG, TEXT, Bronze, schema_of
 from tallylake.functions import money
-from tallylake.jobs.silver import read_silver
+from tallylake.jobs.hourly import HourlyMerge
+from tallylake.jobs.incremental import SilverStore
+from tallylake.jobs.silver import SilverNotReady, read_silver, require_validated
 from tallylake.operators.joins import concat
-from tallylake.periods import Period
+from tallylake.periods import Period, in_utc, yesterday
 from tallylake.plans.gold import EXCLUDED_STATUSES, build_gold, counts_toward_gmv
-from tallylake.plans.replay import first_publications
+from tallylake.plans.replay import daily_adjustments, first_publications
 from tallylake.plans.silver import SILVER_SCHEMA
 from tallylake.sources.gold_partitions import GOLD_SCHEMA, GoldFolder, Publication
 
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 
 CAUGHT_UP_SCHEMA = schema_of(date=DATE, subsidiary=TEXT, gmv=DOUBLE, published_on=DATE)
 VALIDATED_SCHEMA = schema_of(date=DATE, subsidiary=TEXT, gmv=DOUBLE, held_value=DOUBLE, held_purchases=LONG)
+JOURNAL_SCHEMA = schema_of(booked_on=DATE, date=DATE, subsidiary=TEXT, purchases_change=LONG, gmv_change=DOUBLE)
 
 
 def run_gold(
@@ -39,8 +42,53 @@ def run_gold(
     This also recovers: dates that were deleted for reprocessing or left half-written are filled in.
     With `silver_since`, the job refuses a silver table that was completed before that moment.
     """
-    figures = build_gold(read_silver(spark, silver_dir, silver_since), period, excluded)
-    return _logged(GoldFolder(spark, gold_dir).publish(figures))
+
+    def figures_of(days: list[date]) -> DataFrame:
+        return build_gold(read_silver(spark, silver_dir, silver_since, days), period, excluded)
+
+    return _logged(GoldFolder(spark, gold_dir).publish_missing(period, figures_of))
+
+
+def run_scheduled_gold(
+    spark: SparkSession, silver_dir: str, gold_dir: str, start: date, at: datetime, allow_stale: bool = False
+) -> Publication:
+    """The daily run beside an hourly silver: publish from `start` through the day before `at`.
+
+    Published dates never change, so the job raises `SilverNotReady` unless the hourly run for `at`, or a
+    later one, has completed. Each row is stored with the day on which it was published.
+    """
+    at, hourly = in_utc(at), HourlyMerge(SilverStore(spark, silver_dir))
+    started, completed = (time is not None and time >= at for time in (hourly.last_started(), hourly.last_completed()))
+    if not completed and not allow_stale:
+        reason = f"the silver run of {at:%Y-%m-%d %H:%M} {'did not complete' if started else 'never started'}"
+        log.warning("Refused to publish gold: %s", reason)
+        raise SilverNotReady(reason)
+    period = Period(start, yesterday(at))
+
+    def figures_of(days: list[date]) -> DataFrame:
+        figures = build_gold(read_silver(spark, silver_dir, released_on=days), period)
+        return figures.withColumn("published_on", F.lit(at.date()))
+
+    return _logged(GoldFolder(spark, gold_dir, CAUGHT_UP_SCHEMA).publish_missing(period, figures_of))
+
+
+def book_gmv(bronze: Bronze, journal_dir: str, days: Period, start: date) -> Publication:
+    """Add to the journal how each of `days` changed the GMV of the release dates from `start` on.
+
+    Days that are booked already stay as they are, so a rerun books only the missing ones. Summing a
+    group's changes through any day gives its figures as they stood on that day.
+    """
+
+    def entries_of(missing: list[date]) -> DataFrame:
+        needed = Period(min(missing, default=days.end), days.end)
+        return daily_adjustments(bronze, needed, start).where(F.col("booked_on").isin(*missing))
+
+    return _logged(journal(bronze.purchases.sparkSession, journal_dir).publish_missing(days, entries_of))
+
+
+def journal(spark: SparkSession, journal_dir: str) -> GoldFolder:
+    """What `book_gmv` stores: one partition for each day with changes."""
+    return GoldFolder(spark, journal_dir, JOURNAL_SCHEMA, day_column="booked_on")
 
 
 def catch_up_gold(bronze: Bronze, gold_dir: str, runs: Period, start: date) -> Publication:
@@ -56,20 +104,24 @@ def run_validated_gold(
     spark: SparkSession, silver_dir: str, quarantine_dir: str, gold_dir: str, period: Period
 ) -> Publication:
     """Publish the GMV of valid purchases beside the value and number of those in quarantine."""
-    valid = read_silver(spark, silver_dir).withColumn("held", F.lit(False))
-    quarantined = spark.read.schema(SILVER_SCHEMA).parquet(quarantine_dir).withColumn("held", F.lit(True))
+    require_validated(spark, silver_dir)
     held, amount = F.col("held"), F.col("purchase_total_value")
-    figures = (
-        concat([valid, quarantined])
-        .where(counts_toward_gmv(period))
-        .groupBy(F.col("release_date").alias("date"), "subsidiary")
-        .agg(
-            money.total_or_zero(F.when(~held, amount)).alias("gmv"),
-            money.total_or_zero(F.when(held, amount)).alias("held_value"),
-            F.count_if(held).alias("held_purchases"),
+
+    def figures_of(days: list[date]) -> DataFrame:
+        valid = read_silver(spark, silver_dir, released_on=days).withColumn("held", F.lit(False))
+        quarantined = spark.read.schema(SILVER_SCHEMA).parquet(quarantine_dir).withColumn("held", F.lit(True))
+        return (
+            concat([valid, quarantined.where(F.col("release_date").isin(*days))])
+            .where(counts_toward_gmv(period))
+            .groupBy(F.col("release_date").alias("date"), "subsidiary")
+            .agg(
+                money.total_or_zero(F.when(~held, amount)).alias("gmv"),
+                money.total_or_zero(F.when(held, amount)).alias("held_value"),
+                F.count_if(held).alias("held_purchases"),
+            )
         )
-    )
-    return _logged(GoldFolder(spark, gold_dir, VALIDATED_SCHEMA).publish(figures))
+
+    return _logged(GoldFolder(spark, gold_dir, VALIDATED_SCHEMA).publish_missing(period, figures_of))
 
 
 def adopt_gold(spark: SparkSession, source_dir: str, gold_dir: str) -> Publication:

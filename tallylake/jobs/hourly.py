@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.feeds import LONG, MOMENT, Bronze, schema_of
+from tallylake.feeds import Bronze
 from tallylake.functions.time import hour_start, moment
 from tallylake.jobs.incremental import SilverStore
+from tallylake.periods import in_utc
 from tallylake.session import concurrently
-from tallylake.sources.batches import BatchTable
 from tallylake.sources.files import RunLog
-from tallylake.sources.landing import REJECT_SCHEMA, accepted_lines, parse_lines, rejected_lines
-from tallylake.sources.scratch import materialize
+from tallylake.sources.landing import accepted_lines, rejected_lines
+from tallylake.sources.ledger import FileLedger
 
 log = logging.getLogger(__name__)
 
@@ -26,38 +26,40 @@ _HOUR = timedelta(hours=1)
 class HourlyMerge:
     """Feeds a silver store from the landing area, and remembers which files it has merged.
 
-    A run counts as done only once it is in the log, which is written last. After a stop the same
-    files are simply merged again.
+    A run is logged when it starts, and counts as done only once it is logged again at its very end.
+    After a stop the same files are simply merged again.
     """
 
     def __init__(self, store: SilverStore):
         self.store = store
         folder = f"{store.root}/landing"
+        self._starts = RunLog(store.spark, f"{folder}/_starts")
         self._runs = RunLog(store.spark, f"{folder}/_runs")
-        self._files = BatchTable(store.spark, f"{folder}/files", schema_of(file_id=LONG, landed_at=MOMENT))
-        self._rejects = BatchTable(store.spark, f"{folder}/rejects", REJECT_SCHEMA)
+        self._ledger = FileLedger(store.spark, folder)
 
     def rejects(self) -> DataFrame:
         """The lines that the completed runs could not read."""
-        return self._rejects.read(through=self._runs.last()["run"])
+        return self._ledger.rejects.read(through=self._runs.last()["run"])
+
+    def last_started(self) -> datetime | None:
+        """The time that the last run to start was for, or None before the first."""
+        return _time_of(self._starts)
+
+    def last_completed(self) -> datetime | None:
+        """The time that the last run to complete was for: silver has all files that landed before it."""
+        return _time_of(self._runs)
 
     def run(self, landed: DataFrame, before: datetime | None = None) -> int:
         """Merge the files not yet merged, however old, that landed `before`; return their number."""
-        run = self._runs.last()["run"] + 1
+        run, time = self._runs.last()["run"] + 1, in_utc(before)
+        self._starts.append(landed_before=time)
         due = landed if before is None else landed.where(F.col("landed_at") < moment(before))
-        self._files.write(due.join(self._files.read(through=run - 1), "file_id", "left_anti"), run)
-        pending = self._files.read_batch(run)
-        count, oldest = pending.agg(F.count("*"), F.min("landed_at")).first()
-        if not count:
-            return 0
-
-        # The bound on the landing time lets the scan skip the text of files merged long ago.
-        new_files = due.where(F.col("landed_at") >= moment(oldest)).join(pending, "file_id", "left_semi")
-        lines = materialize(parse_lines(new_files))
-        set_rejects_aside = partial(self._rejects.write, rejected_lines(lines), run)
-        merge = partial(self.store.merge, Bronze.load(partial(accepted_lines, lines)), landing_run=run)
-        concurrently(self.store.spark, [set_rejects_aside, merge])
-        self._runs.record(run, files=count, landed_before=before)
+        count, lines = self._ledger.take(due, run)
+        steps = [partial(self._ledger.rejects.write, rejected_lines(lines), run)]
+        if count:
+            steps.append(partial(self.store.merge, Bronze.load(partial(accepted_lines, lines)), landing_run=run))
+        concurrently(self.store.spark, steps)
+        self._runs.record(run, files=count, landed_before=time)
         log.info("Merged %d landed files in run %d", count, run)
         return count
 
@@ -68,3 +70,8 @@ class HourlyMerge:
             return []
         hours = (last - first) // _HOUR + 1
         return [self.run(landed, first + hours * step // runs * _HOUR) for step in range(1, runs + 1)]
+
+
+def _time_of(runs: RunLog) -> datetime | None:
+    time = runs.last().get("landed_before")
+    return in_utc(datetime.fromisoformat(time)) if time else None

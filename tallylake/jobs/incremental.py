@@ -1,35 +1,37 @@
 """Keeping silver current by merging batches of events into it.
 
-The lake partition is part of every key, so a merge leaves alone the months in which it affects no
-purchase. A month with many affected purchases is rebuilt. A month with a few stragglers is patched:
-only those are joined anew, and its other rows are carried over without a shuffle.
+The lake partition is part of every key, so a merge opens only the months in which it affects a purchase.
+It joins only the affected purchases anew and writes only their rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import accumulate
-from typing import Any
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, ITEM, PURCHASE, TEXT, Bronze
 from tallylake.functions.logic import all_present
-from tallylake.jobs.state import state_table, upsert_feeds
+from tallylake.jobs.state import SALES_FEEDS, broadcast_if_few, of_purchases, state_table, upsert_feeds
 from tallylake.operators.joins import concat, join_null_safe, lookup
 from tallylake.plans.silver import KEYED_SILVER_SCHEMA, VersionPolicy, build_silver
+from tallylake.quality.rules import FAILED_RULES, failed_rules, silver_rules
+from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
-from tallylake.sources.scratch import materialize
-from tallylake.sources.snapshots import MonthlyTable, Snapshot, storage_month
-
-# The most purchases that one merge patches, which bounds the broadcast of their keys.
-_MAX_PATCHED_PURCHASES = 500_000
-
-_SILVER = MonthlyTable("silver", KEYED_SILVER_SCHEMA, PURCHASE.partition)
+from tallylake.sources.keyed import KeyedTable
+from tallylake.sources.snapshots import Appended, Snapshot, storage_month
+from tallylake.sources.tables import staged
+
+_SILVER = KeyedTable("silver", KEYED_SILVER_SCHEMA, PURCHASE.key, PURCHASE.partition)
+_QUARANTINE = KeyedTable(
+    "quarantine", StructType([*KEYED_SILVER_SCHEMA, StructField(FAILED_RULES, TEXT)]), PURCHASE.key, PURCHASE.partition
+)
 _CONTENT = [field for field in KEYED_SILVER_SCHEMA if field.name not in (ARRIVAL, ARRIVAL_DATE)]
 CHANGE_SCHEMA = StructType([*_CONTENT, StructField("operation", TEXT)])
 
@@ -45,22 +47,45 @@ def silver_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+class _Scope(NamedTuple):
+    """The purchases that a merge affects: their keys, at most how many they are, and their months.
+
+    `links` pairs each month of purchases with the months of the items that they have pointed to. The
+    store remembers these few pairs, so that a merge opens no month that cannot matter.
+    """
+
+    keys: DataFrame
+    count: int
+    months: set[int]
+    links: set[tuple[int, int]]
+
+
 @dataclass(frozen=True)
 class SilverStore:
     """The state of the three feeds and the silver table made of it, in one folder.
 
-    With `track_changes`, each merge also stores what it changed, for downstream consumers.
-    `by_lifecycle` is as in `VersionPolicy`, and is fixed by the first merge.
+    With `track_changes`, each merge also stores what it changed, for downstream consumers. With
+    `validate`, every purchase is either in silver or, while it breaks a rule, in the quarantine. That
+    and `by_lifecycle`, which is as in `VersionPolicy`, are fixed by the first merge.
     """
 
     spark: SparkSession
     root: str
     track_changes: bool = False
     by_lifecycle: bool = False
+    validate: bool = False
+
+    def __post_init__(self) -> None:
+        if self.track_changes and self.validate:
+            raise ValueError("changes are inserts and updates, and cannot tell of a move to the quarantine")
 
     def read(self) -> DataFrame:
         """Silver as of the last completed merge."""
-        return Snapshot(self.spark, self.root).read(_SILVER)
+        return _SILVER.read(Snapshot(self.spark, self.root))
+
+    def quarantined(self) -> DataFrame:
+        """The invalid purchases as of the last completed merge, whole and with their `failed_rules`."""
+        return _QUARANTINE.read(Snapshot(self.spark, self.root))
 
     def last_merged_at(self) -> datetime | None:
         """When the last merge completed, or None before the first."""
@@ -73,78 +98,70 @@ class SilverStore:
             raise ValueError(f"merge {run} has not completed")
         return self._changes.read_batch(run)
 
-    def merge(self, batch: Bronze, **details: Any) -> int:
-        """Merge a batch, record the run with `details` and return its number."""
+    def merge(
+        self, batch: Bronze, follow: Callable[[Snapshot, DataFrame, DataFrame], None] | None = None, **details: Any
+    ) -> int:
+        """Merge a batch, record the run with `details` and return its number.
+
+        `follow` gets the old and new silver rows of the affected purchases. What it writes to the
+        snapshot is committed together with silver.
+        """
         snapshot = Snapshot(self.spark, self.root)
-        if snapshot.last_run.get("by_lifecycle", self.by_lifecycle) != self.by_lifecycle:
-            raise ValueError(f"the store in {self.root} was built with by_lifecycle={not self.by_lifecycle}")
-        merge = _Merge(snapshot, VersionPolicy(by_lifecycle=self.by_lifecycle))
-        old, new = merge.refresh_silver(merge.upsert(batch))
+        settings = {"by_lifecycle": self.by_lifecycle, "validate": self.validate}
+        for name, value in settings.items():
+            if snapshot.next_run > 1 and snapshot.last_run.get(name, False) != value:
+                raise ValueError(f"the store in {self.root} was built with {name}={not value}")
+
+        policy = VersionPolicy(by_lifecycle=self.by_lifecycle)
+        appended = upsert_feeds(snapshot, batch.by_feed(), policy)
+        scope = self._scope(snapshot, *appended)
+        state = _state_of(snapshot, scope) if snapshot.next_run > 1 else Bronze(*(part.rows for part in appended))
+        old = of_purchases(_SILVER.read(snapshot, scope.months), scope.keys)
+        rebuilt = build_silver(state, policy)
+        new = self._sort_out(snapshot, scope, rebuilt) if self.validate else _SILVER.update(snapshot, rebuilt)
         if self.track_changes:
             self._changes.write(silver_changes(old, new), snapshot.next_run)
-        return snapshot.commit(by_lifecycle=self.by_lifecycle, month_links=sorted(merge.links), **details)
+        if follow:
+            follow(snapshot, old, new)
+        return snapshot.commit(**settings, month_links=sorted(scope.links), **details)
 
     @property
     def _changes(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/changes", CHANGE_SCHEMA)
 
-
-class _Merge:
-    """The steps of one merge, on a snapshot that is not yet committed.
-
-    `links` pairs each month of purchases with the months of the items that they have pointed to. The
-    store remembers these few pairs, so that a merge opens no month that cannot matter.
-    """
-
-    def __init__(self, snapshot: Snapshot, policy: VersionPolicy):
-        self.snapshot = snapshot
-        self.policy = policy
-        self.links = set(map(tuple, snapshot.last_run.get("month_links", ())))
-
-    def upsert(self, batch: Bronze) -> DataFrame:
-        """Fold the batch into the feeds' state, and return the keys of the purchases it affects."""
-        purchases, items, extra_info = upsert_feeds(self.snapshot, batch.by_feed(), self.policy)
-        affected = [purchases.rows, extra_info.rows]
-        if exposed := {month for month, item_month in self.links if item_month in items.months}:
-            earlier = self.snapshot.read(state_table(PURCHASE), exposed)
-            users = lookup(earlier, items.rows.select(*ITEM.key), ITEM.key, "left_semi")
-            affected.append(materialize(users.select(*PURCHASE.key)))
-
-        with_items = purchases.rows.where(all_present(*ITEM.key))
-        new_links = with_items.select(storage_month(PURCHASE.partition), storage_month(ITEM.partition)).distinct()
-        self.links.update(map(tuple, new_links.collect()))
-        return concat(rows.select(*PURCHASE.key) for rows in affected)
-
-    def refresh_silver(self, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Write the months of the affected purchases anew, and return their old and new rows."""
-        month = storage_month(PURCHASE.partition)
-        counts = dict(affected.groupBy(month).count().collect())
-        patched = _quiet_months({key: counts[key] for key in counts.keys() & self.snapshot.months(_SILVER)})
-        parts = [build_silver(self._state_of(counts.keys() - patched), self.policy)]
-        if patched:
-            parts.append(self._patch(patched, F.broadcast(affected.where(month.isin(*patched)))))
-
-        old = self.snapshot.read(_SILVER, counts)
-        self.snapshot.replace(_SILVER, concat(parts), counts)
-        return old, self.snapshot.read(_SILVER, counts)
-
-    def _patch(self, months: set[int], keys: DataFrame) -> DataFrame:
-        """The silver rows of some months, with only the purchases of `keys` joined anew."""
-        state = self._state_of(months)
-        purchases = join_null_safe(state.purchases, keys, PURCHASE.key, "left_semi")
-        extra_info = join_null_safe(state.extra_info, keys, PURCHASE.key, "left_semi")
-        items = state.items.join(F.broadcast(purchases.select(*ITEM.key)), list(ITEM.key), "left_semi")
-        unaffected = join_null_safe(self.snapshot.read(_SILVER, months), keys, PURCHASE.key, "left_anti")
-        return unaffected.unionByName(build_silver(Bronze(purchases, items, extra_info), self.policy))
-
-    def _state_of(self, months: set[int]) -> Bronze:
-        """The part of the feeds' state that the silver rows of some months are made of."""
-        item_months = {item_month for month, item_month in self.links if month in months}
-        return Bronze.load(lambda feed: self.snapshot.read(state_table(feed), item_months if feed is ITEM else months))
-
-
-def _quiet_months(counts: Mapping[int, int]) -> set[int]:
-    """As many of the months with the fewest affected purchases as one merge may patch."""
-    months = sorted(counts, key=counts.get)
-    totals = accumulate(counts[month] for month in months)
-    return {month for month, total in zip(months, totals, strict=True) if total <= _MAX_PATCHED_PURCHASES}
+    def _scope(self, snapshot: Snapshot, purchases: Appended, items: Appended, extra_info: Appended) -> _Scope:
+        """The purchases that the batch mentions, and the earlier ones whose item it mentions."""
+        links = set(map(tuple, snapshot.last_run.get("month_links", ())))
+        mentions = [purchases.rows, extra_info.rows]
+        if exposed := {month for month, item_month in links if item_month in items.months}:
+            item_keys = broadcast_if_few(items.rows.select(*ITEM.key), items.count)
+            earlier = snapshot.read_committed(state_table(PURCHASE), exposed)
+            mentions.append(lookup(earlier, item_keys, ITEM.key, "left_semi"))
+
+        month, seen = storage_month(PURCHASE.partition), Observation()
+        link = F.when(all_present(*ITEM.key), F.struct(month, storage_month(ITEM.partition)))
+        figures = F.count("*").alias("count"), F.collect_set(month).alias("months"), F.collect_set(link).alias("links")
+        affected = concat(mentions).select(*PURCHASE.key, *ITEM.key).observe(seen, *figures)
+        keys, found = staged(affected, f"{self.root}/affected"), seen.get
+        links.update(map(tuple, found["links"]))
+        return _Scope(broadcast_if_few(keys, found["count"]), found["count"], set(found["months"]), links)
+
+    def _sort_out(self, snapshot: Snapshot, scope: _Scope, rebuilt: DataFrame) -> DataFrame:
+        """Put each purchase into silver or the quarantine and take it out of the other; return the valid ones."""
+        judged = staged(rebuilt.withColumn(FAILED_RULES, failed_rules(silver_rules())), f"{self.root}/judged")
+        valid = F.col(FAILED_RULES).isNull()
+        released = of_purchases(judged.where(valid), _QUARANTINE.read(snapshot, scope.months))
+        updates = [
+            partial(_SILVER.update, snapshot, judged, removed=~valid),
+            partial(_QUARANTINE.update, snapshot, judged.where(~valid).unionByName(released), removed=valid),
+        ]
+        return concurrently(self.spark, updates)[0]
+
+
+def _state_of(snapshot: Snapshot, scope: _Scope) -> Bronze:
+    """The part of the feeds' state that the silver rows of the affected purchases are made of."""
+    stored = (snapshot.read(state_table(feed), scope.months) for feed in SALES_FEEDS)
+    purchases, extra_info = (of_purchases(rows, scope.keys) for rows in stored)
+    items = snapshot.read(state_table(ITEM), {item_month for month, item_month in scope.links if month in scope.months})
+    item_keys = broadcast_if_few(purchases.select(*ITEM.key).distinct(), scope.count)
+    return Bronze(purchases, items.join(item_keys, list(ITEM.key), "left_semi"), extra_info)

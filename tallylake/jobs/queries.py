@@ -6,7 +6,9 @@ outcome of a job can be inspected without touching the lake.
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +16,31 @@ from pyspark.sql import functions as F
 from tallylake.analytics.revenue import month_to_date
 from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, BRONZE_FEEDS, PURCHASE
 from tallylake.jobs.bronze import TABLE_PREFIX, compact_feed, load_landed_files, read_compacted_feed
-from tallylake.jobs.gold import CAUGHT_UP_SCHEMA, VALIDATED_SCHEMA, catch_up_gold, run_validated_gold
+from tallylake.jobs.gold import CAUGHT_UP_SCHEMA, VALIDATED_SCHEMA, book_gmv, catch_up_gold, journal, run_validated_gold
 from tallylake.jobs.hourly import HourlyMerge
 from tallylake.jobs.incremental import SilverStore
-from tallylake.jobs.silver import read_silver, store_silver, store_validated_silver
-from tallylake.operators.joins import concat
+from tallylake.jobs.landed_repair import LandedRepair
+from tallylake.jobs.silver import (
+    PARTITIONED_SILVER_SCHEMA,
+    RELEASE_MONTH,
+    read_silver,
+    store_silver,
+    store_validated_silver,
+)
+from tallylake.operators.joins import concat, join_null_safe
 from tallylake.periods import REPORTING_PERIOD, Period
 from tallylake.plans.gold import GOLD_TABLE, counts_toward_gmv, gold_from_bronze
-from tallylake.plans.silver import SILVER_SCHEMA, SILVER_TABLE
+from tallylake.plans.silver import KEYED_SILVER_SCHEMA, SILVER_TABLE
 from tallylake.quality.rules import with_destination
 from tallylake.sources.gold_partitions import GoldFolder
 from tallylake.sources.landing import REJECT_SCHEMA, parse_lines, rejected_lines
-from tallylake.sources.scratch import scratch_dir
+from tallylake.sources.scratch import materialize, scratch_dir
 from tallylake.sources.tables import read_bronze, read_feed, read_landed_files, register_table, replace_parquet
 
+# The release dates that are over when the feeds end and the landed files begin.
+_BEFORE_LANDING = Period(REPORTING_PERIOD.start, date(2026, 4, 14))
+_UNCHECKED = ("prod_item_id", "order_date", "release_date", "product_id", ARRIVAL, ARRIVAL_DATE, RELEASE_MONTH)
+
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into the three bronze tables, and return all their rows together."""
@@ -63,8 +76,36 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver with validation, and return each purchase's checked values and destination."""
     folders = scratch_dir(spark, "silver"), scratch_dir(spark, "quarantine")
     store_validated_silver(read_bronze(spark, data_dir), *folders)
-    unchecked = ["prod_item_id", "order_date", "release_date", "product_id", ARRIVAL, ARRIVAL_DATE]
-    return with_destination(*map(spark.read.parquet, folders)).drop(*unchecked)
+    valid = spark.read.schema(KEYED_SILVER_SCHEMA).parquet(folders[0])
+    return with_destination(valid, spark.read.parquet(folders[1])).drop(*_UNCHECKED)
+
+
+def hourly_quarantine(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Merge the landed files into a validating store; return where each purchase ends up and where it began."""
+    store = SilverStore(spark, scratch_dir(spark, "silver-store"), validate=True)
+    store.merge(read_bronze(spark, data_dir))
+    initial = with_destination(store.read(), store.quarantined())
+    initial = materialize(initial.select(*PURCHASE.key, F.col("destination").alias("initial_destination")))
+    HourlyMerge(store).catch_up(read_landed_files(spark, data_dir), runs)
+    final = with_destination(store.read(), store.quarantined()).drop(*_UNCHECKED)
+    return join_null_safe(final, initial, PURCHASE.key, "left")
+
+
+def bronze_driven_repair(spark: SparkSession, data_dir: str, period: Period = _BEFORE_LANDING) -> DataFrame:
+    """Publish gold from the feeds, then repair the dates that the landed files touch."""
+    repair = LandedRepair(spark, scratch_dir(spark, "repair"), _published_gold(spark, data_dir, period).path)
+    repair.start_from(read_bronze(spark, data_dir))
+    touched = repair.run(read_landed_files(spark, data_dir)).touched_purchases
+    by_date = F.map_from_arrays(F.lit(list(touched)), F.lit(list(touched.values()))).cast("map<date, long>")
+    return repair.gold.read().withColumn("touched_purchases", F.coalesce(F.try_element_at(by_date, "date"), F.lit(0)))
+
+
+def gmv_journal(spark: SparkSession, data_dir: str, period: Period = _BEFORE_LANDING, runs: int = 3) -> DataFrame:
+    """Book the days of a period in a few runs, as changes to the GMV of their own and earlier dates."""
+    folder, days = scratch_dir(spark, "journal"), period.days()
+    for part in batched(days, max(1, math.ceil(len(days) / runs))):
+        book_gmv(read_bronze(spark, data_dir), folder, Period(part[0], part[-1]), period.start)
+    return journal(spark, folder).read()
 
 
 def validated_gold_job(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -112,8 +153,8 @@ def parquet_scan(spark: SparkSession, data_dir: str, period: Period = REPORTING_
 
 def replace_table(spark: SparkSession, data_dir: str, name: str = SILVER_TABLE) -> DataFrame:
     """Store silver and register it under a table name, in place of an earlier table."""
-    register_table(spark, name, _stored_silver(spark, data_dir), SILVER_SCHEMA)
-    return spark.table(name)
+    register_table(spark, name, _stored_silver(spark, data_dir), PARTITIONED_SILVER_SCHEMA, [RELEASE_MONTH])
+    return spark.table(name).drop(RELEASE_MONTH)
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> str:

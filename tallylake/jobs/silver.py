@@ -1,15 +1,22 @@
-"""Jobs that rebuild the stored silver table from all of bronze."""
+"""Jobs that rebuild the stored silver table from all of bronze.
+
+The table is partitioned by month of release, so that gold opens only the months of the dates it lacks.
+"""
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tallylake.feeds import BRONZE_FEEDS, Bronze
+from tallylake.feeds import BRONZE_FEEDS, LONG, Bronze
+from tallylake.functions.time import month_key
+from tallylake.jobs.hourly import HourlyMerge
 from tallylake.jobs.incremental import SilverStore
 from tallylake.periods import in_utc
 from tallylake.plans.silver import NEWEST_ARRIVAL, SILVER_SCHEMA, SILVER_TABLE, VersionPolicy, build_silver
@@ -17,10 +24,14 @@ from tallylake.quality.rules import silver_rules, split_by_rules
 from tallylake.session import cached
 from tallylake.sources import files
 from tallylake.sources.csv_feeds import NO_HINTS, CsvHints, read_csv_bronze
+from tallylake.sources.snapshots import storage_month
 from tallylake.sources.tables import replace_parquet
 
 log = logging.getLogger(__name__)
 
+RELEASE_MONTH = "release_month"
+PARTITIONED_SILVER_SCHEMA = StructType([*SILVER_SCHEMA, StructField(RELEASE_MONTH, LONG)])
+
 
 class SilverNotReady(RuntimeError):
     """The silver table is missing, half-written or older than required."""
@@ -44,7 +55,7 @@ def store_silver(bronze: Bronze, silver_dir: str, policy: VersionPolicy = NEWEST
     """Replace silver from the given feeds. The row counts are taken while it is being written."""
     seen = {feed.name: Observation() for feed in BRONZE_FEEDS}
     observed = Bronze(*(rows.observe(seen[feed.name], F.count("*").alias("rows")) for feed, rows in bronze.by_feed()))
-    written = replace_parquet(build_silver(observed, policy).select(*SILVER_SCHEMA.names), silver_dir)
+    written = _replace_silver(build_silver(observed, policy).select(*SILVER_SCHEMA.names), silver_dir)
     counts = {feed.name: _rows_seen(seen[feed.name], rows) for feed, rows in bronze.by_feed()} | {SILVER_TABLE: written}
     log.info("Rebuilt silver: %s", counts)
     return counts
@@ -56,29 +67,77 @@ def store_validated_silver(
     """Replace silver with the valid purchases and the quarantine with the others; count both.
 
     Only current versions are judged, so an older, valid version never stands in for an invalid one.
-    Silver is written last: once it is complete, so is the quarantine.
+    The run is logged as started before either write and as completed after both, and readers refuse
+    silver in between, so none can pair the new quarantine with the old silver.
     """
+    spark = bronze.purchases.sparkSession
+    files.require_replaceable(spark, silver_dir, [RELEASE_MONTH])
+    _rebuilds(spark, silver_dir).append(state="started")
     with cached(build_silver(bronze, policy)) as silver:
         valid, invalid = split_by_rules(silver, silver_rules())
         held = replace_parquet(invalid, quarantine_dir)
-        counts = {SILVER_TABLE: replace_parquet(valid, silver_dir), "quarantine": held}
+        counts = {SILVER_TABLE: _replace_silver(valid, silver_dir), "quarantine": held}
+    _rebuilds(spark, silver_dir).append(state="completed", **counts)
     log.info("Rebuilt validated silver: %s", counts)
     return counts
 
 
-def read_silver(spark: SparkSession, silver_dir: str, completed_since: datetime | None = None) -> DataFrame:
-    """Silver as a rebuild or a merge stored it, if that completed, at or after `completed_since`."""
+def read_silver(
+    spark: SparkSession,
+    silver_dir: str,
+    completed_since: datetime | None = None,
+    released_on: Collection[date] | None = None,
+) -> DataFrame:
+    """Silver as a rebuild or a merge stored it, if that completed, at or after `completed_since`.
+
+    With `released_on`, only the purchases released on those dates.
+    """
     marker, store = f"{silver_dir}/_SUCCESS", SilverStore(spark, silver_dir)
-    rebuilt = files.exists(spark, marker)
-    completed_at = files.modified_at(spark, marker) if rebuilt else store.last_merged_at()
+    rebuilt, state = files.exists(spark, marker), _rebuilds(spark, silver_dir).last().get("state")
+    if state == "started" or (state and not rebuilt):
+        raise SilverNotReady(f"the last silver run in {silver_dir} did not complete")
+    merges = filter(None, (store.last_merged_at(), HourlyMerge(store).last_completed()))
+    completed_at = files.modified_at(spark, marker) if rebuilt else max(merges, default=None)
     if completed_at is None:
         raise SilverNotReady(f"no completed silver run in {silver_dir}")
     if completed_since is not None and completed_at < in_utc(completed_since):
         raise SilverNotReady(f"no silver run has completed in {silver_dir} since {completed_since}")
-    silver = spark.read.schema(SILVER_SCHEMA).parquet(silver_dir) if rebuilt else store.read()
+
+    silver = _read_months(spark, silver_dir, released_on) if rebuilt else store.read()
+    if released_on is not None:
+        silver = silver.where(F.col("release_date").isin(*released_on))
     return silver.select(*SILVER_SCHEMA.names)
 
 
+def require_validated(spark: SparkSession, silver_dir: str) -> None:
+    """Refuse a silver table that was not written together with a quarantine, to the end."""
+    if _rebuilds(spark, silver_dir).last().get("state") != "completed":
+        raise SilverNotReady(f"no completed run with validation in {silver_dir}")
+
+
+def _rebuilds(spark: SparkSession, silver_dir: str) -> files.RunLog:
+    return files.RunLog(spark, f"{silver_dir}/_runs")
+
+
+def _release_month(day: Column) -> Column:
+    return storage_month(month_key(day))
+
+
+def _replace_silver(silver: DataFrame, silver_dir: str) -> int:
+    """Rebalancing splits a large month, and the many unreleased purchases, among tasks."""
+    by_month = silver.withColumn(RELEASE_MONTH, _release_month(F.col("release_date")))
+    return replace_parquet(by_month.hint("rebalance", RELEASE_MONTH), silver_dir, [RELEASE_MONTH])
+
+
+def _read_months(spark: SparkSession, silver_dir: str, days: Collection[date] | None) -> DataFrame:
+    silver = spark.read.schema(PARTITIONED_SILVER_SCHEMA).parquet(silver_dir)
+    if days is None:
+        return silver
+    months = [_release_month(F.lit(first)) for first in {day.replace(day=1) for day in days}]
+    # The month is null only in a table that was stored without partitions.
+    return silver.where(F.col(RELEASE_MONTH).isNull() | F.col(RELEASE_MONTH).isin(*months))
+
+
 def _rows_seen(observation: Observation, rows: DataFrame) -> int:
     try:
         return observation.get["rows"]

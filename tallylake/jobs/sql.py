@@ -7,6 +7,7 @@ from tallylake.plans.sql import (
     QUARTER_DAYS,
     STATUS_LIST,
     counted,
+    current_purchases,
     gold,
     known_before,
     sales,
@@ -16,15 +17,22 @@ from tallylake.sources.sql import ACCEPTED_LINES
 
 COMPACTED_PURCHASES = "SELECT *, count(*) AS copies FROM purchase GROUP BY ALL"
 
-_FEEDS_WITH_LANDED_LINES = ", ".join(
-    f"""all_{feed.name} AS (
-        SELECT * FROM {feed.name} UNION ALL SELECT {", ".join(feed.columns)} FROM landed WHERE feed = '{feed.name}'
-    )"""
-    for feed in BRONZE_FEEDS
-)
-SILVER_WITH_LANDED_FILES = f"WITH landed AS ({ACCEPTED_LINES}), {_FEEDS_WITH_LANDED_LINES} {silver(prefix='all_')}"
 
-_JUDGED_SILVER = f"""(
+def with_landed(files: str = "true") -> str:
+    """A WITH clause for the tables `all_<feed>`: each feed and its lines in the landed `files`."""
+    feeds = (
+        f"""all_{feed.name} AS (
+            SELECT * FROM {feed.name} UNION ALL SELECT {", ".join(feed.columns)} FROM landed WHERE feed = '{feed.name}'
+        )"""
+        for feed in BRONZE_FEEDS
+    )
+    chosen = f"file_id IN (SELECT file_id FROM landed_file WHERE {files})"
+    return f"WITH landed AS (SELECT * FROM ({ACCEPTED_LINES}) WHERE {chosen}), {', '.join(feeds)}"
+
+
+SILVER_WITH_LANDED_FILES = f"{with_landed()} {silver(prefix='all_')}"
+
+_JUDGED = f"""(
     SELECT *, nullif(concat_ws(',',
         CASE WHEN buyer_id IS NULL THEN 'null_buyer' END,
         CASE WHEN producer_id IS NULL THEN 'null_producer' END,
@@ -33,13 +41,63 @@ _JUDGED_SILVER = f"""(
         CASE WHEN item_quantity <= 0 THEN 'bad_quantity' END,
         CASE WHEN abs(purchase_total_value - item_quantity * purchase_value) > 0.005 THEN 'bad_total' END
     ), '') AS failed_rules
-    FROM ({KEYED_SILVER})
+    FROM ({{}})
 )"""
+_JUDGED_SILVER = _JUDGED.format(KEYED_SILVER)
 
-PURCHASE_DESTINATIONS = f"""
+_DESTINATIONS = f"""
 SELECT {PURCHASE_KEY}, buyer_id, producer_id, purchase_status, purchase_total_value, item_quantity, purchase_value,
        subsidiary, failed_rules, if(failed_rules IS NULL, 'valid', 'quarantine') AS destination
-FROM {_JUDGED_SILVER}
+"""
+PURCHASE_DESTINATIONS = f"{_DESTINATIONS} FROM {_JUDGED_SILVER}"
+
+DESTINATIONS_AFTER_LANDING = f"""
+SELECT now.*, earlier.destination AS initial_destination
+FROM ({_DESTINATIONS} FROM {_JUDGED.format(SILVER_WITH_LANDED_FILES)}) now
+LEFT JOIN ({PURCHASE_DESTINATIONS}) earlier
+       ON now.purchase_id IS NOT DISTINCT FROM earlier.purchase_id
+      AND now.purchase_partition IS NOT DISTINCT FROM earlier.purchase_partition
+"""
+
+SALES_WITH_LANDED_FILES = f"""
+SELECT release_date AS date, subsidiary, count(*) AS purchases, sum(purchase_total_value) AS gmv,
+       sum(item_quantity)::BIGINT AS units
+FROM ({SILVER_WITH_LANDED_FILES}) WHERE {counted("2026-04-24")} GROUP BY ALL
+"""
+
+GOLD_REPAIRED_FROM_LANDED_FILES = f"""
+{with_landed()},
+published AS ({gold(end="2026-04-14")}),
+touched AS (
+    SELECT release_date AS date, count(*) AS purchases
+    FROM (SELECT {PURCHASE_KEY}, release_date FROM {current_purchases()}
+          UNION SELECT {PURCHASE_KEY}, release_date FROM {current_purchases("all_purchase")}) p
+    WHERE EXISTS (
+        SELECT 1 FROM landed l
+        WHERE l.purchase_id IS NOT DISTINCT FROM p.purchase_id
+          AND l.purchase_partition IS NOT DISTINCT FROM p.purchase_partition
+          AND (feed = 'purchase' OR l.purchase_id IS NOT NULL AND l.purchase_partition IS NOT NULL)
+    )
+    GROUP BY ALL
+)
+SELECT release_date AS date, subsidiary, sum(purchase_total_value) AS gmv, purchases AS touched_purchases
+FROM ({silver(prefix="all_")}) JOIN touched ON release_date = touched.date
+WHERE {counted("2026-04-14")} AND release_date IN (SELECT date FROM published)
+GROUP BY ALL
+UNION ALL SELECT *, 0 FROM published ANTI JOIN touched USING (date)
+"""
+
+DAILY_GMV_CHANGES = f"""
+WITH figures AS (
+    SELECT * FROM (SELECT DATE '2026-01-01' + n::INTEGER AS seen_on FROM range(104) days(n)),
+         LATERAL ({sales(known_before("seen_on + 1"), "2026-04-14")})
+    WHERE date <= seen_on
+)
+SELECT seen_on + later AS booked_on, date, subsidiary, sum(sign * purchases)::BIGINT AS purchases_change,
+       round(sum(sign * coalesce(gmv, 0)::DECIMAL(30, 6)), 2)::DOUBLE AS gmv_change
+FROM figures, (VALUES (0, 1), (1, -1)) sides(later, sign)
+WHERE seen_on + later <= DATE '2026-04-14'
+GROUP BY ALL HAVING purchases_change <> 0 OR gmv_change <> 0
 """
 
 VALIDATED_GOLD = f"""

@@ -11,13 +11,19 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallylake.feeds import PURCHASE, Feed
-from tallylake.plans.silver import NEWEST_ARRIVAL, VersionPolicy, current, current_purchases
+from tallylake.feeds import EXTRA_INFO, PURCHASE, Feed
+from tallylake.functions.logic import all_present
+from tallylake.operators.joins import concat, join_null_safe
+from tallylake.plans.silver import NEWEST_ARRIVAL, VersionPolicy, current, current_purchases, with_subsidiary
 from tallylake.session import concurrently
 from tallylake.sources.snapshots import Appended, MonthlyTable, Snapshot
 
+SALES_FEEDS = (PURCHASE, EXTRA_INFO)
+
 _UPSERTS_PER_COMPACTION = 8
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def state_table(feed: Feed) -> MonthlyTable:
@@ -31,15 +37,41 @@ def upsert_feeds(
     """Fold events into the state of their feeds, and return the batch's newest rows of each.
 
     Those are stored beside the older ones, so an upsert writes no more than its batch. Every few
-    upserts a month is compacted to one row per record again.
+    upserts a month is compacted.
     """
 
     def upsert(feed: Feed, events: DataFrame) -> Appended:
         newest = partial(current_purchases, policy=policy) if feed is PURCHASE else partial(current, feed=feed)
         table = state_table(feed)
         appended = snapshot.append(table, newest(events))
-        if full := snapshot.full_months(table):
-            snapshot.replace(table, newest(snapshot.read(table, full)), full)
+        snapshot.compact(table, newest)
         return appended
 
     return concurrently(snapshot.spark, [partial(upsert, feed, events) for feed, events in batch])
+
+
+def upsert_sales(snapshot: Snapshot, purchases: DataFrame, extra_info: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold events into the two feeds that GMV is made of.
+
+    Returns the purchases that the events mention, with their subsidiary, as they were before and as they
+    are now. No other stored row is shuffled.
+    """
+    batch = upsert_feeds(snapshot, zip(SALES_FEEDS, (purchases, extra_info), strict=True))
+    months, count = set().union(*(part.months for part in batch)), sum(part.count for part in batch)
+    keys = concat([batch[0].rows, batch[1].rows.where(all_present(*EXTRA_INFO.key))])
+    old, new = [], []
+    for feed, appended in zip(SALES_FEEDS, batch, strict=True):
+        stored = snapshot.read_committed(state_table(feed), months)
+        old.append(current(of_purchases(stored, broadcast_if_few(keys, count)), feed))
+        new.append(current(old[-1].unionByName(appended.rows), feed))
+    return with_subsidiary(*old), with_subsidiary(*new)
+
+
+def of_purchases(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose purchase key is among `keys`, null being a value like any other."""
+    return join_null_safe(rows, keys.select(*PURCHASE.key), PURCHASE.key, "left_semi")
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark keys for broadcast if their counted number allows it, which spares the stored side a shuffle."""
+    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,10 @@ class Period:
         """Every date of the period, in order."""
         return [self.start + timedelta(n) for n in range((self.end - self.start).days + 1)]
 
+    def over_at(self, zone: str = BUSINESS_ZONE) -> datetime:
+        """The moment at which the last day ends in `zone`."""
+        return datetime.combine(self.end + timedelta(days=1), time.min, ZoneInfo(zone))
+
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per day, in the column `date`."""
         offsets = spark.range(len(self.days()), numPartitions=1)
@@ -54,8 +58,8 @@ def latest_due_date(now: datetime | None = None, zone: str = BUSINESS_ZONE) -> d
     return yesterday(now, zone) - timedelta(days=1 if before_deadline else 0)
 
 
-def in_utc(time: datetime | None = None) -> datetime:
+def in_utc(clock: datetime | None = None) -> datetime:
     """A clock reading in UTC. One without a zone is taken to be UTC already, and none means now."""
-    if time is None:
+    if clock is None:
         return datetime.now(timezone.utc)
-    return time.replace(tzinfo=timezone.utc) if time.tzinfo is None else time.astimezone(timezone.utc)
+    return clock.replace(tzinfo=timezone.utc) if clock.tzinfo is None else clock.astimezone(timezone.utc)

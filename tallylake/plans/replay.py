@@ -7,27 +7,30 @@ the current one. A question about any run is then a filter on those spans.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.feeds import ARRIVAL, EXTRA_INFO, PURCHASE, Bronze, Feed
+from tallylake.functions import money
 from tallylake.functions.time import plus_minutes
 from tallylake.operators.versions import latest_by_key
 from tallylake.periods import GOLD_RUN_HOUR, Period
 from tallylake.plans.gold import counts_toward_gmv, sum_sales
 from tallylake.sources.scratch import materialize
 
+_SUBSIDIARY_SPAN = "struct<from_day date, to_day date, subsidiary string>"
 
-def run_spans(events: DataFrame, feed: Feed, runs: Period) -> DataFrame:
-    """The versions that were current in some run: from the day `seen_from` until `seen_until`.
+
+def run_spans(events: DataFrame, feed: Feed, runs: Period, hour: int = GOLD_RUN_HOUR) -> DataFrame:
+    """The versions that were current in some run at `hour`: from the day `seen_from` until `seen_until`.
 
     `seen_until` is exclusive, and null for the version that is current now. What arrived after the
     last run is seen from the day after it. Versions are first cut to one per key and run day, so the
     window over a key holds no more rows than there are runs, however often the key was resent.
     """
-    first_run = F.date_add(F.to_date(plus_minutes(F.col(ARRIVAL), -GOLD_RUN_HOUR * 60)), 1)
+    first_run = F.date_add(F.to_date(plus_minutes(F.col(ARRIVAL), -hour * 60)), 1)
     seen_from = F.least(F.greatest(first_run, F.lit(runs.start)), F.lit(runs.end + timedelta(days=1)))
     dated = events.select(*feed.columns, seen_from.alias("seen_from"))
     daily = latest_by_key(dated, [*feed.key, "seen_from"], [ARRIVAL])
@@ -71,6 +74,38 @@ def sales_by_age(bronze: Bronze, releases: Period, ages: Sequence[int]) -> DataF
     return sum_sales(_as_seen_by_run(aged, bronze.extra_info, runs), "age_days", "subsidiary")
 
 
+def daily_adjustments(bronze: Bronze, days: Period, start: date) -> DataFrame:
+    """By how much each day, `booked_on`, moved the purchases and GMV of the release dates from `start` on.
+
+    A day's figures use what had arrived by its end and cover the dates through itself. Each stretch of
+    days in which a purchase counts unchanged is booked in on its first day and out on the day after it.
+    """
+    runs, after = Period(days.start - timedelta(days=1), days.end), F.lit(days.end + timedelta(days=1))
+    until = F.coalesce("seen_until", after)
+    counted = run_spans(bronze.purchases, PURCHASE, runs, hour=24).where(counts_toward_gmv(Period(start, days.end)))
+    counted = counted.withColumns({"first": F.greatest("seen_from", "release_date"), "end": until})
+
+    # Until its first extra info, a purchase has the null subsidiary. A key has at most one span per day.
+    span = F.struct(F.col("seen_from").alias("from_day"), until.alias("to_day"), "subsidiary")
+    before = F.struct(F.lit(runs.start), F.min("seen_from"), F.lit(None)).cast(_SUBSIDIARY_SPAN)
+    always = F.struct(F.lit(runs.start), after, F.lit(None)).cast(_SUBSIDIARY_SPAN)
+    subsidiaries = run_spans(bronze.extra_info, EXTRA_INFO, runs, hour=24).groupBy(*EXTRA_INFO.key)
+    subsidiaries = subsidiaries.agg(F.array_append(F.collect_list(span), before).alias("spans"))
+
+    first, end = F.greatest("first", "from_day"), F.least("end", "to_day")
+    amount = F.col("sign") * F.col("purchase_total_value")
+    return (
+        counted.join(subsidiaries, list(PURCHASE.key), "left")
+        .select("*", F.inline(F.coalesce("spans", F.array(always))))
+        .where(first < end)
+        .select("*", F.stack(F.lit(2), first, F.lit(1), end, F.lit(-1)).alias("booked_on", "sign"))
+        .where(days.holds("booked_on"))
+        .groupBy("booked_on", F.col("release_date").alias("date"), "subsidiary")
+        .agg(F.sum("sign").alias("purchases_change"), F.round(money.total_or_zero(amount), 2).alias("gmv_change"))
+        .where("purchases_change != 0 OR gmv_change != 0")
+    )
+
+
 def _as_seen_by_run(purchase_spans: DataFrame, extra_info: DataFrame, runs: Period) -> DataFrame:
     """The purchase versions that were current on their `run_day`, with that day's subsidiary."""
     in_run = seen_on(F.col("run_day"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallylake.feeds import LONG
-from tallylake.operators.versions import latest_by_key
 from tallylake.sources.tables import read_or_empty
 
 
@@ -35,10 +33,6 @@ class BatchTable:
         """The rows of one batch."""
         return read_or_empty(self.spark, self._folder(batch_id), self.schema)
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """Read the batches as updates: for each key, the row that was written last."""
-        return latest_by_key(self._numbered(), keys, ["batch_id"]).drop("batch_id")
-
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 

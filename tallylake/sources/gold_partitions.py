@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.feeds import DATE, DOUBLE, TEXT, schema_of
+from tallylake.periods import Period
 from tallylake.session import concurrently
 from tallylake.sources.tables import empty_table, read_or_empty, register_table, replace_parquet
 
@@ -45,6 +46,7 @@ class GoldFolder:
     spark: SparkSession
     path: str
     schema: StructType = field(default_factory=lambda: GOLD_SCHEMA)
+    day_column: str = "date"
 
     def read(self) -> DataFrame:
         """All published rows. A filter on `date` skips the other partitions."""
@@ -52,7 +54,7 @@ class GoldFolder:
 
     def published(self) -> dict[date, int]:
         """The row count of each published date."""
-        return dict(self.read().groupBy("date").count().collect())
+        return dict(self.read().groupBy(self.day_column).count().collect())
 
     def publish(self, figures: DataFrame) -> Publication:
         """Add the dates of `figures` that are not yet published, and leave all others untouched.
@@ -60,7 +62,13 @@ class GoldFolder:
         The filter is pushed into the plan of `figures`, so published dates are not aggregated again.
         """
         published = self.published()
-        dates, rows = self._write(figures.where(~F.col("date").isin(*published)))
+        dates, rows = self._write(figures.where(~F.col(self.day_column).isin(*published)))
+        return Publication(dates, rows + sum(published.values()))
+
+    def publish_missing(self, period: Period, figures_of: Callable[[list[date]], DataFrame]) -> Publication:
+        """Add what `figures_of` gives for the dates of `period` that are not yet published."""
+        published = self.published()
+        dates, rows = self._write(figures_of([day for day in period.days() if day not in published]))
         return Publication(dates, rows + sum(published.values()))
 
     def rewrite(self, figures: DataFrame, dates: Collection[date]) -> Rewrite:
@@ -69,17 +77,18 @@ class GoldFolder:
         A published date without new rows is withdrawn by writing it empty: it then reads as absent
         and counts as unpublished.
         """
-        chosen = F.col("date").isin(*dates)
-        published = [row.date for row in self.read().where(chosen).select("date").distinct().collect()]
+        chosen = F.col(self.day_column).isin(*dates)
+        published = [day for (day,) in self.read().where(chosen).select(self.day_column).distinct().collect()]
         rewritten, _ = self._write(figures.where(chosen))
         withdrawn = sorted(set(published) - set(rewritten))
-        nothing = empty_table(self.spark, self.schema).drop("date")
-        concurrently(self.spark, [partial(replace_parquet, nothing, f"{self.path}/date={day}") for day in withdrawn])
+        nothing = empty_table(self.spark, self.schema).drop(self.day_column)
+        folders = [f"{self.path}/{self.day_column}={day}" for day in withdrawn]
+        concurrently(self.spark, [partial(replace_parquet, nothing, folder) for folder in folders])
         return Rewrite(rewritten, withdrawn)
 
     def register(self, name: str) -> None:
         """Offer all partitions to SQL as one table. Call it again to pick up new dates."""
-        register_table(self.spark, name, self.path, self.schema, partition_by=["date"])
+        register_table(self.spark, name, self.path, self.schema, partition_by=[self.day_column])
 
     def _write(self, figures: DataFrame) -> tuple[list[date], int]:
         """Replace the partitions that `figures` has rows for, in one job.
@@ -90,10 +99,10 @@ class GoldFolder:
         written = Observation()
         (
             figures.select(*self.schema.names)
-            .repartition(self.spark.sparkContext.defaultParallelism, "date")
-            .sortWithinPartitions("date", F.asc_nulls_last("subsidiary"))
-            .observe(written, F.collect_set("date").alias("dates"), F.count("*").alias("rows"))
-            .write.partitionBy("date")
+            .repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
+            .sortWithinPartitions(self.day_column, F.asc_nulls_last("subsidiary"))
+            .observe(written, F.collect_set(self.day_column).alias("dates"), F.count("*").alias("rows"))
+            .write.partitionBy(self.day_column)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path)

@@ -9,7 +9,7 @@ leaves a reader the time of one more run to finish.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.sources.files import RunLog
+from tallylake.sources.files import RunLog, size_of
 from tallylake.sources.tables import empty_table
 
 _NO_MONTH = 0
 # One slot for the run in progress to write to, and one for the sake of slow readers.
 _SPARE_SLOTS = 2
+# The bulk of a month is written anew only once its updates amount to this share of it.
+_REWRITE_SHARE = 0.25
 
 
-def storage_month(partition: str | None) -> Column:
+def storage_month(partition: Column | str | None) -> Column:
     """The month that a row is stored under, given its lake partition column.
 
     Anything but a yyyymm of this century shares one more, so a table has at most 1,201 months
@@ -33,7 +35,7 @@ def storage_month(partition: str | None) -> Column:
     """
     if partition is None:
         return F.lit(_NO_MONTH)
-    value = F.col(partition)
+    value = F.col(partition) if isinstance(partition, str) else partition
     is_month = value.between(200001, 209912) & (value % 100).between(1, 12)
     return F.when(is_month, value).otherwise(_NO_MONTH)
 
@@ -47,7 +49,7 @@ def months_of(rows: DataFrame, partition: str) -> set[int]:
 class MonthlyTable:
     """A table of a snapshot. Without a lake partition column it is stored as a single month.
 
-    A month is full once it consists of `max_parts` writes, and must then be replaced.
+    A month is full once it consists of `max_parts` writes, and must then be compacted or replaced.
     """
 
     name: str
@@ -57,10 +59,11 @@ class MonthlyTable:
 
 
 class Appended(NamedTuple):
-    """Rows as they were just stored, and the months that they went to."""
+    """Rows as they were just stored, the months that they went to and their number."""
 
     rows: DataFrame
     months: set[int]
+    count: int
 
 
 class Snapshot:
@@ -73,62 +76,94 @@ class Snapshot:
         self.last_run = self._log.last()
         self._slots: dict[str, dict[int, list[int]]] = defaultdict(dict)
         self._slots.update({name: dict(months) for name, months in self.last_run.get("slots", {}).items()})
+        self._committed = defaultdict(dict, {name: dict(months) for name, months in self._slots.items()})
 
     @property
     def next_run(self) -> int:
         """The number that `commit` will give this run."""
         return self.last_run["run"] + 1
 
-    def months(self, table: MonthlyTable) -> set[int]:
-        """The months in which the table has rows."""
-        return set(self._slots[table.name])
+    def months(self, table: MonthlyTable, parts: int = 1) -> set[int]:
+        """The months of the table that consist of so many writes or more."""
+        return {month for month, slots in self._slots[table.name].items() if len(slots) >= parts}
 
     def read(self, table: MonthlyTable, months: Collection[int] | None = None) -> DataFrame:
         """The table's rows. With `months`, no other file is listed or opened."""
         stored = self._slots[table.name]
         return self._read(table, {month: stored[month] for month in stored if months is None or month in months})
 
+    def read_committed(self, table: MonthlyTable, months: Collection[int]) -> DataFrame:
+        """Some months as the last completed run left them."""
+        stored = self._committed[table.name]
+        return self._read(table, {month: stored[month] for month in stored if month in months})
+
+    def read_bulk_and_updates(self, table: MonthlyTable, months: Collection[int]) -> tuple[DataFrame, DataFrame]:
+        """The first write of each of some stored months, and everything appended to them since."""
+        stored = self._slots[table.name]
+        bulk, updates = ({month: stored[month][part] for month in months} for part in (slice(1), slice(1, None)))
+        return self._read(table, bulk), self._read(table, updates)
+
     def append(self, table: MonthlyTable, rows: DataFrame) -> Appended:
         """Add `rows` to the table."""
-        written, stored = self._write(table, rows), self._slots[table.name]
+        (written, count), stored = self._write(table, rows), self._slots[table.name]
         stored.update({month: stored.get(month, []) + slots for month, slots in written.items()})
-        return Appended(self._read(table, written), set(written))
-
-    def full_months(self, table: MonthlyTable) -> set[int]:
-        """The months that have no room for another append."""
-        return {month for month, slots in self._slots[table.name].items() if len(slots) >= table.max_parts}
+        return Appended(self._read(table, written), set(written), count)
 
     def replace(self, table: MonthlyTable, rows: DataFrame, months: Collection[int] | None = None) -> None:
         """Make `rows` the new content of the given months, or of the whole table."""
-        written, stored = self._write(table, rows), self._slots[table.name]
+        (written, _), stored = self._write(table, rows), self._slots[table.name]
         kept = {} if months is None else {month: stored[month] for month in stored if month not in months}
         self._slots[table.name] = kept | written
 
+    def compact(
+        self, table: MonthlyTable, newest: Callable[[DataFrame], DataFrame], obsolete: Column | bool = False
+    ) -> None:
+        """Make room in the full months by reducing their rows to the `newest`.
+
+        Where the updates are still small, only they are merged, so compaction too costs in proportion to
+        the changes. Rows that are `obsolete` go only when the bulk that they mask is merged with them.
+        """
+        stored, full = self._slots[table.name], self.months(table, table.max_parts)
+        sizes = {month: [size_of(self.spark, path) for path in self._folders(table, month, stored)] for month in full}
+        if light := {month for month, (bulk, *updates) in sizes.items() if sum(updates) < _REWRITE_SHARE * bulk}:
+            written, _ = self._write(table, newest(self.read_bulk_and_updates(table, light)[1]))
+            stored.update({month: stored[month][:1] + slots for month, slots in written.items()})
+        if heavy := full - light:
+            self.replace(table, newest(self.read(table, heavy)).where(~F.lit(obsolete)), heavy)
+
     def commit(self, **details: Any) -> int:
         """Show all changes to readers at once, and return the number of this run."""
         slots = {name: sorted(months.items()) for name, months in self._slots.items()}
         self._log.record(self.next_run, slots=slots, **details)
         return self.next_run
 
+    def _folders(self, table: MonthlyTable, month: int, slots: Mapping[int, list[int]]) -> list[str]:
+        return [f"{self._root}/{table.name}/month={month}/slot={slot}" for slot in slots[month]]
+
     def _read(self, table: MonthlyTable, slots: Mapping[int, list[int]]) -> DataFrame:
-        folders = [f"{self._root}/{table.name}/month={month}/slot={slot}" for month in slots for slot in slots[month]]
+        folders = [folder for month in slots for folder in self._folders(table, month, slots)]
         if not folders:
             return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def _write(self, table: MonthlyTable, rows: DataFrame) -> dict[int, list[int]]:
-        """Write each row to the next slot of its month, and return the slots that got rows."""
-        ring = table.max_parts + _SPARE_SLOTS
-        following = {month: (slots[-1] + 1) % ring for month, slots in self._slots[table.name].items()}
+    def _next_slot(self, table: MonthlyTable, month: int) -> int:
+        """The first slot after the month's last that neither this run nor the last completed one needs."""
+        own, ring = self._slots[table.name][month], table.max_parts + _SPARE_SLOTS
+        needed = {*own, *self._committed[table.name].get(month, ())}
+        return next(slot for step in range(1, ring) if (slot := (own[-1] + step) % ring) not in needed)
+
+    def _write(self, table: MonthlyTable, rows: DataFrame) -> tuple[dict[int, list[int]], int]:
+        """Write each row to the next slot of its month; return the slots that got rows, and the number of rows."""
+        following = {month: self._next_slot(table, month) for month in self._slots[table.name]}
         slot_of = F.map_from_arrays(F.lit(list(following)), F.lit(list(following.values()))).cast("map<long, int>")
         seen = Observation()
         (
             rows.select(*table.schema.names, storage_month(table.partition).alias("month"))
             .withColumn("slot", F.coalesce(F.try_element_at(slot_of, "month"), F.lit(0)))
-            .observe(seen, F.collect_set("month").alias("months"))
+            .observe(seen, F.collect_set("month").alias("months"), F.count("*").alias("rows"))
             .write.partitionBy("month", "slot")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self._root}/{table.name}")
         )
-        return {month: [following.get(month, 0)] for month in seen.get["months"]}
+        return {month: [following.get(month, 0)] for month in seen.get["months"]}, seen.get["rows"]

@@ -73,7 +73,9 @@ def _audit(feed: Feed) -> str:
 _JUDGED_LINES = " UNION ALL BY NAME ".join(map(_judged_lines, BRONZE_FEEDS))
 
 ACCEPTED_LINES = f"""
-SELECT * EXCLUDE (raw_line, well_shaped, bad_column, reason) FROM ({_JUDGED_LINES}) WHERE reason IS NULL
+SELECT * EXCLUDE (raw_line, well_shaped, bad_column, reason, transaction_datetime, transaction_date),
+       transaction_datetime, transaction_date
+FROM ({_JUDGED_LINES}) WHERE reason IS NULL
 """
 
 REJECTED_LINES = f"""

@@ -78,6 +78,12 @@ def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     return written.get["rows"]
 
 
+def staged(rows: DataFrame, path: str) -> DataFrame:
+    """Compute rows once for several uses within a run. The next run takes over the space."""
+    replace_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_bronze(bronze: Bronze, data_dir: str) -> None:
     """Replace the three feeds of a data folder."""
     writes = [partial(replace_parquet, rows, f"{data_dir}/{feed.name}.parquet") for feed, rows in bronze.by_feed()]

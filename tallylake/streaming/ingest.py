@@ -13,7 +13,7 @@ from tallylake.quality.rules import event_rules, split_by_rules, with_destinatio
 from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
 from tallylake.sources.landing import ORIGIN_SCHEMA, REJECT_SCHEMA, accepted_lines, parse_lines, rejected_lines
-from tallylake.streaming.job import Inbox, StreamJob
+from tallylake.streaming.job import Inbox, StreamJob, read_once
 
 
 class BronzeStream(StreamJob):
@@ -59,7 +59,8 @@ class QuarantineStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         valid, invalid = split_by_rules(batch, event_rules())
         writes = [partial(self.valid.write, valid, batch_id), partial(self.quarantine.write, invalid, batch_id)]
-        concurrently(self.spark, writes)
+        with read_once(batch):
+            concurrently(self.spark, writes)
 
     def read(self) -> DataFrame:
         """Both outputs, with each event's `failed_rules` and `destination`."""

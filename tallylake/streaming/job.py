@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallylake.feeds import Feed
-from tallylake.operators.joins import concat
-from tallylake.sources.csv_feeds import STRICT_READING
-from tallylake.sources.landing import as_landed_files
-from tallylake.sources.tables import LANDED_FILE_SCHEMA, replace_parquet
+from tallylake.operators.joins import concat, lookup
+from tallylake.session import cached
+from tallylake.sources.landing import accepted_lines, as_landed_files, file_id, parse_lines, rejected_lines
+from tallylake.sources.snapshots import Snapshot
+from tallylake.sources.tables import LANDED_FILE_SCHEMA, staged
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -38,11 +39,18 @@ class Inbox:
     files_per_batch: int | None = None
 
     def feed(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The events of one feed. A CSV file with another header or a bad value stops the stream."""
-        reader = self._reader(spark).format(self.file_format).schema(feed.schema)
+        """The events of one feed. CSV columns bind by each file's header, and no file stops the stream."""
+        path = f"{self.folder}/{feed.name}"
         if self.file_format == "csv":
-            reader = reader.options(**STRICT_READING, multiLine=True)
-        return reader.load(f"{self.folder}/{feed.name}")
+            lines = _lines_of(self._reader(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path), feed)
+            return accepted_lines(lines, feed).select(*feed.columns)
+        return self._reader(spark).schema(feed.schema).parquet(path)
+
+    def set_aside(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The lines of a feed's CSV files that `feed` leaves out, each with its file's `path` and the reason."""
+        arrived = spark.read.load(f"{self.folder}/{feed.name}", "binaryFile", recursiveFileLookup=True)
+        paths = arrived.select(file_id().alias("file_id"), "path")
+        return lookup(rejected_lines(_lines_of(arrived, feed)), paths, ["file_id"])
 
     def feeds(self, spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
         """Several feeds as one stream, and so under one checkpoint, told apart by `feed`."""
@@ -61,6 +69,18 @@ class Inbox:
         return reader if self.files_per_batch is None else reader.option("maxFilesPerTrigger", self.files_per_batch)
 
 
+def _lines_of(binary_files: DataFrame, feed: Feed) -> DataFrame:
+    return parse_lines(as_landed_files(binary_files).withColumn("feed", F.lit(feed.name)), exported=True)
+
+
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch for the several actions of the block, each of which would otherwise read all its files."""
+    with cached(batch):
+        batch.write.format("noop").mode("append").save()
+        yield
+
+
 def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
     """One feed's part of a batch of `Inbox.feeds`."""
     return batch.where(F.col("feed") == feed.name).select(*feed.columns)
@@ -100,9 +120,11 @@ class StreamJob(ABC):
 
     def _staged(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for several uses within a batch. The next batch takes over the space."""
-        path = f"{self.folder}/staging"
-        replace_parquet(rows, path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return staged(rows, f"{self.folder}/staging")
+
+    def _is_committed(self, batch_id: int) -> bool:
+        """Whether this batch is in the job's snapshot already, and Spark is only handing it over again."""
+        return Snapshot(self.spark, self.folder).last_run.get("batch_id") == batch_id
 
 
 @contextmanager

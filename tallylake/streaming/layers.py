@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.feeds import BRONZE_FEEDS, DATE, DOUBLE, EXTRA_INFO, LONG, PURCHASE, TEXT, Bronze, schema_of
-from tallylake.functions import money
+from tallylake.feeds import BRONZE_FEEDS, Bronze
 from tallylake.jobs.incremental import SilverStore
-from tallylake.jobs.state import state_table, upsert_feeds
+from tallylake.jobs.live_sales import adjust_sales, read_sales
+from tallylake.jobs.state import SALES_FEEDS, upsert_sales
 from tallylake.periods import Period
-from tallylake.plans.gold import GOLD_KEY, GOLD_TABLE, counts_toward_gmv, sum_sales
-from tallylake.plans.silver import current, with_subsidiary
-from tallylake.sources.snapshots import MonthlyTable, Snapshot
-from tallylake.streaming.job import Inbox, StreamJob, rows_of
-
-_GOLD_FEEDS = (PURCHASE, EXTRA_INFO)
-_SALES = MonthlyTable(GOLD_TABLE, schema_of(date=DATE, subsidiary=TEXT, purchases=LONG, gmv=DOUBLE))
-_SUBTOTALS = MonthlyTable(
-    "subtotals",
-    schema_of(date=DATE, subsidiary=TEXT, purchase_partition=LONG, purchases=LONG, gmv=DOUBLE),
-    PURCHASE.partition,
-)
+from tallylake.sources.batches import BatchTable
+from tallylake.sources.landing import REJECT_SCHEMA, accepted_lines, parse_lines, rejected_lines
+from tallylake.sources.snapshots import Snapshot
+from tallylake.sources.tables import LANDED_FILE_SCHEMA
+from tallylake.streaming.job import Inbox, StreamJob, read_once, rows_of
 
 
 class SilverStream(StreamJob):
@@ -35,7 +30,9 @@ class SilverStream(StreamJob):
         return inbox.feeds(self.spark, BRONZE_FEEDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.silver.merge(Bronze.load(lambda feed: rows_of(batch, feed)), batch_id=batch_id)
+        if not self._is_committed(batch_id):
+            with read_once(batch):
+                self.silver.merge(Bronze.load(partial(rows_of, batch)), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Silver as of the last stored batch."""
@@ -45,8 +42,8 @@ class SilverStream(StreamJob):
 class GoldStream(StreamJob):
     """Keeps live daily sales, from which corrected, cancelled or moved purchases are taken back.
 
-    Sales are subtotalled by the lake partition of the purchase. A batch recomputes the subtotals of
-    the partitions it touches, so nothing is ever subtracted and a replay cannot count twice.
+    A batch adjusts the figures by what its own purchases counted before and count now. Figures and
+    state are committed together, so a replay cannot count twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None):
@@ -54,19 +51,52 @@ class GoldStream(StreamJob):
         self.period = period
 
     def updates(self, inbox: Inbox) -> DataFrame:
-        return inbox.feeds(self.spark, _GOLD_FEEDS)
+        return inbox.feeds(self.spark, SALES_FEEDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._is_committed(batch_id):
+            return
         snapshot = Snapshot(self.spark, self.folder)
-        upserts = upsert_feeds(snapshot, [(feed, rows_of(batch, feed)) for feed in _GOLD_FEEDS])
-        months = set().union(*(upsert.months for upsert in upserts))
-        purchases, extra_info = (current(snapshot.read(state_table(feed), months), feed) for feed in _GOLD_FEEDS)
-        counted = with_subsidiary(purchases.where(counts_toward_gmv(self.period)), extra_info)
-        snapshot.replace(_SUBTOTALS, sum_sales(counted, "subsidiary", PURCHASE.partition), months)
-        sums = F.sum("purchases").alias("purchases"), money.total("gmv").alias("gmv")
-        snapshot.replace(_SALES, snapshot.read(_SUBTOTALS).groupBy(*GOLD_KEY).agg(*sums))
+        with read_once(batch):
+            old, new = upsert_sales(snapshot, *(rows_of(batch, feed) for feed in SALES_FEEDS))
+        adjust_sales(snapshot, old, new, self.period)
         snapshot.commit(batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """`purchases` and `gmv` per date and subsidiary, as of the last stored batch."""
-        return Snapshot(self.spark, self.folder).read(_SALES)
+        return read_sales(Snapshot(self.spark, self.folder)).drop("units")
+
+
+class LandingStream(StreamJob):
+    """Takes landed CSV files all the way to a silver store and live daily sales, which change together.
+
+    Unreadable lines go to `rejects`, and files without any readable line to `unusable`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period: Period | None = None):
+        super().__init__(spark, folder)
+        self.silver = SilverStore(spark, folder)
+        self.rejects = BatchTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
+        self.unusable = BatchTable(spark, f"{folder}/unusable", LANDED_FILE_SCHEMA)
+        self._merge = partial(self.silver.merge, follow=partial(adjust_sales, period=period))
+
+    def start_from(self, bronze: Bronze) -> None:
+        """Take in the feeds as they stood before the first file landed."""
+        self._merge(bronze)
+
+    def updates(self, inbox: Inbox) -> DataFrame:
+        return inbox.landed_files(self.spark)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._is_committed(batch_id):
+            return
+        with read_once(batch):
+            lines = self._staged(parse_lines(batch))
+            used = lines.where(F.col("reason").isNull()).select("file_id").distinct()
+            self.unusable.write(batch.join(used, "file_id", "left_anti"), batch_id)
+        self.rejects.write(rejected_lines(lines), batch_id)
+        self._merge(Bronze.load(partial(accepted_lines, lines)), batch_id=batch_id)
+
+    def read(self) -> DataFrame:
+        """`purchases`, `gmv` and `units` per date and subsidiary, as of the last stored batch."""
+        return read_sales(Snapshot(self.spark, self.folder))

@@ -14,7 +14,7 @@ from tallylake.functions.purchases import has_status, is_decided
 from tallylake.functions.time import hour_start, moment
 from tallylake.operators.joins import concat
 from tallylake.session import concurrently
-from tallylake.sources.batches import BatchTable
+from tallylake.sources.keyed import KeyedTable
 from tallylake.sources.snapshots import MonthlyTable, Snapshot, months_of
 from tallylake.streaming.job import Inbox, StreamJob
 
@@ -23,6 +23,8 @@ _MATCH_SCHEMA = schema_of(
     purchase_id=LONG, purchase_partition=LONG, purchase_at=MOMENT, extra_info_at=MOMENT, match_state=TEXT
 )
 _OPEN_SCHEMA = schema_of(purchase_id=LONG, purchase_partition=LONG, started_at=MOMENT, last_seen_at=MOMENT)
+_COUNTS = KeyedTable("counts", _COUNT_SCHEMA, ("feed", "hour_start"))
+_MATCHES = KeyedTable("matches", _MATCH_SCHEMA, PURCHASE.key, PURCHASE.partition)
 _WAITING = MonthlyTable("waiting", _OPEN_SCHEMA)
 _STALLED = MonthlyTable("stalled", _OPEN_SCHEMA, PURCHASE.partition)
 
@@ -30,20 +32,18 @@ _STALLED = MonthlyTable("stalled", _OPEN_SCHEMA, PURCHASE.partition)
 class HourlyCountStream(StreamJob):
     """Counts the rows of each feed by hour of arrival. A late row raises its own hour's count."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._counts = BatchTable(spark, f"{folder}/counts", _COUNT_SCHEMA)
-
     def updates(self, inbox: Inbox) -> DataFrame:
         stamped = inbox.feeds(self.spark, BRONZE_FEEDS).where(F.col(ARRIVAL).isNotNull())
         return stamped.groupBy("feed", hour_start(ARRIVAL).alias("hour_start")).agg(F.count("*").alias("row_count"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.write(batch.repartition(len(BRONZE_FEEDS), "feed"), batch_id)
+        snapshot = Snapshot(self.spark, self.folder)
+        _COUNTS.update(snapshot, batch.repartition(len(BRONZE_FEEDS), "feed"))
+        snapshot.commit(batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The current count of every feed and hour with rows."""
-        return self._counts.latest(["feed", "hour_start"])
+        return _COUNTS.read(Snapshot(self.spark, self.folder))
 
 
 class ExtraInfoMatchStream(StreamJob):
@@ -56,7 +56,6 @@ class ExtraInfoMatchStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, allowed: timedelta = timedelta(hours=1)):
         super().__init__(spark, folder)
         self.allowed = allowed
-        self._matches = BatchTable(spark, f"{folder}/matches", _MATCH_SCHEMA)
 
     def updates(self, inbox: Inbox) -> DataFrame:
         sides = {"purchase_at": PURCHASE, "extra_info_at": EXTRA_INFO}
@@ -72,11 +71,13 @@ class ExtraInfoMatchStream(StreamJob):
         return events.groupBy(*PURCHASE.key).agg(*firsts).withColumn("match_state", state)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._matches.write(batch, batch_id)
+        snapshot = Snapshot(self.spark, self.folder)
+        _MATCHES.update(snapshot, batch)
+        snapshot.commit(batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The current match of every key seen in either stream."""
-        return self._matches.latest(PURCHASE.key)
+        return _MATCHES.read(Snapshot(self.spark, self.folder))
 
 
 class StalledPurchaseStream(StreamJob):

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tallylake.cli import main
+from tallylake.jobs.silver import SilverNotReady
 
 
 @pytest.fixture
@@ -26,6 +27,10 @@ def test_from_mock_feeds_to_a_repaired_gold(run):
     february = run("gold --silver @silver --gold @gold --end 2026-02-28 --table gold_from_cli")["dates"]
     assert len(overdue) == 28 and february and set(february) <= set(overdue)
 
+    with pytest.raises(SilverNotReady, match="since 2099"):
+        run("gold --silver @silver --gold @gold --start 2099-01-01 --end 2099-01-01")
+    assert run("gold --silver @silver --gold @gold --start 2099-01-01 --end 2099-01-01 --allow-stale")["dates"] == []
+
     assert run("repair --silver @silver --gold @gold --end 2026-02-28") == {"rewritten": [], "withdrawn": []}
     run("silver --bronze @bronze --silver @silver --by-lifecycle --single-line")
     assert run("repair --silver @silver --gold @gold --end 2026-02-28")["rewritten"]
@@ -49,6 +54,10 @@ def test_from_landed_files_to_tables_and_a_silver_store(spark, run, tmp_path):
     assert run("upsert --data DATA --silver @store") == {"run": 1}
     assert [run("hourly --landing @landing --silver @store")["files"] for _ in range(2)] == [1, 0]
     assert run("gold --silver @store --gold @gold --start 2026-05-01 --end 2026-05-31")["dates"] == ["2026-05-06"]
+    assert run("scheduled-gold --silver @store --gold @daily --start 2026-05-01 --at 2026-05-07T09:00")["dates"]
+    assert run("book --data @compact --target @journal --runs 2026-05-01 2026-05-09")["dates"] == ["2026-05-06"]
+    assert run("repair-landed --landing @landing --target @state --gold @gold --feeds @compact")["rewritten"]
+    assert run("set-aside --source @landing --feed purchase --target @unusable") == {"lines": 3}
 
     assert run("stream bronze --source @landing --target @streamed") == {"last_batch": 0}
     assert spark.read.parquet(str(tmp_path / "streamed" / "purchase")).count() == 2

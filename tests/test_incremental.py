@@ -3,16 +3,22 @@
 import re
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallylake.feeds import APPROVED, BRONZE_FEEDS, ITEM, STARTED
-from tallylake.jobs.gold import run_gold
+from tallylake.jobs.gold import CAUGHT_UP_SCHEMA, run_gold, run_scheduled_gold
 from tallylake.jobs.hourly import HourlyMerge
 from tallylake.jobs.incremental import SilverStore
+from tallylake.jobs.landed_repair import LandedRepair, Repair
+from tallylake.jobs.silver import SilverNotReady
 from tallylake.jobs.state import state_table, upsert_feeds
 from tallylake.periods import REPORTING_PERIOD
+from tallylake.plans.gold import gold_from_bronze
 from tallylake.plans.silver import current
 from tallylake.plans.sql import KEYED_SILVER
+from tallylake.sources.gold_partitions import GoldFolder
+from tallylake.sources.keyed import KeyedTable
 from tallylake.sources.landing import read_landing_folder
 from tallylake.sources.snapshots import Snapshot
 from tests.compare import assert_matches_sql, assert_rows, data_files, plan_of
@@ -49,9 +55,10 @@ def test_a_new_item_version_refreshes_its_purchases_and_no_other_month(spark, st
     assert before and january() == before
 
 
-@pytest.mark.parametrize("patch_limit", [0, 150, 10_000], ids=["rebuilt", "mixed", "patched"])
-def test_merging_in_batches_equals_a_full_rebuild(spark, tmp_path, messy, messy_dir, monkeypatch, patch_limit):
-    monkeypatch.setattr("tallylake.jobs.incremental._MAX_PATCHED_PURCHASES", patch_limit)
+@pytest.mark.parametrize("limit", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_merging_in_batches_equals_a_full_rebuild(spark, tmp_path, messy, messy_dir, monkeypatch, limit):
+    monkeypatch.setattr("tallylake.jobs.state._MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr("tallylake.sources.keyed._UPDATES_PER_COMPACTION", 3)
     monkeypatch.setattr("tallylake.jobs.state._UPSERTS_PER_COMPACTION", 2)
     store = SilverStore(spark, str(tmp_path))
     for third in range(3):
@@ -61,14 +68,27 @@ def test_merging_in_batches_equals_a_full_rebuild(spark, tmp_path, messy, messy_
 
 def test_a_straggler_does_not_shuffle_the_rest_of_its_month(spark, store, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    replace = Mock()
-    monkeypatch.setattr(Snapshot, "replace", replace)
-    store.merge(feeds(spark, [purchase(3)]))
-    plan = plan_of(replace.call_args.args[1])
-    assert re.search("BroadcastHashJoin .* LeftAnti", plan)
+    update = Mock()
+    monkeypatch.setattr(KeyedTable, "update", update)
+    SilverStore(spark, store.root).merge(feeds(spark, [purchase(3)]))
+    plan = plan_of(update.call_args.args[1])
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan)) >= 3
     assert not re.search("SortMergeJoin .* Left(Anti|Semi)", plan)
 
 
+def test_a_merge_of_one_row_writes_one_silver_row_and_takes_no_new_scratch_space(spark, tmp_path, monkeypatch):
+    store = SilverStore(spark, str(tmp_path), track_changes=True)
+    store.merge(feeds(spark, map(purchase, range(100)), map(item, range(100))))
+    before = data_files(tmp_path / "silver")
+    monkeypatch.setattr("tallylake.sources.scratch.scratch_dir", Mock(side_effect=AssertionError))
+    HourlyMerge(store).run(landed_files(spark, [subsidiary_file("04-15 10:30", "moved", "04-15 10:00")]))
+
+    after = data_files(tmp_path / "silver")
+    assert before.items() < after.items()
+    assert sum(pq.ParquetFile(path).metadata.num_rows for path in after.keys() - before.keys()) == 1
+    assert_rows(summary(store.read()), [(n, 2, "moved" if n == 1 else None) for n in range(100)])
+
+
 def test_only_new_content_is_a_change_and_a_replay_has_none(spark, store):
     resent, outdated = purchase(1, arrived="02-01 10:00"), extra(1, "internacional", arrived="01-01 10:00")
     batch = feeds(spark, [resent, purchase(None, purchase_partition=None)], extra_info=[outdated])
@@ -151,3 +171,61 @@ def test_a_stopped_run_is_invisible_and_can_be_repeated(spark, store, monkeypatc
     assert hourly.run(landed) == 1
     assert_rows(summary(store.changes(2)), [(1, 2, "moved")])
     assert hourly.rejects().count() == 1
+
+
+def test_purchases_move_between_silver_and_the_quarantine_with_their_item(spark, tmp_path, monkeypatch):
+    store = SilverStore(spark, str(tmp_path), validate=True)
+    store.merge(feeds(spark, [purchase(1), purchase(2)], [item(1), item(2, quantity=3)]))
+    swap = feeds(spark, items=[item(1, quantity=0, arrived="02-01 10:00"), item(2, arrived="02-01 10:00")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Snapshot, "commit", Mock(side_effect=InterruptedError))
+        store.merge(swap)
+    assert_rows(summary(store.read()), [(1, 2, None)])
+    assert_rows(store.quarantined().select("purchase_id", "failed_rules"), [(2, "bad_total")])
+
+    store.merge(swap)
+    assert_rows(summary(store.read()), [(2, 2, None)])
+    assert_rows(store.quarantined().select("purchase_id", "failed_rules"), [(1, "bad_quantity,bad_total")])
+    with pytest.raises(ValueError, match="validate=True"):
+        SilverStore(spark, str(tmp_path)).merge(swap)
+
+
+def test_scheduled_gold_waits_for_the_silver_run_of_its_own_time(spark, store, tmp_path, monkeypatch):
+    hourly, landed = HourlyMerge(store), landed_files(spark, [subsidiary_file("04-15 10:30", "moved", "04-15 10:00")])
+    gold = GoldFolder(spark, str(tmp_path / "gold"), CAUGHT_UP_SCHEMA)
+
+    def publish():
+        return run_scheduled_gold(spark, store.root, gold.path, day("01-01"), at("04-16 09:00"))
+
+    hourly.run(landed, at("04-15 09:00"))
+    with pytest.raises(SilverNotReady, match="never started"):
+        publish()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Snapshot, "commit", Mock(side_effect=InterruptedError))
+        hourly.run(landed, at("04-16 09:00"))
+    with pytest.raises(SilverNotReady, match="did not complete"):
+        publish()
+    assert not data_files(gold.path)
+
+    hourly.run(landed, at("04-16 09:00"))
+    assert [publish().dates, publish().dates] == [[day("01-06")], []]
+    assert_rows(gold.read(), [(day("01-06"), subsidiary, 100.0, day("04-16")) for subsidiary in ("moved", None)])
+
+
+def test_a_repair_from_landed_files_rewrites_only_touched_dates_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    bronze = feeds(spark, [purchase(number, released=f"01-0{number}") for number in (1, 2, 3)])
+    repair = LandedRepair(spark, str(tmp_path / "state"), str(tmp_path / "gold"))
+    repair.gold.publish(gold_from_bronze(bronze, REPORTING_PERIOD))
+    repair.start_from(bronze)
+    untouched = data_files(tmp_path / "gold" / "date=2026-01-03")
+    header = "purchase_id,purchase_partition,release_date,purchase_status,transaction_datetime"
+    moved = "purchase", "04-15 10:00", f"{header}\n2,202601,2026-01-09,APROVADA,2026-04-15 09:00:00"
+    landed = landed_files(spark, [moved, subsidiary_file("04-15 10:30", "late", "04-15 10:00")])
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(GoldFolder, "rewrite", Mock(side_effect=InterruptedError))
+        repair.run(landed)
+    assert repair.run(landed) == Repair([day("01-01")], [day("01-02")], {"2026-01-01": 1, "2026-01-02": 1})
+    assert_rows(repair.gold.read(), [(day("01-01"), "late", 100.0), (day("01-03"), None, 100.0)])
+    assert data_files(tmp_path / "gold" / "date=2026-01-03") == untouched
+    assert repair.run(landed) == Repair([], [], {})

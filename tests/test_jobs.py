@@ -3,7 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tallylake.feeds import CANCELLED, EXTRA_INFO, ITEM, PURCHASE
 from tallylake.jobs.bronze import (
@@ -13,7 +13,7 @@ from tallylake.jobs.bronze import (
     read_appended_feed,
     read_compacted_feed,
 )
-from tallylake.jobs.gold import CAUGHT_UP_SCHEMA, adopt_gold, catch_up_gold, run_gold, run_validated_gold
+from tallylake.jobs.gold import CAUGHT_UP_SCHEMA, adopt_gold, book_gmv, catch_up_gold, run_gold, run_validated_gold
 from tallylake.jobs.medallion import run_medallion
 from tallylake.jobs.repair import backfill_dates, repair_stale_dates
 from tallylake.jobs.silver import SilverNotReady, read_silver, run_silver, store_silver, store_validated_silver
@@ -25,7 +25,7 @@ from tallylake.plans.gold import gold_from_bronze
 from tallylake.plans.silver import build_silver
 from tallylake.sources.csv_feeds import export_bronze
 from tallylake.sources.gold_partitions import GOLD_SCHEMA, GoldFolder, Publication, Rewrite
-from tallylake.sources.tables import read_bronze
+from tallylake.sources.tables import read_bronze, replace_parquet
 from tests.compare import assert_matches_sql, assert_rows, data_files
 from tests.samples import at, day, extra, feeds, frame, item, landed_files, purchase
 
@@ -51,12 +51,22 @@ def test_the_daily_run_builds_every_layer_and_a_second_changes_nothing(spark, la
     assert data_files(lake.gold) == published
 
 
-def test_an_unreadable_feed_keeps_the_old_silver_and_publishes_nothing(spark, lake, tmp_path):
+@pytest.mark.parametrize(
+    ("feed", "column", "text"),
+    [
+        (EXTRA_INFO, "transaction_date", "never"),
+        (PURCHASE, "release_date", "2026-03"),
+        (PURCHASE, "release_date", "2026-01-06 junk"),
+        (PURCHASE, "purchase_total_value", "12d"),
+    ],
+)
+def test_an_unreadable_feed_keeps_the_old_silver_and_publishes_nothing(spark, lake, tmp_path, feed, column, text):
     export_bronze(feeds(spark, [purchase(1)], [item(1)], [extra(1)]), lake.bronze)
     run_silver(spark, lake.bronze, lake.silver)
     # A corrupted line, made up for the test.
-    (tmp_path / "bronze" / EXTRA_INFO.name / "bad.csv").write_text(",".join(EXTRA_INFO.columns) + "\n,1,a,,never\n")
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+    line = ",".join(text if name == column else "" for name in feed.columns)
+    (tmp_path / "bronze" / feed.name / "bad.csv").write_text(f"{','.join(feed.columns)}\n{line}\n")
+    with pytest.raises(SparkRuntimeException, match=f"unreadable {column}: {text}"):
         run_medallion(spark, lake.bronze, lake.silver, lake.gold, START, CLOCK)
     assert read_silver(spark, lake.silver).count() == 1
     assert not data_files(lake.gold)
@@ -82,6 +92,37 @@ def test_gold_waits_for_a_complete_and_fresh_silver(spark, lake, tmp_path):
         run_validated_gold(spark, lake.silver, lake.quarantine, lake.gold, REPORTING_PERIOD)
 
 
+@pytest.mark.parametrize("stopped_at", ["quarantine", "silver"])
+def test_gold_refuses_a_validated_rerun_that_was_stopped(spark, lake, monkeypatch, stopped_at):
+    def write_or_stop(rows, path, *partitioning):
+        if path == getattr(lake, stopped_at):
+            raise InterruptedError
+        return replace_parquet(rows, path, *partitioning)
+
+    store_validated_silver(feeds(spark, [purchase(1)]), lake.silver, lake.quarantine)
+    turned_invalid = feeds(spark, [purchase(1, buyer_id=None)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("tallylake.jobs.silver.replace_parquet", write_or_stop)
+        store_validated_silver(turned_invalid, lake.silver, lake.quarantine)
+    with pytest.raises(SilverNotReady):
+        run_validated_gold(spark, lake.silver, lake.quarantine, lake.gold, REPORTING_PERIOD)
+    with pytest.raises(SilverNotReady, match="did not complete"):
+        run_gold(spark, lake.silver, lake.gold, REPORTING_PERIOD)
+
+    store_validated_silver(turned_invalid, lake.silver, lake.quarantine)
+    run_validated_gold(spark, lake.silver, lake.quarantine, lake.gold, REPORTING_PERIOD)
+    assert_rows(spark.read.parquet(lake.gold).select("gmv", "held_value"), [(0.0, 100.0)])
+
+
+def test_the_journal_books_no_day_twice(spark, lake):
+    bronze = feeds(spark, [purchase(1), purchase(1, total=1.0, arrived="01-09 10:00")])
+    assert book_gmv(bronze, lake.gold, Period(START, day("01-07")), START).dates == [day("01-06")]
+    booked = data_files(lake.gold)
+    reruns = [book_gmv(bronze, lake.gold, Period(START, day("01-09")), START) for _ in range(2)]
+    assert reruns == [Publication([day("01-09")], 2), Publication([], 2)]
+    assert booked.items() < data_files(lake.gold).items()
+
+
 def test_gold_refills_a_date_that_was_emptied_for_reprocessing(spark, lake):
     store_silver(feeds(spark, [purchase(1), purchase(2, released="01-07")]), lake.silver)
     run_gold(spark, lake.silver, lake.gold, REPORTING_PERIOD)

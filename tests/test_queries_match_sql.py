@@ -25,6 +25,9 @@ STATEMENTS = {
     jobs.bronze_load: sources_sql.ACCEPTED_LINES,
     jobs.hourly_silver_merge: jobs_sql.SILVER_WITH_LANDED_FILES,
     jobs.daily_gold_catchup: jobs_sql.GOLD_AS_FIRST_PUBLISHED,
+    jobs.hourly_quarantine: jobs_sql.DESTINATIONS_AFTER_LANDING,
+    jobs.bronze_driven_repair: jobs_sql.GOLD_REPAIRED_FROM_LANDED_FILES,
+    jobs.gmv_journal: jobs_sql.DAILY_GMV_CHANGES,
     jobs.quarantine: jobs_sql.PURCHASE_DESTINATIONS,
     jobs.validated_gold_job: jobs_sql.VALIDATED_GOLD,
     jobs.bronze_rejects: sources_sql.REJECTED_LINES,

@@ -9,6 +9,7 @@ from tallylake.sources.batches import BatchTable
 from tallylake.sources.csv_feeds import write_csv
 from tallylake.sources.files import RunLog
 from tallylake.sources.gold_partitions import GOLD_SCHEMA, GoldFolder, Publication, Rewrite
+from tallylake.sources.keyed import KeyedTable
 from tallylake.sources.scratch import materialize
 from tallylake.sources.snapshots import MonthlyTable, Snapshot
 from tallylake.sources.tables import register_table, replace_parquet
@@ -128,7 +129,22 @@ def test_writing_a_batch_again_replaces_it(spark, tmp_path):
         table.write(frame(spark, NOTES.schema, rows), batch_id)
     assert_rows(table.read(), [(1, "z"), (2, "z"), (1, "a")])
     assert_rows(table.read(through=9), [(1, "z"), (2, "z")])
-    assert_rows(table.latest(["partition"]), [(1, "a"), (2, "z")])
+
+
+@pytest.mark.parametrize("size", [3, 20_000], ids=["bulk rewritten", "only updates merged"])
+def test_a_keyed_table_shows_the_last_update_and_stays_compact(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr("tallylake.sources.keyed._UPDATES_PER_COMPACTION", 3)
+    table = KeyedTable("notes", schema_of(id=LONG, note=TEXT), ["id"])
+    expected, bulk = {}, None
+    for news in [{n: str(n) for n in range(size)}, {1: "z", None: "z"}, {2: None}, {1: "a"}, {None: "a"}, {0: None}]:
+        snapshot = Snapshot(spark, str(tmp_path))
+        table.update(snapshot, frame(spark, table.schema, news.items()).coalesce(1), removed=F.isnull("note"))
+        snapshot.commit()
+        expected, bulk = expected | news, bulk or data_files(tmp_path)
+        assert_rows(table.read(snapshot), [row for row in expected.items() if row[1]])
+        assert len(table.read(snapshot).inputFiles()) <= 2
+    assert len(data_files(tmp_path)) <= 5
+    assert (bulk.items() <= data_files(tmp_path).items()) == (size > 3)
 
 
 def test_the_run_log_returns_the_newest_record_and_refuses_a_second_writer(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Every stream equals its batch counterpart, across restarts and a batch that is handed over twice."""
 
+import math
 import random
 from collections import Counter
 
@@ -7,21 +8,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallylake.feeds import BRONZE_FEEDS, CANCELLED, PURCHASE, STARTED
-from tallylake.periods import REPORTING_PERIOD
+from tallylake.feeds import BRONZE_FEEDS, CANCELLED, EXTRA_INFO, PURCHASE, STARTED
+from tallylake.jobs.sql import SALES_WITH_LANDED_FILES, SILVER_WITH_LANDED_FILES
+from tallylake.periods import REPORTING_PERIOD, Period
 from tallylake.plans import sql
 from tallylake.quality.rules import event_rules, split_by_rules, with_destination
-from tallylake.sources.csv_feeds import write_csv
+from tallylake.sources.csv_feeds import read_csv, write_csv
 from tallylake.sources.landing import accepted_lines, parse_lines
 from tallylake.sources.sql import REJECTED_LINES
-from tallylake.sources.tables import read_feed, read_landed_files
+from tallylake.sources.tables import read_bronze, read_feed, read_landed_files
 from tallylake.streaming.ingest import BronzeStream, DedupStream, QuarantineStream
 from tallylake.streaming.job import Inbox
-from tallylake.streaming.layers import GoldStream, SilverStream
+from tallylake.streaming.layers import GoldStream, LandingStream, SilverStream
 from tallylake.streaming.monitors import ExtraInfoMatchStream, HourlyCountStream, StalledPurchaseStream
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, data_files
 from tests.messy import SCHEMAS
-from tests.samples import arrow_table, at, day, extra, frame, purchase
+from tests.samples import arrow_table, at, day, extra, frame, item, purchase
 
 STREAMED = [*(feed.name for feed in BRONZE_FEEDS), "landed_file"]
 
@@ -48,7 +50,8 @@ class Harness:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
                 patch.setattr(self.job, "store", store_and_stop)
                 self.job.catch_up(self.inbox)
-        self.job.catch_up(self.inbox)
+        self.query = self.job.start(self.inbox)
+        self.query.awaitTermination()
         return self.job.read()
 
     def replay(self, tables):
@@ -86,6 +89,57 @@ def test_gold_takes_back_what_moves_or_is_cancelled(harness):
     assert_rows(stream.deliver(purchase=[purchase(1, CANCELLED, arrived="01-09 10:00")]), [])
 
 
+def test_an_absurd_amount_leaves_no_trace_once_it_is_corrected(harness):
+    stream = harness(GoldStream)
+    sales = stream.deliver(purchase=[purchase(1, total=0.1), purchase(2, total=math.nan), purchase(3, total=1e300)])
+    assert_rows(sales, [(day("01-06"), None, 3, math.nan)])
+    corrected = [purchase(number, total=None, arrived="01-09 10:00") for number in (2, 3)]
+    assert_rows(stream.deliver(purchase=corrected), [(day("01-06"), None, 3, 0.1)])
+
+
+@pytest.mark.parametrize(("kind", "rows"), [(SilverStream, 4), (GoldStream, 3), (QuarantineStream, 2)])
+def test_a_batch_is_read_once(harness, kind, rows):
+    stream = harness(kind)
+    stream.deliver(purchase=[purchase(1), purchase(2)], product_item=[item(1)], purchase_extra_info=[extra(1)])
+    assert stream.query.lastProgress.numInputRows == rows
+
+
+@pytest.mark.parametrize("kind", [SilverStream, GoldStream])
+def test_a_replayed_batch_writes_nothing(spark, harness, kind):
+    stream = harness(kind)
+    stream.deliver(purchase=[purchase(1)])
+    stored = data_files(stream.job.folder)
+    stream.job.store(frame(spark, PURCHASE.schema, [purchase(1)]), 0)
+    assert data_files(stream.job.folder) == stored
+
+
+def test_landed_files_reach_silver_and_gold(spark, harness, messy, messy_dir):
+    stream = harness(LandingStream, Period(day("01-01"), day("04-24")))
+    stream.job.start_from(read_bronze(spark, messy_dir))
+    assert_matches_sql(stream.replay(messy), SALES_WITH_LANDED_FILES, messy_dir)
+    assert_matches_sql(stream.job.silver.read(), SILVER_WITH_LANDED_FILES, messy_dir)
+    assert_matches_sql(stream.job.rejects.read(), REJECTED_LINES, messy_dir)
+    assert {"", "\n1\n"} <= {row.csv_text for row in stream.job.unusable.read().collect()}
+
+
+def test_streamed_csv_gives_the_rows_of_batch_and_no_file_stops_it(spark, tmp_path):
+    folder, columns = tmp_path / "inbox" / EXTRA_INFO.name, EXTRA_INFO.columns
+    folder.mkdir(parents=True)
+    (folder / "crlf.csv").write_text(",".join(columns) + '\r\n1,2,"x\r\ny",2026-01-05 10:00:00.5,\r\n', newline="")
+    (folder / "reordered.csv").write_text(",".join(reversed(columns)).upper() + '\n,,"a ""b""",4,3')
+    expected = read_csv(spark, str(folder), EXTRA_INFO.schema).collect()
+    # Damaged files, made up for the test.
+    (folder / "narrow.csv").write_text("purchase_id\n5\n")
+    (folder / "torn.csv").write_text(",".join(columns) + '\n6,6,"open,,\n7,7,whole,,\nx,8,,,\n')
+
+    job, inbox = DedupStream(spark, str(tmp_path / "job"), EXTRA_INFO), Inbox(str(folder.parent), "csv")
+    job.catch_up(inbox)
+    assert sorted(row.subsidiary for row in expected) == ['a "b"', "x\r\ny"]
+    assert_rows(job.read(), [*expected, (7, 7, "whole", None, None)])
+    left_out = [(row.path.rpartition("/")[2], row.reason) for row in inbox.set_aside(spark, EXTRA_INFO).collect()]
+    assert_rows(left_out, [("narrow.csv", "shape"), ("torn.csv", "shape"), ("torn.csv", "value")])
+
+
 def test_each_distinct_event_is_passed_on_once(spark, harness, messy, messy_dir):
     assert_rows(harness(DedupStream).replay(messy), read_feed(spark, messy_dir, PURCHASE).distinct())
 
