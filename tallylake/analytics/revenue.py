@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.feeds import COST, PURCHASE, REFUNDED
+from tallylake.feeds import ARRIVAL, COST, PURCHASE, REFUNDED
 from tallylake.functions import money
-from tallylake.functions.purchases import has_status
+from tallylake.functions.purchases import has_status, lifecycle_rank
 from tallylake.functions.time import month_key
-from tallylake.operators.joins import concat
 from tallylake.operators.sequences import in_order, position, running_sum
 from tallylake.operators.sketches import trailing_distinct
+from tallylake.operators.versions import full_order
 from tallylake.periods import Period
 from tallylake.plans.gold import counts_toward_gmv
-from tallylake.plans.silver import NEWEST_ARRIVAL, VersionPolicy, current_purchases
 from tallylake.sources.scratch import materialize
 
 _AMOUNT = "purchase_total_value"
@@ -41,15 +40,21 @@ def month_to_date(spark: SparkSession, gold_table: str) -> DataFrame:
 
 
 def gmv_under_each_rule(events: DataFrame, period: Period) -> DataFrame:
-    """Daily GMV from the raw purchase feed under the default rules, and with one changed at a time."""
-    policies = {
-        "default": NEWEST_ARRIVAL,
-        "lifecycle": VersionPolicy(by_lifecycle=True),
-        "unique_ids": VersionPolicy(unique_ids=True),
-    }
-    counted = concat(
-        current_purchases(events, policy).where(counts_toward_gmv(period)).withColumn("policy", F.lit(name))
-        for name, policy in policies.items()
+    """Daily GMV from the raw purchase feed under the default rules, and with one changed at a time.
+
+    The feed is read and shuffled once, for both winners of each key; only those are reduced by id.
+    """
+    version = F.struct(*full_order(events.select(*PURCHASE.columns), ["purchase_id"], [ARRIVAL]))
+    furthest = F.max(F.struct(lifecycle_rank(), version.alias("version")))["version"]
+    policies = {"default": F.max(version), "lifecycle": furthest, "unique_ids": F.max(version)}
+    counted = (
+        events.groupBy(*PURCHASE.key)
+        .agg(*(winner.alias(name) for name, winner in policies.items()))
+        .unpivot(list(PURCHASE.key), None, "policy", "version")
+        .groupBy("policy", "purchase_id", F.when(F.col("policy") != "unique_ids", F.col(PURCHASE.partition)))
+        .agg(F.max("version").alias("version"))
+        .select("policy", "version.*")
+        .where(counts_toward_gmv(period))
     )
     under = {name: F.col("policy") == name for name in policies}
     variants = {

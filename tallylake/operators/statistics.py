@@ -43,15 +43,20 @@ def clipped_summary(
     and the `lowest`, `highest` and `mean` of those. Null keys and values are ignored.
 
     The kept values always form an interval, so a pass stores one row per group and the values
-    themselves are written only once.
+    themselves are written only once. A pass that drops nothing is the last.
     """
     values = materialize(rows.select(key, value).where(F.col(key).isNotNull() & F.col(value).isNotNull()))
     too_far = F.abs(F.col(value) - F.col("mean")) > deviations * F.col("spread") + slack
     survives = F.col(value).between(F.col("lowest"), F.col("highest")) & (F.col("spread").isNull() | ~too_far)
 
     summary = _summarize(values.withColumn("_kept", F.col(value)), key)
+    kept = None
     for _ in range(max_passes):
-        judged = lookup(values, materialize(summary), [key])
+        summary = materialize(summary)
+        kept, kept_before = summary.agg(F.sum("kept")).first()[0], kept
+        if kept == kept_before:
+            break
+        judged = lookup(values, summary, [key])
         summary = _summarize(judged.withColumn("_kept", F.when(survives, F.col(value))), key)
     return summary.drop("spread")
 

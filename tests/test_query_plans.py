@@ -4,10 +4,15 @@ import re
 
 import pytest
 
+from tallylake.analytics.queries import gmv_rule_comparison
 from tallylake.cli import named_queries
+from tallylake.jobs.gold import run_gold
 from tallylake.jobs.queries import parquet_scan
+from tallylake.jobs.silver import store_silver
+from tallylake.periods import Period
 from tallylake.plans import queries
-from tests.compare import plan_of
+from tests.compare import data_files, plan_of
+from tests.samples import day, feeds, purchase
 
 READ_ONLY = [name for name, query in named_queries().items() if not query.__module__.startswith("tallylake.jobs")]
 
@@ -46,3 +51,22 @@ def test_gold_reads_four_columns_of_silver_and_pushes_its_dates_down(spark, smal
     plan = plan_of(parquet_scan(spark, small_dir))
     assert "GreaterThanOrEqual(release_date,2026-01-01)" in plan
     assert re.search("ReadSchema: struct<(.*)>", plan)[1].count(":") == 4
+
+
+def test_publishing_one_new_date_opens_only_its_month_of_silver(spark, tmp_path):
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    releases = ["01-31", "02-01", "03-01", None]
+    store_silver(feeds(spark, [purchase(n, released=date) for n, date in enumerate(releases)]), silver)
+    run_gold(spark, silver, gold, Period(day("01-31"), day("01-31")))
+    others = data_files(silver).keys() - data_files(f"{silver}/release_month=202602").keys()
+    assert len(others) == 3
+    for path in others:
+        # Corrupted on purpose for the test: opening this file is now an error.
+        path.write_bytes(b"not parquet")
+    assert run_gold(spark, silver, gold, Period(day("01-31"), day("02-01"))).dates == [day("02-01")]
+
+
+def test_the_rule_comparison_scans_and_shuffles_the_raw_feed_once(spark, small_dir):
+    plan = plan_of(gmv_rule_comparison(spark, small_dir))
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(purchase_id", plan)) == 1
