@@ -39,12 +39,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The same column names, types and rows as a DuckDB statement gives."""
+    """The same columns in the same order, and the same rows, as a DuckDB statement gives."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert dict(frame.dtypes) == dict(zip(expected.columns, types, strict=True))
-        assert_rows(frame.select(*expected.columns), expected.fetchall())
+        assert frame.dtypes == list(zip(expected.columns, types, strict=True))
+        assert_rows(frame, expected.fetchall())
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
@@ -64,18 +66,25 @@ def split_hot_keys(configure) -> None:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(samples_dir) -> str:
+    return f"{samples_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_dir(samples_dir) -> str:
+    return f"{samples_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples_dir) -> str:
+    return f"{samples_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")
