@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +50,8 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 28) -> Dat
     head, block = F.col("head"), F.coalesce("block", F.lit(b""))
     responses = records.where(F.lower(field(head, "WARC-Type")) == "response")
     responses = responses.select(head, block.alias("source"), block.alias("text"))
-    parsed = map_texts(
-        responses, lambda some: zip(*(_parse(one, max_inflated_bytes) for one in some.to_pylist()), strict=True), _RESPONSE
-    )
+    parse = partial(_parse, max_inflated_bytes=max_inflated_bytes)
+    parsed = map_texts(responses, lambda some: zip(*map(parse, some.to_pylist()), strict=True), _RESPONSE)
     described = parsed.withColumns(
         {
             "refers_to": field(head, "WARC-Record-ID"),

@@ -117,8 +117,8 @@ def _describe_blocks(html: str) -> list[tuple]:
     for block, size, words in zip(page.blocks, sizes, unlinked, strict=True):
         furniture, mark, container = places[block.element]
         article = strongest and (1 if mark == strongest else -1)
-        heading = int(block.element.name in _HEADINGS)
-        described.append((block.text, size, 1 - words / size, heading, int(furniture), article, prose[container] / total))
+        heading, share = int(block.element.name in _HEADINGS), prose[container] / total
+        described.append((block.text, size, 1 - words / size, heading, int(furniture), article, share))
     return described
 
 

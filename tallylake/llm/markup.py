@@ -78,7 +78,7 @@ def parse_page(html: str) -> Page:
         hidden = None if closed is hidden else hidden
         return closed.name
 
-    for text, raw, content, closing, name, attributes in _TOKEN.findall(html.removeprefix("﻿")):
+    for text, raw, content, closing, name, attributes in _TOKEN.findall(html.removeprefix("\ufeff")):
         name = name.lower()
         if text and not hidden:
             parts.append(decode(text))

@@ -73,7 +73,8 @@ def pack_documents(
 
 def build_sequences(pieces: DataFrame) -> DataFrame:
     """From pieces packed `with_ids`, one row per sequence: `sequence_id`, its `ids` and its pieces' `offsets`."""
-    sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("parts"))
     return sequences.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
@@ -104,7 +105,8 @@ def _best_packings(shards: DataFrame, capacity: int, search: Search) -> DataFram
     elites = None
     for epoch in range(search.epochs):
         work = islands.join(shards, "shard").repartition(tasks, "shard", "island")
-        evolved = materialize(work.mapInPandas(partial(_evolve, capacity=capacity, search=search, epoch=epoch), _ISLANDS))
+        evolve = partial(_evolve, capacity=capacity, search=search, epoch=epoch)
+        evolved = materialize(work.mapInPandas(evolve, _ISLANDS))
         elites = evolved if elites is None else elites.unionByName(evolved)
         unsolved = evolved.join(evolved.where("optimal").select("shard"), "shard", "left_anti")
         if epoch + 1 == search.epochs or unsolved.isEmpty():
@@ -127,4 +129,5 @@ def _evolve(batches: Iterator[pd.DataFrame], capacity: int, search: Search, epoc
         for row in batch.itertuples():
             island = Island(row.lengths, capacity, np.random.default_rng([search.seed, row.shard, row.island, epoch]))
             packings = island.evolve(row.packings, search.population, search.generations)
-            yield pd.DataFrame([(row.shard, row.island, packings, *island.cost(packings[0]), island.is_optimal(packings[0]))])
+            best = packings[0]
+            yield pd.DataFrame([(row.shard, row.island, packings, *island.cost(best), island.is_optimal(best))])

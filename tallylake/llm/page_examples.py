@@ -58,10 +58,10 @@ def _page(random: Random) -> tuple[str, str]:
     for _ in range(random.choice([1, 2, 3, 5, 8, 12])):
         story += boxed(section()) + part(0.06, "div", "advert", filler(2, 30), marked=True)
     story += part(0.3, "div", "share", links(2))
-    comments = "".join(f"<div><div>{filler(1, 4)}</div><p>{filler(3, 50)}</p></div>" for _ in range(random.randint(1, 4)))
+    comments = [f"<div><div>{filler(1, 4)}</div><p>{filler(3, 50)}</p></div>" for _ in range(random.randint(1, 4))]
     sidebar = part(0.5, "aside", "sidebar", f"<h3>{filler(1, 3)}</h3>{links(8)}<p>{filler(0, 30)}</p>")
     middle = [f"<article>{story}</article>" if marks_article else f"<div>{story}</div>"]
-    middle.append(part(0.4, "section", "comments", comments))
+    middle.append(part(0.4, "section", "comments", "".join(comments)))
     middle.insert(random.choice([0, 2]), sidebar)
     parts = [
         part(0.3, "div", "cookie-notice", f"<p>{filler(8, 35)}</p>"),

@@ -19,7 +19,7 @@ _CONTEXT_CHARS = 32
 
 # Words just before a span that speak for or against personal data, and units that follow a quantity.
 _CONTACT_CUES = r"\b(call|phone|tel|telefon|teléfono|téléphone|mobile|cell|fax|dial|reach|contact|write|e?mail)\b"
-_IDENTITY_CUES = r"\b(ssn|social security|taxpayer|tax id|passport|card|visa|iban|account|konto|compte|cuenta|ip|client)\b"
+_IDENTITY_CUES = r"\b(ssn|social security|taxpayer|tax id|passport|card|visa|iban|account|konto|compte|cuenta|ip)\b"
 _SECRET_CUES = r"(password|passwd|pwd|passphrase|secret|token|key|bearer|credential)s?\W*(is\W+)?$"
 _HARMLESS_CUES = (
     r"\b(order|invoice|isbn|issn|doi|sku|part|serial|tracking|ticket|version|build|commit|sha\d*|md5|checksum|"

@@ -20,7 +20,7 @@ from tallylake.llm.frames import let
 BLANK_LINE = "\r\n\r\n"
 
 _SEPARATOR = BLANK_LINE.encode()
-_HEAD = re.compile(rb"\s*+(WARC/\d\.\d+(?=\r\n).*?\r\nContent-Length:[ \t]*(\d{1,10})(?!\d).*)", re.DOTALL | re.IGNORECASE)
+_HEAD = re.compile(rb"(?is)\s*+(WARC/\d\.\d+(?=\r\n).*?\r\nContent-Length:[ \t]*(\d{1,10})(?!\d).*)")
 _BATCH_BYTES = 1 << 22
 _RECORDS = pa.schema({"archive": pa.string(), "head": pa.string(), "block": pa.binary(), "damaged": pa.bool_()})
 # The digits of Spark's base 32 and those of RFC 4648, in which WARC digests are written.
@@ -61,7 +61,8 @@ def make_head(fields: Mapping[str, Column], block: Column) -> Column:
     fields = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": F.length(block).cast("string")}
 
     def line(name: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{name}: "), F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")))
+        encoded = F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+        return F.concat(F.lit(f"{name}: "), encoded)
 
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *map(line, fields, fields.values()))
 
