@@ -17,7 +17,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.frames import attach, content_key, let, packed, text_of
+from tallylake.llm.frames import attach, content_key, join_index, let, packed, text_of
 from tallylake.operators.joins import lookup
 from tallylake.sources.scratch import materialize
 
@@ -76,8 +76,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), text_column: str = "text"
 ) -> DataFrame:
     """The whole rows in which `find_contamination` finds no item."""
-    found = _matches(docs, benchmark, overlap, text_column).select("key").distinct()
-    return attach(packed(docs, key=content_key(text_of(text_column))), found, ["key"], "left_anti").select("row.*")
+    found = _matches(docs, benchmark, overlap, text_column).groupBy("key").count()
+    rows = attach(packed(docs, key=content_key(text_of(text_column))), found, ["key"], "left")
+    return rows.where(F.col("count").isNull()).select("row.*")
 
 
 def simhash(words: Column) -> Column:
@@ -99,10 +100,11 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int
     slack = radius // blocks
 
     def split(fingerprint: Column) -> Column:
-        return F.array(*(F.shiftrightunsigned(fingerprint, low).bitwiseAND(2 ** (high - low) - 1) for low, high in edges))
+        return F.array(*(F.shiftright(fingerprint, low).bitwiseAND(2 ** (high - low) - 1) for low, high in edges))
 
     def flips(width: int) -> Column:
-        masks = (sum(1 << bit for bit in bits) for count in range(slack + 1) for bits in combinations(range(width), count))
+        choices = (bits for count in range(slack + 1) for bits in combinations(range(width), count))
+        masks = (sum(1 << bit for bit in bits) for bits in choices)
         return F.expr(f"array({', '.join(f'{mask}L' for mask in masks)})")
 
     index = items.select("*", F.posexplode(split(F.col("item_fingerprint"))).alias("block", "value"))
@@ -112,7 +114,7 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int
     probes = windows.select("*", F.posexplode(split(F.col("fingerprint"))).alias("block", "value"))
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     first_close = F.array_position(F.transform(split(difference), lambda part: F.bit_count(part) <= slack), True) - 1
-    pairs = attach(probes, index, ["size", "block", "value"], "inner")
+    pairs = join_index(probes, index, ["size", "block", "value"])
     return pairs.where((F.bit_count(difference) <= radius) & (F.col("block") == first_close)).drop("block", "value")
 
 
@@ -120,16 +122,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, text_colum
     """Rows of `key`, `item_id`, `similarity` and `first_word`, one for each distinct text and item found in it."""
     items = benchmark.select("item_id", _words(text_of("text")).alias("words")).distinct()
     items = items.withColumns({"item": F.xxhash64("item_id", "words"), "size": F.size("words")})
-    items = materialize(items.where(F.col("size") >= overlap.shingle_words).withColumn("print", simhash(F.col("words"))))
+    items = items.where(F.col("size") >= overlap.shingle_words)
+    items = materialize(items.withColumn("item_fingerprint", simhash(F.col("words"))))
     weights = _shingle_weights(items, overlap.shingle_words)
 
     texts = docs.select(content_key(text_of(text_column)).alias("key"), text_of(text_column).alias("text"))
     windows = materialize(_windows(texts, weights, overlap).withColumn("fingerprint", simhash(F.col("words"))))
-    prints = items.select("item", "item_id", "size", F.col("print").alias("item_fingerprint"))
-    close = within_radius(windows, prints, overlap.radius, overlap.blocks)
+    close = within_radius(windows, items.drop("words"), overlap.radius, overlap.blocks)
 
     held = close.select("key", "start", "item", "item_id", _shingles(overlap.shingle_words).alias("shingle"))
-    held = attach(held, weights.drop("size"), ["item", "shingle"], "inner").groupBy("key", "start", "item", "item_id")
+    held = join_index(held, weights.drop("size"), ["item", "shingle"]).groupBy("key", "start", "item", "item_id")
     scored = held.agg((F.sum("weight") / F.max("total")).alias("similarity"))
     verified = scored.where(F.col("similarity") >= overlap.threshold).groupBy("key", "item_id")
     return verified.agg(
@@ -145,7 +147,8 @@ def _words(text: Column) -> Column:
 def _shingles(width: int) -> Column:
     """One row for each distinct shingle of `words`, which has at least `width` of them."""
     starts = F.sequence(F.lit(1), F.size("words") - width + 1)
-    return F.explode(F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))))
+    shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
+    return F.explode(F.array_distinct(shingles))
 
 
 def _shingle_weights(items: DataFrame, width: int) -> DataFrame:
@@ -160,21 +163,21 @@ def _windows(texts: DataFrame, weights: DataFrame, overlap: Overlap) -> DataFram
     """The `key`, `size`, `start` and `words` of every window with enough shingles of items of its size."""
     width = overlap.shingle_words
     fewest = F.greatest(F.floor(overlap.threshold * F.max("total") / F.max("weight")), F.lit(1)).cast("int")
-    needed = weights.groupBy("item", "size").agg(fewest.alias("fewest")).groupBy("size").agg(F.min("fewest").alias("needed"))
+    needed = weights.groupBy("item", "size").agg(fewest.alias("fewest"))
+    needed = needed.groupBy("size").agg(F.min("fewest").alias("needed"))
     known = weights.select(F.xxhash64(F.split("shingle", " ")).alias("hash"), "size").distinct().join(needed, "size")
 
     words = texts.select("key", _words(F.col("text")).alias("words"))
     # An outer explode, since a plain one makes Spark split every text again to filter out empty arrays.
     places = F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0))))
-    shingles = words.withColumn("place", places).select(
-        "key", "place", F.size("words").alias("length"), F.xxhash64(F.slice("words", F.col("place") + 1, width)).alias("hash")
-    )
-    hits = attach(shingles, known, ["hash"], "inner").groupBy("key", "length", "size", "needed")
+    shingle = F.xxhash64(F.slice("words", F.col("place") + 1, width)).alias("hash")
+    shingles = words.withColumn("place", places).select("key", "place", F.size("words").alias("length"), shingle)
+    hits = join_index(shingles, known, ["hash"]).groupBy("key", "length", "size", "needed")
     hits = hits.agg(F.sort_array(F.collect_set("place")).alias("places")).where(F.size("places") >= F.col("needed"))
     ranges = hits.select("key", "size", F.inline(_start_ranges(width))).where("first <= last").groupBy("key")
     ranges = ranges.agg(F.collect_list(F.struct("size", "first", "last")).alias("ranges"))
 
-    suspects = attach(texts, ranges, ["key"], "inner", entries=F.size("ranges")).dropDuplicates(["key"])
+    suspects = attach(texts, ranges, ["key"], "inner").dropDuplicates(["key"])
     suspects = suspects.withColumn("words", _words(F.col("text"))).select("key", "words", F.inline("ranges"))
     windows = suspects.withColumn("start", F.explode(F.sequence("first", "last")))
     return windows.select("key", "size", "start", F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import concat, lookup
 from tallylake.sources.scratch import materialize
 
-BROADCAST_SETTING = "spark.tallylake.broadcastEntries"
-_BROADCAST_ENTRIES = 500_000
+BROADCAST_SETTING = "spark.tallylake.broadcastRows"
+_BROADCAST_ROWS = 500_000
+_FILTER_WORDS = 1 << 18
 _SCAN_CHUNK = 128
 
 
@@ -26,7 +28,8 @@ def content_key(value: Column) -> Column:
     Operators join their findings back on it instead of on an id. Copies are then worked on once, and
     null or repeated ids cannot mix documents up.
     """
-    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
+    # Were it nullable, Spark would compute it a second time to filter out nulls ahead of a join.
+    return F.coalesce(F.unhex(F.substring(F.sha2(value, 256), 1, 32)), F.lit(b""))
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -34,21 +37,40 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
 
 
-def attach(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", entries: Column | None = None
-) -> DataFrame:
-    """Join a large table to findings about it, without shuffling the large one if the findings are few.
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows whose keys may be in `table` and those whose keys are not.
 
-    `table` is stored and measured first; `entries` says how many small values a row of it holds. Up
-    to `spark.tallylake.broadcastEntries` (500,000) it is broadcast. Beyond that both sides are
-    shuffled, in a form that lets adaptive execution split a hot key.
+    The test is a Bloom filter of a fixed 2 MB, with three bits per key in one word. Beyond some ten
+    million keys it lets more and more rows through, which costs time and never a row.
     """
-    stored = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_ENTRIES)))
-    size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
-    if size <= limit:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return lookup(rows, stored, keys, how)
+
+    def place(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_hash", F.xxhash64(*keys)).withColumn("_word", F.pmod("_hash", F.lit(_FILTER_WORDS)))
+
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52)))
+    words = place(table).groupBy("_word").agg(F.bit_or(bits).alias("_mask"))
+    tested = place(rows).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_mask").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
+
+
+def attach(rows: DataFrame, findings: DataFrame, keys: Sequence[str], how: Literal["inner", "left"]) -> DataFrame:
+    """Join a large table to findings about some of its rows. Only rows that pass the `sieve` are shuffled."""
+    findings = materialize(findings)
+    suspects, others = sieve(rows, findings, keys)
+    joined = lookup(suspects, findings, keys, how)
+    return concat([joined, others]) if how == "left" else joined
+
+
+def join_index(rows: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join to a table of narrow rows that is small for most corpora, such as a benchmark's.
+
+    It is counted, and broadcast if it has at most `spark.tallylake.broadcastRows` (500,000) rows.
+    """
+    index = materialize(index)
+    if index.count() <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_ROWS))):
+        return rows.join(F.broadcast(index), list(keys))
+    return attach(rows, index, keys, "inner")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallylake.llm.batches import Words, map_texts
-from tallylake.llm.frames import attach, content_key, let, packed, text_of
+from tallylake.llm.frames import attach, content_key, join_index, let, packed, text_of
 from tallylake.operators.joins import lookup
 from tallylake.sources.scratch import materialize
 
@@ -88,8 +88,7 @@ def clean_documents(
     verdicts = _verdicts(docs, rules, F.lit(0), text_column, host_column)
     changes = verdicts.where(~F.col("kept") | F.col("boilerplate").isNotNull())
     changes = changes.select("key", "kept", F.when(F.col("kept"), F.col("boilerplate")).alias("boilerplate")).distinct()
-    entries = F.coalesce(F.array_size("boilerplate"), F.lit(1))
-    rows = attach(packed(docs, key=_document_key(text_column, host_column)), changes, ["key"], entries=entries)
+    rows = attach(packed(docs, key=_document_key(text_column, host_column)), changes, ["key"], "left")
 
     text = F.col("row")[text_column]
     cleaned = F.when(F.col("boilerplate").isNull(), text).otherwise(_without_lines(text, F.col("boilerplate")))
@@ -121,7 +120,7 @@ def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     shared = lookup(counts.count().where(F.col("count") > rules.max_line_documents), hosts, ["host"])
     frequent = shared.where(F.col("count") > rules.max_line_share * F.col("host_documents")).select("host", "line")
 
-    found = attach(distinct.select("key", "host", F.inline("lines")), frequent, ["host", "line"], "left_semi")
+    found = join_index(distinct.select("key", "host", F.inline("lines")), frequent, ["host", "line"])
     return found.groupBy("key").agg(
         F.sort_array(F.collect_list("line_no")).alias("boilerplate"), F.sum("words").alias("n_boilerplate_words")
     )

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import map_texts
-from tallylake.llm.frames import attach, content_key, packed, text_of
+from tallylake.llm.frames import attach, content_key, packed, sieve, text_of
 from tallylake.llm.sketches import Similarity, band_keys, shingle_hashes
 from tallylake.operators.components import connected_components
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import concat, lookup
 from tallylake.sources.scratch import materialize
 
 
@@ -51,18 +51,22 @@ def drop_near_duplicates(
 
     A tie between rows with the same id is settled by a hash of their content.
     """
-    kept = _classes(docs, similarity, id_column, text_column).where("kept")
-    winners = kept.groupBy("group", "id").agg(F.min("key").alias("key"))
-    winners = winners.select(_row_key(F.col("id"), F.col("key")).alias("row_key"))
+    classes = materialize(_classes(docs, similarity, id_column, text_column)).where(F.col("class_rows") > 1)
+    winners = classes.where("kept").groupBy("group", "id").agg(F.min("key").alias("key"))
+    winners = winners.select(_row_key(F.col("id")).alias("row_key"), F.lit(True).alias("wins"))
+    contested = classes.select(_row_key(F.col("id")).alias("row_key")).distinct().join(winners, "row_key", "left")
 
-    rows = packed(docs, row_key=_row_key(F.col(id_column), content_key(text_of(text_column))))
+    rows = packed(docs, id=F.col(id_column), key=content_key(text_of(text_column)))
+    suspects, unique = sieve(rows, classes, ["key"])
     tie_break = F.xxhash64(F.col("row").dropFields(f"`{text_column}`").cast("string"))
-    rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy("row_key").orderBy(tie_break)))
-    return rows.where(F.col("rank") == 1).join(materialize(winners), "row_key", "left_semi").select("row.*")
+    suspects = suspects.withColumn("row_key", _row_key(F.col("id")))
+    suspects = suspects.withColumn("rank", F.row_number().over(Window.partitionBy("row_key").orderBy(tie_break)))
+    staying = suspects.where(F.col("rank") == 1).join(contested.fillna({"wins": False}), "row_key", "left")
+    return concat([staying.where(F.coalesce("wins", F.lit(True))), unique]).select("row.*")
 
 
-def _row_key(row_id: Column, key: Column) -> Column:
-    return F.concat(key, F.coalesce(row_id.cast("string"), F.lit("")).cast("binary"))
+def _row_key(row_id: Column) -> Column:
+    return F.concat("key", F.coalesce(row_id.cast("string"), F.lit("")).cast("binary"))
 
 
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
@@ -71,26 +75,27 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
     sketches = map_texts(texts, partial(band_keys, similarity=similarity), "n_shingles long, buckets array<long>")
     sketches = materialize(sketches)
     members = _shared_buckets(sketches)
-    involved = attach(texts.drop("id"), members.select("key").distinct(), ["key"], "left_semi")
-    involved = materialize(involved.dropDuplicates(["key"]))
+    involved = materialize(sieve(texts.drop("id"), members, ["key"])[0])
 
     around_pivots = _merges(_confirmed(_pivot_pairs(members), involved, similarity))
     unsettled = materialize(_unsettled(_merged(members.withColumn("group", F.col("key")), around_pivots)))
     rows = _merged(sketches.select("id", "key", "n_shingles", F.col("key").alias("group")), around_pivots)
     if not unsettled.isEmpty():
-        pairs = _rare_shingle_pairs(unsettled.join(involved, "key"), similarity)
+        pairs = _rare_shingle_pairs(unsettled.join(_texts_of(unsettled, "key", involved), "key"), similarity)
         rows = _merged(rows, _merges(_confirmed(pairs, involved, similarity).select("group", "other_group")))
 
-    rows = lookup(rows, rows.groupBy("group").agg(F.min("id").alias("first_id")), ["group"])
+    classes = rows.groupBy("group").agg(F.min("id").alias("first_id"), F.count("*").alias("class_rows"))
+    rows = lookup(rows, classes, ["group"])
     component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("id"))
     return rows.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("id"))})
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """A row of `bucket`, `key` and `bucket_size` for each distinct text in a bucket with company."""
-    members = sketches.select("key", "buckets").dropDuplicates(["key"]).select("key", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-    return materialize(attach(members, shared, ["bucket"], "inner"))
+    bucket = F.explode("buckets").alias("bucket")
+    sizes = sketches.select("key", "buckets").distinct().select(bucket).groupBy("bucket")
+    shared = sizes.agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
+    return materialize(attach(sketches.select("key", bucket), shared, ["bucket"], "inner").distinct())
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -143,20 +148,28 @@ def _rare_shingle_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `key` and `other` whose full sets of shingles, compared as words, are alike."""
+    pairs = materialize(pairs)
     names = pairs.columns
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=2)(similarity.shingles)
         for batch in batches:
-            both = zip(batch["text"], batch["other_text"], strict=True)
+            both = zip(batch["key_text"], batch["other_text"], strict=True)
             alike = [similarity.alike(shingles(one.as_py()), shingles(other.as_py())) for one, other in both]
             yield batch.select(names).filter(pa.array(alike, pa.bool_()))
 
-    encoded = texts.select("key", F.col("text").cast("binary"))
-    loaded = lookup(lookup(pairs, encoded, ["key"], "inner"), encoded.toDF("other", "other_text"), ["other"], "inner")
+    loaded = pairs
+    for side in ("key", "other"):
+        encoded = _texts_of(pairs, side, texts).select(side, F.col("text").cast("binary").alias(f"{side}_text"))
+        loaded = lookup(loaded, encoded, [side], "inner")
     return loaded.mapInArrow(confirm, pairs.schema.toNullable())
 
 
+def _texts_of(rows: DataFrame, column: str, texts: DataFrame) -> DataFrame:
+    """One copy of each text whose key is in a column of `rows`, and of a few others."""
+    return sieve(texts.withColumnRenamed("key", column), rows, [column])[0].dropDuplicates([column])
+
+
 def _merges(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).toDF("group", "merged"))
 

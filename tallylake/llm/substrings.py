@@ -70,7 +70,7 @@ def remove_repeats(
     ranges = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
     runs = ranges.select("key", _merge(F.col("ranges")).alias("removed"))
     removed, text = F.col("removed"), F.col("text")
-    return attach(texts, runs, ["key"], entries=F.size(removed)).select(
+    return attach(texts, runs, ["key"], "left").select(
         F.col("id").alias(id_column),
         F.length(text).cast("long").alias("n_bytes"),
         F.coalesce(removed, F.array()).alias("removed"),
@@ -104,14 +104,14 @@ def _shared_stretches(texts: DataFrame, window: int, anchor_size: int) -> DataFr
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int"))
     shared = stretches.groupBy("anchor").agg(occurrences.alias("n")).where(F.col("n") > 1).select("anchor")
 
-    wanted = attach(stretches, shared, ["anchor"], "left_semi").groupBy("key")
+    wanted = attach(stretches, shared, ["anchor"], "inner").groupBy("key")
     wanted = wanted.agg(F.collect_set(F.struct("start", "size", "anchor")).alias("wanted"))
 
     def cut_out(whole: Column) -> Column:
         in_order = F.sort_array("wanted")
         return F.transform(in_order, lambda one: one.withField("text", F.substr(whole, one["start"] + 1, one["size"])))
 
-    cut = attach(texts, wanted, ["key"], "inner", entries=F.size("wanted"))
+    cut = attach(texts, wanted, ["key"], "inner")
     cut = cut.select("key", "copies", F.inline_outer(let(F.col("text"), cut_out)))
     return materialize(cut.withColumn("stretch", content_key(F.col("text"))))
 
@@ -155,8 +155,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _sort_shards(stretches: DataFrame, window: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for part in slices(batches) for row in part.to_pylist())
         shard, size = [], 0
-        for _, same_anchor in groupby((row for part in slices(batches) for row in part.to_pylist()), itemgetter("anchor")):
+        for _, same_anchor in groupby(rows, itemgetter("anchor")):
             if size >= _SHARD_BYTES:
                 yield _search_shard(shard, window)
                 shard, size = [], 0

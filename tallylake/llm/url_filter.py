@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.frames import attach, text_of
+from tallylake.llm.frames import join_index, text_of
 from tallylake.operators.joins import lookup
 from tallylake.sources.scratch import materialize
 
@@ -146,5 +146,5 @@ def _frequent_combinations(tokens: DataFrame, statistics: DataFrame, least: floa
 def _matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Join each row to the rules whose `tokens` are all among those it has `held`."""
     index = rules.withColumn("token", F.col("tokens")[0])
-    listed = attach(rows.withColumn("token", F.explode_outer("held")), index, ["token"], "inner", F.size("tokens"))
+    listed = join_index(rows.withColumn("token", F.explode_outer("held")), index, ["token"])
     return listed.where(F.forall("tokens", lambda token: F.array_contains("held", token))).drop("token")
