@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import map_texts, mix, slices
-from tallylake.llm.frames import attach, content_key, let, running, text_of
+from tallylake.llm.frames import attach, content_key, let, running, sieve, text_of
 from tallylake.llm.suffix_array import SuffixSorter
 from tallylake.operators.joins import lookup
 from tallylake.sources.scratch import materialize
@@ -66,9 +66,7 @@ def remove_repeats(
     shorter = (min(_FIRST_ANCHOR, min_bytes // 2), min_bytes - _SECOND_ANCHOR_SLACK)
     anchors = sorted({min_bytes, *(size for size in shorter if size >= _WORD)})
 
-    ranges = _repeats(texts.select("key", "text", F.lit(1).alias("copies")), min_bytes, anchors, max_anchor_stretches)
-    ranges = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-    runs = ranges.select("key", _merge(F.col("ranges")).alias("removed"))
+    runs = _repeats(texts.select("key", "text", F.lit(1).alias("copies")), min_bytes, anchors, max_anchor_stretches)
     removed, text = F.col("removed"), F.col("text")
     return attach(texts, runs, ["key"], "left").select(
         F.col("id").alias(id_column),
@@ -79,22 +77,26 @@ def remove_repeats(
 
 
 def _repeats(texts: DataFrame, window: int, anchors: Sequence[int], crowd: int) -> DataFrame:
-    """The `key`, `start` and `end` of byte ranges that repeated windows cover in texts with so many `copies`."""
+    """For texts that stand for so many `copies`: the `key` of each that has repeats, and the runs to be `removed`."""
     cut = _shared_stretches(texts, window, anchors[0])
-    distinct = materialize(cut.groupBy("anchor", "stretch", "text").agg(F.sum("copies").alias("copies")))
-    distinct = distinct.withColumnRenamed("stretch", "key")
-
-    crowded = materialize(distinct.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
-    if len(anchors) == 1 or crowded.isEmpty():
-        found = _sort_shards(distinct, window)
+    variety = cut.groupBy("anchor").agg(F.count_distinct("stretch").alias("stretches"))
+    crowded = materialize(variety.where(F.col("stretches") > crowd)) if len(anchors) > 1 else None
+    if crowded is None or crowded.isEmpty():
+        found = _sort_shards(_distinct(cut), window)
     else:
-        again = materialize(distinct.join(crowded, "anchor", "left_semi").drop("anchor"))
-        found = _sort_shards(distinct.join(crowded, "anchor", "left_anti"), window)
-        found = found.unionByName(_repeats(again, window, anchors[1:], crowd))
+        again, calm = map(_distinct, sieve(cut, crowded, ["anchor"]))
+        finer = _repeats(materialize(again.drop("anchor")), window, anchors[1:], crowd)
+        found = _sort_shards(calm, window).unionByName(finer.select("key", F.inline("removed")))
 
     places = cut.select("key", "stretch", F.col("start").alias("offset"))
     placed = lookup(places, found.withColumnRenamed("key", "stretch"), ["stretch"], "inner")
-    return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    moved = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    ranges = placed.groupBy("key").agg(F.sort_array(F.collect_set(moved)).alias("ranges"))
+    return ranges.select("key", _merge(F.col("ranges")).alias("removed"))
+
+
+def _distinct(cut: DataFrame) -> DataFrame:
+    return cut.groupBy("anchor", F.col("stretch").alias("key"), "text").agg(F.sum("copies").alias("copies"))
 
 
 def _shared_stretches(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
