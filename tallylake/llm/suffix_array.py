@@ -44,7 +44,7 @@ class SuffixSorter:
         With each part comes whether each suffix begins with the same period of text as the one before.
         Suffixes with the same first eight bytes are always in the same part.
         """
-        heads = self._prefixes(suffixes, 8).view(">u8").astype(np.uint64)
+        heads = self._heads(suffixes)
         sample = np.sort(heads[:: max(1, size // _SAMPLES_PER_BUCKET)])
         splitters = np.unique(sample[:: min(size, _SAMPLES_PER_BUCKET)])
         numbers = np.searchsorted(splitters, heads, side="right")
@@ -69,11 +69,16 @@ class SuffixSorter:
     def _prefixes(self, positions: np.ndarray, length: int) -> np.ndarray:
         return sliding_window_view(self._bytes, length).view(f"S{length}")[positions, 0]
 
+    def _heads(self, positions: np.ndarray) -> np.ndarray:
+        return self._prefixes(positions, 8).view(">u8").astype(np.uint64)
+
     def _sort_by_period(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        prefixes = self._prefixes(positions, self._period)
+        """Sorting by eight bytes as numbers first leaves the slow sort of strings an almost ordered input."""
+        roughly = np.argsort(self._heads(positions))
+        prefixes = self._prefixes(positions[roughly], self._period)
         order = np.argsort(prefixes, kind="stable")
         prefixes = prefixes[order]
-        return order, np.append(False, prefixes[1:] == prefixes[:-1])
+        return roughly[order], np.append(False, prefixes[1:] == prefixes[:-1])
 
     def _rank_sample(self) -> np.ndarray:
         """Rank the suffixes on the cover by their first period, then by doubling the periods compared."""
