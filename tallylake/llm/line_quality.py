@@ -45,7 +45,7 @@ class QualityRules:
     max_line_share: float = 0.002
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_left_percent: int = 30
+    min_left_percent: int = 50
 
 
 def judge_documents(
