@@ -45,8 +45,9 @@ SELECT date, subsidiary, round(COLUMNS(* EXCLUDE (date, subsidiary)), 2) FROM su
 """
 
 BEST_SELLING_PRODUCTS = f"""
-SELECT *, row_number() OVER (PARTITION BY release_month, subsidiary ORDER BY gmv DESC, product_id)::INTEGER
-          AS product_rank
+SELECT release_month, subsidiary,
+       row_number() OVER (PARTITION BY release_month, subsidiary ORDER BY gmv DESC, product_id)::INTEGER
+       AS product_rank, product_id, purchases, gmv
 FROM (
     SELECT strftime(release_date, '%Y%m')::BIGINT AS release_month, subsidiary, product_id, count(*) AS purchases,
            round(coalesce(sum(purchase_total_value), 0), 2) AS gmv

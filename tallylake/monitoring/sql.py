@@ -111,8 +111,9 @@ WITH daily AS (
            coalesce(a.amount, 0) AS gmv, coalesce(b.amount, 0) AS previous_gmv
     FROM daily a FULL JOIN daily b ON a.date = b.date + 7 AND a.producer_id IS NOT DISTINCT FROM b.producer_id
 )
-SELECT *, row_number() OVER (PARTITION BY date ORDER BY round(abs(gmv - previous_gmv) * 100) DESC, producer_id)::INTEGER
-          AS driver_rank
+SELECT date,
+       row_number() OVER (PARTITION BY date ORDER BY round(abs(gmv - previous_gmv) * 100) DESC, producer_id)::INTEGER
+       AS driver_rank, producer_id, gmv, previous_gmv
 FROM paired
 WHERE date BETWEEN DATE '2026-01-08' AND DATE '2026-03-31' AND gmv <> previous_gmv
 QUALIFY driver_rank <= 5
