@@ -40,8 +40,8 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Without shuffling them, the rows whose keys may be in `table` and those whose keys are not.
 
-    The test is a Bloom filter of a fixed 2 MB, with three bits per key in one word. Beyond some ten
-    million keys it lets more and more rows through, which costs time and never a row.
+    The test is a Bloom filter with three bits per key in one of 262,144 words, which bounds its broadcast.
+    Beyond a few million keys it lets more and more rows through, which costs time and never a row.
     """
 
     def place(frame: DataFrame) -> DataFrame:

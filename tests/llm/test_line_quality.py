@@ -5,7 +5,8 @@ from collections import Counter
 
 from tallylake.llm.line_quality import QualityRules, clean_documents, judge_documents
 from tallylake.llm.queries import document_quality
-from tests.compare import assert_rows
+from tallylake.llm.sql import DOCUMENT_VERDICTS
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import documents, sample, sentence
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -33,7 +34,7 @@ def test_measures_of_odd_rows(spark):
 
 
 def test_boilerplate_is_counted_per_host_and_distinct_document(spark, either_join):
-    rules = QualityRules(max_line_documents=2, min_words=3, min_left_percent=50)
+    rules = QualityRules(max_line_documents=2, min_words=3)
     rows = [
         (1, "Page 1 footer\nown words one\n\npage 1 footer\nand three more", None, "a"),
         (2, "own words two\nPAGE  2 footer ", None, "a"),
@@ -72,5 +73,4 @@ def test_sample_documents(spark, medium_dir):
     result = document_quality(spark, medium_dir)
     rows = sample(medium_dir, "documents", "doc_id", "text")
     assert_rows(result.select(*BASE), [plain_measures(*row) for row in rows])
-    assert result.where("base_failed AND kept").isEmpty()
-    assert result.where("NOT base_failed AND NOT kept AND n_boilerplate_lines = 0").isEmpty()
+    assert_matches_sql(result, DOCUMENT_VERDICTS, medium_dir)

@@ -11,8 +11,9 @@ import pytest
 from tallylake.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tallylake.llm.queries import near_duplicate_classes
 from tallylake.llm.sketches import Similarity, shingle_hashes, sketch
-from tests.compare import assert_rows
-from tests.llm.corpus import documents, prose, sample, sentence
+from tallylake.llm.sql import CLASSES_OF_ALIKE_DOCUMENTS
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpus import documents, prose, sentence
 
 
 class OneBucket(Similarity):
@@ -90,6 +91,5 @@ def test_empty_tables(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_sample_documents(spark, small_dir):
-    expected = plain_classes(sample(small_dir, "documents", "doc_id", "text"), 3, 85)
-    assert_rows(near_duplicate_classes(spark, small_dir), expected)
+def test_sample_documents(spark, medium_dir):
+    assert_matches_sql(near_duplicate_classes(spark, medium_dir), CLASSES_OF_ALIKE_DOCUMENTS, medium_dir)
