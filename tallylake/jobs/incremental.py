@@ -20,7 +20,7 @@ from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, ITEM, PURCHASE, TEXT, Bronze
 from tallylake.functions.logic import all_present
 from tallylake.jobs.state import SALES_FEEDS, broadcast_if_few, of_purchases, state_table, upsert_feeds
 from tallylake.operators.joins import concat, join_null_safe, lookup
-from tallylake.plans.silver import KEYED_SILVER_SCHEMA, VersionPolicy, build_silver
+from tallylake.plans.silver import KEYED_SILVER_SCHEMA, VersionPolicy, build_silver, join_current
 from tallylake.quality.rules import FAILED_RULES, failed_rules, silver_rules
 from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
@@ -98,13 +98,11 @@ class SilverStore:
             raise ValueError(f"merge {run} has not completed")
         return self._changes.read_batch(run)
 
-    def merge(
-        self, batch: Bronze, follow: Callable[[Snapshot, DataFrame, DataFrame], None] | None = None, **details: Any
-    ) -> int:
+    def merge(self, batch: Bronze, follow: Callable[[Snapshot, DataFrame], None] | None = None, **details: Any) -> int:
         """Merge a batch, record the run with `details` and return its number.
 
-        `follow` gets the old and new silver rows of the affected purchases. What it writes to the
-        snapshot is committed together with silver.
+        `follow` gets the silver rows of the affected purchases as they were (`sign` -1) and as they are
+        now (`sign` 1). What it writes to the snapshot is committed together with silver.
         """
         snapshot = Snapshot(self.spark, self.root)
         settings = {"by_lifecycle": self.by_lifecycle, "validate": self.validate}
@@ -115,14 +113,16 @@ class SilverStore:
         policy = VersionPolicy(by_lifecycle=self.by_lifecycle)
         appended = upsert_feeds(snapshot, batch.by_feed(), policy)
         scope = self._scope(snapshot, *appended)
-        state = _state_of(snapshot, scope) if snapshot.next_run > 1 else Bronze(*(part.rows for part in appended))
-        old = of_purchases(_SILVER.read(snapshot, scope.months), scope.keys)
-        rebuilt = build_silver(state, policy)
+        if snapshot.next_run == 1:
+            rebuilt = join_current(Bronze(*(part.rows for part in appended)))
+        else:
+            rebuilt = build_silver(_state_of(snapshot, scope), policy)
+        old = of_purchases(_SILVER.read(snapshot, scope.months), scope.keys) if self.track_changes or follow else None
         new = self._sort_out(snapshot, scope, rebuilt) if self.validate else _SILVER.update(snapshot, rebuilt)
         if self.track_changes:
             self._changes.write(silver_changes(old, new), snapshot.next_run)
         if follow:
-            follow(snapshot, old, new)
+            follow(snapshot, concat([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))]))
         return snapshot.commit(**settings, month_links=sorted(scope.links), **details)
 
     @property
@@ -131,15 +131,20 @@ class SilverStore:
 
     def _scope(self, snapshot: Snapshot, purchases: Appended, items: Appended, extra_info: Appended) -> _Scope:
         """The purchases that the batch mentions, and the earlier ones whose item it mentions."""
-        links = set(map(tuple, snapshot.last_run.get("month_links", ())))
+        month = storage_month(PURCHASE.partition)
+        link = F.when(all_present(*ITEM.key), F.struct(month, storage_month(ITEM.partition)))
+        if snapshot.next_run == 1:
+            pairs = purchases.rows.agg(F.collect_set(link)).first()[0]
+            return _Scope(purchases.rows, purchases.count, purchases.months, set(map(tuple, pairs)))
+
+        links = set(map(tuple, snapshot.last_run["month_links"]))
         mentions = [purchases.rows, extra_info.rows]
         if exposed := {month for month, item_month in links if item_month in items.months}:
             item_keys = broadcast_if_few(items.rows.select(*ITEM.key), items.count)
             earlier = snapshot.read_committed(state_table(PURCHASE), exposed)
             mentions.append(lookup(earlier, item_keys, ITEM.key, "left_semi"))
 
-        month, seen = storage_month(PURCHASE.partition), Observation()
-        link = F.when(all_present(*ITEM.key), F.struct(month, storage_month(ITEM.partition)))
+        seen = Observation()
         figures = F.count("*").alias("count"), F.collect_set(month).alias("months"), F.collect_set(link).alias("links")
         affected = concat(mentions).select(*PURCHASE.key, *ITEM.key).observe(seen, *figures)
         keys, found = staged(affected, f"{self.root}/affected"), seen.get

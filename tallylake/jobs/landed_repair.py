@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.feeds import EXTRA_INFO, PURCHASE, Bronze
+from tallylake.feeds import PURCHASE, Bronze
 from tallylake.jobs.repair import backfill_dates
-from tallylake.jobs.state import SALES_FEEDS, of_purchases, state_table, upsert_feeds, upsert_sales
+from tallylake.jobs.sales_state import changed_sales, released_on, upsert_sales
+from tallylake.jobs.state import SALES_FEEDS
 from tallylake.operators.joins import concat
-from tallylake.plans.silver import current, with_subsidiary
 from tallylake.sources.gold_partitions import GoldFolder, Rewrite
-from tallylake.sources.landing import accepted_lines, rejected_lines
+from tallylake.sources.landing import rejected_lines
 from tallylake.sources.ledger import FileLedger
 from tallylake.sources.snapshots import Snapshot
 
@@ -43,7 +42,8 @@ class LandedRepair:
         """Store the feeds that gold was published from, unless there is a state already."""
         snapshot = Snapshot(self.spark, self.root)
         if snapshot.next_run == 1:
-            upsert_feeds(snapshot, [(PURCHASE, bronze.purchases), (EXTRA_INFO, bronze.extra_info)])
+            wanted = [(feed, rows) for feed, rows in bronze.by_feed() if feed in SALES_FEEDS]
+            upsert_sales(snapshot, concat(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in wanted))
             snapshot.commit()
 
     def run(self, landed: DataFrame) -> Repair:
@@ -56,7 +56,7 @@ class LandedRepair:
         count, lines = self._ledger.take(relevant, snapshot.next_run)
         if count:
             self._ledger.rejects.write(rejected_lines(lines), snapshot.next_run)
-            versions = concat(upsert_sales(snapshot, *(accepted_lines(lines, feed) for feed in SALES_FEEDS)))
+            versions = changed_sales(snapshot, upsert_sales(snapshot, lines.where(F.col("reason").isNull())))
             touching = versions.where(F.col("release_date").isin(*self.gold.published()))
             touched = touching.select("release_date", *PURCHASE.key).distinct().groupBy("release_date").count()
             pending.update({day.isoformat(): purchases for day, purchases in touched.collect()})
@@ -64,13 +64,6 @@ class LandedRepair:
             snapshot = Snapshot(self.spark, self.root)
 
         dates = list(map(date.fromisoformat, pending))
-        rewrite = asdict(backfill_dates(_released_on(snapshot, dates), self.gold.path, dates))
+        rewrite = asdict(backfill_dates(released_on(snapshot, dates), self.gold.path, dates))
         snapshot.commit(**rewrite)
         return Repair(**rewrite, touched_purchases=dict(sorted(pending.items())))
-
-
-def _released_on(snapshot: Snapshot, dates: Collection[date]) -> DataFrame:
-    """The current rows, with their subsidiary, of the purchases that have a version released on one of the dates."""
-    keys = snapshot.read(state_table(PURCHASE)).where(F.col("release_date").isin(*dates))
-    stored = (current(of_purchases(snapshot.read(state_table(feed)), keys), feed) for feed in SALES_FEEDS)
-    return with_subsidiary(*stored)

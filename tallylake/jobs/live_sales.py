@@ -22,12 +22,11 @@ _SALES = MonthlyTable(
 )
 
 
-def adjust_sales(snapshot: Snapshot, old: DataFrame, new: DataFrame, period: Period | None = None) -> None:
-    """Take back the `old` rows of some purchases and count their `new` ones. Emptied groups are removed.
+def adjust_sales(snapshot: Snapshot, signed: DataFrame, period: Period | None = None) -> None:
+    """Count the purchases with `sign` 1 and take back those with -1. Emptied groups are removed.
 
     The rows are those of silver; without the item columns, units stay unknown.
     """
-    signed = concat([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
     sign, amount = F.col("sign").cast(LONG), F.col("purchase_total_value")
     quantity = F.col("item_quantity") if "item_quantity" in signed.columns else F.lit(None)
     ordinary = F.abs(amount) <= _LARGEST_SUMMED_AMOUNT

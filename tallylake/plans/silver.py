@@ -90,11 +90,17 @@ def with_item(purchases: DataFrame, items: DataFrame, how: str = "left") -> Data
 
 
 def build_silver(bronze: Bronze, policy: VersionPolicy = NEWEST_ARRIVAL) -> DataFrame:
-    """Silver from the raw feeds. Each feed is reduced on its own, and newest is joined to newest.
+    """Silver from the raw feeds. Each feed is reduced on its own, and newest is joined to newest."""
+    purchases = current_purchases(bronze.purchases, policy)
+    return join_current(Bronze(purchases, current(bronze.items, ITEM), current(bronze.extra_info, EXTRA_INFO)))
+
+
+def join_current(state: Bronze) -> DataFrame:
+    """Silver from feeds that hold one row per record.
 
     Extra info is joined first, as it shares the purchase key and so needs no further shuffle.
     """
-    joined = with_item(purchases_by_subsidiary(bronze, policy), current(bronze.items, ITEM))
+    joined = with_item(with_subsidiary(state.purchases, state.extra_info), state.items)
     return joined.select(*KEYED_SILVER_SCHEMA.names)
 
 

@@ -205,14 +205,18 @@ def _worth_splitting(spark: SparkSession, uris: list[str], delimiter: str, endin
     large = files.setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
     if len(uris) < spark.sparkContext.defaultParallelism:
         large = min(large, files.setting_in_bytes(spark, "spark.sql.files.openCostInBytes"))
-    lines = spark.read.text(list(map(_as_literal_path, uris)), lineSep=ending)
+    sizes = concurrently(spark, [partial(files.size_of, spark, unquote(uri)) for uri in uris])
+    uris = [uri for uri, size in zip(uris, sizes, strict=True) if size > large]
+    if not uris:
+        return set()
+
     line, field = F.col("value"), rf'(?:"{INSIDE_QUOTES}"|[^"{delimiter}]*+)'
-    record = rf"\A{field}(?:[{delimiter}]{field})*+\z"
+    unfinished = line.contains('"') & ~line.rlike(rf"\A{field}(?:[{delimiter}]{field})*+\z")
     # Spark drops a line of nothing but white space when it splits a file, and only then.
-    whole = F.when(line.contains('"'), line.rlike(record)).otherwise(~line.rlike(r"\A[\x00- ]++\z"))
-    judged = lines.where(F.col("_metadata.file_size") > large).groupBy(F.col("_metadata.file_path").alias("file"))
-    plain = {urlparse(row.file).path for row in judged.agg(F.bool_and(whole).alias("plain")).where("plain").collect()}
-    return {uri for uri in uris if urlparse(uri).path in plain}
+    blank = (F.ascii(line) <= ord(" ")) & line.rlike(r"\A[\x00- ]++\z")
+    lines = spark.read.text(list(map(_as_literal_path, uris)), lineSep=ending).where(unfinished | blank)
+    tangled = {urlparse(file).path for (file,) in lines.select("_metadata.file_path").distinct().collect()}
+    return {uri for uri in uris if urlparse(uri).path not in tangled}
 
 
 def _as_literal_path(uri: str) -> str:

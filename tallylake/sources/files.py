@@ -12,9 +12,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    """A class of the JVM. Asking for its whole name takes one call instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -51,20 +56,20 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
 
 
 def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a folder."""
+    """The bytes in a file or folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def setting_in_bytes(spark: SparkSession, name: str) -> int:
     """A setting such as `128m` as a number."""
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    return _java(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
 
 
 def first_line(spark: SparkSession, path: str) -> str:
     """A file's first line that is not empty, with its carriage return if it has one. The rest is not read."""
     file_system, location = _locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
     stream, start = file_system.open(location), b""
     try:
         if codec := codecs.getCodec(location):

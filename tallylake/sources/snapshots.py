@@ -155,11 +155,11 @@ class Snapshot:
     def _write(self, table: MonthlyTable, rows: DataFrame) -> tuple[dict[int, list[int]], int]:
         """Write each row to the next slot of its month; return the slots that got rows, and the number of rows."""
         following = {month: self._next_slot(table, month) for month in self._slots[table.name]}
-        slot_of = F.map_from_arrays(F.lit(list(following)), F.lit(list(following.values()))).cast("map<long, int>")
+        slot_of = F.expr(f"map({', '.join(f'{month}, {slot}' for month, slot in following.items())})")
         seen = Observation()
         (
             rows.select(*table.schema.names, storage_month(table.partition).alias("month"))
-            .withColumn("slot", F.coalesce(F.try_element_at(slot_of, "month"), F.lit(0)))
+            .withColumn("slot", F.coalesce(F.try_element_at(slot_of.cast("map<long, int>"), "month"), F.lit(0)))
             .observe(seen, F.collect_set("month").alias("months"), F.count("*").alias("rows"))
             .write.partitionBy("month", "slot")
             .mode("overwrite")

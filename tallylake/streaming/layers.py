@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallylake.feeds import BRONZE_FEEDS, Bronze
 from tallylake.jobs.incremental import SilverStore
 from tallylake.jobs.live_sales import adjust_sales, read_sales
-from tallylake.jobs.state import SALES_FEEDS, upsert_sales
+from tallylake.jobs.sales_state import changed_sales, upsert_sales
+from tallylake.jobs.state import SALES_FEEDS
 from tallylake.periods import Period
 from tallylake.sources.batches import BatchTable
 from tallylake.sources.landing import REJECT_SCHEMA, accepted_lines, parse_lines, rejected_lines
@@ -57,9 +58,7 @@ class GoldStream(StreamJob):
         if self._is_committed(batch_id):
             return
         snapshot = Snapshot(self.spark, self.folder)
-        with read_once(batch):
-            old, new = upsert_sales(snapshot, *(rows_of(batch, feed) for feed in SALES_FEEDS))
-        adjust_sales(snapshot, old, new, self.period)
+        adjust_sales(snapshot, changed_sales(snapshot, upsert_sales(snapshot, batch)), self.period)
         snapshot.commit(batch_id=batch_id)
 
     def read(self) -> DataFrame:
