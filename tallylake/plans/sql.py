@@ -111,12 +111,13 @@ PURCHASES_WITH_COUNTED_STATUS = f"{CURRENT_PURCHASES} WHERE purchase_status <> '
 PURCHASES_OF_THE_QUARTER = f"{CURRENT_PURCHASES} WHERE release_date IN {QUARTER_DAYS}"
 
 PURCHASES_WITH_ITEM = f"""
-SELECT p.*, product_id, item_quantity, purchase_value
+SELECT {ITEM_KEY}, p.* EXCLUDE ({ITEM_KEY}), product_id, item_quantity, purchase_value
 FROM {current_purchases()} p LEFT JOIN {current_items()} USING ({ITEM_KEY})
 """
 
 PURCHASES_WITH_SUBSIDIARY = f"""
-SELECT p.*, subsidiary FROM {current_purchases()} p LEFT JOIN {current_extra_info()} USING ({PURCHASE_KEY})
+SELECT {PURCHASE_KEY}, p.* EXCLUDE ({PURCHASE_KEY}), subsidiary
+FROM {current_purchases()} p LEFT JOIN {current_extra_info()} USING ({PURCHASE_KEY})
 """
 
 GOLD_INPUT = f"""

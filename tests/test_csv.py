@@ -100,7 +100,8 @@ def test_types_are_detected_from_every_value_of_every_file(spark, tmp_path):
 
 
 def test_detection_knows_five_types_and_binds_reordered_headers(spark, tmp_path):
-    folder = csv_folder(tmp_path, "id,flag,code,Month\n1,true,12D,2026-03\n", "month,code,flag,id,new\n,7f,false,2,.5\n")
+    texts = "id,flag,code,Month\n1,true,12D,2026-03\n", "month,code,flag,id,new\n,7f,false,2,.5\n"
+    folder = csv_folder(tmp_path, *texts)
     kinds = [("id", 1, "bigint", 2), ("flag", 2, "string", 2), ("code", 3, "string", 2), ("Month", 4, "string", 1)]
     assert_rows(describe_csv(spark, folder), [*kinds, ("new", 5, "double", 1)])
     assert_rows(scan_csv(spark, folder), [(1, "true", "12D", "2026-03", None), (2, "false", "7f", None, 0.5)])
