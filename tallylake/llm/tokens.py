@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ _ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_LENGTH = 40
 _WORDS_PER_CALL = 256
+_MARKER = "~"
 
 
 @dataclass(frozen=True)
@@ -68,14 +70,16 @@ class _Encoder:
     """Turns texts into their ids, as little-endian bytes."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and Spark already runs one task on each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._marker = np.frombuffer(self._encode([_MARKER])[0], _ID)
         self._known: dict[str, bytes] = {}
 
     def by_text(self, texts: pa.Array) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+        return self._encode(texts.to_pylist())
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
@@ -91,10 +95,16 @@ class _Encoder:
         return pc.binary_join(per_text, b"").to_pylist()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
-        return [ids[first:end] for first, end in pairwise(bounds.tolist())]
+        """One call for all words, parted by a marker, unless a word's own ids could be taken for it."""
+        [joined] = self._encode([f" {_MARKER} ".join([*words, ""])])
+        markers = np.flatnonzero(np.isin(np.frombuffer(joined, _ID), self._marker)) * _ID.itemsize
+        if len(markers) != len(words):
+            return self._encode(words)
+        return [joined[before + _ID.itemsize : after] for before, after in pairwise([-_ID.itemsize, *markers.tolist()])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
 
 
 @lru_cache(maxsize=1)

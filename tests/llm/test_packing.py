@@ -39,7 +39,7 @@ def loads_of(pieces):
 @pytest.mark.parametrize("by_word", [True, False])
 def test_sequences_hold_exactly_the_tokens_of_odd_rows(spark, by_word):
     texts = [None, "", " \n", "a " * 15, "a " * 16, "It's 42!! ΟΔΟΣ e\u0301 \u0301x İ\u00a0😀\x00"]
-    texts += ["x<|endoftext|> y", "z" * 5000, sentence(1, 3000)]
+    texts += ["x<|endoftext|> ~ y~", "z" * 5000, sentence(1, 3000)]
     rows = [*enumerate(texts), (None, "no id"), (20, "twice"), (20, "twice")]
     vocabulary = Vocabulary(word_vocabulary().path, 1, by_word)
     packed = pack_documents(documents(spark, rows), vocabulary, 16, Search(shard_pieces=6), with_ids=True)
