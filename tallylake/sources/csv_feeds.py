@@ -9,7 +9,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote, urlparse
@@ -22,7 +22,8 @@ from tallylake.feeds import BRONZE_FEEDS, DOUBLE, MOMENT, TEXT, Bronze, Feed, sc
 from tallylake.operators.joins import concat
 from tallylake.session import concurrently
 from tallylake.sources import files
-from tallylake.sources.values import EXPORTED_FORMS, INSIDE_QUOTES, parsed, plain_decimal
+from tallylake.sources.csv_records import misquoted_files, read_records
+from tallylake.sources.values import EXPORTED_FORMS, parsed, plain_decimal, well_quoted
 
 _DIALECT = {
     "header": True,
@@ -32,7 +33,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values hold line breaks is read by a single task, so exports keep files small.
+# Sharing a file among tasks takes a shuffle if its values hold line breaks. That pays only beyond a few
+# splits, and exports keep files smaller.
+_SPLITS_WORTH_A_SHUFFLE = 4
 _ROWS_PER_FILE = 1_000_000
 
 _DELIMITERS = (",", ";", "\t", "|")
@@ -162,13 +165,18 @@ def _read_texts(
         wanted = [places.get(name.lower(), F.lit(None).cast(TEXT)).alias(f"text_{no}") for no, name in enumerate(names)]
         # If Spark detects the line ending itself, it also rewrites that ending inside values.
         ending = "\r\n" if header.endswith("\r") else "\n"
-        split = set(uris) if hints.single_line else _worth_splitting(spark, uris, delimiter, ending)
-        for chosen, whole in [(split, False), (set(uris) - split, True)]:
+        fields = [f"field_{place}" for place in range(len(layout))]
+        by_line, by_quotes = (set(uris), set()) if hints.single_line else _shared_files(spark, uris, delimiter, ending)
+        by_quotes = {uri for uri in by_quotes if not hints.same_header or _header_of(spark, uri) == header}
+        if by_quotes:
+            rows = read_records(_lines(spark, by_quotes, ending), delimiter, ending, len(layout))
+            yield rows.toDF(*fields).select(*wanted)
+        for chosen, whole in [(by_line, False), (set(uris) - by_line - by_quotes, True)]:
             if chosen:
                 reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=not hints.same_header)
                 reader = reader.options(sep=delimiter, lineSep=ending, multiLine=whole)
                 rows = reader.csv(sorted(map(_as_literal_path, chosen)), schema_of(**dict.fromkeys(layout, TEXT)))
-                yield rows.toDF(*(f"field_{place}" for place in range(len(layout)))).select(*wanted)
+                yield rows.toDF(*fields).select(*wanted)
 
 
 def _names(header: str, delimiter: str) -> list[str]:
@@ -183,7 +191,7 @@ def _names(header: str, delimiter: str) -> list[str]:
 def _files_by_header(spark: SparkSession, path: str, hints: CsvHints) -> dict[str, list[str]]:
     """Spark's listing of `path`, grouped by first line. Empty files are left out."""
     uris = sorted(spark.read.text(path).inputFiles())
-    readers = [partial(files.first_line, spark, unquote(uri)) for uri in uris]
+    readers = [partial(_header_of, spark, uri) for uri in uris]
     if hints.same_header:
         headers = [next((header for read in readers if (header := read())), "")] * len(uris)
     else:
@@ -197,26 +205,40 @@ def _files_by_header(spark: SparkSession, path: str, hints: CsvHints) -> dict[st
     return groups
 
 
-def _worth_splitting(spark: SparkSession, uris: list[str], delimiter: str, ending: str) -> set[str]:
-    """The files that are large enough to share among tasks, and in which every line is one whole record.
+def _header_of(spark: SparkSession, uri: str) -> str:
+    return files.first_line(spark, unquote(uri))
+
+
+def _shared_files(spark: SparkSession, uris: list[str], delimiter: str, ending: str) -> tuple[set[str], set[str]]:
+    """The files to share among tasks: those in which every line is one record, and those to read by their quotes.
 
     Only large files are opened for this, and by many tasks each.
     """
-    large = files.setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
+    large = split_bytes = files.setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
     if len(uris) < spark.sparkContext.defaultParallelism:
         large = min(large, files.setting_in_bytes(spark, "spark.sql.files.openCostInBytes"))
-    sizes = concurrently(spark, [partial(files.size_of, spark, unquote(uri)) for uri in uris])
-    uris = [uri for uri, size in zip(uris, sizes, strict=True) if size > large]
-    if not uris:
-        return set()
+    measured = concurrently(spark, [partial(files.size_of, spark, unquote(uri)) for uri in uris])
+    sizes = {uri: size for uri, size in zip(uris, measured, strict=True) if size > large}
+    if not sizes:
+        return set(), set()
+
+    def listed(paths: DataFrame) -> set[str]:
+        found = {urlparse(file).path for (file,) in paths.collect()}
+        return {uri for uri in sizes if urlparse(uri).path in found}
 
-    line, field = F.col("value"), rf'(?:"{INSIDE_QUOTES}"|[^"{delimiter}]*+)'
-    unfinished = line.contains('"') & ~line.rlike(rf"\A{field}(?:[{delimiter}]{field})*+\z")
+    line = F.col("value")
+    unfinished = line.contains('"') & ~well_quoted(line, delimiter)
     # Spark drops a line of nothing but white space when it splits a file, and only then.
     blank = (F.ascii(line) <= ord(" ")) & line.rlike(r"\A[\x00- ]++\z")
-    lines = spark.read.text(list(map(_as_literal_path, uris)), lineSep=ending).where(unfinished | blank)
-    tangled = {urlparse(file).path for (file,) in lines.select("_metadata.file_path").distinct().collect()}
-    return {uri for uri in uris if urlparse(uri).path not in tangled}
+    tangled = listed(_lines(spark, sizes, ending).where(unfinished | blank).select("_metadata.file_path").distinct())
+    huge = {uri for uri in tangled if sizes[uri] > _SPLITS_WORTH_A_SHUFFLE * split_bytes}
+    if huge := {uri for uri in huge if not files.is_compressed(spark, unquote(uri))}:
+        huge -= listed(misquoted_files(_lines(spark, huge, ending), delimiter))
+    return set(sizes) - tangled, huge
+
+
+def _lines(spark: SparkSession, uris: Iterable[str], ending: str) -> DataFrame:
+    return spark.read.text(sorted(map(_as_literal_path, uris)), lineSep=ending)
 
 
 def _as_literal_path(uri: str) -> str:

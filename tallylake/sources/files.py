@@ -66,13 +66,24 @@ def setting_in_bytes(spark: SparkSession, name: str) -> int:
     return _java(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
 
 
+def _codec(spark: SparkSession, path: str):
+    """The Hadoop codec that a file's name calls for, or None."""
+    file_system, location = _locate(spark, path)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    return codecs.getCodec(location)
+
+
+def is_compressed(spark: SparkSession, path: str) -> bool:
+    """Whether Spark decompresses the file as it reads it."""
+    return _codec(spark, path) is not None
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """A file's first line that is not empty, with its carriage return if it has one. The rest is not read."""
     file_system, location = _locate(spark, path)
-    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
     stream, start = file_system.open(location), b""
     try:
-        if codec := codecs.getCodec(location):
+        if codec := _codec(spark, path):
             stream = codec.createInputStream(stream)
         while b"\n" not in start and (more := stream.readNBytes(4096)):
             start = (start + more).removeprefix(BOM_UTF8).lstrip(b"\r\n")

@@ -17,16 +17,13 @@ from tallylake.feeds import BRONZE_FEEDS, LONG, MOMENT, TEXT, Feed, schema_of
 from tallylake.functions.logic import holds
 from tallylake.operators.joins import lookup
 from tallylake.sources.scratch import materialize
-from tallylake.sources.values import EXPORTED_FORMS, INSIDE_QUOTES, PLAIN_FORMS, parsed
+from tallylake.sources.values import EXPORTED_FORMS, INSIDE_QUOTES, PLAIN_FORMS, parsed, split_fields
 
 ORIGIN_SCHEMA = schema_of(file_id=LONG, line_no=LONG)
 REJECT_SCHEMA = schema_of(file_id=LONG, line_no=LONG, feed=TEXT, reason=TEXT, bad_column=TEXT, raw_line=TEXT)
 
 _COLUMN_TYPES = {field.name: field.dataType for feed in BRONZE_FEEDS for field in feed.schema}
 
-_BARE = r'[^",]*+'
-_WELL_FORMED = rf'\A(?:(?:"{INSIDE_QUOTES}"|{_BARE}),)*+\z'
-_FIELD = rf'"?((?<="){INSIDE_QUOTES}|{_BARE})"?,'
 # A well-formed record, whose quoted fields may hold line breaks, or else one line.
 _WHOLE_FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"({_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+|[^\n]*?)(?:\r?\n|\z)"
@@ -82,12 +79,12 @@ def parse_lines(landed: DataFrame, exported: bool = False) -> DataFrame:
         well_shaped &= F.array_min("places") >= 0
     return (
         _line_blocks(landed, exported)
-        .withColumn("names", F.when(F.col("header") != "", _fields(F.col("header"))))
+        .withColumn("names", F.when(F.col("header") != "", split_fields(F.col("header"))))
         .withColumn("places", F.expr(f"array({', '.join(places)})"))
         .select("file_id", "feed", "names", "places", "block", F.posexplode("lines").alias("offset", "line"))
         .withColumn("line_no", F.col("block").cast("long") * _LINES_PER_BLOCK + F.col("offset") + 1)
         .where("line_no > 1 AND line != ''")
-        .withColumn("fields", _once(_fields(F.col("line"))))
+        .withColumn("fields", _once(split_fields(F.col("line"))))
         .selectExpr("*", *texts)
         .selectExpr("*", *values)
         .withColumn("bad_column", _once(F.when(well_shaped, F.get("names", F.expr(f"least({', '.join(unfit)})")))))
@@ -176,13 +173,6 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _fields(line: Column) -> Column:
-    """A line's fields without their enclosing quotes, or null if the quoting is broken."""
-    terminated = F.concat(line, F.lit(","))
-    quoted = F.regexp_extract_all(terminated, F.lit(_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(terminated.rlike(_WELL_FORMED), quoted)
-
-
 def _typed(text: str, kind: DataType, exported: bool) -> str:
     """SQL for the field in the column `text` as a value of its type, or null if it is none."""
     if kind == TEXT:

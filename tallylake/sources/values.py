@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -29,6 +30,20 @@ EXPORTED_FORMS = {
 INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 
+def well_quoted(record: Column, delimiter: str = ",") -> Column:
+    """Whether every field of a record is either enclosed in quotes or free of them."""
+    field = rf'(?:"{INSIDE_QUOTES}"|[^"{delimiter}]*+)'
+    return record.rlike(rf"\A{field}(?:[{delimiter}]{field})*+\z")
+
+
+def split_fields(record: Column, delimiter: str = ",") -> Column:
+    """A record's fields without their enclosing quotes, or null if the quoting is broken."""
+    field = rf'"?((?<="){INSIDE_QUOTES}|[^"{delimiter}]*+)"?[{delimiter}]'
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
+    bare = F.split(record, re.escape(delimiter))
+    return F.when(~record.contains('"'), bare).when(well_quoted(record, delimiter), quoted)
+
+
 def parsed(column: str, kind: DataType, forms: Mapping[DataType, str]) -> str:
     """SQL for a text column as a value of its type, or null if it is none."""
     cast = f"try_cast({column} AS {kind.simpleString()})"

@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tallylake.feeds import DOUBLE, LONG, MOMENT, PURCHASE, TEXT, schema_of
 from tallylake.sources.csv_feeds import (
@@ -32,6 +33,15 @@ def csv_folder(folder, *texts, name="part"):
     return str(folder)
 
 
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.fixture
+def tiny_splits(configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
 def test_an_export_replaces_the_last_and_reads_back_unchanged(spark, request, tmp_path, small_dir, folder):
     bronze = read_bronze(spark, request.getfixturevalue(folder))
@@ -126,16 +136,41 @@ def test_exported_amounts_have_no_exponent_and_pass_the_loader(spark, tmp_path):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize(("note", "split"), [('a,"b"\r\0', True), ("two\r\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, ending, note, split):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+@pytest.mark.parametrize("note", ['a,"b"\r\0', "two\r\nlines"])
+def test_a_large_file_is_split_even_if_a_value_spans_lines(spark, tmp_path, tiny_splits, ending, note):
     quoted = note.replace('"', '""')
-    lines = ["\ufeffid,note", *(f"{n},plain" for n in range(500)), f'500,"{quoted}"', ""]
+    lines = ["﻿id,note", *(f"{n},plain" for n in range(500)), f'500,"{quoted}"', ""]
     rows = read_csv(spark, csv_folder(tmp_path, ending.join(lines)), SCHEMA)
-    assert (rows.rdd.getNumPartitions() > 1) == split
+    assert largest_task(rows) < 250
     assert_rows(rows, [*((n, "plain") for n in range(500)), (500, note)])
 
 
+@pytest.mark.parametrize(("delimiter", "ending"), [(",", "\n"), ("|", "\r\n"), ("\t", "\n")])
+def test_values_may_span_splits_and_look_like_records(spark, tmp_path, tiny_splits, delimiter, ending):
+    header = f"id{delimiter}note"
+    notes = ["".join(text) for text in product(f'"{delimiter}\\\r\n é', repeat=3)]
+    notes += [ending.join(["", header, *[f'7{delimiter}""', "", f"8{delimiter}x"] * 100]), ""]
+    records = [delimiter.join([str(n), '"' + note.replace('"', '""') + '"']) for n, note in enumerate(notes)]
+    text = ending.join(["", header, *records[:100], "", *records[100:]])
+    rows = scan_csv(spark, csv_folder(tmp_path, text, text + ending, name="100% [final]"))
+    assert largest_task(rows) < len(notes)
+    assert_rows(rows, [(n, note or None) for n, note in enumerate(notes)] * 2)
+
+
+@pytest.mark.parametrize("odd", ['1,5" disk\n2,b\n3,8" disk\n', '1,"two\nlines"\n2,"never closed\n'])
+def test_stray_quotes_read_the_same_in_large_and_small_files(spark, request, tmp_path, odd):
+    folder = csv_folder(tmp_path, "id,note\n" + "0,plain\n" * 200 + odd)
+    expected = [tuple(row) for row in read_csv(spark, folder, SCHEMA).collect()]
+    request.getfixturevalue("tiny_splits")
+    assert_rows(read_csv(spark, folder, SCHEMA), expected)
+
+
+def test_a_record_of_the_wrong_width_fails_a_large_file_too(spark, tmp_path, tiny_splits):
+    folder = csv_folder(tmp_path, "id,note\n" + '0,"two\nlines"\n' * 200 + "1,a,b\n")
+    with pytest.raises(SparkRuntimeException, match="expected 2 fields: 1,a,b"):
+        read_csv(spark, folder, SCHEMA).count()
+
+
 def test_compressed_files_bind_by_header_too(spark, tmp_path):
     (tmp_path / "zipped.csv.gz").write_bytes(gzip.compress(b"note,id\na,1\n"))
     assert_rows(read_csv(spark, csv_folder(tmp_path, "id,note\n2,b\n"), SCHEMA), [(1, "a"), (2, "b")])
