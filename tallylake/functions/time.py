@@ -6,7 +6,8 @@ daylight saving time, so nothing here uses them.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,3 +51,9 @@ def in_minutes(interval: Column) -> Column:
 def previous_local_day(utc_time: Column | str, zone: str = BUSINESS_ZONE) -> Column:
     """The last day that was complete in `zone` at a UTC time."""
     return F.date_sub(F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)), 1)
+
+
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column is one of `days`. Unlike `isin`, it takes one call to the JVM however many they are."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)

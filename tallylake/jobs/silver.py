@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallylake.feeds import BRONZE_FEEDS, LONG, Bronze
-from tallylake.functions.time import month_key
+from tallylake.functions.time import month_key, on_days
 from tallylake.jobs.hourly import HourlyMerge
 from tallylake.jobs.incremental import SilverStore
 from tallylake.periods import in_utc
@@ -105,7 +105,7 @@ def read_silver(
 
     silver = _read_months(spark, silver_dir, released_on) if rebuilt else store.read()
     if released_on is not None:
-        silver = silver.where(F.col("release_date").isin(*released_on))
+        silver = silver.where(on_days("release_date", released_on))
     return silver.select(*SILVER_SCHEMA.names)
 
 

@@ -19,6 +19,8 @@ _SETTINGS = {
     # Beyond 2,000 partitions a shuffle reports only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.ui.enabled": "false",
+    # A merge or a stream batch compiles more classes than the default cache holds, and the next one needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

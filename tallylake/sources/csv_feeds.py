@@ -149,10 +149,10 @@ def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
     """
     values = []
     for text, field in zip(texts.columns, schema, strict=True):
-        complaint = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
-        value = F.when(F.isnotnull(text), F.coalesce(F.expr(parsed(text, field.dataType, EXPORTED_FORMS)), complaint))
-        values.append(value.alias(field.name))
-    return texts.select(F.inline(F.array(F.struct(*values))))
+        name = re.sub(r"['\\]", r"\\\g<0>", field.name)
+        value, complaint = parsed(text, field.dataType, EXPORTED_FORMS), f"raise_error('unreadable {name}: ' || {text})"
+        values.append(f"CASE WHEN {text} IS NOT NULL THEN coalesce({value}, {complaint}) END")
+    return texts.selectExpr(f"inline(array(struct({', '.join(values)})))").toDF(*schema.names)
 
 
 def _read_texts(
@@ -212,13 +212,11 @@ def _header_of(spark: SparkSession, uri: str) -> str:
 def _shared_files(spark: SparkSession, uris: list[str], delimiter: str, ending: str) -> tuple[set[str], set[str]]:
     """The files to share among tasks: those in which every line is one record, and those to read by their quotes.
 
-    Only large files are opened for this, and by many tasks each.
+    Only files longer than a split are opened for this, and by many tasks each.
     """
-    large = split_bytes = files.setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
-    if len(uris) < spark.sparkContext.defaultParallelism:
-        large = min(large, files.setting_in_bytes(spark, "spark.sql.files.openCostInBytes"))
+    split_bytes = files.setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
     measured = concurrently(spark, [partial(files.size_of, spark, unquote(uri)) for uri in uris])
-    sizes = {uri: size for uri, size in zip(uris, measured, strict=True) if size > large}
+    sizes = {uri: size for uri, size in zip(uris, measured, strict=True) if size > split_bytes}
     if not sizes:
         return set(), set()
 

@@ -174,3 +174,9 @@ def test_a_record_of_the_wrong_width_fails_a_large_file_too(spark, tmp_path, tin
 def test_compressed_files_bind_by_header_too(spark, tmp_path):
     (tmp_path / "zipped.csv.gz").write_bytes(gzip.compress(b"note,id\na,1\n"))
     assert_rows(read_csv(spark, csv_folder(tmp_path, "id,note\n2,b\n"), SCHEMA), [(1, "a"), (2, "b")])
+
+
+def test_a_column_name_may_hold_quotes_and_backslashes(spark, tmp_path):
+    scanned = scan_csv(spark, csv_folder(tmp_path, "buyer's id,note\\\n1,a\n"))
+    assert scanned.columns == ["buyer's id", "note\\"]
+    assert [tuple(row) for row in scanned.collect()] == [(1, "a")]
