@@ -3,12 +3,17 @@
 FP-growth finds the combinations of tokens that are frequent among unwanted URLs. Each is counted again
 on all labelled URLs and kept as a rule if it has the support and confidence, and no part of it does.
 Rules are matched through an inverted index that lists each under its rarest token.
+
+Spark's FP-growth has no limit on length and would list every subset of what long URLs share. Those URLs
+are mined apart, one token at a time. A combination that is frequent overall has its share of the support
+in one of the two parts (Savasere, Omiecinski and Navathe, 1995), so no rule is lost.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -16,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.frames import join_index, text_of
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import concat, lookup
 from tallylake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -38,8 +43,8 @@ class Mining:
     """What a combination of at most `max_tokens` tokens needs to become a rule.
 
     It is in `min_support` of the unwanted URLs and in `min_count` of them, and `min_confidence` of the
-    labelled URLs that have it are unwanted. FP-growth sees the `basket_tokens` most telling tokens of each
-    URL, since it lists every subset of what long URLs share; all counts are then taken on whole URLs.
+    labelled URLs that have it are unwanted. A URL with more than `basket_tokens` frequent tokens counts
+    as long, which decides how it is mined and changes no result.
     """
 
     min_support: float = 0.005
@@ -48,6 +53,11 @@ class Mining:
     max_tokens: int = 3
     basket_tokens: int = 8
 
+    def __post_init__(self) -> None:
+        shares = self.min_support, self.min_confidence
+        if min(self.min_count, self.max_tokens) < 1 or not all(0 <= share <= 1 for share in shares):
+            raise ValueError("a rule needs a token and a URL, and support and confidence lie between 0 and 1")
+
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased. Empty if there is no `://`."""
@@ -72,12 +82,12 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     examples = labelled.select("url", F.col("unwanted").cast("boolean").cast("int")).dropna().distinct()
     examples = materialize(examples.withColumn("held", url_tokens(F.col("url"))))
     unwanted = examples.where(F.col("unwanted") == 1).count()
-    least = max(mining.min_count, mining.min_support * unwanted)
+    least = max(mining.min_count, math.ceil(mining.min_support * unwanted))
 
     tokens = examples.select("url", "unwanted", F.explode("held").alias("token"))
     statistics = tokens.groupBy("token").agg(F.sum("unwanted").alias("support"), F.count("*").alias("urls"))
     statistics = materialize(statistics.where(F.col("support") >= least))
-    combinations = _frequent_combinations(tokens.where(F.col("unwanted") == 1), statistics, least, mining)
+    combinations = _candidates(tokens.where(F.col("unwanted") == 1), statistics, least, mining)
 
     counted = _matching(examples.drop("url"), combinations).groupBy("tokens")
     counted = counted.agg(F.sum("unwanted").alias("support"), F.avg("unwanted").alias("confidence"))
@@ -129,20 +139,51 @@ def judge_urls(
     )
 
 
-def _frequent_combinations(tokens: DataFrame, statistics: DataFrame, least: float, mining: Mining) -> DataFrame:
-    """The short combinations of `tokens`, rarest first, that FP-growth finds in `least` URLs."""
-    by_merit = F.sort_array(F.collect_list(F.struct(-F.col("support") / F.col("urls"), "token")))["token"]
-    baskets = lookup(tokens, statistics, ["token"], "inner").groupBy("url")
-    baskets = materialize(baskets.agg(F.slice(by_merit, 1, mining.basket_tokens).alias("tokens")).select("tokens"))
-    count = baskets.count()
-    if not count:
-        return baskets
-    frequent = FPGrowth(itemsCol="tokens", minSupport=max(0.0, least - 0.5) / count).fit(baskets).freqItemsets
-    members = frequent.where(F.size("items") <= mining.max_tokens).select("items", F.explode("items").alias("token"))
+def _candidates(tokens: DataFrame, statistics: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """Combinations of `tokens`, rarest first, among which are all rules.
+
+    A token that is a rule by itself is in no longer one, so it stays out of the baskets.
+    """
+    suffices = F.col("support") / F.col("urls") >= mining.min_confidence
+    baskets = lookup(tokens, statistics.where(~suffices), ["token"], "left_semi").groupBy("url")
+    baskets = materialize(baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens")).select("tokens"))
+    alone = statistics.where(suffices).select(F.array("token").alias("items"))
+    found = concat([alone, *_frequent_in_a_part(baskets, least, mining)]).distinct()
+
+    members = found.select("items", F.explode("items").alias("token"))
     rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
     return lookup(members, statistics, ["token"]).groupBy("items").agg(rarest_first.alias("tokens")).select("tokens")
 
 
+def _frequent_in_a_part(baskets: DataFrame, least: int, mining: Mining) -> Iterator[DataFrame]:
+    """Tables of sorted `items` that between them have every short combination found in `least` baskets.
+
+    Such a combination is in more than `allowance` long baskets, or else in `least - allowance` short ones.
+    """
+    is_long = F.size("tokens") > mining.basket_tokens
+    long, short = baskets.agg(F.count_if(is_long), F.count_if(~is_long)).first()
+    allowance = min(long, least // 2)
+    if short >= least - allowance:
+        growth = FPGrowth(itemsCol="tokens", minSupport=(least - allowance - 0.5) / short)
+        frequent = growth.fit(baskets.where(~is_long)).freqItemsets
+        yield frequent.where(F.size("items") <= mining.max_tokens).select(F.sort_array("items").alias("items"))
+    if long > allowance:
+        yield from _frequent_by_length(baskets.where(is_long), allowance + 1, mining.max_tokens)
+
+
+def _frequent_by_length(baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
+    """For each length, the `items` in `least` baskets. Only frequent ones are extended by a later token."""
+    grown = baskets.select(F.array().cast("array<string>").alias("items"), F.col("tokens").alias("later"))
+    for _ in range(max_tokens):
+        grown = grown.select("*", F.posexplode("later").alias("place", "token")).select(
+            F.array_append("items", F.col("token")).alias("items"),
+            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+        )
+        frequent = materialize(grown.groupBy("items").count().where(F.col("count") >= least).select("items"))
+        yield frequent
+        grown = lookup(grown, frequent, ["items"], "left_semi")
+
+
 def _matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Join each row to the rules whose `tokens` are all among those it has `held`."""
     index = rules.withColumn("token", F.col("tokens")[0])

@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 from tallylake.llm.queries import LISTED_URL_RULES, url_verdicts
 from tallylake.llm.url_filter import Mining, judge_urls, mine_rules
@@ -51,10 +52,29 @@ def test_mined_rules_equal_those_of_counting_every_combination(spark, either_joi
 def test_long_alike_urls_do_not_explode_and_ties_are_settled(spark):
     path = "/".join(prose("path", 60))
     rules = mine_rules(labelled(spark, [(f"http://h/{path}/{n}", True) for n in range(5)]))
-    assert rules.count() == Mining().basket_tokens
+    assert_rows(rules.select("tokens"), [(["host:h"],), *(([f"path:{word}"],) for word in set(path.split("/")))])
     assert judge_urls(pages(spark, [(1, f"http://h/{path}")]), rules).first().mined_rule == "host:h"
 
 
+@pytest.mark.parametrize(("short", "long"), [(0, 5), (2, 3), (3, 2)])
+def test_a_rule_is_found_however_its_support_is_split_between_short_and_long_urls(spark, short, long):
+    filler = "/".join(prose("filler", 12))
+    rows = [(f"http://h/free/win/{n}", True) for n in range(short)]
+    rows += [(f"http://h/{filler}/free/win/{n}", True) for n in range(long)]
+    rows += [(f"http://h/{word}/{n}", n < 5) for word in filler.split("/") for n in range(8)]
+    rows += [(f"http://h/{path}/{n}", False) for path in ("free", "win") for n in range(20)]
+    expected = plain_rules(rows, least=5, confidence=0.9)
+    assert (["path:free", "path:win"], 5, 1.0) in expected
+    rules = mine_rules(labelled(spark, rows))
+    assert_rows([(sorted(row.tokens), row.support, row.confidence) for row in rules.collect()], expected)
+
+
+def test_senseless_mining_settings_are_refused():
+    for settings in ({"min_count": 0}, {"max_tokens": 0}, {"min_confidence": 1.5}, {"min_support": -1}):
+        with pytest.raises(ValueError):
+            Mining(**settings)
+
+
 def test_listed_rules_on_odd_urls(spark):
     long = "/" + "a/" * 200_000
     cases = [
