@@ -22,7 +22,8 @@ from tallylake.llm.pii_candidates import CERTAIN, KINDS
 from tallylake.llm.sketches import Similarity
 from tallylake.llm.substrings import remove_repeats
 from tallylake.llm.tokens import Vocabulary
-from tallylake.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_host
+from tallylake.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_host, url_path
+from tallylake.operators.joins import lookup
 from tallylake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -118,15 +119,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the listed rules, or else by rules mined from labelled pages.
+def label_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each page's `url` and whether it is `unwanted`, which is null if nothing is known about it.
 
-    A page is labelled by the row of `labels` with its id: unwanted if that is toxic or of low quality.
-    A page with one of `UNWANTED_HOST_WORDS` in its host is labelled unwanted in any case.
+    A page's path ends in the id of the document it shows, as in `/en/4033.html`. The page is unwanted if
+    that document is labelled toxic or of low quality, or if its host has one of `UNWANTED_HOST_WORDS`.
     """
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels")
-    labels = labels.select(F.col("doc_id").alias("page_id"), F.expr("toxic = 1 OR quality = 0").alias("bad"))
-    named = F.arrays_overlap(F.split(url_host(F.col("url")), "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
-    labelled = pages.join(labels, "page_id", "left").withColumn("unwanted", F.when(named, True).otherwise(F.col("bad")))
-    return judge_urls(pages, mine_rules(labelled), LISTED_URL_RULES)
+    url = F.col("url")
+    shown = F.regexp_extract(url_path(url), r"/([0-9]++)(?:\.[A-Za-z]++|/)?\z", 1).try_cast("long")
+    verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.expr("toxic = 1 OR quality = 0")).alias("bad"))
+    named = F.arrays_overlap(F.split(url_host(url), "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
+    labelled = lookup(pages.select(url, shown.alias("doc_id")), verdicts, ["doc_id"])
+    return labelled.select(url, F.when(named, True).otherwise(F.col("bad")).alias("unwanted"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the listed rules, or else by rules mined from `label_urls`."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, mine_rules(label_urls(pages, read_table(spark, data_dir, "labels"))), LISTED_URL_RULES)

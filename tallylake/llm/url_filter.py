@@ -64,6 +64,11 @@ def url_host(url: Column) -> Column:
     return F.translate(F.regexp_extract(url, _PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def url_path(url: Column) -> Column:
+    """What follows the host up to `?` or `#`. Empty if there is no `://`."""
+    return F.regexp_extract(url, _PARTS, 2)
+
+
 def url_tokens(url: Column) -> Column:
     """The distinct lower-case words of a URL, each marked by its part, as in `host:example` and `path:en`."""
 
@@ -119,7 +124,7 @@ def judge_urls(
         F.max("confidence"),
     )
     judged = lookup(urls, matches.toDF("url", "mined_rule", "confidence"), ["url"])
-    judged = judged.withColumns({"host": url_host(F.col("url")), "path": F.regexp_extract("url", _PARTS, 2)})
+    judged = judged.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
 
     def if_fitting(rule: ListedRule) -> Column:
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)

@@ -7,7 +7,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from tallylake.llm.queries import LISTED_URL_RULES, url_verdicts
+from tallylake.llm.queries import LISTED_URL_RULES, label_urls, url_verdicts
 from tallylake.llm.url_filter import Mining, judge_urls, mine_rules
 from tests.compare import assert_rows
 from tests.llm.corpus import pages, prose, sample, table
@@ -99,6 +99,22 @@ def test_listed_rules_on_odd_urls(spark):
     assert judge_urls(pages(spark, []), no_rules).isEmpty()
 
 
+def test_a_page_takes_the_label_of_the_document_in_its_path_and_not_of_its_own_id(spark):
+    columns = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
+    labels = table(spark, columns, [(0, 1, 0), (1, 1, 1), (2, 0, 0), (2, 1, 0), (3, None, None), (None, 0, 1)])
+    expected = [
+        ("http://a.org/en/1?page=0", True),
+        ("http://a.org/1/0.html#2", False),
+        ("http://a.org/en/2/", True),
+        ("http://a.org/en/3", None),
+        ("http://a.org/en/" + "9" * 30, None),
+        ("http://1/", None),
+        ("http://free-bets.org/en/0", True),
+        (None, None),
+    ]
+    assert_rows(label_urls(pages(spark, enumerate(url for url, _ in expected)), labels), expected)
+
+
 def test_sample_pages_are_blocked_by_mined_rules_only_on_unwanted_hosts(spark, large_dir):
     found = url_verdicts(spark, large_dir).collect()
     assert_rows([row[:1] for row in found], sample(large_dir, "pages", "page_id"))
