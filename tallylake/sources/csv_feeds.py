@@ -214,8 +214,8 @@ def _shared_files(spark: SparkSession, uris: list[str], delimiter: str, ending:
 
     Only files longer than a split are opened for this, and by many tasks each.
     """
-    split_bytes = files.setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
     measured = concurrently(spark, [partial(files.size_of, spark, unquote(uri)) for uri in uris])
+    split_bytes = files.split_bytes(spark, sum(measured))
     sizes = {uri: size for uri, size in zip(uris, measured, strict=True) if size > split_bytes}
     if not sizes:
         return set(), set()
@@ -229,7 +229,8 @@ def _shared_files(spark: SparkSession, uris: list[str], delimiter: str, ending:
     # Spark drops a line of nothing but white space when it splits a file, and only then.
     blank = (F.ascii(line) <= ord(" ")) & line.rlike(r"\A[\x00- ]++\z")
     tangled = listed(_lines(spark, sizes, ending).where(unfinished | blank).select("_metadata.file_path").distinct())
-    huge = {uri for uri in tangled if sizes[uri] > _SPLITS_WORTH_A_SHUFFLE * split_bytes}
+    full_split = files.setting_in_bytes(spark, files.LARGEST_SPLIT)
+    huge = {uri for uri in tangled if sizes[uri] > _SPLITS_WORTH_A_SHUFFLE * full_split}
     if huge := {uri for uri in huge if not files.is_compressed(spark, unquote(uri))}:
         huge -= listed(misquoted_files(_lines(spark, huge, ending), delimiter))
     return set(sizes) - tangled, huge

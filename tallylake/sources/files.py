@@ -11,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+LARGEST_SPLIT = "spark.sql.files.maxPartitionBytes"
+
 
 def _java(spark: SparkSession, name: str):
     """A class of the JVM. Asking for its whole name takes one call instead of one per package."""
@@ -66,6 +68,13 @@ def setting_in_bytes(spark: SparkSession, name: str) -> int:
     return _java(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
 
 
+def split_bytes(spark: SparkSession, total_bytes: int) -> int:
+    """About how much of a scan one task gets: less than the largest split if cores would otherwise idle."""
+    per_core = total_bytes // spark.sparkContext.defaultParallelism
+    smallest = setting_in_bytes(spark, "spark.sql.files.openCostInBytes")
+    return min(setting_in_bytes(spark, LARGEST_SPLIT), max(smallest, per_core))
+
+
 def _codec(spark: SparkSession, path: str):
     """The Hadoop codec that a file's name calls for, or None."""
     file_system, location = _locate(spark, path)

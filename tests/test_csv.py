@@ -145,6 +145,17 @@ def test_a_large_file_is_split_even_if_a_value_spans_lines(spark, tmp_path, tiny
     assert_rows(rows, [*((n, "plain") for n in range(500)), (500, note)])
 
 
+@pytest.mark.parametrize(("note", "shared"), [("one line", True), ("two\nlines", False)])
+def test_a_file_within_the_largest_split_goes_to_idle_cores_if_that_takes_no_shuffle(
+    spark, tmp_path, configure, note, shared
+):
+    configure({"spark.sql.files.openCostInBytes": "100"})
+    lines = ["id,note", *(f"{n},plain" for n in range(500)), f'500,"{note}"']
+    rows = read_csv(spark, csv_folder(tmp_path, "\n".join(lines)), SCHEMA)
+    assert (largest_task(rows) < 250) == shared
+    assert_rows(rows, [*((n, "plain") for n in range(500)), (500, note)])
+
+
 @pytest.mark.parametrize(("delimiter", "ending"), [(",", "\n"), ("|", "\r\n"), ("\t", "\n")])
 def test_values_may_span_splits_and_look_like_records(spark, tmp_path, tiny_splits, delimiter, ending):
     header = f"id{delimiter}note"
