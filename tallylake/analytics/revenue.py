@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.feeds import ARRIVAL, COST, PURCHASE, REFUNDED
+from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, COST, PURCHASE, REFUNDED
 from tallylake.functions import money
 from tallylake.functions.purchases import has_status, lifecycle_rank
 from tallylake.functions.time import month_key
@@ -42,18 +42,29 @@ def month_to_date(spark: SparkSession, gold_table: str) -> DataFrame:
 def gmv_under_each_rule(events: DataFrame, period: Period) -> DataFrame:
     """Daily GMV from the raw purchase feed under the default rules, and with one changed at a time.
 
-    The feed is read and shuffled once, for both winners of each key; only those are reduced by id.
+    The feed is read and shuffled once, for both winners of each key. They stay in one row, which is
+    ranked within its id and only then split by rule, so no task sorts more rows than it has read.
     """
-    version = F.struct(*full_order(events.select(*PURCHASE.columns), ["purchase_id"], [ARRIVAL]))
-    furthest = F.max(F.struct(lifecycle_rank(), version.alias("version")))["version"]
-    policies = {"default": F.max(version), "lifecycle": furthest, "unique_ids": F.max(version)}
+
+    def sale(winner: str) -> Column:
+        return F.struct(*(F.col(winner)[name].alias(name) for name in ("release_date", "purchase_status", _AMOUNT)))
+
+    # The arrival date is compared last, so it could only choose between versions that count alike.
+    order = full_order(events.select(*PURCHASE.columns).drop(ARRIVAL_DATE), ["purchase_id"], [ARRIVAL])
+    newest, furthest = F.max(F.struct(*order)), F.max(F.struct(lifecycle_rank(), *order))
+    leads_its_id = F.row_number().over(Window.partitionBy("record_id").orderBy(F.desc("newest"))) == 1
+    policies = {
+        "default": sale("newest"),
+        "lifecycle": F.col("furthest"),
+        "unique_ids": F.when(F.col("leads_its_id"), sale("newest")),
+    }
     counted = (
-        events.groupBy(*PURCHASE.key)
-        .agg(*(winner.alias(name) for name, winner in policies.items()))
-        .unpivot(list(PURCHASE.key), None, "policy", "version")
-        .groupBy("policy", "purchase_id", F.when(F.col("policy") != "unique_ids", F.col(PURCHASE.partition)))
-        .agg(F.max("version").alias("version"))
-        .select("policy", "version.*")
+        events.groupBy(*PURCHASE.record_key())
+        .agg(newest.alias("newest"), furthest.alias("furthest"))
+        .withColumns({"furthest": sale("furthest"), "leads_its_id": leads_its_id})
+        .select(*(winner.alias(name) for name, winner in policies.items()))
+        .unpivot([], list(policies), "policy", "sale")
+        .select("policy", "sale.*")
         .where(counts_toward_gmv(period))
     )
     under = {name: F.col("policy") == name for name in policies}

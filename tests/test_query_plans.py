@@ -70,3 +70,8 @@ def test_the_rule_comparison_scans_and_shuffles_the_raw_feed_once(spark, small_d
     plan = plan_of(gmv_rule_comparison(spark, small_dir))
     assert plan.count("FileScan") == 1
     assert len(re.findall(r"Exchange hashpartitioning\(purchase_id", plan)) == 1
+
+
+def test_the_rule_comparison_sorts_nothing_after_splitting_purchases_by_rule(spark, small_dir):
+    after_the_split, _ = plan_of(gmv_rule_comparison(spark, small_dir)).split("Expand ")
+    assert "Sort" not in after_the_split
