@@ -16,11 +16,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, ITEM, PURCHASE, TEXT, Bronze
+from tallylake.feeds import ARRIVAL, ARRIVAL_DATE, EXTRA_INFO, ITEM, PURCHASE, TEXT, Bronze
 from tallylake.functions.logic import all_present
-from tallylake.jobs.state import SALES_FEEDS, broadcast_if_few, of_purchases, state_table, upsert_feeds
-from tallylake.operators.joins import concat, join_null_safe, lookup
-from tallylake.plans.silver import KEYED_SILVER_SCHEMA, VersionPolicy, build_silver, join_current
+from tallylake.jobs.state import (
+    SALES_FEEDS,
+    are_few,
+    broadcast_if_few,
+    of_purchases,
+    state_table,
+    upsert_feeds,
+    with_stored_versions,
+)
+from tallylake.operators.joins import concat, join_null_safe
+from tallylake.plans.silver import KEYED_SILVER_SCHEMA, VersionPolicy, current, current_purchases, join_current
 from tallylake.quality.rules import FAILED_RULES, failed_rules, silver_rules
 from tallylake.session import concurrently
 from tallylake.sources.batches import BatchTable
@@ -51,13 +59,15 @@ class _Scope(NamedTuple):
     """The purchases that a merge affects: their keys, at most how many they are, and their months.
 
     `links` pairs each month of purchases with the months of the items that they have pointed to. The
-    store remembers these few pairs, so that a merge opens no month that cannot matter.
+    store remembers these few pairs, so that a merge opens no month that cannot matter. `indirect` are
+    the keys that the batch affects through an item or extra info.
     """
 
     keys: DataFrame
     count: int
     months: set[int]
     links: set[tuple[int, int]]
+    indirect: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -116,7 +126,7 @@ class SilverStore:
         if snapshot.next_run == 1:
             rebuilt = join_current(Bronze(*(part.rows for part in appended)))
         else:
-            rebuilt = build_silver(_state_of(snapshot, scope), policy)
+            rebuilt = join_current(_state_of(snapshot, scope, appended[0].rows, policy))
         old = of_purchases(_SILVER.read(snapshot, scope.months), scope.keys) if self.track_changes or follow else None
         new = self._sort_out(snapshot, scope, rebuilt) if self.validate else _SILVER.update(snapshot, rebuilt)
         if self.track_changes:
@@ -138,18 +148,20 @@ class SilverStore:
             return _Scope(purchases.rows, purchases.count, purchases.months, set(map(tuple, pairs)))
 
         links = set(map(tuple, snapshot.last_run["month_links"]))
-        mentions = [purchases.rows, extra_info.rows]
+        mentions = [part.rows.withColumn("by_item", F.lit(False)) for part in (purchases, extra_info)]
         if exposed := {month for month, item_month in links if item_month in items.months}:
             item_keys = broadcast_if_few(items.rows.select(*ITEM.key), items.count)
             earlier = snapshot.read_committed(state_table(PURCHASE), exposed)
-            mentions.append(lookup(earlier, item_keys, ITEM.key, "left_semi"))
+            mentions.append(earlier.join(item_keys, list(ITEM.key), "left_semi").withColumn("by_item", F.lit(True)))
 
         seen = Observation()
         figures = F.count("*").alias("count"), F.collect_set(month).alias("months"), F.collect_set(link).alias("links")
-        affected = concat(mentions).select(*PURCHASE.key, *ITEM.key).observe(seen, *figures)
-        keys, found = staged(affected, f"{self.root}/affected"), seen.get
+        affected = concat(mentions).select(*PURCHASE.key, *ITEM.key, "by_item").observe(seen, *figures)
+        by_item, found = staged(affected.where("by_item").select(*PURCHASE.key), f"{self.root}/affected"), seen.get
         links.update(map(tuple, found["links"]))
-        return _Scope(broadcast_if_few(keys, found["count"]), found["count"], set(found["months"]), links)
+        indirect = by_item.unionByName(extra_info.rows.select(*PURCHASE.key))
+        keys = broadcast_if_few(indirect.unionByName(purchases.rows.select(*PURCHASE.key)), found["count"])
+        return _Scope(keys, found["count"], set(found["months"]), links, indirect)
 
     def _sort_out(self, snapshot: Snapshot, scope: _Scope, rebuilt: DataFrame) -> DataFrame:
         """Put each purchase into silver or the quarantine and take it out of the other; return the valid ones."""
@@ -163,10 +175,19 @@ class SilverStore:
         return concurrently(self.spark, updates)[0]
 
 
-def _state_of(snapshot: Snapshot, scope: _Scope) -> Bronze:
-    """The part of the feeds' state that the silver rows of the affected purchases are made of."""
-    stored = (snapshot.read(state_table(feed), scope.months) for feed in SALES_FEEDS)
-    purchases, extra_info = (of_purchases(rows, scope.keys) for rows in stored)
+def _state_of(snapshot: Snapshot, scope: _Scope, upserted: DataFrame, policy: VersionPolicy) -> Bronze:
+    """The current rows of the affected purchases, and of the items and extra info that they may join.
+
+    With too many keys to broadcast, picking out their extra info would only shuffle it a second time.
+    """
+    purchases, extra_info = (snapshot.read(state_table(feed), scope.months) for feed in SALES_FEEDS)
+    if are_few(scope.count):
+        purchases, extra_info = (of_purchases(rows, scope.keys) for rows in (purchases, extra_info))
+    else:
+        earlier = snapshot.read_committed(state_table(PURCHASE), scope.months)
+        purchases = with_stored_versions(upserted, earlier, scope.indirect)
+    purchases = current_purchases(purchases, policy)
     items = snapshot.read(state_table(ITEM), {item_month for month, item_month in scope.links if month in scope.months})
     item_keys = broadcast_if_few(purchases.select(*ITEM.key).distinct(), scope.count)
-    return Bronze(purchases, items.join(item_keys, list(ITEM.key), "left_semi"), extra_info)
+    items = items.join(item_keys, list(ITEM.key), "left_semi")
+    return Bronze(purchases, current(items, ITEM), current(extra_info, EXTRA_INFO))

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.feeds import EXTRA_INFO, PURCHASE, Feed
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.joins import concat, join_null_safe
 from tallylake.plans.silver import NEWEST_ARRIVAL, VersionPolicy, current, current_purchases
 from tallylake.session import concurrently
 from tallylake.sources.snapshots import Appended, MonthlyTable, Snapshot
@@ -54,6 +54,26 @@ def of_purchases(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys.select(*PURCHASE.key), PURCHASE.key, "left_semi")
 
 
+def with_stored_versions(batch: DataFrame, stored: DataFrame, more_keys: DataFrame) -> DataFrame:
+    """A batch of purchases, and the stored rows of its keys and of `more_keys`. Null is a value like any other.
+
+    A null-safe join would shuffle by expressions of its own. This shuffles once and by the key itself,
+    so that choosing among the versions and joining on the key move nothing again.
+    """
+    mentions = concat([batch, more_keys.select(*PURCHASE.key, F.lit(True).alias("key_only"))])
+    return (
+        concat([stored, mentions.withColumn("mentioned", F.lit(True))])
+        .withColumn("mentioned", F.bool_or("mentioned").over(Window.partitionBy(*PURCHASE.key)))
+        .where(F.col("mentioned") & F.col("key_only").isNull())
+        .select(*stored.columns)
+    )
+
+
+def are_few(count: int) -> bool:
+    """Whether so many keys can be broadcast."""
+    return count <= _MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark keys for broadcast if their counted number allows it, which spares the stored side a shuffle."""
-    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if are_few(count) else keys

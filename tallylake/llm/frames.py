@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import concat, lookup
+from tallylake.operators.joins import concat, lookup, split_by_bloom_filter
 from tallylake.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.tallylake.broadcastRows"
@@ -43,15 +43,7 @@ def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     The test is a Bloom filter with three bits per key in one of 262,144 words, which bounds its broadcast.
     Beyond a few million keys it lets more and more rows through, which costs time and never a row.
     """
-
-    def place(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_hash", F.xxhash64(*keys)).withColumn("_word", F.pmod("_hash", F.lit(_FILTER_WORDS)))
-
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52)))
-    words = place(table).groupBy("_word").agg(F.bit_or(bits).alias("_mask"))
-    tested = place(rows).join(F.broadcast(words), "_word", "left")
-    passes = F.col("_mask").bitwiseAND(bits).eqNullSafe(bits)
-    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
+    return split_by_bloom_filter(rows, table, keys, _FILTER_WORDS)
 
 
 def attach(rows: DataFrame, findings: DataFrame, keys: Sequence[str], how: Literal["inner", "left"]) -> DataFrame:

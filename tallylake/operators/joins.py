@@ -35,3 +35,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def split_by_bloom_filter(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], filter_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows whose keys may be in `table` and those whose keys are not.
+
+    A key sets three bits in one of `filter_words` 64-bit words, which are broadcast. Null is a key like any other.
+    """
+
+    def place(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_hash", F.xxhash64(*keys)).withColumn("_word", F.pmod("_hash", F.lit(filter_words)))
+
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52)))
+    words = place(table).groupBy("_word").agg(F.bit_or(bits).alias("_mask"))
+    tested = place(rows).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_mask").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)

@@ -11,11 +11,14 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tallylake.feeds import LONG, schema_of
 from tallylake.functions.logic import holds
-from tallylake.operators.joins import concat, join_null_safe
+from tallylake.operators.joins import concat, join_null_safe, split_by_bloom_filter
 from tallylake.operators.versions import latest_by_key
 from tallylake.sources.snapshots import MonthlyTable, Snapshot
 
 _UPDATES_PER_COMPACTION = 8
+# About the size from which Spark no longer broadcasts the keys of a wide table's updates.
+_LARGE_UPDATE_BYTES = 64 << 20
+_FILTER_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,8 @@ class KeyedTable:
     """Changed rows are stored beside the old ones with the number of their run, and the newest run wins.
 
     A reader sorts only the updates and takes their keys out of the bulk of the month, which is not
-    shuffled as long as the updates are small enough for Spark to broadcast.
+    shuffled as long as the updates are small enough for Spark to broadcast. With larger updates it shuffles
+    the keys alone to find those stored more than once, and sorts only the rows that may have such a key.
     """
 
     name: str
@@ -38,7 +42,13 @@ class KeyedTable:
         parts = [snapshot.read(self._stored, months - updated)]
         if updated:
             bulk, updates = snapshot.read_bulk_and_updates(self._stored, updated)
-            parts += [join_null_safe(bulk, updates.select(*self.key), self.key, "left_anti"), self._newest(updates)]
+            if snapshot.size_of_updates(self._stored, updated) < _LARGE_UPDATE_BYTES:
+                settled, contested = join_null_safe(bulk, updates.select(*self.key), self.key, "left_anti"), updates
+            else:
+                rows = bulk.unionByName(updates)
+                repeated = rows.groupBy(*self.key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+                contested, settled = split_by_bloom_filter(rows, repeated, self.key, _FILTER_WORDS)
+            parts += [settled, self._newest(contested)]
         return concat(parts).where(~holds(F.col("removed"))).select(*self.schema.names)
 
     def update(self, snapshot: Snapshot, rows: DataFrame, removed: Column | bool = False) -> DataFrame:

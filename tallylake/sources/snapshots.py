@@ -103,6 +103,11 @@ class Snapshot:
         bulk, updates = ({month: stored[month][part] for month in months} for part in (slice(1), slice(1, None)))
         return self._read(table, bulk), self._read(table, updates)
 
+    def size_of_updates(self, table: MonthlyTable, months: Collection[int]) -> int:
+        """The bytes appended to some stored months since their first write."""
+        stored = self._slots[table.name]
+        return sum(size_of(self.spark, path) for month in months for path in self._folders(table, month, stored)[1:])
+
     def append(self, table: MonthlyTable, rows: DataFrame) -> Appended:
         """Add `rows` to the table."""
         (written, count), stored = self._write(table, rows), self._slots[table.name]

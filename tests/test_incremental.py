@@ -76,6 +76,17 @@ def test_a_straggler_does_not_shuffle_the_rest_of_its_month(spark, store, config
     assert not re.search("SortMergeJoin .* Left(Anti|Semi)", plan)
 
 
+def test_a_large_batch_shuffles_purchases_and_extra_info_by_their_key_once(spark, store, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("tallylake.jobs.state._MAX_BROADCAST_KEYS", 0)
+    update = Mock()
+    monkeypatch.setattr(KeyedTable, "update", update)
+    SilverStore(spark, store.root).merge(feeds(spark, [purchase(3)], [item(3)], [extra(3), extra(4)]))
+    rebuilt = update.call_args.args[1]
+    assert len(re.findall(r"- Exchange hashpartitioning\((?:coalesce\()?purchase_id", plan_of(rebuilt))) == 2
+    assert_rows(summary(rebuilt), [(3, 2, "nacional")])
+
+
 def test_a_merge_of_one_row_writes_one_silver_row_and_takes_no_new_scratch_space(spark, tmp_path, monkeypatch):
     store = SilverStore(spark, str(tmp_path), track_changes=True)
     store.merge(feeds(spark, map(purchase, range(100)), map(item, range(100))))

@@ -147,6 +147,22 @@ def test_a_keyed_table_shows_the_last_update_and_stays_compact(spark, tmp_path,
     assert (bulk.items() <= data_files(tmp_path).items()) == (size > 3)
 
 
+def test_reading_large_updates_sorts_only_the_keys_stored_more_than_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallylake.sources.keyed._LARGE_UPDATE_BYTES", 0)
+    table = KeyedTable("notes", schema_of(id=LONG, note=TEXT), ["id"])
+    first, second = (dict.fromkeys([None, *range(start, start + 100)], str(start)) for start in (0, 99))
+    third = {1: None, 150: "again", 500: None}
+    for news in (first, second, third):
+        snapshot = Snapshot(spark, str(tmp_path))
+        table.update(snapshot, frame(spark, table.schema, news.items()), removed=F.isnull("note"))
+        snapshot.commit()
+
+    sorted_rows, newest = [], KeyedTable._newest
+    monkeypatch.setattr(KeyedTable, "_newest", lambda self, rows: sorted_rows.append(rows) or newest(self, rows))
+    assert_rows(table.read(snapshot), [row for row in (first | second | third).items() if row[1]])
+    assert_rows(sorted_rows[0].select("id"), [(None,), (1,), (99,), (150,)] * 2)
+
+
 def test_the_run_log_returns_the_newest_record_and_refuses_a_second_writer(spark, tmp_path):
     log = RunLog(spark, str(tmp_path / "runs"))
     assert log.last() == {"run": 0}
