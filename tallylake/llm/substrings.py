@@ -6,7 +6,8 @@ lets Spark deal the suffixes of the corpus into shards that are sorted independe
 
 1. Consecutive windows with one anchor form a stretch. A stretch whose anchor occurs nowhere else holds
    no repeat, so its text never moves.
-2. The other stretches are cut out, counted so that copies travel once, and dealt by anchor.
+2. The other stretches are cut out, once per text however often they stand in it. They are counted so
+   that copies travel once, and dealt by anchor.
 3. Each shard of a few megabytes gets a suffix array, whose neighbours are compared byte for byte.
 
 An anchor with too many different stretches, as at the edge of a passage that many documents share,
@@ -16,6 +17,7 @@ where a suffix is sorted, never what is removed.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -38,7 +40,7 @@ _SECOND_ANCHOR_SLACK = 16
 _MAX_STRETCH_WINDOWS = 1024
 _HASHED_WINDOWS = 1 << 16
 _SHARD_BYTES = 1 << 21
-_STRETCHES = "stretches array<struct<anchor long, start int, size int, recurs boolean>>"
+_STRETCHES = "stretches array<struct<anchor long, starts array<int>, size int, recurs boolean>>"
 
 
 def remove_repeats(
@@ -86,12 +88,16 @@ def _repeats(texts: DataFrame, window: int, anchors: Sequence[int], crowd: int)
     else:
         again, calm = map(_distinct, sieve(cut, crowded, ["anchor"]))
         finer = _repeats(materialize(again.drop("anchor")), window, anchors[1:], crowd)
-        found = _sort_shards(calm, window).unionByName(finer.select("key", F.inline("removed")))
+        found = _sort_shards(calm, window).unionByName(finer)
 
-    places = cut.select("key", "stretch", F.col("start").alias("offset"))
+    def moved(offset: Column) -> Column:
+        edges = ("start", "end")
+        return F.transform("removed", lambda run: F.struct(*((offset + run[edge]).alias(edge) for edge in edges)))
+
+    places = cut.select("key", "stretch", "starts").distinct()
     placed = lookup(places, found.withColumnRenamed("key", "stretch"), ["stretch"], "inner")
-    moved = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    ranges = placed.groupBy("key").agg(F.sort_array(F.collect_set(moved)).alias("ranges"))
+    everywhere = F.flatten(F.transform("starts", moved))
+    ranges = placed.groupBy("key").agg(F.sort_array(F.flatten(F.collect_list(everywhere))).alias("ranges"))
     return ranges.select("key", _merge(F.col("ranges")).alias("removed"))
 
 
@@ -100,26 +106,29 @@ def _distinct(cut: DataFrame) -> DataFrame:
 
 
 def _shared_stretches(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
-    """Every stretch whose anchor occurs more than once, with its place, its `text` and that text's digest."""
+    """Each text's different stretches whose anchor occurs more than once, with their `starts`, `text` and digest."""
     stretches = map_texts(texts, partial(_stretches, window=window, anchor_size=anchor_size), _STRETCHES)
     stretches = materialize(stretches).select("key", "copies", F.inline("stretches"))
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int"))
     shared = stretches.groupBy("anchor").agg(occurrences.alias("n")).where(F.col("n") > 1).select("anchor")
 
     wanted = attach(stretches, shared, ["anchor"], "inner").groupBy("key")
-    wanted = wanted.agg(F.collect_set(F.struct("start", "size", "anchor")).alias("wanted"))
+    wanted = wanted.agg(F.collect_set(F.struct("starts", "size", "anchor")).alias("wanted"))
 
     def cut_out(whole: Column) -> Column:
-        in_order = F.sort_array("wanted")
-        return F.transform(in_order, lambda one: one.withField("text", F.substr(whole, one["start"] + 1, one["size"])))
+        def with_text(one: Column) -> Column:
+            return one.withField("text", F.substr(whole, one["starts"][0] + 1, one["size"]))
+
+        return F.transform(F.sort_array("wanted"), with_text)
 
     cut = attach(texts, wanted, ["key"], "inner")
     cut = cut.select("key", "copies", F.inline_outer(let(F.col("text"), cut_out)))
-    return materialize(cut.withColumn("stretch", content_key(F.col("text"))))
+    copies = F.col("copies") * F.size("starts")
+    return materialize(cut.withColumns({"copies": copies, "stretch": content_key(F.col("text"))}))
 
 
 def _stretches(texts: pa.Array, window: int, anchor_size: int) -> list[list]:
-    def of_text(text: bytes) -> Iterator[tuple[int, int, int, bool]]:
+    def of_text(text: bytes) -> Iterator[tuple[int, list[int], int, bool]]:
         for offset in range(0, len(text) - window + 1, _HASHED_WINDOWS):
             hashes = _substring_hashes(text[offset : offset + _HASHED_WINDOWS + window - 1], anchor_size)
             least = _sliding_minimum(hashes, window - anchor_size + 1)
@@ -127,10 +136,13 @@ def _stretches(texts: pa.Array, window: int, anchor_size: int) -> list[list]:
             # A stretch can repeat within itself, but only if its anchor does.
             small = np.sort(hashes[hashes <= least.max()])
             recurring = set(small[1:][small[1:] == small[:-1]].tolist())
+            places = defaultdict(list)
             for anchor, first, end in zip(least[edges[:-1]].tolist(), edges, edges[1:], strict=False):
-                for start in range(first, end, _MAX_STRETCH_WINDOWS):
-                    windows = min(end - start, _MAX_STRETCH_WINDOWS)
-                    yield anchor, offset + start, windows + window - 1, anchor in recurring
+                for start in range(offset + first, offset + end, _MAX_STRETCH_WINDOWS):
+                    stop = min(offset + end, start + _MAX_STRETCH_WINDOWS) + window - 1
+                    places[anchor, text[start:stop]].append(start)
+            for (anchor, stretch), starts in places.items():
+                yield anchor, starts, len(stretch), anchor in recurring
 
     return [[list(of_text(text)) for text in texts.to_pylist()]]
 
@@ -170,11 +182,11 @@ def _sort_shards(stretches: DataFrame, window: int) -> DataFrame:
             yield _search_shard(shard, window)
 
     dealt = stretches.repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(search, "key binary, start int, end int")
+    return dealt.mapInArrow(search, "key binary, removed array<struct<start int, end int>>")
 
 
 def _search_shard(stretches: list[dict], window: int) -> pa.RecordBatch:
-    """The ranges of each stretch whose windows have an equal neighbour in the suffix array, or stand for copies."""
+    """The ranges whose windows have an equal neighbour in the suffix array or stand for copies, a row per stretch."""
     sizes = np.array([len(row["text"]) for row in stretches])
     ends = np.cumsum(sizes)
     fits = np.repeat(ends - window, sizes) >= np.arange(ends[-1])
@@ -184,9 +196,12 @@ def _search_shard(stretches: list[dict], window: int) -> pa.RecordBatch:
     first, end = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     owners = np.searchsorted(ends, first, side="right")
     offsets = (ends - sizes)[owners]
-    keys = pa.array([row["key"] for row in stretches], pa.binary()).take(owners)
+    holders, bounds = np.unique(owners, return_index=True)
+    keys = pa.array([row["key"] for row in stretches], pa.binary()).take(holders)
     start, end = (first - offsets).astype(np.int32), (end - offsets + window - 1).astype(np.int32)
-    return pa.record_batch({"key": keys, "start": start, "end": end})
+    ranges = pa.StructArray.from_arrays([start, end], ["start", "end"])
+    removed = pa.ListArray.from_arrays(np.append(bounds, len(owners)).astype(np.int32), ranges)
+    return pa.record_batch({"key": keys, "removed": removed})
 
 
 def _merge(ranges: Column) -> Column:

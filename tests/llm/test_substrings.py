@@ -11,6 +11,7 @@ import pytest
 from tallylake.llm.queries import repeated_substrings
 from tallylake.llm.substrings import remove_repeats
 from tallylake.llm.suffix_array import SuffixSorter, difference_cover
+from tallylake.operators.joins import lookup
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, sample, sentence
 
@@ -78,6 +79,36 @@ def test_crowded_anchors_give_the_same_result(spark):
     assert_removal(spark, rows, 100, max_anchor_stretches=2)
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """For each join of places to their repeats, how many rows went in and how many came out."""
+    counts = []
+
+    def counting(places, *arguments):
+        joined = lookup(places, *arguments)
+        counts.append((places.count(), joined.count()))
+        return joined
+
+    monkeypatch.setattr("tallylake.llm.substrings.lookup", counting)
+    return counts
+
+
+def test_a_refrain_in_many_texts_is_not_joined_once_per_byte(spark, joined_rows):
+    rows = [(n, f"{n}<{'la di ' * (150 + n)}>{n}") for n in range(12)]
+    assert_removal(spark, rows, 100, max_anchor_stretches=2)
+    assert len(joined_rows) == 3
+    assert sum(joined for _, joined in joined_rows) < 30 * len(rows)
+
+
+def test_neither_copies_nor_separate_repeats_in_a_stretch_multiply_joined_rows(spark, joined_rows):
+    text = sentence("whole", 60)[:200]
+    excerpts = [text[start : start + 100] for start in range(0, 100, 2)]
+    copies = [sentence("copied", 60)[:100]] * 40
+    assert_removal(spark, list(enumerate([text, *excerpts, *copies])), 100)
+    [(places, joined)] = joined_rows
+    assert joined <= places < len(excerpts) + len(copies)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
