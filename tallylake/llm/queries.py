@@ -85,14 +85,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    A document `has_repeats` if it holds such a repeat, or a repeated passage of over 50 words, however few its bytes.
+    """
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        ((F.size("removed") > 0) | (F.size("passages") > 0)).alias("has_repeats"),
     )
 
 

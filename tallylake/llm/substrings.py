@@ -13,6 +13,8 @@ lets Spark deal the suffixes of the corpus into shards that are sorted independe
 An anchor with too many different stretches, as at the edge of a passage that many documents share,
 goes through the same steps again with longer anchors, in the end whole windows. Hashes thus only decide
 where a suffix is sorted, never what is removed.
+
+Repeated passages of so many words are found by the same steps, with words in the place of bytes.
 """
 
 from __future__ import annotations
@@ -28,15 +30,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.batches import map_texts, mix, slices
+from tallylake.llm.batches import map_texts, slices
 from tallylake.llm.frames import attach, content_key, let, running, sieve, text_of
+from tallylake.llm.repeat_windows import ByteWindow, Window, WordWindow
 from tallylake.llm.suffix_array import SuffixSorter
 from tallylake.operators.joins import lookup
 from tallylake.sources.scratch import materialize
 
-_WORD = 8
-_FIRST_ANCHOR = 64
-_SECOND_ANCHOR_SLACK = 16
 _MAX_STRETCH_WINDOWS = 1024
 _HASHED_WINDOWS = 1 << 16
 _SHARD_BYTES = 1 << 21
@@ -49,6 +49,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_anchor_stretches: int = 256,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """One row per input row: its id, `n_bytes`, the `removed` runs and the `kept` bytes.
 
@@ -58,29 +59,45 @@ def remove_repeats(
     is why `kept` is binary. `max_anchor_stretches` bounds what one anchor sends to a task and changes no
     result.
 
+    A passage of short words can be long to a reader and yet under `min_bytes`. With `passage_words`, a second
+    search adds the `passages` of each text that stays whole: the runs of bytes in which so many consecutive
+    words also stand anywhere else in the input, in any spacing. They are only reported, never removed. For a
+    text that is cut, and so known to have repeats, the column is null.
+
     A null text is empty, and a text shorter than `min_bytes` stays. Texts of any length are searched
     whole. Repeated rows are repeats of each other. Ids are only passed on; other columns are ignored.
     """
-    if min_bytes < _WORD:
-        raise ValueError(f"repeats must be at least {_WORD} bytes long")
+    in_bytes, in_words = ByteWindow(min_bytes), None if passage_words is None else WordWindow(passage_words)
     data = text_of(text_column).cast("binary")
     texts = docs.select(F.col(id_column).alias("id"), content_key(data).alias("key"), data.alias("text"))
-    shorter = (min(_FIRST_ANCHOR, min_bytes // 2), min_bytes - _SECOND_ANCHOR_SLACK)
-    anchors = sorted({min_bytes, *(size for size in shorter if size >= _WORD)})
 
-    runs = _repeats(texts.select("key", "text", F.lit(1).alias("copies")), min_bytes, anchors, max_anchor_stretches)
+    def search(window: Window, settled: DataFrame | None = None) -> DataFrame:
+        singles = texts.select("key", "text", F.lit(1).alias("copies"))
+        return _repeats(singles, window, window.anchor_sizes(), max_anchor_stretches, settled)
+
+    runs, reported = search(in_bytes), []
+    if in_words:
+        runs = materialize(runs)
+        runs = runs.join(search(in_words, runs).withColumnRenamed("removed", "passages"), "key", "full")
+        reported = [F.when(F.isnull("removed"), F.coalesce("passages", F.array())).alias("passages")]
     removed, text = F.col("removed"), F.col("text")
     return attach(texts, runs, ["key"], "left").select(
         F.col("id").alias(id_column),
         F.length(text).cast("long").alias("n_bytes"),
         F.coalesce(removed, F.array()).alias("removed"),
         F.when(removed.isNull(), text).otherwise(let(text, lambda whole: _without(whole, removed))).alias("kept"),
+        *reported,
     )
 
 
-def _repeats(texts: DataFrame, window: int, anchors: Sequence[int], crowd: int) -> DataFrame:
-    """For texts that stand for so many `copies`: the `key` of each that has repeats, and the runs to be `removed`."""
-    cut = _shared_stretches(texts, window, anchors[0])
+def _repeats(
+    texts: DataFrame, window: Window, anchors: Sequence[int], crowd: int, settled: DataFrame | None = None
+) -> DataFrame:
+    """For texts that stand for so many `copies`: the `key` of each that has repeats, and the runs to be `removed`.
+
+    Texts whose key is in `settled` count as places where the others repeat, but their own runs may be incomplete.
+    """
+    cut = _shared_stretches(texts, window, anchors[0], settled)
     variety = cut.groupBy("anchor").agg(F.count_distinct("stretch").alias("stretches"))
     crowded = materialize(variety.where(F.col("stretches") > crowd)) if len(anchors) > 1 else None
     if crowded is None or crowded.isEmpty():
@@ -105,14 +122,18 @@ def _distinct(cut: DataFrame) -> DataFrame:
     return cut.groupBy("anchor", F.col("stretch").alias("key"), "text").agg(F.sum("copies").alias("copies"))
 
 
-def _shared_stretches(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, window: Window, anchor_size: int, settled: DataFrame | None) -> DataFrame:
     """Each text's different stretches whose anchor occurs more than once, with their `starts`, `text` and digest."""
     stretches = map_texts(texts, partial(_stretches, window=window, anchor_size=anchor_size), _STRETCHES)
-    stretches = materialize(stretches).select("key", "copies", F.inline("stretches"))
-    occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int"))
-    shared = stretches.groupBy("anchor").agg(occurrences.alias("n")).where(F.col("n") > 1).select("anchor")
-
-    wanted = attach(stretches, shared, ["anchor"], "inner").groupBy("key")
+    marked = stretches = materialize(stretches)
+    needed = F.sum(F.col("copies") + F.col("recurs").cast("int")) > 1
+    if settled is not None:
+        marked = attach(stretches, settled.select("key", F.lit(True).alias("settled")), ["key"], "left")
+        needed &= F.bool_or(F.isnull("settled"))
+    by_anchor = marked.select("*", F.inline("stretches")).groupBy("anchor")
+    shared = by_anchor.agg(needed.alias("needed")).where("needed").select("anchor")
+
+    wanted = attach(stretches.select("key", F.inline("stretches")), shared, ["anchor"], "inner").groupBy("key")
     wanted = wanted.agg(F.collect_set(F.struct("starts", "size", "anchor")).alias("wanted"))
 
     def cut_out(whole: Column) -> Column:
@@ -127,11 +148,12 @@ def _shared_stretches(texts: DataFrame, window: int, anchor_size: int) -> DataFr
     return materialize(cut.withColumns({"copies": copies, "stretch": content_key(F.col("text"))}))
 
 
-def _stretches(texts: pa.Array, window: int, anchor_size: int) -> list[list]:
+def _stretches(texts: pa.Array, window: Window, anchor_size: int) -> list[list]:
     def of_text(text: bytes) -> Iterator[tuple[int, list[int], int, bool]]:
-        for offset in range(0, len(text) - window + 1, _HASHED_WINDOWS):
-            hashes = _substring_hashes(text[offset : offset + _HASHED_WINDOWS + window - 1], anchor_size)
-            least = _sliding_minimum(hashes, window - anchor_size + 1)
+        units, lefts, rights = window.split(text)
+        for offset in range(0, len(units) - window.size + 1, _HASHED_WINDOWS):
+            hashes = window.hashes(units[offset : offset + _HASHED_WINDOWS + window.size - 1], anchor_size)
+            least = _sliding_minimum(hashes, window.size - anchor_size + 1)
             edges = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist(), len(least)]
             # A stretch can repeat within itself, but only if its anchor does.
             small = np.sort(hashes[hashes <= least.max()])
@@ -139,25 +161,15 @@ def _stretches(texts: pa.Array, window: int, anchor_size: int) -> list[list]:
             places = defaultdict(list)
             for anchor, first, end in zip(least[edges[:-1]].tolist(), edges, edges[1:], strict=False):
                 for start in range(offset + first, offset + end, _MAX_STRETCH_WINDOWS):
-                    stop = min(offset + end, start + _MAX_STRETCH_WINDOWS) + window - 1
-                    places[anchor, text[start:stop]].append(start)
+                    stop = min(offset + end, start + _MAX_STRETCH_WINDOWS) + window.size - 1
+                    left = lefts.item(start)
+                    places[anchor, text[left : rights.item(stop - 1)]].append(left)
             for (anchor, stretch), starts in places.items():
                 yield anchor, starts, len(stretch), anchor in recurring
 
     return [[list(of_text(text)) for text in texts.to_pylist()]]
 
 
-def _substring_hashes(text: bytes, length: int) -> np.ndarray:
-    """A hash of the `length` bytes at each position, built from those of ever longer halves."""
-    hashes = mix(np.ndarray(len(text) - _WORD + 1, "<u8", text, strides=1).copy())
-    covered = _WORD
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = mix(hashes[:-step]) + hashes[step:]
-        covered += step
-    return hashes.view(np.int64)
-
-
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -167,7 +179,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _sort_shards(stretches: DataFrame, window: int) -> DataFrame:
+def _sort_shards(stretches: DataFrame, window: Window) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for part in slices(batches) for row in part.to_pylist())
         shard, size = [], 0
@@ -185,20 +197,24 @@ def _sort_shards(stretches: DataFrame, window: int) -> DataFrame:
     return dealt.mapInArrow(search, "key binary, removed array<struct<start int, end int>>")
 
 
-def _search_shard(stretches: list[dict], window: int) -> pa.RecordBatch:
+def _search_shard(stretches: list[dict], window: Window) -> pa.RecordBatch:
     """The ranges whose windows have an equal neighbour in the suffix array or stand for copies, a row per stretch."""
-    sizes = np.array([len(row["text"]) for row in stretches])
-    ends = np.cumsum(sizes)
-    fits = np.repeat(ends - window, sizes) >= np.arange(ends[-1])
-    repeated = SuffixSorter(b"".join(row["text"] for row in stretches)).repeated(np.flatnonzero(fits), window)
+    texts = [row["text"] + window.gap for row in stretches]
+    units, lefts, rights = window.split(b"".join(texts))
+    ends = np.searchsorted(lefts, np.cumsum([len(text) for text in texts]))
+    sizes = np.diff(ends, prepend=0)
+    fits = np.repeat(ends - window.size, sizes) >= np.arange(ends[-1])
+    numbers = window.numbers(units)
+    width = numbers.itemsize
+    repeated = SuffixSorter(numbers.tobytes()).repeated(np.flatnonzero(fits) * width, window.size * width)[::width]
     repeated |= fits & np.repeat([row["copies"] > 1 for row in stretches], sizes)
 
     first, end = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     owners = np.searchsorted(ends, first, side="right")
-    offsets = (ends - sizes)[owners]
+    offsets = lefts[ends - sizes][owners]
     holders, bounds = np.unique(owners, return_index=True)
     keys = pa.array([row["key"] for row in stretches], pa.binary()).take(holders)
-    start, end = (first - offsets).astype(np.int32), (end - offsets + window - 1).astype(np.int32)
+    start, end = (lefts[first] - offsets).astype(np.int32), (rights[end + window.size - 2] - offsets).astype(np.int32)
     ranges = pa.StructArray.from_arrays([start, end], ["start", "end"])
     removed = pa.ListArray.from_arrays(np.append(bounds, len(owners)).astype(np.int32), ranges)
     return pa.record_batch({"key": keys, "removed": removed})

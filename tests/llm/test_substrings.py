@@ -34,6 +34,29 @@ def assert_removal(spark, rows, length, **settings):
     assert_rows(found, plain_removal(rows, length))
 
 
+def plain_passages(rows, length):
+    def windows(text):
+        words, spans = text.split(), [word.span() for word in re.finditer(rb"\S+", text)]
+        for n in range(len(words) - length + 1):
+            yield tuple(words[n : n + length]), spans[n][0], spans[n + length - 1][1]
+
+    texts = [(text or "").encode() for _, text in rows]
+    counts = Counter(words for text in texts for words, _, _ in windows(text))
+    for text in texts:
+        marks = bytearray(len(text))
+        for words, start, end in windows(text):
+            if counts[words] > 1:
+                marks[start:end] = b"x" * (end - start)
+        yield [run.span() for run in re.finditer(b"x+", marks)]
+
+
+def assert_passages(spark, rows, length, **settings):
+    found = remove_repeats(documents(spark, rows), passage_words=length, **settings).collect()
+    found = [(*row[:2], row.removed, bytes(row.kept), row.passages) for row in found]
+    expected = zip(plain_removal(rows, 400), plain_passages(rows, length), strict=True)
+    assert_rows(found, [(*removal, None if removal[2] else passages) for removal, passages in expected])
+
+
 def test_every_difference_is_covered():
     for period in range(1, 130):
         cover = difference_cover(period)
@@ -109,13 +132,48 @@ def test_neither_copies_nor_separate_repeats_in_a_stretch_multiply_joined_rows(s
     assert joined <= places < len(excerpts) + len(copies)
 
 
+def test_a_shared_passage_of_over_fifty_words_is_reported_even_if_too_short_to_be_cut(spark, tmp_path):
+    over, fifty = sentence("over", 51), sentence("fifty", 50)
+    rows = enumerate([f"W {over} X", f"Y {over} Z", f"W {fifty} X", f"Y {fifty} Z", sentence(0, 900), "r" * 401, None])
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_substrings(spark, str(tmp_path)).select("doc_id", "n_removed", "has_repeats")
+    untouched = [(doc_id, 0, False) for doc_id in (2, 3, 4, 6)]
+    assert_rows(found, [(0, 0, True), (1, 0, True), (5, 401, True), *untouched])
+
+
+def test_passages_are_whole_words_in_any_spacing_and_stay_within_a_text(spark):
+    passage, long = f"é{sentence('passage', 51)}é", sentence("long", 66_000).split()
+    halves = passage.split(" ", 25)
+    texts = [
+        *(None, "", " \n", passage, f"X{passage}", f"{passage}X", " ".join(halves[:-1]), halves[-1]),
+        "\t" + passage.replace(" ", " \r\n\v\f") + "\n",
+        passage.replace(" ", "\xa0", 1),
+        *("a " * 51, "b " * 52, "na " * 3000),
+        " ".join(long + long[65_534:65_588]),
+        *(sentence("cut", 200), sentence("cut", 200), sentence("cut", 51)),
+    ]
+    assert_passages(spark, [*enumerate(texts), *[(None, sentence("twice", 51))] * 2], 51)
+
+
+def test_crowded_anchors_give_the_same_passages(spark):
+    random = Random(0)
+    shared = sentence("shared", 50).split()
+
+    def noise():
+        return random.choices(["a", "bb"], k=random.randint(0, 25))
+
+    texts = [noise() + shared[random.randint(0, 20) : random.randint(30, 50)] + noise() for _ in range(80)]
+    assert_passages(spark, list(enumerate(map(" ".join, texts))), 24, max_anchor_stretches=2)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
 def test_sample_documents(spark, small_dir):
+    rows = sample(small_dir, "documents", "doc_id", "text")
     expected = [
-        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in plain_removal(sample(small_dir, "documents", "doc_id", "text"), 400)
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), bool(runs or passages))
+        for (doc_id, size, runs, kept), passages in zip(plain_removal(rows, 400), plain_passages(rows, 51), strict=True)
     ]
     assert_rows(repeated_substrings(spark, small_dir), expected)
